@@ -1,0 +1,57 @@
+"""The text of a machine-written PDF. This is the one step of extraction that runs in Python.
+
+It reads plain and Flate-compressed content streams whose strings are WinAnsi or UTF-16. Scans,
+encrypted files and fonts with private encodings yield no usable text; for those, hand another
+``text_of`` function to ``labmart.ingest.documents.extract_reports``.
+"""
+
+import re
+import zlib
+
+_STREAM = re.compile(rb"\bstream\r?\n(.*?)endstream", re.DOTALL)
+_TEXT_OBJECT = re.compile(rb"\bBT\b")
+_TOKEN = re.compile(
+    rb"\((?P<literal>(?:\\.|[^\\()]|\((?:\\.|[^\\()])*\))*)\)"
+    rb"|<(?P<hex>(?:\s*[0-9A-Fa-f]{2})+\s*)>"
+    rb"|(?P<same_line>\s0\s+T[dD]\b)"
+    rb"|(?P<new_line>\bT[dDm]\b|\bT\*|\bET\b)",
+    re.DOTALL,
+)
+_ESCAPE = re.compile(rb"\\([0-7]{1,3}|.)", re.DOTALL)
+
+# What a backslash turns these characters into; before any other it only protects it.
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+
+
+def pdf_text(content: bytes | None) -> str | None:
+    """The text of all pages, line by line, or None if the content is no PDF."""
+    if not content or not content.startswith(b"%PDF-"):
+        return None
+    streams = map(_inflated, _STREAM.findall(content))
+    pages = (stream for stream in streams if _TEXT_OBJECT.search(stream))
+    return "".join(_shown(token) for page in pages for token in _TOKEN.finditer(page))
+
+
+def _inflated(stream: bytes) -> bytes:
+    try:
+        return zlib.decompressobj().decompress(stream)
+    except zlib.error:
+        return stream
+
+
+def _shown(token: re.Match) -> str:
+    if token["literal"] is not None:
+        return _decoded(_ESCAPE.sub(_unescaped, token["literal"]))
+    if token["hex"]:
+        return _decoded(bytes.fromhex(token["hex"].decode()))
+    return "\t" if token["same_line"] else "\n"
+
+
+def _unescaped(escape: re.Match) -> bytes:
+    if escape[1][0] in b"01234567":
+        return bytes([int(escape[1], 8) % 256])
+    return _ESCAPED.get(escape[1], escape[1])
+
+
+def _decoded(string: bytes) -> str:
+    return string.decode("utf-16" if string.startswith(b"\xfe\xff") else "cp1252", "replace")

@@ -1,0 +1,80 @@
+"""The few file operations that DataFrames lack, on whichever file system a path names."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = _path(spark, path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def count_matching(spark: SparkSession, pattern: str) -> int:
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or [])
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a file appear complete or not at all; raise ``FileExistsError`` if it is there."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    try:
+        move(spark, draft, path)
+    except FileExistsError:
+        remove(spark, draft)
+        raise
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename without overwriting."""
+    system, destination = _locate(spark, target)
+    if not system.exists(destination) and system.rename(_path(spark, source), destination):
+        return
+    if system.exists(destination):
+        raise FileExistsError(target)
+    raise OSError(f"Could not move {source} to {target}.")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Callers pass only paths that they created in the same run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
