@@ -33,7 +33,8 @@ def monthly_trend(measured: DataFrame) -> DataFrame:
             *(F.count_if(F.col("status") == status).alias(status.lower()) for status in STATUSES),
         )
         .withColumn("optimal_share", F.col("optimal") / F.col("measurements"))
-        .withColumns({"previous_month_share": share_before(1), "previous_year_share": share_before(12)})
+        .withColumn("previous_month_share", share_before(1))
+        .withColumn("previous_year_share", share_before(12))
     )
 
 

@@ -65,7 +65,7 @@ def referrals(
 
 
 def match_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each patient the recommendations that fit the off-band results of their last analysis."""
+    """Give each patient the advice that fits the off-band results of their latest analysis."""
     tables = open_tables(spark, data_dir)
     advice = active_advice(tables.read("recommendations"), tables.read("biomarker_thresholds"))
     return fitting_advice(analyses(tables), tables.read("biomarker_results"), advice)

@@ -131,8 +131,8 @@ def risk_scores(measured: DataFrame, prior_weight: int = 20) -> DataFrame:
         .agg(F.grouping_id().cast("int").alias("rolled_up"), *added_up)
         .groupBy("rolled_up", *COHORT)
         .agg(*added_up, excess.alias("excess"), leading.alias("leading_biomarker"))
-        .withColumn("risk_score", F.round(100 * (usual_load + F.col("excess")) / all_weight, 2))
-        .withColumn("excess_risk", F.round(100 * F.col("excess") / all_weight, 2))
+        .withColumn("risk_score", 100 * (usual_load + F.col("excess")) / all_weight)
+        .withColumn("excess_risk", 100 * F.col("excess") / all_weight)
         .drop("excess")
     )
 

@@ -20,7 +20,8 @@ shares AS (
 )
 SELECT cohort.rolled_up, cohort.age_band, cohort.sex, cohort.segment,
        sum(measured)::BIGINT AS measurements, sum(low)::BIGINT AS below_optimal,
-       last(biomarker ORDER BY weight * share, biomarker) FILTER (measured > 0) AS leading_biomarker,
+       last(biomarker ORDER BY weight * share, biomarker) FILTER (measured > 0)
+           AS leading_biomarker,
        100 * sum(weight * share) / sum(weight) AS risk_score,
        100 * sum(weight * (share - usual)) / sum(weight) AS excess_risk
 FROM shares

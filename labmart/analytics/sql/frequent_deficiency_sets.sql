@@ -14,5 +14,5 @@ grown (members, low_in, by_chance) AS (
     WHERE len(shared) >= 5 AND 200 * len(shared) >= (FROM population)
 )
 SELECT array_to_string(members, ' + ') AS biomarkers, len(members)::INT AS set_size,
-       len(low_in) AS analyses, analyses / (FROM population) AS support, support / by_chance AS lift
-FROM grown WHERE len(members) > 1
+       len(low_in) AS analyses, analyses / reports AS support, support / by_chance AS lift
+FROM grown JOIN population ON len(members) > 1

@@ -1,7 +1,5 @@
 """Routes and latency histograms of API requests."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,30 +26,24 @@ def is_timed(duration: Column) -> Column:
 
 def bucket_counts(duration: Column) -> list[Column]:
     """Aggregates, named by ``BUCKET_COLUMNS``, that count usable durations up to each bound."""
-    bounds = (*LATENCY_BOUNDS, float("inf"))
-    return [
-        F.count_if(is_timed(duration) & (duration <= bound)).alias(name)
-        for name, bound in zip(BUCKET_COLUMNS, bounds)
-    ]
+    usable = F.when(is_timed(duration), duration)
+    counts = [*(F.count_if(usable <= bound) for bound in LATENCY_BOUNDS), F.count(usable)]
+    return [count.alias(name) for count, name in zip(counts, BUCKET_COLUMNS)]
 
 
-def interpolate(
-    rank: Column, lower: tuple[Column, Column], upper: tuple[Column, Column]
-) -> Column:
+def interpolate(rank: Column, lower: tuple[Column, Column], upper: tuple[Column, Column]) -> Column:
     """The bound at which a count reaches ``rank``, on the line between two (bound, count) ends."""
     (low, low_count), (high, high_count) = lower, upper
     return low + (high - low) * F.try_divide(rank - low_count, high_count - low_count)
 
 
-def bucket_quantile(counts: Sequence[Column], quantile: float) -> Column:
-    """The latency quantile that cumulative bucket counts imply, or null if they are all 0.
+def bucket_quantile(counts: Column, quantile: float) -> Column:
+    """The latency quantile that an array of cumulative bucket counts implies; null if all are 0.
 
     A quantile in the unbounded bucket is reported as the highest bound.
     """
-    rank = counts[-1] * quantile
-    ends = [(F.lit(0.0), F.lit(0)), *zip(map(F.lit, LATENCY_BOUNDS), counts)]
-    per_bucket = [
-        F.when(upper[1] >= rank, interpolate(rank, lower, upper))
-        for lower, upper in zip(ends, ends[1:])
-    ]
-    return F.when(rank > 0, F.coalesce(*per_bucket, F.lit(LATENCY_BOUNDS[-1])))
+    rank = F.element_at(counts, -1) * quantile
+    bucket = F.size(F.filter(counts, lambda count: count < rank))
+    edges = F.lit([0.0, *LATENCY_BOUNDS, LATENCY_BOUNDS[-1]])
+    lower = edges[bucket], F.array_prepend(counts, 0)[bucket]
+    return interpolate(rank, lower, (edges[bucket + 1], counts[bucket]))

@@ -1,45 +1,48 @@
 """What the store would object to in an import, one kind of rule at a time. Nothing is written."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmart.functions.constraints import not_allowed
 from labmart.functions.text_forms import has_form, type_fault
-from labmart.imports.lines import is_given, readable, text
-from labmart.operators.frames import stack
-from labmart.schemas import OPERATIONAL, Field
+from labmart.imports.lines import readable
+from labmart.operators.frames import literal_rows, stack
+from labmart.schemas import OPERATIONAL, TABLES, Field
 from labmart.sources import Tables, open_tables
 
 
 def type_faults(lines: DataFrame) -> DataFrame:
     """Values that are ``malformed``, ``overflow`` their type or are ``too_long``."""
-    return _faults(lines, lambda field: type_fault(field, text(field)))
+    return _faults(
+        lines,
+        lambda field: (field.type, field.max_length),
+        lambda field: type_fault(field, F.col("raw_value")),
+    )
 
 
 def missing_values(lines: DataFrame) -> DataFrame:
     """Required values that are an ``explicit_null``, or are ``omitted`` and have no default."""
 
-    def rule(field: Field) -> Column | None:
-        if not field.required:
-            return None
+    def rule(field: Field) -> Column:
+        given = F.map_contains_key("fields", F.col("column_name"))
         omitted = "omitted" if field.default is None else None
-        return F.when(~is_given(field), omitted).when(text(field).isNull(), "explicit_null")
+        return F.when(~given, omitted).when(F.col("raw_value").isNull(), "explicit_null")
 
-    return _faults(lines, rule).drop("raw_value")
+    return _faults(lines, lambda field: field.required and (field.default,), rule).drop("raw_value")
 
 
 def forbidden_values(lines: DataFrame) -> DataFrame:
     """Whole numbers of any size outside their ``range``, and texts outside their ``list``."""
+    raw = F.col("raw_value")
+    number = F.when(has_form("smallint", raw), raw.try_cast("double"))
 
-    def rule(field: Field) -> Column | None:
-        if field.between:
-            number = F.when(has_form("smallint", text(field)), text(field).try_cast("double"))
-            return F.when(not_allowed(field, number), "range")
-        return F.when(not_allowed(field, text(field)), "list") if field.one_of else None
+    def rule(field: Field) -> Column:
+        value, name = (number, "range") if field.between else (raw, "list")
+        return F.when(not_allowed(field, value), name)
 
-    return _faults(lines, rule)
+    return _faults(lines, lambda field: field.between or field.one_of, rule)
 
 
 def repeated_keys(lines: DataFrame, stored: Tables) -> DataFrame:
@@ -47,7 +50,7 @@ def repeated_keys(lines: DataFrame, stored: Tables) -> DataFrame:
     columns = {table.name: [field.name for field in table.unique_fields] for table in OPERATIONAL}
     return (
         _key_values(lines, stored, columns)
-        .groupBy("table_name", "column_name", "key_value")
+        .groupBy("table_name", "column_name", F.col("raw_value").alias("key_value"))
         .agg(
             F.count_if(F.col("line_id").isNull()).alias("stored_rows"),
             F.count("line_id").alias("lines"),
@@ -69,14 +72,14 @@ def missing_parents(lines: DataFrame, stored: Tables) -> DataFrame:
         columns.setdefault(child, []).append(column)
 
     is_parent = F.col("column_name") == "id"
-    link_to = {parent: F.lit(list(link)) for parent, link in links.items()}
-    link = F.when(is_parent, _per_table(link_to)).otherwise(F.array("table_name", "column_name"))
+    served = [F.when(F.col("table_name") == p, F.lit(list(link))) for p, link in links.items()]
+    link = F.when(is_parent, F.coalesce(*served)).otherwise(F.array("table_name", "column_name"))
     return (
         _key_values(lines, stored, columns)
         .groupBy(
             link[0].alias("table_name"),
             link[1].alias("column_name"),
-            F.col("key_value").alias("missing_id"),
+            F.col("raw_value").alias("missing_id"),
         )
         .agg(
             F.count_if(F.col("line_id").isNull()).alias("stored_rows"),
@@ -115,50 +118,47 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_parents(tables.read("import_rows"), tables)
 
 
-def _per_table(choices: Mapping[str, Column]) -> Column:
-    """The choice for the row's ``table_name``. Only that one is evaluated."""
-    return F.coalesce(*(F.when(F.col("table_name") == name, v) for name, v in choices.items()))
+def _cells(lines: DataFrame, columns: Sequence[tuple[str, str, int]]) -> DataFrame:
+    """A row with the ``raw_value`` per readable line and listed table, column and ``check``."""
+    spark = lines.sparkSession
+    # This has at most one row per declared column.
+    listed = literal_rows(spark, columns, "table_name string, column_name string, check int")
+    return (
+        readable(lines, {TABLES[table] for table, _, _ in columns})
+        .join(F.broadcast(listed), "table_name")
+        .withColumn("raw_value", F.col("fields")[F.col("column_name")])
+    )
+
 
+def _faults(
+    lines: DataFrame, demand: Callable[[Field], Hashable], rule: Callable[[Field], Column]
+) -> DataFrame:
+    """One row per line and column for which ``rule`` names a broken rule, in one scan.
 
-def _faults(lines: DataFrame, rule_for: Callable[[Field], Column | None]) -> DataFrame:
-    """One row per line and column for which ``rule_for`` names a broken rule, in one scan."""
-    cases, columns = [], {}
-    for table in OPERATIONAL:
-        for field in table.fields:
-            if (rule := rule_for(field)) is not None:
-                check = F.struct(F.lit(len(cases)).alias("check"), F.lit(field.name).alias("column"))
-                columns.setdefault(table, []).append(check)
-                cases.append(F.when(F.col("check") == len(cases), rule))
-    checks = _per_table({table.name: F.array(*listed) for table, listed in columns.items()})
+    Columns that make the same ``demand`` share one expression. Those that make none are skipped.
+    """
+    fields = [(table, field) for table in OPERATIONAL for field in table.fields if demand(field)]
+    checks = {demand(field): field for _, field in fields}
+    columns = [(table.name, f.name, list(checks).index(demand(f))) for table, f in fields]
+    cases = [F.when(F.col("check") == n, rule(field)) for n, field in enumerate(checks.values())]
     return (
-        readable(lines, columns)
-        .select("*", F.inline(checks))
-        .select(
-            "line_id",
-            "table_name",
-            F.col("column").alias("column_name"),
-            F.coalesce(*cases).alias("rule"),
-            F.col("fields")[F.col("column")].alias("raw_value"),
-        )
+        _cells(lines, columns)
+        .withColumn("rule", F.coalesce(*cases))
         .filter(F.col("rule").isNotNull())
+        .select("line_id", "table_name", "column_name", "rule", "raw_value")
     )
 
 
 def _key_values(
     lines: DataFrame, stored: Tables, columns: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Every non-null value of the given columns, with a ``line_id`` that is null if it is stored."""
-    names = _per_table({table: F.lit(list(listed)) for table, listed in columns.items()})
-    imported = (
-        readable(lines)
-        .withColumn("column_name", F.explode(names))
-        .withColumn("key_value", F.col("fields")[F.col("column_name")])
-        .select("table_name", "column_name", "key_value", "line_id")
-    )
+    """Every non-null value of the given columns. Its ``line_id`` is null if it is a stored one."""
+    listed = [(table, column, 0) for table in columns for column in columns[table]]
+    imported = _cells(lines, listed).select("table_name", "column_name", "raw_value", "line_id")
     in_store = (
         stored.read(table)
-        .unpivot([], list(listed), "column_name", "key_value")
-        .withColumns({"table_name": F.lit(table), "line_id": F.lit(None).cast("bigint")})
-        for table, listed in columns.items()
+        .unpivot([], list(names), "column_name", "raw_value")
+        .selectExpr("*", f"'{table}' AS table_name", "bigint(NULL) AS line_id")
+        for table, names in columns.items()
     )
-    return stack([imported, *in_store]).filter(F.col("key_value").isNotNull())
+    return stack([imported, *in_store]).filter(F.col("raw_value").isNotNull())

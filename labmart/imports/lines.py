@@ -35,11 +35,7 @@ def readable(lines: DataFrame, tables: Iterable[Table] = OPERATIONAL) -> DataFra
 
 
 def text(field: Field) -> Column:
-    return F.col("fields")[field.name]
-
-
-def is_given(field: Field) -> Column:
-    return F.map_contains_key("fields", field.name)
+    return F.col(f"fields.{field.name}")
 
 
 def typed_columns(fields: Iterable[Field]) -> dict[str, Column]:
@@ -47,13 +43,17 @@ def typed_columns(fields: Iterable[Field]) -> dict[str, Column]:
 
     A generated id depends only on the line, so a retry gives the row the same id.
     """
-    row_id = derived_uuid("import", F.col("line_id"), F.unix_micros("received_at"), F.col("body"))
-    return {
-        field.name: F.when(is_given(field), typed_value(field, text(field))).otherwise(
-            default_value(field, row_id, F.col("received_at"))
-        )
-        for field in fields
-    }
+    received_at = F.col("received_at")
+    row_id = derived_uuid("import", F.col("line_id"), F.unix_micros(received_at), F.col("body"))
+
+    def typed(field: Field) -> Column:
+        value = typed_value(field, text(field))
+        if field.default is None:
+            return value
+        given = F.map_contains_key("fields", field.name)
+        return F.when(given, value).otherwise(default_value(field, row_id, received_at))
+
+    return {field.name: typed(field) for field in fields}
 
 
 def has_bad_type(fields: Iterable[Field]) -> Column:
@@ -68,7 +68,7 @@ def has_missing(fields: Iterable[Field]) -> Column:
 
 def has_bad_value(fields: Iterable[Field]) -> Column:
     """On a line with its typed columns: whether any is outside its range or list."""
-    return _any(not_allowed(field, F.col(field.name)) for field in fields)
+    return _any(not_allowed(f, F.col(f.name)) for f in fields if f.between or f.one_of)
 
 
 def _any(conditions: Iterable[Column]) -> Column:

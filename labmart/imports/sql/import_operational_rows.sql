@@ -25,7 +25,8 @@ inserted AS (
     WITH RECURSIVE linked AS (
         FROM candidates c
         WHERE link IS NULL OR EXISTS (
-            FROM stored_keys s WHERE s.table_name = c.parent AND column_name = 'id' AND raw = c.link)
+            FROM stored_keys s
+            WHERE s.table_name = c.parent AND column_name = 'id' AND raw = c.link)
         UNION
         SELECT c.* FROM candidates c JOIN linked p ON p.table_name = c.parent AND p.id = c.link
     )

@@ -5,6 +5,7 @@ columns are set apart by tabs or several spaces: the biomarker, the value and pe
 """
 
 from collections.abc import Callable
+from itertools import chain
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -21,12 +22,12 @@ cloudpickle.register_pickle_by_value(pdf_text)
 
 # The labels under which labs print each header field, in any case.
 HEADER_LABELS = {
-    "patient_ref": "patient(?: id| ref)?",
-    "age": "age",
-    "sex": "sex",
-    "segment": "segment",
-    "lab_name": "lab|laboratory",
-    "report_date": "date|report date|collected",
+    "patient_ref": ("patient", "patient id", "patient ref"),
+    "age": ("age",),
+    "sex": ("sex",),
+    "segment": ("segment",),
+    "lab_name": ("lab", "laboratory"),
+    "report_date": ("date", "report date", "collected"),
 }
 
 # The date layouts that labs use.
@@ -77,6 +78,7 @@ def extract_reports(
         F.lit(True).alias("listed"),
     )
     is_row = F.col("biomarker_name").isNotNull()
+    table_row = F.when(is_row, F.struct("pos", "biomarker_name", "value"))
     recognised = F.col("listed") & F.col("unit").eqNullSafe(F.col("expected_unit"))
     documents = (
         _read_lines(lines)
@@ -84,7 +86,7 @@ def extract_reports(
         .groupBy("submission_id", "received_at")
         .agg(
             *(_first_found(field).alias(field) for field in HEADER_LABELS),
-            F.collect_list(F.when(is_row, F.struct("pos", "biomarker_name", "value"))).alias("rows"),
+            F.collect_list(table_row).alias("rows"),
             (F.count("value") + F.count_if(recognised)).alias("row_checks_passed"),
         )
         .withColumn("age", F.col("age").try_cast("smallint"))
@@ -104,21 +106,21 @@ def extract_reports(
 
 def _read_lines(lines: DataFrame) -> DataFrame:
     """Give each line the header field or the table row that it states, if any."""
-    line = F.col("col")
+    line, label = F.col("col"), F.col("label")
 
     def part(pattern: str, group: int) -> Column:
         return F.nullif(F.regexp_extract(line, pattern, group), F.lit(""))
 
-    headers = {
-        field: part(rf"(?i)^(?:{label}):[ \t](.*)$", 1) for field, label in HEADER_LABELS.items()
-    }
-    in_table = ~line.rlike(rf"(?i)^(?:{'|'.join(HEADER_LABELS.values())}):")
+    stated = part(r":[ \t](.*)", 1)
+    headers = {field: F.when(label.isin(*names), stated) for field, names in HEADER_LABELS.items()}
+    in_table = ~label.isin(*chain.from_iterable(HEADER_LABELS.values()))
     row = {
         "biomarker_name": part(RESULT_ROW, 1),
-        "value": F.translate(part(RESULT_ROW, 2), ",", ".").try_cast(AMOUNT),
+        "value": F.replace(part(RESULT_ROW, 2), F.lit(","), F.lit(".")).try_cast(AMOUNT),
         "unit": part(RESULT_ROW, 3),
     }
-    return lines.withColumns(headers | {name: F.when(in_table, cell) for name, cell in row.items()})
+    labelled = lines.withColumn("label", F.lower(F.substring_index(line, ":", 1)))
+    return labelled.withColumns(headers | {name: F.when(in_table, row[name]) for name in row})
 
 
 def _first_found(field: str) -> Column:

@@ -15,7 +15,7 @@ LOADED_FILES = "loaded_landing_files"
 
 
 def land(tx: Transaction, submissions: DataFrame) -> None:
-    """Keep typed submissions as they were delivered, copies included, under their day of receipt."""
+    """Keep typed submissions as delivered, copies included, under their day of receipt."""
     day = utc_date(F.col("received_at")).alias("landing_date")
     tx.append(LANDED, submissions.select(*SUBMISSIONS.columns, day))
 
@@ -39,36 +39,39 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def land_lines(tx: Transaction, lines: DataFrame) -> None:
-    """Land each new submission of ``lines`` once, quarantine bad lines and count every file."""
-    lines = tx.stage(parse_lines(lines))
+def landing_rows(parsed: DataFrame) -> dict[str, DataFrame]:
+    """What parsed lines add to each table: submissions once each, bad lines, and file counts."""
+    is_bad = F.col("bad_line").isNotNull()
     submissions = (
-        lines.filter(F.col("bad_line").isNull())
+        parsed.filter(~is_bad)
         .select("submission.*", "landing_date")
         .groupBy(*SUBMISSIONS.columns)
         .agg(F.min("landing_date").alias("landing_date"))
     )
-    per_file = lines.groupBy("landing_date", "file").agg(
-        F.count("*").alias("lines"), F.count("bad_line").alias("bad_lines")
-    )
-    tx.write(
-        append={
-            LANDED: tx.unseen(LANDED, submissions, "submission_id"),
-            UNREADABLE_LINES: lines.filter(F.col("bad_line").isNotNull()).drop("submission"),
-            LOADED_FILES: per_file,
-        }
+    per_file = parsed.groupBy("landing_date", "file").agg(
+        F.count("*").alias("lines"), F.count_if(is_bad).alias("bad_lines")
     )
+    bad_lines = parsed.filter(is_bad).drop("submission")
+    return {LANDED: submissions, UNREADABLE_LINES: bad_lines, LOADED_FILES: per_file}
 
 
 def landing_loader(store: Store, folder: str) -> DataStreamWriter:
     """The job that loads JSON lines under ``folder/landing_date=<day>``, each file exactly once."""
-    lines = (
+    parsed = parse_lines(
         store.spark.readStream.schema("value string, landing_date date")
         .option("maxBytesPerTrigger", BATCH_BYTES)
         .text(folder)
         .withColumn("file", F.col("_metadata.file_path"))
     )
-    return commit_batches(store, "landing", lines, land_lines)
+    with store.transaction() as tx:
+        for table, rows in landing_rows(parsed).items():
+            tx.create(table, like=rows)
+
+    def load(tx: Transaction, batch: DataFrame) -> None:
+        rows = landing_rows(tx.stage(batch))
+        tx.write(append=rows | {LANDED: tx.unseen(LANDED, rows[LANDED], "submission_id")})
+
+    return commit_batches(store, "landing", parsed, load)
 
 
 def landing_summary(tables: Tables) -> DataFrame:

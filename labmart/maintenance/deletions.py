@@ -22,6 +22,10 @@ THRESHOLD_CASCADE = (THRESHOLDS, RECOMMENDATIONS)
 # Results and recommendations go only with their parent.
 DELETABLE = (PATIENTS, REPORTS, THRESHOLDS)
 
+# The columns by which landing tables, quarantines and job outputs point to a stored row or person.
+ID_COLUMNS = ("id", "patient_id", "report_id", "submission_id", "row_id")
+PSEUDONYM_COLUMNS = ("pseudonym", "patient_ref")
+
 
 def delete_cascading(tx: Transaction, requests: DataFrame, cascade: Sequence[Table]) -> None:
     """Remove the rows that delete requests name, and their descendants along ``cascade``.
@@ -54,14 +58,30 @@ def delete_cascading(tx: Transaction, requests: DataFrame, cascade: Sequence[Tab
     )
 
 
+def delete_copies(tx: Transaction) -> None:
+    """Remove what the side tables hold about the rows that this transaction deleted."""
+    ids = tx.added(DELETED).select("id")
+    pseudonyms = tx.before.read("patients").join(ids, "id", "left_semi").select("pseudonym")
+    gone = dict.fromkeys(ID_COLUMNS, ids) | dict.fromkeys(PSEUDONYM_COLUMNS, pseudonyms)
+    cleared = {}
+    for table in tx.schemas.keys() - {DELETED}:
+        rows = tx.read(table)
+        for column in gone.keys() & rows.columns:
+            kept = rows.join(gone[column].toDF(column), column, "left_anti")
+            cleared[table] = rows = kept.select(rows.columns)
+    if cleared and not ids.isEmpty():
+        tx.write(replace=cleared)
+
+
 def erase(store: Store, requests: DataFrame) -> DataFrame:
-    """Erase patients and reports from both layers at once; return the ids of the rows removed.
+    """Erase patients and reports from every table at once; return the ids of the rows removed.
 
     The older table versions that ``store`` itself wrote are deleted. Those of earlier runs are
     listed by ``Store.superseded`` and must be removed for the erasure to be complete.
     """
     with store.transaction() as tx:
         delete_cascading(tx, requests, PATIENT_CASCADE)
+        delete_copies(tx)
         refresh(tx)
     store.purge()
     return tx.added(DELETED)

@@ -54,7 +54,8 @@ def rescore(tx: Transaction) -> None:
     retotalled = totalled_reports(
         reports.join(affected, "id", "left_semi"), tx.read("biomarker_results")
     )
-    tx.replace("analysis_reports", reports.join(affected, "id", "left_anti").unionByName(retotalled))
+    unaffected = reports.join(affected, "id", "left_anti")
+    tx.replace("analysis_reports", unaffected.unionByName(retotalled))
 
 
 def fill_lab_status(tx: Transaction) -> None:

@@ -37,14 +37,8 @@ def age_features(tables: Tables, biomarkers: Sequence[str]) -> DataFrame:
     width = F.greatest(F.abs(high - low).cast("double"), F.lit(MIN_BAND_WIDTH))
     deviation = (F.col("value").cast("double") - (low + high).cast("double") / 2) / width
     clipped = F.greatest(F.least(deviation, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
-    deviations = (
-        listed_results(tables)
-        .filter(F.col("value").isNotNull())
-        .groupBy("report_id", "biomarker")
-        .agg(F.avg(clipped).alias("deviation"))
-        .groupBy("report_id")
-        .agg(spread("biomarker", "deviation", biomarkers).alias("deviations"))
-    )
+    values = listed_results(tables).filter(F.col("value").isNotNull())
+    deviations = spread(values, "report_id", "biomarker", biomarkers, deviations=F.avg(clipped))
     age, sex = F.col("age"), F.col("sex")
     base_age = F.coalesce(age, F.lit(ASSUMED_AGE))
     person = [base_age, age.isNull(), is_true(sex == "M"), is_true(sex == "F")]
@@ -97,6 +91,6 @@ def fit_biological_age(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) ->
 
 
 def biological_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to estimate biological age, and predict it for the held-out reports, labelled or not."""
+    """Learn to estimate biological age, and predict it for held-out reports, labelled or not."""
     with trial_store(spark, data_dir).transaction() as tx:
         return fit_biological_age(tx)

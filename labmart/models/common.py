@@ -28,18 +28,22 @@ def feature_names(thresholds: DataFrame, column: str) -> list[str]:
     return sorted(value for (value,) in values)
 
 
-def spread(name: str, value: str, names: Sequence[str]) -> Column:
-    """Aggregate rows, at most one per name, into an array of values in the order of ``names``.
-
-    A name without a row gets 0.
-    """
-    by_name = F.map_from_entries(F.collect_list(F.struct(name, value)))
-    slots = F.lit(list(names)).cast("array<string>")
-    return F.transform(slots, lambda slot: F.coalesce(by_name[slot], F.lit(0.0)))
+def spread(
+    rows: DataFrame, key: str, by: str, names: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Per ``key``, each aggregate as an array with one number per name, 0 where it has no rows."""
+    pivoted = rows.groupBy(key).pivot(by, list(names)).agg(*aggregates.values())
+    # Names are free text, so the pivot's columns are addressed by position.
+    cells = [f"cell_{index}" for index in range(len(names) * len(aggregates))]
+    arrays = [
+        F.array(*cells[offset :: len(aggregates)]).cast("array<double>").alias(name)
+        for offset, name in enumerate(aggregates)
+    ]
+    return pivoted.toDF(key, *cells).fillna(0).select(key, *arrays)
 
 
 def save_model(tx: Transaction, name: str, model: Model) -> str:
-    """Save a fitted model in the store and return its path, for the job to publish with its figures."""
+    """Save a fitted model in the store. The job publishes the returned path with its figures."""
     path = f"{tx.root}/models/{name}/{uuid.uuid4().hex}"
     model.save(path)
     return path

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmart.models.common import feature_names, spread
@@ -24,22 +24,18 @@ def patient_profiles(measured: DataFrame, categories: Sequence[str]) -> DataFram
     """Each patient's ``profile``: per category, the share of high values minus that of low ones."""
     status = F.col("status")
     lean = F.when(status == ABOVE_OPTIMAL, 1).when(status == BELOW_OPTIMAL, -1).otherwise(0)
-    return (
-        measured.filter(F.col("category").isNotNull())
-        .groupBy("patient_id", "category")
-        .agg(F.count("*").alias("measurements"), F.avg(lean).alias("lean"))
-        .groupBy("patient_id")
-        .agg(
-            F.sum("measurements").alias("measurements"),
-            spread("category", "lean", categories).alias("profile"),
-        )
+    categorised = measured.filter(F.col("category").isNotNull())
+    profiles = spread(
+        categorised, "patient_id", "category", categories, profile=F.avg(lean), counts=F.count(lean)
     )
+    measured_in_all = _total(F.col("counts")).cast("bigint")
+    return profiles.select("patient_id", measured_in_all.alias("measurements"), "profile")
 
 
 def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Add each profile's k-means ``cluster``."""
-    patients = profiles.count()
-    if patients == 0:
+    """Add each profile's k-means ``cluster``. Without two different profiles there is only one."""
+    patients, varied = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
+    if not varied:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     # The first centres are drawn per partition. A layout that depends only on the patients makes
@@ -68,9 +64,8 @@ def cluster_patients(tx: Transaction, clusters: int = 5, seed: int = 7) -> DataF
         ),
     )
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
     return assigned.join(broadcast_if_small(tx.read(CLUSTERS)), "cluster").select(
-        "patient_id", "measurements", "cluster", distance.alias("squared_distance")
+        "patient_id", "measurements", "cluster", _total(squares).alias("squared_distance")
     )
 
 
@@ -78,3 +73,7 @@ def patient_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn five groups of patients with similar patterns of low and high biomarkers."""
     with trial_store(spark, data_dir).transaction() as tx:
         return cluster_patients(tx)
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -28,7 +28,7 @@ VOLUMES = {"analyses": "oltp_analyses_total", "biomarker_results": "oltp_biomark
 
 
 def recent(samples: DataFrame, now: datetime | None = None, span: timedelta = SPAN) -> DataFrame:
-    """The samples of the ``span`` up to ``now``, by default the latest one's time, ends included."""
+    """The samples of the ``span`` up to ``now``, ends included. By default now is the last one."""
     now = now or latest_instant(samples, "ts")
     return samples.filter(F.col("ts").between(now - span, now))
 
@@ -37,7 +37,8 @@ def current_values(samples: DataFrame) -> DataFrame:
     """Each panel's latest value per instance, with the colour or word to ``display`` for it."""
     metric, value = F.col("metric"), F.col("value")
     status = F.when(value == 0, "DOWN").when(value == 1, "UP")
-    display = F.when(metric == "redflag_rate", red_flag_colour(value)).when(metric == "pg_up", status)
+    colour = red_flag_colour(value)
+    display = F.when(metric == "redflag_rate", colour).when(metric == "pg_up", status)
     return latest_values(unlabelled(samples, *CURRENT_VALUES)).withColumn("display", display)
 
 

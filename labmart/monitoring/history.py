@@ -32,7 +32,7 @@ def outages(samples: DataFrame, probe: str = "pg_up") -> DataFrame:
 
 
 def availability(samples: DataFrame) -> DataFrame:
-    """Per instance, probe and UTC hour: the share of probes that were up, and the last ``status``."""
+    """Per instance, probe and UTC hour: the share that was up, and the last ``status``."""
     is_up = F.col("value") == 1
     hour = period_start(period_at(F.col("ts"), HOUR), HOUR).alias("hour_start")
     return (

@@ -74,7 +74,7 @@ def sliding_rates(samples: DataFrame, seconds: int) -> DataFrame:
 
 
 def rate_by_path(samples: DataFrame) -> DataFrame:
-    """Requests per second by path. Rates are taken per series first, as each restarts on its own."""
+    """Requests per second by path. Rates are taken per series first, as each restarts alone."""
     return (
         sliding_rates(samples.filter(F.col("metric") == REQUESTS), RATE_RANGE)
         .groupBy("path", "ts")
@@ -93,8 +93,9 @@ def latency_quantile(samples: DataFrame, quantile: float = LATENCY_QUANTILE) ->
     ascending = Window.partitionBy("path", "ts").orderBy("bound")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank = quantile * F.col("total")
-    lower, upper = (F.col("low"), F.col("low_rate")), (F.col("bound"), F.col("rate"))
-    estimate = F.when(is_finite(upper[0]), interpolate(rank, lower, upper)).otherwise(lower[0])
+    lower = F.coalesce("low", F.lit(0.0)), F.coalesce("low_rate", F.lit(0.0))
+    within = interpolate(rank, lower, (F.col("bound"), F.col("rate")))
+    estimate = F.when(is_finite(F.col("bound")), within).otherwise(F.col("low"))
     return (
         sliding_rates(buckets, LATENCY_RANGE)
         .groupBy("path", "ts", bound.alias("bound"))
@@ -103,8 +104,8 @@ def latency_quantile(samples: DataFrame, quantile: float = LATENCY_QUANTILE) ->
         .withColumn("rate", F.max("rate").over(ascending))
         .withColumns(
             {
-                "low": F.lag("bound", default=0.0).over(ascending),
-                "low_rate": F.lag("rate", default=0.0).over(ascending),
+                "low": F.lag("bound").over(ascending),
+                "low_rate": F.lag("rate").over(ascending),
                 "total": F.max("rate").over(whole),
                 "top": F.max("bound").over(whole),
             }

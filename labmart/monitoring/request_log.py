@@ -58,7 +58,8 @@ def sample_counters(
     events: DataFrame, labels: Sequence[str], counters: Sequence[Column], last_tick: Column
 ) -> DataFrame:
     """What scraping ``counters``, aggregates of the events, would have read at every tick."""
-    increments = events.groupBy(*labels, period_from(F.col("ts"), TICK).alias("tick")).agg(*counters)
+    tick = period_from(F.col("ts"), TICK).alias("tick")
+    increments = events.groupBy(*labels, tick).agg(*counters)
     names = increments.columns[len(labels) + 1 :]
     return cumulative_grid(increments, labels, names, last_tick).select(
         *labels, period_start(F.col("tick"), TICK).alias("ts"), *names
@@ -84,24 +85,22 @@ def request_panels(samples: DataFrame) -> DataFrame:
     """Each route's rate and p95 latency at the ticks whose latency range holds a request.
 
     These counters never restart or miss a scrape, so an increase is the difference of two samples.
-    Each sample is sent to its own tick, and to the two later ticks whose ranges start at it.
+    Each sample is added at its own tick, and subtracted at the two whose ranges start at it.
     """
-    age = F.col("age")
-
-    def increase(counter: str, seconds: int) -> Column:
-        return F.sum(F.when(age == 0, F.col(counter)).when(age == seconds, -F.col(counter)))
-
-    buckets = [F.col(name) for name in BUCKET_COLUMNS]
+    age, requests = F.col("age"), F.col("requests")
+    in_rate, in_latency = (
+        F.when(age == 0, 1).when(age == seconds, -1) for seconds in (RATE_RANGE, LATENCY_RANGE)
+    )
     return (
         samples.withColumn("age", F.explode(F.lit([0, RATE_RANGE, LATENCY_RANGE])))
         .groupBy("route", F.timestamp_seconds(F.unix_seconds("ts") + age).alias("ts"))
         .agg(
-            increase("requests", LATENCY_RANGE).alias("recent_requests"),
-            (increase("requests", RATE_RANGE) / RATE_RANGE).alias("rate"),
-            *(increase(name, LATENCY_RANGE).alias(name) for name in BUCKET_COLUMNS),
+            F.sum(in_latency * requests).alias("recent_requests"),
+            (F.sum(in_rate * requests) / RATE_RANGE).alias("rate"),
+            *(F.sum(in_latency * F.col(name)).alias(name) for name in BUCKET_COLUMNS),
         )
         .filter(F.col("recent_requests") > 0)
-        .withColumn("p95_seconds", bucket_quantile(buckets, LATENCY_QUANTILE))
+        .withColumn("p95_seconds", bucket_quantile(F.array(*BUCKET_COLUMNS), LATENCY_QUANTILE))
         .select("route", "ts", "rate", "p95_seconds")
     )
 

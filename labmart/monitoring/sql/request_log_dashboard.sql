@@ -1,6 +1,8 @@
 WITH
 -- include routed_requests
-, in_range AS (SELECT route, seconds, tick, unnest(range(tick, tick + 30)) AS at_tick FROM requests),
+, in_range AS (
+    SELECT route, seconds, tick, unnest(range(tick, tick + 30)) AS at_tick FROM requests
+),
 histograms AS (
     SELECT route, at_tick, bound, previous_bound, count(*) FILTER (at_tick - tick < 6) / 60 AS rate,
            0.95 * count(seconds) AS rank, count(*) FILTER (seconds <= bound) AS reached

@@ -1,6 +1,7 @@
 """How much the store and the warehouse hold, now and over time."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +14,7 @@ from labmart.monitoring.samples import TICK, latest_values
 from labmart.operators.frames import stack
 from labmart.operators.sequences import running_sums
 from labmart.sources import Tables, Transaction, open_tables, trial_store
-from labmart.warehouse.star import with_star
+from labmart.warehouse.sizes import FACT_SIZES
 
 log = logging.getLogger(__name__)
 
@@ -45,39 +46,44 @@ GAUGES = {
 }
 
 
-def count_volumes(tables: Tables, *volumes: str) -> DataFrame:
-    """One row with the named volumes, counted in a single job."""
+def count_volumes(tables: Tables, volumes: Sequence[str], as_refreshed: bool = False) -> DataFrame:
+    """One row with the named volumes, counted in a single job.
 
-    def counted(volume: str) -> DataFrame:
-        rows = tables.read(VOLUMES[volume])
+    The facts count as published or, with ``as_refreshed``, as a refresh would leave them now.
+    """
+
+    def tally(volume: str) -> DataFrame:
+        table = VOLUMES[volume]
+        if as_refreshed and table in FACT_SIZES:
+            return FACT_SIZES[table](tables).selectExpr(f"'{volume}' AS volume", "size")
+        rows = tables.read(table)
         if volume == "flagged_analyses":
             rows = rows.filter("has_red_flags")
-        return rows.select(F.lit(volume).alias("volume"))
+        return rows.selectExpr(f"'{volume}' AS volume", "1L AS size")
 
-    return stack(map(counted, volumes)).agg(
-        *(F.count_if(F.col("volume") == volume).alias(volume) for volume in volumes)
-    )
+    sums = [f"coalesce(sum(size) FILTER (WHERE volume = '{v}'), 0) AS {v}" for v in volumes]
+    return stack(map(tally, volumes)).selectExpr(*sums)
 
 
-def gauge_values(tables: Tables) -> DataFrame:
+def gauge_values(tables: Tables, as_refreshed: bool = False) -> DataFrame:
     """Each gauge's ``metric`` and ``value``. The red-flag rate of an empty store is 0."""
     share = F.coalesce(F.try_divide("flagged_analyses", "analyses"), F.lit(0))
     return (
-        count_volumes(tables, *VOLUMES)
+        count_volumes(tables, list(VOLUMES), as_refreshed)
         .withColumn("flagged_share", share)
-        .select([F.col(figure).cast("double").alias(gauge) for gauge, figure in GAUGES.items()])
+        .selectExpr(*(f"double({figure}) AS {gauge}" for gauge, figure in GAUGES.items()))
         .unpivot([], None, "metric", "value")
     )
 
 
-def record_gauges(tx: Transaction, tables: Tables, ts: datetime) -> None:
+def record_gauges(tx: Transaction, ts: datetime, as_refreshed: bool = False) -> None:
     """Append a sample of every gauge at ``ts``.
 
     If the tables cannot be read, the previous values are repeated, so that a passing fault does not
     look like lost data. The first scrape has nothing to repeat, and fails.
     """
     try:
-        tx.append(GAUGE_SAMPLES, gauge_values(tables).withColumn("ts", F.lit(ts)))
+        tx.append(GAUGE_SAMPLES, gauge_values(tx, as_refreshed).withColumn("ts", F.lit(ts)))
     except (PySparkException, Py4JJavaError) as error:
         if not tx.has(GAUGE_SAMPLES):
             raise
@@ -102,9 +108,9 @@ def ingestion_history(reports: DataFrame) -> DataFrame:
 
 
 def platform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the headline row counts of the operational store and the warehouse."""
-    tables = with_star(open_tables(spark, data_dir))
-    return count_volumes(tables, "patients", "analyses", "biomarker_results", "warehouse_facts")
+    """Report the headline row counts of the store, and of the warehouse once refreshed."""
+    headline = ["patients", "analyses", "biomarker_results", "warehouse_facts"]
+    return count_volumes(open_tables(spark, data_dir), headline, as_refreshed=True)
 
 
 def scrape_store_gauges(
@@ -112,7 +118,7 @@ def scrape_store_gauges(
 ) -> DataFrame:
     """Sample both layers' volumes and the red-flag rate as gauges, stamped with the time ``ts``."""
     with trial_store(spark, data_dir).transaction() as tx:
-        record_gauges(tx, with_star(tx), ts)
+        record_gauges(tx, ts, as_refreshed=True)
     return tx.added(GAUGE_SAMPLES)
 
 

@@ -4,8 +4,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from labmart.functions.constraints import default_value
 from labmart.schemas import Table
@@ -16,6 +18,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A few rows as a frame. Passed as Arrow, it has a known size and needs no Python workers."""
+    schema, rows = StructType.fromDDL(ddl), list(rows)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that sorts first.
 
@@ -37,16 +46,16 @@ def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame
     return first_per_key(both, keys, ["_age"]).select(rows.columns)
 
 
+def conformed(rows: DataFrame, table: Table) -> DataFrame:
+    """Just the table's columns, in its order and types."""
+    return rows.selectExpr(*(f"CAST(`{f.name}` AS {f.spark_type})" for f in table.fields))
+
+
 def with_defaults(rows: DataFrame, table: Table, row_id: Column, insert_time: Column) -> DataFrame:
     """Shape rows for a table. Columns they lack take their default; their own nulls stay null."""
-    return rows.select(
-        [
-            F.col(field.name)
-            if field.name in rows.columns
-            else default_value(field, row_id, insert_time).alias(field.name)
-            for field in table.fields
-        ]
-    )
+    omitted = [field for field in table.fields if field.name not in rows.columns]
+    defaults = {field.name: default_value(field, row_id, insert_time) for field in omitted}
+    return conformed(rows.withColumns(defaults), table)
 
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,41 +1,62 @@
-"""Gapless surrogate keys without a global sort."""
+"""Gapless surrogate keys without a global sort.
 
-from pyspark.sql import Column, DataFrame, Window
+Both ways number rows from ``after + 1`` in a new bigint column, and give a retried task the same
+keys as its first attempt.
+"""
+
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labmart.operators.frames import literal_rows
+
 BUCKETS_PER_PARTITION = 16
 MAX_BUCKETS = 32_768
 
+# From one row per bucket to an array that holds, for each bucket, the rows in all earlier ones.
+_OFFSETS = """
+    aggregate(
+        sort_array(collect_list(struct(_bucket, size))),
+        array(0L),
+        (offsets, bucket) -> array_append(offsets, element_at(offsets, -1) + bucket.size)
+    )
+"""
 
-def with_dense_keys(rows: DataFrame, natural_key: str, name: str, after: int = 0) -> DataFrame:
-    """Number rows from ``after + 1`` without gaps, in a new bigint column ``name``.
+
+def number_by_hash(rows: DataFrame, natural_key: str, name: str, after: int = 0) -> DataFrame:
+    """Number any rows, lazily: if nothing uses the key, the optimizer drops all of this work.
 
     Rows are hashed by their unique ``natural_key`` into evenly filled buckets and numbered within
-    each, starting where the buckets before it end. A key depends only on the set of rows and the
-    number of buckets, so a retried task assigns the same keys again. If nothing uses the key, the
-    optimizer drops all of this work.
+    each, starting where the earlier buckets end. This reads ``rows`` twice and shuffles them once.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(partitions * BUCKETS_PER_PARTITION, MAX_BUCKETS)
-    bucket = F.pmod(F.xxhash64(natural_key), F.lit(buckets)).cast("int")
-    bucketed = rows.withColumn("_bucket", bucket)
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(natural_key))
-    offset = _bucket_offsets(bucketed, buckets, after)[F.col("_bucket")]
-    return bucketed.withColumn(name, place).withColumn(name, F.col(name) + offset).drop("_bucket")
-
-
-def _bucket_offsets(bucketed: DataFrame, buckets: int, after: int) -> Column:
-    """A scalar subquery: the array, one entry per bucket, of the last key before that bucket."""
-    every_bucket = bucketed.sparkSession.range(buckets, numPartitions=1)
-    sizes = (
-        bucketed.select("_bucket", F.lit(1).alias("size"))
-        .union(every_bucket.select(F.col("id").cast("int"), F.lit(0)))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(natural_key), F.lit(buckets)))
+    offsets = (
+        bucketed.selectExpr("_bucket", "1 AS size")
+        .union(spark.range(buckets, numPartitions=1).selectExpr("int(id)", "0"))
         .groupBy("_bucket")
         .agg(F.sum("size").alias("size"))
+        .selectExpr(_OFFSETS)
+        .scalar()
     )
-    offsets = F.aggregate(
-        F.sort_array(F.collect_list(F.struct("_bucket", "size"))),
-        F.array(F.lit(after).cast("bigint")),
-        lambda so_far, bucket: F.array_append(so_far, F.element_at(so_far, -1) + bucket["size"]),
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(natural_key))
+    key = offsets[F.col("_bucket")] + F.col(name) + after
+    return bucketed.withColumn(name, place).withColumn(name, key).drop("_bucket")
+
+
+def number_by_position(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Number rows just read from one folder of Parquet files by their place in those files.
+
+    No row is shuffled, so rows that lay together and compressed well stay together. One count per
+    file is fetched, which is less than the file listing that Spark holds anyway.
+    """
+    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=after + 1))
+    first_keys = literal_rows(stored.sparkSession, starts, "_file string, _first bigint")
+    return placed.join(first_keys, "_file").select(
+        *stored.columns, (F.col("_first") + F.col("_row")).alias(name)
     )
-    return sizes.agg(offsets).scalar()

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labmart.ingest.analyses import ingest
 from labmart.ingest.landing import land
-from labmart.maintenance.deletions import PATIENT_CASCADE, THRESHOLD_CASCADE, delete_cascading
+from labmart.maintenance.deletions import (
+    PATIENT_CASCADE,
+    THRESHOLD_CASCADE,
+    delete_cascading,
+    delete_copies,
+)
 from labmart.maintenance.retention import expire
 from labmart.maintenance.updates import UPDATABLE, apply_updates
 from labmart.operators.frames import latest_instant, row_counts
@@ -34,10 +39,14 @@ def run_day(store: Store, submissions: DataFrame, requests: DataFrame, now: date
         for table in UPDATABLE:
             apply_updates(tx, requests, table)
 
+    def delete(tx: Transaction) -> None:
+        delete_cascading(tx, requests, PATIENT_CASCADE + THRESHOLD_CASCADE)
+        delete_copies(tx)
+
     stages: dict[str, Callable[[Transaction], object]] = {
         "ingest": take_in,
         "update": update,
-        "delete": lambda tx: delete_cascading(tx, requests, PATIENT_CASCADE + THRESHOLD_CASCADE),
+        "delete": delete,
         "expire": lambda tx: expire(tx, now),
         "refresh": refresh,
     }

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 def load_tables(store: Store, source: Tables) -> None:
-    """Copy the operational tables of ``source``, unchanged and unchecked, if the store lacks them."""
+    """Copy the operational tables that the store lacks from ``source``, unchanged and unchecked."""
     with store.transaction() as tx:
         absent = [table.name for table in OPERATIONAL if not tx.has(table.name)]
         tx.write(replace={name: source.read(name) for name in absent})

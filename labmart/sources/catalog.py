@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from labmart.schemas import OPERATIONAL, UUID, WAREHOUSE, Field, Table
+from labmart.sources import files
 from labmart.sources.store import Store
 
 LAYERS = {"oltp": OPERATIONAL, "warehouse": WAREHOUSE}
@@ -17,10 +18,11 @@ LAYER_COMMENTS = {
 def create_tables(store: Store, prefix: str = "") -> None:
     """Create both namespaces and all twelve tables where absent, showing the published rows.
 
-    The tables are external, with one ``load_id`` partition per published folder, so nothing here
-    writes or deletes rows. Call it again after a job to let the catalog see that job's writes.
+    The tables are external, with one ``load_id`` partition per published folder, so the catalog
+    never deletes rows. Call this again after a job to let the catalog see that job's writes.
     ``prefix`` goes before the namespace names, so that several stores can share a catalog.
     """
+    _copy_single_files(store)
     spark, snapshot = store.spark, store.snapshot()
     for layer, tables in LAYERS.items():
         spark.sql(
@@ -34,6 +36,18 @@ def create_tables(store: Store, prefix: str = "") -> None:
             _point_at(spark, name, snapshot.paths.get(table.name, []))
 
 
+def _copy_single_files(store: Store) -> None:
+    """A partition must be a folder, so copy in the tables that were adopted as single files."""
+
+    def has_single_file(table: str) -> bool:
+        adopted = [path for path in tx.paths.get(table, []) if not path.startswith(store.root)]
+        return any(files.is_file(store.spark, path) for path in adopted)
+
+    with store.transaction() as tx:
+        names = [table.name for table in OPERATIONAL if has_single_file(table.name)]
+        tx.write(replace={name: tx.read(name) for name in names})
+
+
 def _create_statement(name: str, table: Table, location: str) -> str:
     columns = ", ".join(
         f"`{field.name}` {field.spark_type} COMMENT {_quoted(_rules(field))}"

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def size(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getFileStatus(location).getLen()

@@ -25,7 +25,9 @@ RATES = "live_request_rates"
 HISTOGRAMS = "live_latency_histograms"
 
 
-def live_request_counts(store: Store, inbox: str, late_limit: str | None = None) -> DataStreamWriter:
+def live_request_counts(
+    store: Store, inbox: str, late_limit: str | None = None
+) -> DataStreamWriter:
     """Keep ``live_request_counts``: requests by method, route and status, and their time span."""
     labels = ["method", "route", "status"]
     counts = (
@@ -41,7 +43,7 @@ def live_request_counts(store: Store, inbox: str, late_limit: str | None = None)
 
 
 def live_request_rates(store: Store, inbox: str, late_limit: str | None = None) -> DataStreamWriter:
-    """Keep ``live_request_rates``: each route's requests and server errors over a sliding minute."""
+    """Keep ``live_request_rates``: requests and server errors by route over a sliding minute."""
     rates = (
         _new_requests(store, inbox, late_limit)
         .groupBy("route", F.window("ts", f"{RATE_RANGE} seconds", f"{TICK} seconds"))
@@ -62,7 +64,7 @@ def live_request_rates(store: Store, inbox: str, late_limit: str | None = None)
 
 def live_latency(store: Store, inbox: str, late_limit: str | None = None) -> DataStreamWriter:
     """Keep ``live_latency_histograms``: each route's five-minute histograms and their p95."""
-    duration, buckets = F.col("duration_s"), [F.col(name) for name in BUCKET_COLUMNS]
+    duration, buckets = F.col("duration_s"), F.array(*BUCKET_COLUMNS)
     histograms = (
         _new_requests(store, inbox, late_limit)
         .filter(is_timed(duration))
@@ -71,8 +73,8 @@ def live_latency(store: Store, inbox: str, late_limit: str | None = None) -> Dat
         .select(
             "route",
             F.col("window.start").alias("window_start"),
-            F.array(*buckets).alias("bucket_counts"),
-            buckets[-1].alias("requests"),
+            buckets.alias("bucket_counts"),
+            F.col(BUCKET_COLUMNS[-1]).alias("requests"),
             "total_seconds",
             bucket_quantile(buckets, LATENCY_QUANTILE).alias("p95_seconds"),
         )

@@ -22,20 +22,20 @@ FREQUENCIES = "live_deficiency_frequency"
 def live_ingest(store: Store, inbox: str) -> DataStreamWriter:
     """Ingest each batch under the rules of that moment, and publish fresh gauges along with it.
 
-    The stored reports tell which submissions were seen before, so the job keeps no state of its own.
+    The stored reports tell which submissions were seen before, so the job needs no state.
     """
     require_rules(store.snapshot())
 
     def ingest_batch(tx: Transaction, submissions: DataFrame) -> None:
         ingest(tx, submissions)
-        record_gauges(tx, tx, datetime.now(UTC))
+        record_gauges(tx, datetime.now(UTC))
 
     submissions = read_feed(store.spark, inbox, "submissions")
     return commit_batches(store, "ingest", submissions, ingest_batch)
 
 
 def live_deficiency_frequency(store: Store, inbox: str) -> DataStreamWriter:
-    """Keep ``live_deficiency_frequency`` per biomarker and day of receipt, by the rules at start."""
+    """Keep ``live_deficiency_frequency`` per biomarker and day. Rules are read at the start."""
     keys = ["biomarker", "received_date"]
     day = utc_date(F.col("received_at")).alias("received_date")
     submissions = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from labmart.operators.frames import stack
 from labmart.schemas import WAREHOUSE
+from labmart.session import concurrently
 from labmart.sources import Tables, Transaction
 from labmart.warehouse import star
 
@@ -24,28 +25,39 @@ def merge_load(tx: Transaction, number: int, reports: DataFrame, results: DataFr
     """
     if not tx.claim("warehouse/increments", number):
         return
-    last = _last_keys(tx)
-    _extend_dimensions(tx, reports, last)
+    last_keys = _last_keys(tx)
 
-    reports = reports.join(_loaded_reports(tx.read("fact_analysis")), "id", "left_anti")
-    analyses = star.fact_analysis(
-        reports, tx.read("dim_patient"), tx.read("dim_lab"), last["fact_analysis"]
-    )
-    known = tx.read("dim_patient").select(F.col("patient_uuid").alias("patient_id"))
-    skipped = reports.join(known, "patient_id", "left_anti").select("id")
-    tx.write(append={"fact_analysis": analyses, SKIPPED_REPORTS: skipped})
+    def extend(name: str, rows: DataFrame) -> None:
+        tx.append(name, star.ready_to_write(tx, name, rows, last_keys[name]))
 
+    def add_absent(name: str, rows: DataFrame) -> None:
+        extend(name, tx.unseen(name, rows, star.NATURAL_KEYS[name]))
+
+    dimensions = {
+        "dim_date": star.dim_date(reports),
+        "dim_lab": star.dim_lab(reports),
+        "dim_patient": star.dim_patient(tx.read("patients")),
+        "dim_biomarker": star.dim_biomarker(tx.read("biomarker_thresholds")),
+    }
+    concurrently(tx.spark, lambda name: add_absent(name, dimensions[name]), dimensions)
+
+    patients = tx.read("dim_patient")
+    add_absent("fact_analysis", star.fact_analysis(reports, patients, tx.read("dim_lab")))
+
+    analyses = tx.read("fact_analysis")
     tx.create(WAITING_RESULTS, like=results)
     results = results.unionByName(tx.read(WAITING_RESULTS))
-    measured = star.fact_measurement(
-        results,
-        tx.read("fact_analysis"),
-        tx.read("dim_biomarker"),
-        last["fact_biomarker_measurement"],
-    )
-    arrived = _loaded_reports(tx.read("fact_analysis")).union(tx.read(SKIPPED_REPORTS))
-    waiting = results.join(arrived.withColumnRenamed("id", "report_id"), "report_id", "left_anti")
-    tx.write(append={"fact_biomarker_measurement": measured}, replace={WAITING_RESULTS: waiting})
+    measured = star.fact_measurement(results, analyses, tx.read("dim_biomarker"))
+    extend("fact_biomarker_measurement", measured)
+
+    has_patient = F.col("patient_id") == F.col("patient_uuid")
+    skipped = reports.join(patients, has_patient, "left_anti").select("id").toDF("report_id")
+    tx.create(SKIPPED_REPORTS, like=skipped)
+    arrived = skipped.union(tx.read(SKIPPED_REPORTS)).union(analyses.select("analysis_uuid"))
+    # Few reports are still to come. Found by id first, they spare the results another shuffle.
+    to_come = tx.stage(results.select("report_id").subtract(arrived))
+    waiting = results.join(to_come, "report_id", "left_semi")
+    tx.write(append={SKIPPED_REPORTS: skipped}, replace={WAITING_RESULTS: waiting})
 
 
 def forget_waiting_rows(tx: Transaction) -> None:
@@ -55,29 +67,7 @@ def forget_waiting_rows(tx: Transaction) -> None:
         tx.replace(WAITING_RESULTS, tx.read(WAITING_RESULTS).join(seen, "report_id", "left_anti"))
 
 
-def _loaded_reports(analyses: DataFrame) -> DataFrame:
-    return analyses.select(F.col("analysis_uuid").alias("id"))
-
-
 def _last_keys(tables: Tables) -> dict[str, int]:
     """Keys have no gaps, so the last one is the row count, which Parquet footers already hold."""
     names = stack(tables.read(t.name).select(F.lit(t.name).alias("table")) for t in WAREHOUSE)
     return {table.name: 0 for table in WAREHOUSE} | dict(names.groupBy("table").count().collect())
-
-
-def _extend_dimensions(tx: Transaction, reports: DataFrame, last: dict[str, int]) -> None:
-    patients = tx.read("patients").withColumn("patient_uuid", F.col("id"))
-    labs = reports.select("lab_name").distinct()
-    tx.write(
-        append={
-            "dim_date": tx.unseen("dim_date", star.dim_date(reports), "date_key"),
-            "dim_lab": star.dim_lab(tx.unseen("dim_lab", labs, "lab_name"), last["dim_lab"]),
-            "dim_patient": star.dim_patient(
-                tx.unseen("dim_patient", patients, "patient_uuid"), last["dim_patient"]
-            ),
-            "dim_biomarker": star.dim_biomarker(
-                tx.unseen("dim_biomarker", tx.read("biomarker_thresholds"), "name"),
-                last["dim_biomarker"],
-            ),
-        }
-    )

@@ -35,7 +35,7 @@ def analyses(tables: Tables) -> DataFrame:
 
 
 def listed_results(tables: Tables) -> DataFrame:
-    """The results whose ``biomarker`` has a threshold, active or not, with that threshold's band."""
+    """The results whose ``biomarker`` has a threshold, active or not, together with its band."""
     thresholds = tables.read("biomarker_thresholds").select(
         F.col("name").alias("biomarker"), "category", "priority", "optimal_min", "optimal_max"
     )

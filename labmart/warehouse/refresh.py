@@ -10,6 +10,7 @@ from labmart.operators.frames import stack
 from labmart.operators.integrity import check_keys
 from labmart.operators.joins import broadcast_if_small
 from labmart.schemas import TABLES, WAREHOUSE, Table
+from labmart.session import concurrently
 from labmart.sources import Tables, Transaction, trial_store
 from labmart.warehouse import star
 from labmart.warehouse.increments import forget_waiting_rows
@@ -30,8 +31,12 @@ class BrokenStar(RuntimeError):
 
 def rebuild(tx: Transaction, names: Collection[str]) -> None:
     """Replace the named tables of the star. Keys restart, so name the facts that use them too."""
+
+    def replace(name: str) -> None:
+        tx.replace(name, star.ready_to_write(tx, name, star.rows_of(tx, name)))
+
     for wave in WAVES:
-        tx.write(replace={name: star.build(tx, name) for name in wave if name in names})
+        concurrently(tx.spark, replace, [name for name in wave if name in names])
 
 
 def refresh(tx: Transaction) -> dict[str, int]:

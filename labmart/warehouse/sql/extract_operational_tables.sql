@@ -1,23 +1,23 @@
-WITH cells AS (
+WITH gathered AS (
     SELECT 'patients' AS table_name, *
-    FROM (SELECT COLUMNS(['id', 'pseudonym', 'sex', 'age', 'segment'])::VARCHAR FROM patients)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL BY NAME
-    SELECT 'biomarker_thresholds' AS table_name, *
-    FROM (SELECT COLUMNS(['name', 'category', 'unit', 'optimal_min', 'optimal_max', 'priority'])
-                 ::VARCHAR FROM biomarker_thresholds)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL BY NAME
-    SELECT 'analysis_reports' AS table_name, *
-    FROM (SELECT COLUMNS(* EXCLUDE created_at)::VARCHAR FROM analysis_reports)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
-    UNION ALL BY NAME
-    SELECT 'biomarker_results' AS table_name, *
-    FROM (SELECT COLUMNS(* EXCLUDE (id, unit, lab_status, created_at))::VARCHAR
+    FROM (SELECT list(COLUMNS(['id', 'pseudonym', 'sex', 'age', 'segment'])::VARCHAR) FROM patients)
+    UNPIVOT INCLUDE NULLS (cells FOR column_name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'biomarker_thresholds', *
+    FROM (SELECT list(COLUMNS(['name', 'category', 'unit', 'optimal_min', 'optimal_max',
+                               'priority'])::VARCHAR) FROM biomarker_thresholds)
+    UNPIVOT INCLUDE NULLS (cells FOR column_name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'analysis_reports', *
+    FROM (SELECT list(COLUMNS(* EXCLUDE created_at)::VARCHAR) FROM analysis_reports)
+    UNPIVOT INCLUDE NULLS (cells FOR column_name IN (COLUMNS(*)))
+    UNION ALL
+    SELECT 'biomarker_results', *
+    FROM (SELECT list(COLUMNS(* EXCLUDE (id, unit, lab_status, created_at))::VARCHAR)
           FROM biomarker_results)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    UNPIVOT INCLUDE NULLS (cells FOR column_name IN (COLUMNS(*)))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
-       count(DISTINCT cell) AS distinct_count
-FROM cells
-GROUP BY ALL
+SELECT table_name, column_name, coalesce(len(cells), 0) AS row_count,
+       coalesce(len(cells) - list_count(cells), 0) AS null_count,
+       coalesce(list_unique(cells), 0)::BIGINT AS distinct_count
+FROM gathered

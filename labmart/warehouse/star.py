@@ -1,7 +1,4 @@
-"""What the four dimensions and two facts hold.
-
-``after`` is the last surrogate key in use, for adding rows to a table that already has some.
-"""
+"""What the four dimensions and two facts hold, and how their rows get surrogate keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,69 +6,47 @@ from pyspark.sql import functions as F
 from labmart.functions.dates import calendar_attributes, date_key
 from labmart.functions.numbers import is_true
 from labmart.functions.scoring import age_band, band_gap
+from labmart.operators.frames import conformed
 from labmart.operators.joins import broadcast_if_small
-from labmart.operators.numbering import with_dense_keys
-from labmart.schemas import (
-    ABOVE_OPTIMAL,
-    AMOUNT,
-    BELOW_OPTIMAL,
-    DIM_BIOMARKER,
-    DIM_LAB,
-    DIM_PATIENT,
-    FACT_ANALYSIS,
-    FACT_MEASUREMENT,
-    OPTIMAL,
-    Table,
-)
-from labmart.sources import Tables
+from labmart.operators.numbering import number_by_hash, number_by_position
+from labmart.schemas import ABOVE_OPTIMAL, AMOUNT, BELOW_OPTIMAL, OPTIMAL, TABLES
+from labmart.sources import Tables, Transaction
 
 
 def dim_date(reports: DataFrame) -> DataFrame:
     """The dates that reports carry, with or without a patient. Other days are absent."""
     day = F.col("full_date")
-    return (
-        reports.select(F.col("report_date").alias("full_date"))
-        .dropna()
-        .distinct()
-        .select(date_key(day).alias("date_key"), day)
-        .withColumns(calendar_attributes(day))
-    )
+    days = reports.select(F.col("report_date").alias("full_date")).dropna().distinct()
+    return days.withColumns({"date_key": date_key(day), **calendar_attributes(day)})
 
 
-def dim_lab(reports: DataFrame, after: int = 0) -> DataFrame:
+def dim_lab(reports: DataFrame) -> DataFrame:
     """The lab names that reports carry, exactly as written: each spelling is a lab of its own."""
-    return _keyed(reports.select("lab_name").dropna().distinct(), DIM_LAB, "lab_name", after)
+    return reports.select("lab_name").dropna().distinct()
 
 
-def dim_biomarker(thresholds: DataFrame, after: int = 0) -> DataFrame:
+def dim_biomarker(thresholds: DataFrame) -> DataFrame:
     """Every threshold, active or not, with its band as stored."""
-    return _keyed(thresholds, DIM_BIOMARKER, "name", after)
+    return thresholds.select("name", "category", "unit", "optimal_min", "optimal_max", "priority")
 
 
-def dim_patient(patients: DataFrame, after: int = 0) -> DataFrame:
+def dim_patient(patients: DataFrame) -> DataFrame:
     """Every patient, with the exact age generalised to a decade."""
-    described = patients.withColumns(
-        {"patient_uuid": F.col("id"), "age_band": age_band(F.col("age"))}
-    )
-    return _keyed(described, DIM_PATIENT, "patient_uuid", after)
+    band = age_band(F.col("age")).alias("age_band")
+    return patients.select(F.col("id").alias("patient_uuid"), "pseudonym", "sex", band, "segment")
 
 
-def fact_analysis(
-    reports: DataFrame, patients: DataFrame, labs: DataFrame, after: int = 0
-) -> DataFrame:
+def fact_analysis(reports: DataFrame, patients: DataFrame, labs: DataFrame) -> DataFrame:
     """The reports whose patient is in the dimension. Totals are copied, never recomputed."""
-    patient_keys = patients.select(F.col("patient_uuid").alias("patient_id"), "patient_key")
-    linked = (
-        reports.join(broadcast_if_small(labs), "lab_name", "left")
-        .join(patient_keys, "patient_id")
-        .withColumns({"analysis_uuid": F.col("id"), "date_key": date_key(F.col("report_date"))})
+    return (
+        reports.withColumnsRenamed({"id": "analysis_uuid", "patient_id": "patient_uuid"})
+        .withColumn("date_key", date_key(F.col("report_date")))
+        .join(broadcast_if_small(labs), "lab_name", "left")
+        .join(patients, "patient_uuid")
     )
-    return _keyed(linked, FACT_ANALYSIS, "analysis_uuid", after)
 
 
-def fact_measurement(
-    results: DataFrame, analyses: DataFrame, biomarkers: DataFrame, after: int = 0
-) -> DataFrame:
+def fact_measurement(results: DataFrame, analyses: DataFrame, biomarkers: DataFrame) -> DataFrame:
     """The results of loaded analyses whose biomarker is in the dimension.
 
     The flags come from the status stored at ingestion and the gap from the band of today, so they
@@ -86,16 +61,15 @@ def fact_measurement(
         "is_optimal": _flag(status == OPTIMAL),
         "is_red_flag": _flag(F.col("is_red_flag")),
     }
-    linked = (
+    return (
         results.withColumnsRenamed({"report_id": "analysis_uuid", "biomarker_name": "name"})
         .join(broadcast_if_small(biomarkers.drop("unit")), "name")
         .withColumns(measures)
         .join(analyses, "analysis_uuid")
     )
-    return _keyed(linked, FACT_MEASUREMENT, "id", after)
 
 
-# How each table of the star is built, and from which tables.
+# How the rows of each table are made, and from which tables.
 RECIPES = {
     "dim_date": (dim_date, ["analysis_reports"]),
     "dim_patient": (dim_patient, ["patients"]),
@@ -108,29 +82,49 @@ RECIPES = {
     ),
 }
 
+# What identifies those rows before they have a surrogate key.
+NATURAL_KEYS = {
+    "dim_date": "date_key",
+    "dim_patient": "patient_uuid",
+    "dim_biomarker": "name",
+    "dim_lab": "lab_name",
+    "fact_analysis": "analysis_uuid",
+    "fact_biomarker_measurement": "id",
+}
+
 
-def build(tables: Tables, name: str) -> DataFrame:
-    """One table of the star, from its inputs as ``tables`` has them."""
+def rows_of(tables: Tables, name: str) -> DataFrame:
+    """The rows of one table of the star, still without keys, from its inputs in ``tables``."""
     recipe, inputs = RECIPES[name]
     return recipe(*map(tables.read, inputs))
 
 
-class _WithStar(Tables):
-    def read(self, table: str, since: Tables | None = None) -> DataFrame:
-        if table in RECIPES and not self.has(table):
-            return build(self, table)
-        return super().read(table, since)
+def with_keys(name: str, rows: DataFrame, after: int = 0) -> DataFrame:
+    """Finish a table's rows by giving them the keys that follow ``after``. Nothing runs yet."""
+    table = TABLES[name]
+    if NATURAL_KEYS[name] != table.key:
+        rows = number_by_hash(rows, NATURAL_KEYS[name], table.key, after)
+    return conformed(rows, table)
 
 
-def with_star(tables: Tables) -> Tables:
-    """The same tables, with the star derived on the fly if none was ever published."""
-    return _WithStar(tables.spark, tables.paths, tables.schemas)
+def ready_to_write(tx: Transaction, name: str, rows: DataFrame, after: int = 0) -> DataFrame:
+    """Like ``with_keys``, but a fact is staged, which is cheaper than running its joins twice."""
+    table = TABLES[name]
+    if not table.links:
+        return with_keys(name, rows, after)
+    return number_by_position(tx.stage(rows.select(table.columns[1:])), table.key, after)
 
 
-def _flag(condition: Column) -> Column:
-    return is_true(condition).cast("smallint")
+def read_star(tables: Tables) -> dict[str, DataFrame]:
+    """The published star by table name or, if there is none, one derived on the fly."""
+    if all(map(tables.has, RECIPES)):
+        return {name: tables.read(name) for name in RECIPES}
+    star: dict[str, DataFrame] = {}
+    for name, (recipe, inputs) in RECIPES.items():
+        frames = [star[table] if table in star else tables.read(table) for table in inputs]
+        star[name] = with_keys(name, recipe(*frames))
+    return star
 
 
-def _keyed(rows: DataFrame, table: Table, natural_key: str, after: int) -> DataFrame:
-    numbered = with_dense_keys(rows, natural_key, table.key, after)
-    return numbered.select(F.col(table.key).cast(table[table.key].type), *table.columns[1:])
+def _flag(condition: Column) -> Column:
+    return is_true(condition).cast("smallint")

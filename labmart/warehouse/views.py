@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labmart.functions.numbers import rounded_percent
-from labmart.schemas import WAREHOUSE
 from labmart.sources import Tables, open_tables
-from labmart.warehouse.star import with_star
+from labmart.warehouse.star import read_star
 
 DEFICIENCY_VIEW = "vw_deficiency_frequency"
 
@@ -35,8 +34,7 @@ def deficiency_view(fact: DataFrame, biomarkers: DataFrame) -> DataFrame:
 
 def register_views(tables: Tables) -> None:
     """Create a temporary view for each table of the star and for ``vw_deficiency_frequency``."""
-    tables = with_star(tables)
-    star = {table.name: tables.read(table.name) for table in WAREHOUSE}
+    star = read_star(tables)
     view = deficiency_view(star["fact_biomarker_measurement"], star["dim_biomarker"])
     for name, rows in (*star.items(), (DEFICIENCY_VIEW, view)):
         rows.createOrReplaceTempView(name)
