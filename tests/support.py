@@ -2,11 +2,12 @@
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from labmart.schemas import FEEDS, OPERATIONAL
+from labmart.sources import Store
 
 INPUTS = (*OPERATIONAL, *FEEDS)
 START = datetime(2026, 3, 1, tzinfo=UTC)
@@ -56,6 +58,23 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def contents(store: Store) -> dict[str, list[tuple]]:
+    """Every row of every published table that a job wrote."""
+    snapshot = store.snapshot()
+    written = [name for name, paths in snapshot.paths.items() if store.root in " ".join(paths)]
+    return {name: rows_of(snapshot.read(name)) for name in written}
+
+
+def run(store: Store, job: Callable, *feeds: str, **options):
+    """Run a job in a transaction of its own, on the named tables of the store."""
+    with store.transaction() as tx:
+        return job(tx, *map(tx.read, feeds), **options)
+
+
+def local_path(location: str) -> Path:
+    return Path(urlparse(location).path)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
@@ -71,7 +90,8 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
     order = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
-    for got, wanted in zip(_sorted_rows(actual.select(order)), _sorted_rows(expected.select(order))):
+    pairs = zip(_sorted_rows(actual.select(order)), _sorted_rows(expected.select(order)))
+    for got, wanted in pairs:
         assert all(map(_close, got, wanted)), f"{order}: {got} != {wanted}"
 
 
