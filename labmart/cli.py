@@ -181,9 +181,9 @@ def show_table(data: str, table: str, output: str | None = None) -> None:
 
 
 def compact(store: str, table: str) -> None:
-    """Rewrite a table that many small appends have scattered."""
+    """Merge the small appends of a table into few files."""
     with _open(store).transaction() as tx:
-        tx.replace(table, tx.read(table))
+        tx.compact(table)
 
 
 def list_superseded(store: str) -> None:

@@ -3,8 +3,9 @@
 from dataclasses import dataclass, field
 from uuid import UUID
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def id_ranges(partitions: int) -> list[str]:
@@ -32,12 +33,13 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """Read an operational table in parallel; filters and column choices reach the database."""
-        return self.spark.read.jdbc(
+        rows = self.spark.read.jdbc(
             self.url,
             f"{self.schema}.{table}",
             predicates=id_ranges(self.partitions),
             properties={"fetchsize": "10000", **self.properties},
         )
+        return rows.select([_as_declared(column) for column in rows.schema])
 
     def stored_schema(self, table: str) -> StructType:
         return self.read(table).schema
@@ -46,3 +48,11 @@ class Database:
         """Insert rows over at most ``partitions`` connections, creating the table if absent."""
         properties = {"numPartitions": str(self.partitions), **self.properties}
         rows.write.jdbc(self.url, f"{self.schema}.{table}", "append", properties)
+
+
+def _as_declared(column: StructField) -> Column:
+    """Undo what some databases' dialects do: upper-case names, and widen small integers."""
+    value = F.col(f"`{column.name}`")
+    if column.metadata.get("jdbcClientType") == "SMALLINT":
+        value = value.cast("smallint")
+    return value.alias(column.name.lower())

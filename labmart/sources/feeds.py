@@ -1,6 +1,7 @@
 """File feeds as streams, and the store as their exactly-once sink."""
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,7 +14,13 @@ from labmart.sources.store import Store, Transaction
 # A backlog is worked off in batches of about this size, which bounds what any one task receives.
 BATCH_BYTES = 8 * 1024**3
 
-# No row is ever too late, so state grows with the feed. RocksDB keeps it off the heap.
+# Every so many batches a job merges its small appends, so that readers open few files.
+BATCHES_PER_COMPACTION = 25
+
+# How long a table version that a batch replaced stays readable for queries that are under way.
+READER_GRACE = timedelta(hours=1)
+
+# No row is ever too late, so an aggregate keeps all its keys. RocksDB holds them off the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,6 +57,10 @@ def commit_batches(
             else:
                 # Spark saves a batch's state only if the batch is read.
                 batch.write.format("noop").mode("append").save()
+            if (number + 1) % BATCHES_PER_COMPACTION == 0:
+                for table in tx.changed_tables():
+                    tx.compact(table)
+        store.purge(READER_GRACE)
 
     return (
         stream.writeStream.outputMode("update")

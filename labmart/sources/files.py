@@ -25,18 +25,22 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+    return system.getContentSummary(location).getLength()
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in sorted order."""
     system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or [])
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``matching``, without fetching the others."""
     system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    found = system.globStatus(location)
+    return found[-1].getPath().toString() if found else None
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

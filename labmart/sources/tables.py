@@ -36,6 +36,9 @@ class Tables:
         """Whether the table was ever written, if only with no rows."""
         return table in self.paths
 
+    def all_paths(self) -> set[str]:
+        return {path for paths in self.paths.values() for path in paths}
+
     def read(self, table: str, since: Tables | None = None) -> DataFrame:
         """A table's rows, or only those written after the earlier moment ``since``."""
         schema = TABLES[table].ddl if table in TABLES else self.schemas[table]

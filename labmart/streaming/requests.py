@@ -1,85 +1,89 @@
-"""Live request counters, rates and latency histograms.
-
-A copy of a request may come at any time, so by default every request id is remembered. With
-``late_limit``, such as ``"6 hours"``, older ids and windows are forgotten and later rows dropped.
-"""
+"""Live request counters, rates and latency histograms. Late requests correct their windows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from labmart.functions.requests import (
-    BUCKET_COLUMNS,
-    bucket_counts,
-    bucket_quantile,
-    is_timed,
-    route,
-)
+from labmart.functions.numbers import is_true
+from labmart.functions.requests import LATENCY_BOUNDS, bucket_quantile, is_timed, route
 from labmart.monitoring.samples import LATENCY_QUANTILE, LATENCY_RANGE, RATE_RANGE, TICK
 from labmart.sources import Store
-from labmart.sources.feeds import read_feed, upsert_batches
+from labmart.sources.feeds import read_feed
 from labmart.streaming.replay import rehearse
+from labmart.streaming.tallies import tally_once
 
 COUNTS = "live_request_counts"
 RATES = "live_request_rates"
 HISTOGRAMS = "live_latency_histograms"
 
 
-def live_request_counts(
-    store: Store, inbox: str, late_limit: str | None = None
-) -> DataStreamWriter:
+def live_request_counts(store: Store, inbox: str) -> DataStreamWriter:
     """Keep ``live_request_counts``: requests by method, route and status, and their time span."""
     labels = ["method", "route", "status"]
-    counts = (
-        _new_requests(store, inbox, late_limit)
-        .groupBy(*labels)
-        .agg(
-            F.count("*").alias("requests"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
+
+    def tally(requests: DataFrame) -> DataFrame:
+        return requests.selectExpr(*labels, "1 AS requests", "ts AS first_ts", "ts AS last_ts")
+
+    def total(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy(*labels).agg(
+            F.sum("requests").alias("requests"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
         )
-    )
-    return upsert_batches(store, COUNTS, counts, labels)
 
+    feed = _requests(store, inbox, "method", "status")
+    return tally_once(store, COUNTS, feed, "request_id", "ts", tally, total)
 
-def live_request_rates(store: Store, inbox: str, late_limit: str | None = None) -> DataStreamWriter:
+
+def live_request_rates(store: Store, inbox: str) -> DataStreamWriter:
     """Keep ``live_request_rates``: requests and server errors by route over a sliding minute."""
-    rates = (
-        _new_requests(store, inbox, late_limit)
-        .groupBy("route", F.window("ts", f"{RATE_RANGE} seconds", f"{TICK} seconds"))
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
-        )
-        .select(
+
+    def tally(requests: DataFrame) -> DataFrame:
+        return requests.select(
             "route",
-            F.col("window.start").alias("window_start"),
-            "requests",
-            (F.col("requests") / RATE_RANGE).alias("rate"),
-            "server_errors",
+            F.window("ts", f"{RATE_RANGE} seconds", f"{TICK} seconds").start.alias("window_start"),
+            F.lit(1).alias("requests"),
+            is_true(F.col("status").between(500, 599)).cast("int").alias("server_errors"),
         )
-    )
-    return upsert_batches(store, RATES, rates, ["route", "window_start"])
+
+    def total(tallies: DataFrame) -> DataFrame:
+        return tallies.groupBy("route", "window_start").agg(
+            F.sum("requests").alias("requests"),
+            (F.sum("requests") / RATE_RANGE).alias("rate"),
+            F.sum("server_errors").alias("server_errors"),
+        )
+
+    feed = _requests(store, inbox, "status")
+    return tally_once(store, RATES, feed, "request_id", "ts", tally, total)
 
 
-def live_latency(store: Store, inbox: str, late_limit: str | None = None) -> DataStreamWriter:
+def live_latency(store: Store, inbox: str) -> DataStreamWriter:
     """Keep ``live_latency_histograms``: each route's five-minute histograms and their p95."""
-    duration, buckets = F.col("duration_s"), F.array(*BUCKET_COLUMNS)
-    histograms = (
-        _new_requests(store, inbox, late_limit)
-        .filter(is_timed(duration))
-        .groupBy("route", F.window("ts", f"{LATENCY_RANGE} seconds"))
-        .agg(*bucket_counts(duration), F.sum(duration).alias("total_seconds"))
-        .select(
+    bounds = (*LATENCY_BOUNDS, float("inf"))
+    duration, counts = F.col("duration_s"), F.col("bucket_counts")
+    in_buckets = F.array(*(duration <= bound for bound in bounds)).cast("array<bigint>")
+    bucket_sums = F.array(*(F.sum(counts[index]) for index in range(len(bounds))))
+    quantile = bucket_quantile(counts, LATENCY_QUANTILE)
+
+    def tally(requests: DataFrame) -> DataFrame:
+        return requests.select(
             "route",
-            F.col("window.start").alias("window_start"),
-            buckets.alias("bucket_counts"),
-            F.col(BUCKET_COLUMNS[-1]).alias("requests"),
-            "total_seconds",
-            bucket_quantile(buckets, LATENCY_QUANTILE).alias("p95_seconds"),
+            F.window("ts", f"{LATENCY_RANGE} seconds").start.alias("window_start"),
+            in_buckets.alias("bucket_counts"),
+            F.lit(1).alias("requests"),
+            duration.alias("total_seconds"),
         )
-    )
-    return upsert_batches(store, HISTOGRAMS, histograms, ["route", "window_start"])
+
+    def total(tallies: DataFrame) -> DataFrame:
+        histograms = tallies.groupBy("route", "window_start").agg(
+            bucket_sums.alias("bucket_counts"),
+            F.sum("requests").alias("requests"),
+            F.sum("total_seconds").alias("total_seconds"),
+        )
+        return histograms.withColumn("p95_seconds", quantile)
+
+    feed = _requests(store, inbox, "duration_s").filter(is_timed(duration))
+    return tally_once(store, HISTOGRAMS, feed, "request_id", "ts", tally, total)
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,9 +101,6 @@ def stream_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return rehearse(spark, data_dir, live_latency, "http_requests").read(HISTOGRAMS)
 
 
-def _new_requests(store: Store, inbox: str, late_limit: str | None) -> DataFrame:
-    requests = read_feed(store.spark, inbox, "http_requests")
-    requests = requests.withColumn("route", route(F.col("path"))).drop("path")
-    if late_limit is None:
-        return requests.dropDuplicates(["request_id"])
-    return requests.withWatermark("ts", late_limit).dropDuplicates(["request_id", "ts"])
+def _requests(store: Store, inbox: str, *columns: str) -> DataFrame:
+    feed = read_feed(store.spark, inbox, "http_requests")
+    return feed.select("request_id", "ts", route(F.col("path")).alias("route"), *columns)

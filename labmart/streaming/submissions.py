@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from labmart.functions.dates import utc_date
-from labmart.functions.numbers import rounded_percent
+from labmart.functions.numbers import is_true, rounded_percent
 from labmart.ingest.analyses import ingest, require_rules, score_entries
 from labmart.monitoring.volumes import record_gauges
 from labmart.rules.lookup import scoring_rules
 from labmart.schemas import BELOW_OPTIMAL
 from labmart.sources import Store, Transaction, open_tables
-from labmart.sources.feeds import commit_batches, read_feed, upsert_batches
+from labmart.sources.feeds import commit_batches, read_feed
 from labmart.streaming.replay import rehearse
+from labmart.streaming.tallies import tally_once
 
 FREQUENCIES = "live_deficiency_frequency"
 
@@ -35,28 +36,29 @@ def live_ingest(store: Store, inbox: str) -> DataStreamWriter:
 
 
 def live_deficiency_frequency(store: Store, inbox: str) -> DataStreamWriter:
-    """Keep ``live_deficiency_frequency`` per biomarker and day. Rules are read at the start."""
-    keys = ["biomarker", "received_date"]
-    day = utc_date(F.col("received_at")).alias("received_date")
-    submissions = (
-        read_feed(store.spark, inbox, "submissions")
-        .select("submission_id", day, "results")
-        .dropDuplicates(["submission_id"])
-    )
-    measurements = F.count("*")
-    below = F.count_if(F.col("optimality_status") == BELOW_OPTIMAL)
-    frequencies = (
-        score_entries(submissions, scoring_rules(store.snapshot()))
-        .withColumnRenamed("biomarker_name", "biomarker")
-        .groupBy(*keys)
-        .agg(
+    """Keep ``live_deficiency_frequency`` per biomarker and day. Each batch reads the rules."""
+
+    def tally(submissions: DataFrame) -> DataFrame:
+        return score_entries(submissions, scoring_rules(store.snapshot())).select(
+            F.col("biomarker_name").alias("biomarker"),
+            utc_date(F.col("received_at")).alias("received_date"),
+            F.lit(1).alias("measurements"),
+            is_true(F.col("optimality_status") == BELOW_OPTIMAL).cast("int").alias("below_optimal"),
+            F.col("is_red_flag").cast("int").alias("red_flags"),
+        )
+
+    def total(tallies: DataFrame) -> DataFrame:
+        measurements, below = F.sum("measurements"), F.sum("below_optimal")
+        return tallies.groupBy("biomarker", "received_date").agg(
             measurements.alias("measurements"),
             below.alias("below_optimal"),
             rounded_percent(below, measurements).alias("pct_below_optimal"),
-            F.count_if("is_red_flag").alias("red_flags"),
+            F.sum("red_flags").alias("red_flags"),
         )
-    )
-    return upsert_batches(store, FREQUENCIES, frequencies, keys)
+
+    feed = read_feed(store.spark, inbox, "submissions")
+    feed = feed.select("submission_id", "received_at", "results")
+    return tally_once(store, FREQUENCIES, feed, "submission_id", "received_at", tally, total)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

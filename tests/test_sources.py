@@ -1,15 +1,16 @@
 """The store's guarantees, the catalog and the database connector."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from labmart.schemas import TABLES
 from labmart.session import scratch_folder
 from labmart.sources import Database, Store, WriteConflict, open_tables, trial_store
 from labmart.sources.catalog import LAYERS, create_tables
+from labmart.warehouse.extract import EXTRACTED, extract
 from tests.support import data_folder, local_path, rows_of
 
 
@@ -81,6 +82,27 @@ def test_purging_removes_only_what_the_same_run_wrote(spark, awkward, store):
     assert [local_path(folder) for folder in next_run.superseded()] == [earlier]
 
 
+def test_a_superseded_version_stays_readable_for_the_grace_period(spark, empty_store):
+    for size in (1, 2):
+        earlier = empty_store.snapshot()
+        with empty_store.transaction() as tx:
+            tx.replace("a", spark.range(size))
+    empty_store.purge(grace=timedelta(hours=1))
+    assert earlier.read("a").count() == 1
+    empty_store.purge(grace=timedelta(microseconds=1))
+    assert empty_store.superseded() == []
+
+
+def test_compacting_merges_small_appends_and_leaves_large_ones(spark, empty_store):
+    with empty_store.transaction() as tx:
+        for size in (100_000, 1, 2, 3):
+            tx.append("a", spark.range(size))
+        large = tx.paths["a"][0]
+        tx.compact("a", small_bytes=50_000)
+    assert len(tx.paths["a"]) == 2 and large in tx.paths["a"]
+    assert empty_store.read("a").count() == 100_006
+
+
 def test_a_mistyped_location_is_an_error_rather_than_an_empty_table(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         open_tables(spark, str(tmp_path / "nowhere")).read("patients")
@@ -111,16 +133,20 @@ def test_the_catalog_has_typed_commented_tables_that_follow_the_store(spark, awk
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_a_table_survives_the_trip_through_a_database(spark, partitions):
-    # Derby runs inside this process and in memory. Its default text type cannot be compared.
-    columns = "id VARCHAR(36), pseudonym VARCHAR(40), sex VARCHAR(1), segment VARCHAR(40)"
-    url = f"jdbc:derby:memory:trip{partitions};create=true"
-    database = Database(spark, url, "APP", partitions, {"createTableColumnTypes": columns.upper()})
-    patients = open_tables(spark, data_folder("sf0.001")).read("patients").dropna()
-    database.append("patients", patients.toDF(*map(str.upper, patients.columns)))
-
-    read_back = database.read("patients")
-    assert read_back.rdd.getNumPartitions() == partitions
+def test_extracting_from_a_database_gives_the_rows_put_into_it(spark, partitions):
+    # Derby runs in memory, inside this process.
+    url = f"jdbc:derby:memory:extract{partitions};create=true"
+    source = open_tables(spark, data_folder("sf0.001"))
+    for table in EXTRACTED:
+        rows = source.read(table)
+        # Derby cannot compare values of the text type that Spark would choose for the id.
+        database = Database(spark, url, properties={"createTableColumnTypes": "ID VARCHAR(36)"})
+        database.append(table, rows.toDF(*map(str.upper, rows.columns)))
+
+    database = Database(spark, url, partitions=partitions)
+    assert database.read("patients").rdd.getNumPartitions() == partitions
     with trial_store(spark).transaction() as tx:
-        tx.replace("patients", read_back)
-    assert rows_of(tx.read("patients"), *TABLES["patients"].columns) == rows_of(patients)
+        extract(tx, database)
+    for table, columns in EXTRACTED.items():
+        expected = rows_of(source.read(table), *columns)
+        assert rows_of(tx.read(f"staging_{table}")) == expected
