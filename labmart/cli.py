@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from labmart.imports.loading import import_lines
 from labmart.ingest.analyses import ingest
@@ -32,6 +32,7 @@ from labmart.streaming.patients import live_patient_changes
 from labmart.streaming.replay import catch_up
 from labmart.streaming.requests import live_latency, live_request_counts, live_request_rates
 from labmart.streaming.submissions import live_deficiency_frequency, live_ingest
+from labmart.warehouse.increments import merge_load
 from labmart.warehouse.reconcile import reconcile
 from labmart.warehouse.refresh import refresh
 from labmart.warehouse.views import register_views
@@ -74,6 +75,7 @@ ARGUMENTS = {
     "output": {"help": "write the result to this new Parquet folder instead of showing its start"},
     "prefix": {"help": "put this before the catalog namespaces 'oltp' and 'warehouse'"},
     "now": {"type": datetime.fromisoformat, "help": "the cut-off, like 2026-03-04T02:00:00Z"},
+    "number": {"type": int, "help": "the load's number, greater than that of any earlier load"},
     "every": {"help": "keep running at this interval, like '10 seconds'; else stop when caught up"},
 }
 
@@ -86,12 +88,12 @@ def list_queries() -> None:
 
 def run_query(name: str, data: str, output: str | None = None) -> None:
     """Run a named query. One that writes does so on a trial store, and leaves the data alone."""
-    _deliver(QUERIES[name](build_session(), data), output)
+    _deliver(QUERIES[name](_session(), data), output)
 
 
 def run_sql(data: str, statement: str, output: str | None = None) -> None:
     """Query the star's tables and vw_deficiency_frequency with SQL."""
-    spark = build_session()
+    spark = _session()
     register_views(open_tables(spark, data))
     _deliver(spark.sql(statement), output)
 
@@ -160,6 +162,12 @@ def run_job(job: str, store: str) -> None:
         STORE_JOBS[job](tx)
 
 
+def merge(store: str, feeds: str, number: int) -> None:
+    """Add a load of new analysis_reports and biomarker_results to the star, without a refresh."""
+    with _open(store).transaction() as tx:
+        merge_load(tx, number, _feed(feeds, "analysis_reports"), _feed(feeds, "biomarker_results"))
+
+
 def scrape(store: str) -> None:
     """Append a sample of the store's gauges to its gauge_samples table."""
     with _open(store).transaction() as tx:
@@ -208,6 +216,7 @@ COMMANDS = {
     "daily": run_daily,
     "expire": expire_raw,
     "run": run_job,
+    "merge": merge,
     "scrape": scrape,
     "stream": run_stream,
     "compact": compact,
@@ -232,12 +241,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     COMMANDS[arguments.pop("command")](**arguments)
 
 
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
 def _open(root: str) -> Store:
-    return Store(build_session(), root)
+    return Store(_session(), root)
 
 
 def _feed(location: str, table: str) -> DataFrame:
-    return open_tables(build_session(), location).read(table)
+    return open_tables(_session(), location).read(table)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

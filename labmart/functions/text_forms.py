@@ -28,7 +28,7 @@ def has_form(kind: str, text: Column) -> Column:
 
 
 def typed_value(field: Field, text: Column) -> Column:
-    """The text in the field's type, or null if it has a fault. Decimals round half away from 0."""
+    """The text in the field's type, or null if it has a fault. Halves are rounded away from 0."""
     if field.type == "string":
         return F.when(~too_long(field, text), text)
     return F.when(has_form(_kind(field), text), text.try_cast(field.spark_type))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from labmart.imports.lines import decode, has_bad_type, has_bad_value, has_missing, typed_columns
 from labmart.operators.frames import stack
+from labmart.operators.joins import narrowed
 from labmart.schemas import (
     IMPORT_ROWS,
     OPERATIONAL,
@@ -45,7 +46,7 @@ def import_lines(tx: Transaction, lines: DataFrame) -> None:
     is_known = F.col("table_name").isin([table.name for table in OPERATIONAL])
     strays = lines.filter(F.col("table_name").isNull() | ~is_known)
     outcomes = stack([*loaded, strays.withColumn("outcome", F.lit("unreadable")).select(verdict)])
-    outcomes = tx.unseen(OUTCOMES, outcomes, ["line_id", "received_at"])
+    outcomes = tx.unseen(OUTCOMES, outcomes, "line_id", "received_at")
     tx.write(
         append={
             OUTCOMES: outcomes.drop("body"),
@@ -83,10 +84,15 @@ def _check_keys(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
     The winners are joined back by line id, so a value claimed by very many lines is no hot key.
     """
     unique = [field.name for field in table.unique_fields]
-    claims = rows.filter(F.col("outcome").isNull()).select("line_id", *unique)
+
+    def claims_on(column: str) -> DataFrame:
+        claims = rows.filter(F.col("outcome").isNull()).select("line_id", column)
+        holders = narrowed(stored.read(table.name).select(column), claims.select(column))
+        both = claims.unionByName(holders, allowMissingColumns=True)
+        return both.select("line_id", F.lit(column).alias("column"), F.col(column).alias("key"))
+
     winners = (
-        claims.unionByName(stored.read(table.name).select(unique), allowMissingColumns=True)
-        .unpivot("line_id", unique, "column", "key")
+        stack(map(claims_on, unique))
         .groupBy("column", "key")
         .agg(F.min("line_id").alias("line_id"), F.bool_or(F.col("line_id").isNull()).alias("taken"))
         .filter(~F.col("taken"))
@@ -104,7 +110,8 @@ def _check_keys(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
 def _check_links(rows: DataFrame, table: Table, stored: Tables) -> DataFrame:
     """Mark lines whose parent is not in the store as ``orphan``, and what is left ``inserted``."""
     for link in table.links:
-        parents = stored.read(link.parent).select(F.col("id").alias("parent_id"))
+        wanted = rows.select(F.col(link.name).alias("parent_id"))
+        parents = narrowed(stored.read(link.parent).select(F.col("id").alias("parent_id")), wanted)
         orphan = F.when(F.col(link.name).isNotNull() & F.col("parent_id").isNull(), "orphan")
         rows = (
             rows.join(parents, F.col(link.name) == F.col("parent_id"), "left")

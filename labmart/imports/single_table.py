@@ -34,12 +34,12 @@ def append_reports(tx: Transaction, lines: DataFrame) -> None:
     ties each row to its line, and keeps a rerun from appending that line again.
     """
     typed = (
-        readable(lines, [REPORTS])
+        readable(tx.unseen(APPENDED_REPORTS, lines, "line_id", "received_at"), [REPORTS])
         .withColumns(typed_columns(REPORTS.fields))
         .filter(~has_bad_type(REPORTS.fields) & ~has_missing(REPORTS.fields))
         .select("line_id", "received_at", text(REPORTS["id"]).alias("given_id"), *REPORTS.columns)
     )
-    tx.append(APPENDED_REPORTS, tx.unseen(APPENDED_REPORTS, typed, ["line_id", "received_at"]))
+    tx.append(APPENDED_REPORTS, typed)
     tx.append(REPORTS.name, tx.added(APPENDED_REPORTS))
 
 

@@ -8,6 +8,7 @@ from labmart.functions.scoring import report_totals
 from labmart.ingest.patients import new_patients
 from labmart.ingest.screening import REFUSED, accepted, refused, screen
 from labmart.operators.frames import with_defaults
+from labmart.operators.joins import narrowed
 from labmart.rules.lookup import score_values, scoring_rules
 from labmart.schemas import OPTIMAL, REPORTS, RESULTS
 from labmart.sources import Tables, Transaction, open_tables, trial_store
@@ -87,6 +88,7 @@ def ingest(tx: Transaction, submissions: DataFrame, active_only: bool = True) ->
     patients = tx.read("patients").select(
         F.col("pseudonym").alias("patient_ref"), F.col("id").alias("patient_id")
     )
+    patients = narrowed(patients, analyses.select("patient_ref"))
     reports = analyses.join(patients, "patient_ref", "left").withColumnsRenamed(
         {"submission_id": "id", "received_at": "created_at"}
     )

@@ -20,6 +20,8 @@ from labmart.schemas import AMOUNT, SUBMISSIONS
 # Send the reader along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(pdf_text)
 
+TextReader = Callable[[bytes], str | None]
+
 # The labels under which labs print each header field, in any case.
 HEADER_LABELS = {
     "patient_ref": ("patient", "patient id", "patient ref"),
@@ -49,9 +51,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_reports(
-    uploads: DataFrame,
-    thresholds: DataFrame,
-    text_of: Callable[[bytes], str | None] = pdf_text.pdf_text,
+    uploads: DataFrame, thresholds: DataFrame, text_of: TextReader = pdf_text.pdf_text
 ) -> DataFrame:
     """One submission, ready for ingestion, per distinct document among ``uploads``.
 
@@ -60,18 +60,6 @@ def extract_reports(
     found, a table was found, and for each table row, its value is a number and its name and unit
     are a threshold's. An unreadable document is kept with confidence 0, for ingestion to refuse.
     """
-    read_text = F.pandas_udf(lambda contents: pd.Series(map(text_of, contents)), "string")
-    lines = (
-        uploads.filter(F.col("content").isNotNull())
-        .select(
-            uuid_from_hex(F.sha2("content", 256)).alias("submission_id"),
-            "received_at",
-            read_text("content").alias("text"),
-        )
-        .groupBy("submission_id", "text")
-        .agg(F.min("received_at").alias("received_at"))
-        .select("submission_id", "received_at", F.posexplode_outer(F.split("text", "\n")))
-    )
     known = thresholds.select(
         F.col("name").alias("biomarker_name"),
         F.col("unit").alias("expected_unit"),
@@ -81,7 +69,7 @@ def extract_reports(
     table_row = F.when(is_row, F.struct("pos", "biomarker_name", "value"))
     recognised = F.col("listed") & F.col("unit").eqNullSafe(F.col("expected_unit"))
     documents = (
-        _read_lines(lines)
+        _read_lines(_lines_of(uploads, text_of))
         .join(broadcast_if_small(known), "biomarker_name", "left")
         .groupBy("submission_id", "received_at")
         .agg(
@@ -104,9 +92,26 @@ def extract_reports(
     ).select(SUBMISSIONS.columns)
 
 
+def _lines_of(uploads: DataFrame, text_of: TextReader) -> DataFrame:
+    """Each distinct document's id and first receipt, with every ``line`` and its place ``pos``."""
+    read_text = F.pandas_udf(lambda contents: pd.Series(map(text_of, contents)), "string")
+    lines = F.posexplode_outer(F.split("text", "\n")).alias("pos", "line")
+    return (
+        uploads.filter(F.col("content").isNotNull())
+        .select(
+            uuid_from_hex(F.sha2("content", 256)).alias("submission_id"),
+            "received_at",
+            read_text("content").alias("text"),
+        )
+        .groupBy("submission_id", "text")
+        .agg(F.min("received_at").alias("received_at"))
+        .select("submission_id", "received_at", lines)
+    )
+
+
 def _read_lines(lines: DataFrame) -> DataFrame:
     """Give each line the header field or the table row that it states, if any."""
-    line, label = F.col("col"), F.col("label")
+    line, label = F.col("line"), F.col("label")
 
     def part(pattern: str, group: int) -> Column:
         return F.nullif(F.regexp_extract(line, pattern, group), F.lit(""))
@@ -116,7 +121,7 @@ def _read_lines(lines: DataFrame) -> DataFrame:
     in_table = ~label.isin(*chain.from_iterable(HEADER_LABELS.values()))
     row = {
         "biomarker_name": part(RESULT_ROW, 1),
-        "value": F.replace(part(RESULT_ROW, 2), F.lit(","), F.lit(".")).try_cast(AMOUNT),
+        "value": _printed_number(part(RESULT_ROW, 2)),
         "unit": part(RESULT_ROW, 3),
     }
     labelled = lines.withColumn("label", F.lower(F.substring_index(line, ":", 1)))
@@ -127,5 +132,11 @@ def _first_found(field: str) -> Column:
     return F.min_by(field, F.when(F.col(field).isNotNull(), F.col("pos")))
 
 
+def _printed_number(text: Column) -> Column:
+    """A comma is a decimal mark, but ``1,250`` could mean over a thousand and is not guessed."""
+    ambiguous = text.rlike(r"^[+-]?[1-9][0-9]{0,2},[0-9]{3}$")
+    return F.when(~ambiguous, F.replace(text, F.lit(","), F.lit(".")).try_cast(AMOUNT))
+
+
 def _printed_date(text: Column) -> Column:
     return F.coalesce(*(F.try_to_date(F.trim(text), layout) for layout in DATE_FORMATS))

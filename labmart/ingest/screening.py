@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmart.functions.constraints import not_allowed, reasons, too_long
+from labmart.operators.joins import narrowed
 from labmart.schemas import PATIENTS, REPORTS, SUBMISSIONS
 from labmart.sources import Transaction, trial_store
 
@@ -22,6 +23,7 @@ def screen(submissions: DataFrame, reports: DataFrame) -> DataFrame:
         F.col("created_at").alias("stored_at"),
         F.lit(True).alias("stored"),
     )
+    stored = narrowed(stored, submissions.select("submission_id"))
     faults = {
         "already_stored": F.col("stored").isNotNull(),
         "missing_report_date": F.col("report_date").isNull(),
@@ -50,10 +52,9 @@ def refused(screened: DataFrame) -> DataFrame:
 
 def triage(tx: Transaction, submissions: DataFrame) -> None:
     """File each submission, whole and once, as accepted or refused, so senders can correct it."""
-    screened = screen(submissions, tx.read("analysis_reports"))
     for table in (ACCEPTED, REFUSED):
-        screened = tx.unseen(table, screened, "submission_id")
-    screened = tx.stage(screened)
+        submissions = tx.unseen(table, submissions, "submission_id")
+    screened = tx.stage(screen(submissions, tx.read("analysis_reports")))
     tx.write(append={ACCEPTED: accepted(screened), REFUSED: refused(screened)})
 
 

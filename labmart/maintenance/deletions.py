@@ -13,6 +13,7 @@ from labmart.warehouse.population import measurements
 from labmart.warehouse.refresh import refresh
 
 DELETED = "deleted_rows"
+UNFINISHED = "unfinished_erasures"
 
 # Each table is the parent of the next. Red-flag rules and results refer to a biomarker only by
 # name, so they outlive its threshold.
@@ -27,10 +28,16 @@ ID_COLUMNS = ("id", "patient_id", "report_id", "submission_id", "row_id")
 PSEUDONYM_COLUMNS = ("pseudonym", "patient_ref")
 
 
-def delete_cascading(tx: Transaction, requests: DataFrame, cascade: Sequence[Table]) -> None:
+def delete_cascading(
+    tx: Transaction,
+    requests: DataFrame,
+    cascade: Sequence[Table],
+    already_gone: DataFrame | None = None,
+) -> None:
     """Remove the rows that delete requests name, and their descendants along ``cascade``.
 
-    ``deleted_rows`` keeps each one's table, id and ``cause``, ``requested`` or ``cascade``.
+    ``deleted_rows`` keeps each one's table, id and ``cause``, ``requested`` or ``cascade``. The
+    descendants of the ids in ``already_gone`` are removed as well.
     """
     gone: dict[str, DataFrame] = {}
     survivors = {}
@@ -42,7 +49,11 @@ def delete_cascading(tx: Transaction, requests: DataFrame, cascade: Sequence[Tab
             rows = rows.join(named, F.col("id") == F.col("row_id"), "left")
             causes.append(F.when(F.col("row_id").isNotNull(), "requested"))
         for link in table.links:
-            parents = gone[link.parent].select(F.col("id").alias("gone_parent"))
+            parents = stack(
+                ids.select(F.col("id").alias("gone_parent"))
+                for ids in (gone[link.parent], already_gone)
+                if ids is not None
+            )
             rows = rows.join(parents, F.col(link.name) == F.col("gone_parent"), "left")
             causes.append(F.when(F.col("gone_parent").isNotNull(), "cascade"))
         rows = rows.withColumn("cause", F.coalesce(*causes))
@@ -58,10 +69,16 @@ def delete_cascading(tx: Transaction, requests: DataFrame, cascade: Sequence[Tab
     )
 
 
-def delete_copies(tx: Transaction) -> None:
-    """Remove what the side tables hold about the rows that this transaction deleted."""
-    ids = tx.added(DELETED).select("id")
-    pseudonyms = tx.before.read("patients").join(ids, "id", "left_semi").select("pseudonym")
+def erase_rows(tx: Transaction, requests: DataFrame) -> None:
+    """Erase the requested patients and reports from the operational tables and the side tables.
+
+    This also finishes the erasures in ``unfinished_erasures``, of which only the patient is gone.
+    """
+    patients = tx.read("patients").select("id", "pseudonym")
+    begun = tx.read(UNFINISHED) if tx.has(UNFINISHED) else patients.limit(0)
+    delete_cascading(tx, requests, PATIENT_CASCADE, already_gone=begun)
+    ids = tx.added(DELETED).select("id").union(begun.select("id"))
+    pseudonyms = patients.join(ids, "id", "left_semi").union(begun).select("pseudonym")
     gone = dict.fromkeys(ID_COLUMNS, ids) | dict.fromkeys(PSEUDONYM_COLUMNS, pseudonyms)
     cleared = {}
     for table in tx.schemas.keys() - {DELETED}:
@@ -80,8 +97,7 @@ def erase(store: Store, requests: DataFrame) -> DataFrame:
     listed by ``Store.superseded`` and must be removed for the erasure to be complete.
     """
     with store.transaction() as tx:
-        delete_cascading(tx, requests, PATIENT_CASCADE)
-        delete_copies(tx)
+        erase_rows(tx, requests)
         refresh(tx)
     store.purge()
     return tx.added(DELETED)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labmart.functions.constraints import not_allowed, reasons, too_long
 from labmart.functions.numbers import is_true
+from labmart.operators.joins import narrowed
 from labmart.schemas import PATIENTS, THRESHOLDS, Table
 from labmart.sources import Transaction, trial_store
 
@@ -75,7 +76,7 @@ def apply_updates(tx: Transaction, requests: DataFrame, table: Table) -> None:
     requests = requests_for(requests, table, "update")
     rows = tx.read(table.name)
     effects = requests.groupBy(F.col("row_id").alias("id")).agg(*net_effect(table))
-    targets = rows.select(F.col("id").alias("target"))
+    targets = narrowed(rows.select("id").toDF("target"), requests.select("row_id").toDF("target"))
     refused = (
         requests.distinct()
         .join(targets, F.col("row_id") == F.col("target"), "left")

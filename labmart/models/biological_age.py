@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from labmart.functions.numbers import is_true
 from labmart.functions.scoring import effective_band
 from labmart.models.common import HOLD_OUT_FROM, PLACES, feature_names, save_model, spread
-from labmart.operators.lineage import materialize
 from labmart.sources import Tables, Transaction, trial_store
 from labmart.warehouse.population import listed_results, people
 
+PREDICTIONS = "biological_age_predictions"
 FITS = "biological_age_fits"
 
 # A value counts as at most this many band widths from the band's middle, so typos cannot dominate.
@@ -57,13 +57,13 @@ def age_features(tables: Tables, biomarkers: Sequence[str]) -> DataFrame:
 
 
 def fit_biological_age(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
-    """Learn from the reports before ``hold_out_from``, and return a prediction for each later one.
+    """Learn from the reports before ``hold_out_from``, and store a prediction for each later one.
 
     ``biological_age_fits`` gets the saved model's path, its biomarkers, and its held-out error
     beside that of predicting the true age. With nothing to learn from, that is the prediction.
     """
     biomarkers = feature_names(tx.read("biomarker_thresholds"), "name")
-    reports = materialize(age_features(tx, biomarkers), "age-features")
+    reports = tx.stage(age_features(tx, biomarkers))
     reports = reports.withColumn("features", array_to_vector("features"))
     label, held_out = F.col("biological_age").cast("double"), F.col("report_date") >= hold_out_from
     training = reports.filter(~held_out & label.isNotNull()).select(
@@ -86,8 +86,9 @@ def fit_biological_age(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) ->
         F.avg(F.abs(predicted - label)).alias("model_error"),
         F.avg(F.abs(F.col("age") - label)).alias("baseline_error"),
     )
-    tx.append(FITS, errors)
-    return scored.select("report_id", "biological_age", predicted.alias("predicted_age"))
+    predictions = scored.select("report_id", "biological_age", predicted.alias("predicted_age"))
+    tx.write(append={FITS: errors}, replace={PREDICTIONS: predictions})
+    return tx.read(PREDICTIONS)
 
 
 def biological_age_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from labmart.models.common import feature_names, spread
 from labmart.operators.joins import broadcast_if_small
-from labmart.operators.lineage import materialize
 from labmart.schemas import ABOVE_OPTIMAL, BELOW_OPTIMAL
 from labmart.sources import Transaction, trial_store
 from labmart.warehouse.population import measurements
 
 CLUSTERS = "patient_clusters"
+MEMBERS = "patient_cluster_members"
 
 PATIENTS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 8
@@ -47,12 +47,12 @@ def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
 
 
 def cluster_patients(tx: Transaction, clusters: int = 5, seed: int = 7) -> DataFrame:
-    """Group the patients; return each one's cluster and squared distance from its mean profile.
+    """Group the patients; store each one's cluster and squared distance from its mean profile.
 
     ``patient_clusters`` gets each cluster's size and mean profile.
     """
     categories = feature_names(tx.read("biomarker_thresholds"), "category")
-    profiles = materialize(patient_profiles(measurements(tx), categories), "patient-profiles")
+    profiles = tx.stage(patient_profiles(measurements(tx), categories))
     assigned = assign_clusters(profiles, clusters, seed)
     means = [F.avg(F.col("profile")[index]) for index in range(len(categories))]
     tx.replace(
@@ -64,9 +64,11 @@ def cluster_patients(tx: Transaction, clusters: int = 5, seed: int = 7) -> DataF
         ),
     )
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
-    return assigned.join(broadcast_if_small(tx.read(CLUSTERS)), "cluster").select(
+    members = assigned.join(broadcast_if_small(tx.read(CLUSTERS)), "cluster").select(
         "patient_id", "measurements", "cluster", _total(squares).alias("squared_distance")
     )
+    tx.replace(MEMBERS, members)
+    return tx.read(MEMBERS)
 
 
 def patient_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labmart.models.common import HOLD_OUT_FROM, PLACES, save_model
-from labmart.operators.lineage import materialize
 from labmart.schemas import ABOVE_OPTIMAL, BELOW_OPTIMAL
 from labmart.sources import Tables, Transaction, trial_store
 from labmart.warehouse.population import analyses, listed_results
 
+RISKS = "red_flag_risks"
 FITS = "red_flag_risk_fits"
+
 REGULARISATION = 0.01
 
 
@@ -73,12 +74,12 @@ def risk_features(tables: Tables) -> DataFrame:
 
 
 def fit_red_flag_risk(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
-    """Learn from the reports before ``hold_out_from``, and return the ``risk`` of each later one.
+    """Learn from the reports before ``hold_out_from``, and store the ``risk`` of each later one.
 
     ``red_flag_risk_fits`` gets the saved model's path and its held-out ranking and calibration.
     With nothing to learn from, every risk is one half.
     """
-    reports = materialize(risk_features(tx), "risk-features").withColumns(
+    reports = tx.stage(risk_features(tx)).withColumns(
         {"features": array_to_vector("features"), "label": F.col("has_red_flags").cast("double")}
     )
     held_out = F.col("report_date") >= hold_out_from
@@ -100,8 +101,9 @@ def fit_red_flag_risk(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) -> D
         F.avg("risk").alias("mean_risk"),
         F.avg("label").alias("flagged_share"),
     )
-    tx.append(FITS, quality)
-    return scored.select("report_id", "patient_id", "prior_reports", "has_red_flags", "risk")
+    risks = scored.select("report_id", "patient_id", "prior_reports", "has_red_flags", "risk")
+    tx.write(append={FITS: quality}, replace={RISKS: risks})
+    return tx.read(RISKS)
 
 
 def red_flag_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labmart.functions.constraints import default_value
+from labmart.operators.joins import narrowed
 from labmart.schemas import Table
 
 
@@ -37,7 +38,8 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def rows_to_insert(stored: DataFrame, rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Insert-if-absent: a stored row wins its key, and after it the first incoming row."""
-    return first_per_key(rows, [key], order).join(stored, key, "left_anti")
+    taken = narrowed(stored, rows.select(key))
+    return first_per_key(rows, [key], order).join(taken, key, "left_anti")
 
 
 def upsert(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,24 +1,39 @@
-"""Broadcasting behind a size check."""
+"""Broadcasting behind a size check, with an ordinary shuffle join as the way beyond it."""
 
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labmart.sources import files
+from labmart import files
 
-BROADCAST_BYTES = 8 * 1024 * 1024
-BROADCAST_FILES = 64
+SMALL_BYTES = 8 * 1024**2
+SMALL_FILES = 64
+BROADCAST_KEYS = 1_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a lookup for broadcast if the files it reads are small; else leave it to be shuffled.
 
     Spark estimates a join's size as the product of its inputs, so it would shuffle a huge table
     to meet two joined rule tables. ``lookup`` must not have more rows than its files hold.
     """
-    paths = lookup.inputFiles()
-    if not 0 < len(paths) <= BROADCAST_FILES:
-        return lookup
-    stored = sum(files.size(lookup.sparkSession, unquote(path)) for path in paths)
-    return F.broadcast(lookup) if stored <= max_bytes else lookup
+    return F.broadcast(lookup) if lookup.inputFiles() and _reads_little(lookup) else lookup
+
+
+def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least those rows of a large table that match ``keys``, for a batch to be joined with.
+
+    Spark cannot broadcast the kept side of an outer or anti join, so looking up a small batch would
+    shuffle the whole table. If the keys are few, they filter the table as it is scanned instead.
+    They are counted first, so they should be cheap to read.
+    """
+    if _reads_little(stored) or keys.count() > BROADCAST_KEYS:
+        return stored
+    return stored.join(F.broadcast(keys), keys.columns, "left_semi").select(stored.columns)
+
+
+def _reads_little(rows: DataFrame) -> bool:
+    paths = rows.inputFiles()
+    sizes = (files.size(rows.sparkSession, unquote(path)) for path in paths)
+    return len(paths) <= SMALL_FILES and sum(sizes) <= SMALL_BYTES

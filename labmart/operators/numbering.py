@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labmart.operators.frames import literal_rows
+from labmart.operators.joins import BROADCAST_KEYS
 
 BUCKETS_PER_PARTITION = 16
 MAX_BUCKETS = 32_768
@@ -57,6 +58,8 @@ def number_by_position(stored: DataFrame, name: str, after: int = 0) -> DataFram
     sizes = dict(sorted(placed.groupBy("_file").count().collect()))
     starts = zip(sizes, accumulate(sizes.values(), initial=after + 1))
     first_keys = literal_rows(stored.sparkSession, starts, "_file string, _first bigint")
+    if len(sizes) <= BROADCAST_KEYS:
+        first_keys = F.broadcast(first_keys)
     return placed.join(first_keys, "_file").select(
         *stored.columns, (F.col("_first") + F.col("_row")).alias(name)
     )

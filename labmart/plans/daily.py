@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labmart.ingest.analyses import ingest
 from labmart.ingest.landing import land
-from labmart.maintenance.deletions import (
-    PATIENT_CASCADE,
-    THRESHOLD_CASCADE,
-    delete_cascading,
-    delete_copies,
-)
+from labmart.maintenance.deletions import THRESHOLD_CASCADE, delete_cascading, erase_rows
 from labmart.maintenance.retention import expire
 from labmart.maintenance.updates import UPDATABLE, apply_updates
 from labmart.operators.frames import latest_instant, row_counts
@@ -40,8 +35,8 @@ def run_day(store: Store, submissions: DataFrame, requests: DataFrame, now: date
             apply_updates(tx, requests, table)
 
     def delete(tx: Transaction) -> None:
-        delete_cascading(tx, requests, PATIENT_CASCADE + THRESHOLD_CASCADE)
-        delete_copies(tx)
+        erase_rows(tx, requests)
+        delete_cascading(tx, requests, THRESHOLD_CASCADE)
 
     stages: dict[str, Callable[[Transaction], object]] = {
         "ingest": take_in,

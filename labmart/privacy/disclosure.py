@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmart.sources import open_tables
-from labmart.warehouse.population import COHORT, analyses
+from labmart.warehouse.population import COHORT, people
 
 
-def small_cells(reports: DataFrame, k: int) -> DataFrame:
+def small_cells(reports: DataFrame, patients: DataFrame, k: int) -> DataFrame:
     """The combinations of cohort and lab in which fewer than ``k`` patients were tested."""
-    cell = [*COHORT, "lab_name"]
     return (
-        reports.groupBy(*cell, "patient_id")
+        reports.groupBy("patient_id", "lab_name")
         .agg(F.count("*").alias("analyses"), F.bool_or("has_red_flags").alias("flagged"))
-        .groupBy(*cell)
+        .join(patients, "patient_id")
+        .groupBy(*COHORT, "lab_name")
         .agg(
             F.count("*").alias("patients"),
             F.sum("analyses").alias("analyses"),
@@ -25,4 +25,5 @@ def small_cells(reports: DataFrame, k: int) -> DataFrame:
 
 def small_cohort_audit(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find cohort cells so small that their figures could re-identify a patient."""
-    return small_cells(analyses(open_tables(spark, data_dir)), k)
+    tables = open_tables(spark, data_dir)
+    return small_cells(tables.read("analysis_reports"), people(tables), k)

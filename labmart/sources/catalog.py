@@ -4,8 +4,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from labmart import files
 from labmart.schemas import OPERATIONAL, UUID, WAREHOUSE, Field, Table
-from labmart.sources import files
 from labmart.sources.store import Store
 
 LAYERS = {"oltp": OPERATIONAL, "warehouse": WAREHOUSE}

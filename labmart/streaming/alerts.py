@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from labmart.operators.joins import broadcast_if_small
+from labmart.operators.joins import broadcast_if_small, narrowed
 from labmart.sources import Store, Transaction
 from labmart.sources.feeds import commit_batches, read_feed
 from labmart.streaming.replay import rehearse
@@ -56,8 +56,8 @@ def _raise_alerts(tx: Transaction, arrivals: DataFrame) -> None:
     arrivals = tx.stage(arrivals)
     is_result = F.col("result_id").isNotNull()
     new_reports = arrivals.filter(~is_result).select(_REPORT)
-    reports = tx.read(ARRIVED).unionByName(new_reports)
     flagged = tx.read(WAITING).unionByName(arrivals.filter(is_result).select(_RESULT))
+    reports = narrowed(tx.read(ARRIVED).unionByName(new_reports), flagged.select("report_id"))
     tx.write(
         append={
             ARRIVED: new_reports,

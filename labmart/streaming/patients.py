@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from labmart.functions.numbers import is_true
 from labmart.functions.scoring import age_band
+from labmart.maintenance.deletions import UNFINISHED
 from labmart.maintenance.updates import is_set, net_effect, new_value, updated_columns
 from labmart.schemas import PATIENTS
 from labmart.sources import Store, Transaction
@@ -18,7 +19,8 @@ def live_patient_changes(store: Store, inbox: str) -> DataStreamWriter:
     """Merge updates and erasures into ``patients`` and ``dim_patient``, whose keys stay the same.
 
     The state holds each patient's net change so far, so a late update neither overrides a newer one
-    nor revives an erased patient. Their reports and facts are left to the erasure job.
+    nor revives an erased patient. Rewriting all results is too much for a micro-batch, so erased
+    patients are noted in ``unfinished_erasures``, and the next erasure job removes the rest.
     """
     with store.transaction() as tx:
         if not tx.has("dim_patient"):
@@ -53,9 +55,12 @@ def _merge_changes(tx: Transaction, changes: DataFrame) -> None:
         "sex": updated["sex"],
         "segment": updated["segment"],
     }
+    erased = changes.filter("erased").select(F.col("row_id").alias("id"))
+    begun = tx.read("patients").join(erased, "id", "left_semi").select("id", "pseudonym")
     tx.write(
+        append={UNFINISHED: begun},
         replace={
             "patients": survivors("patients", "id").withColumns(updated),
             "dim_patient": survivors("dim_patient", "patient_uuid").withColumns(described),
-        }
+        },
     )

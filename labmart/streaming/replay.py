@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from labmart import files
 from labmart.session import concurrently, scratch_folder
-from labmart.sources import Store, Tables, files, trial_store
+from labmart.sources import Store, Tables, trial_store
 
 # A job takes the store it writes and the inbox it reads, and is ready to be started.
 StreamingJob = Callable[[Store, str], DataStreamWriter]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labmart.operators.frames import stack
+from labmart.operators.joins import narrowed
 from labmart.schemas import WAREHOUSE
 from labmart.session import concurrently
 from labmart.sources import Tables, Transaction
@@ -18,56 +19,72 @@ SKIPPED_REPORTS = "reports_without_patient"
 
 
 def merge_load(tx: Transaction, number: int, reports: DataFrame, results: DataFrame) -> None:
-    """Add one load of new reports and results to the star.
+    """Add one load of reports and results, stored since the last load or refresh, to the star.
 
     Loads are numbered in ascending order, and one that was merged before changes nothing. A result
     whose report has not come yet waits in ``results_awaiting_report``.
     """
-    if not tx.claim("warehouse/increments", number):
-        return
-    last_keys = _last_keys(tx)
+    if tx.claim("warehouse/increments", number):
+        last_keys = _last_keys(tx)
+        _extend_dimensions(tx, reports, last_keys)
+        _extend_analyses(tx, reports, last_keys["fact_analysis"])
+        _extend_measurements(tx, results, last_keys["fact_biomarker_measurement"])
 
-    def extend(name: str, rows: DataFrame) -> None:
-        tx.append(name, star.ready_to_write(tx, name, rows, last_keys[name]))
 
-    def add_absent(name: str, rows: DataFrame) -> None:
-        extend(name, tx.unseen(name, rows, star.NATURAL_KEYS[name]))
+def forget_waiting_rows(tx: Transaction) -> None:
+    """After a full refresh, stop holding the results whose reports that refresh has seen."""
+    if tx.has(WAITING_RESULTS):
+        seen = tx.read("analysis_reports").select(F.col("id").alias("report_id"))
+        tx.replace(WAITING_RESULTS, tx.read(WAITING_RESULTS).join(seen, "report_id", "left_anti"))
+
+
+def _last_keys(tables: Tables) -> dict[str, int]:
+    """Keys have no gaps, so the last one is the row count, which Parquet footers already hold."""
+    names = stack(tables.read(t.name).select(F.lit(t.name).alias("table")) for t in WAREHOUSE)
+    return {table.name: 0 for table in WAREHOUSE} | dict(names.groupBy("table").count().collect())
 
-    dimensions = {
+
+def _extend_dimensions(tx: Transaction, reports: DataFrame, last_keys: dict[str, int]) -> None:
+    offered = {
         "dim_date": star.dim_date(reports),
         "dim_lab": star.dim_lab(reports),
         "dim_patient": star.dim_patient(tx.read("patients")),
         "dim_biomarker": star.dim_biomarker(tx.read("biomarker_thresholds")),
     }
-    concurrently(tx.spark, lambda name: add_absent(name, dimensions[name]), dimensions)
-
-    patients = tx.read("dim_patient")
-    add_absent("fact_analysis", star.fact_analysis(reports, patients, tx.read("dim_lab")))
 
-    analyses = tx.read("fact_analysis")
-    tx.create(WAITING_RESULTS, like=results)
-    results = results.unionByName(tx.read(WAITING_RESULTS))
-    measured = star.fact_measurement(results, analyses, tx.read("dim_biomarker"))
-    extend("fact_biomarker_measurement", measured)
+    def add_absent(name: str) -> None:
+        absent = tx.unseen(name, offered[name], star.NATURAL_KEYS[name])
+        tx.append(name, star.with_keys(name, absent, last_keys[name]))
 
-    has_patient = F.col("patient_id") == F.col("patient_uuid")
-    skipped = reports.join(patients, has_patient, "left_anti").select("id").toDF("report_id")
-    tx.create(SKIPPED_REPORTS, like=skipped)
-    arrived = skipped.union(tx.read(SKIPPED_REPORTS)).union(analyses.select("analysis_uuid"))
-    # Few reports are still to come. Found by id first, they spare the results another shuffle.
-    to_come = tx.stage(results.select("report_id").subtract(arrived))
-    waiting = results.join(to_come, "report_id", "left_semi")
-    tx.write(append={SKIPPED_REPORTS: skipped}, replace={WAITING_RESULTS: waiting})
+    concurrently(tx.spark, add_absent, offered)
 
 
-def forget_waiting_rows(tx: Transaction) -> None:
-    """After a full refresh, stop holding the results whose reports that refresh has seen."""
-    if tx.has(WAITING_RESULTS):
-        seen = tx.read("analysis_reports").select(F.col("id").alias("report_id"))
-        tx.replace(WAITING_RESULTS, tx.read(WAITING_RESULTS).join(seen, "report_id", "left_anti"))
+def _extend_analyses(tx: Transaction, reports: DataFrame, last_key: int) -> None:
+    """Load the reports of known patients. Note the others, so that no result waits for them."""
+    reports = reports.withColumnsRenamed({"id": "analysis_uuid", "patient_id": "patient_uuid"})
+    patients = narrowed(tx.read("dim_patient"), reports.select("patient_uuid"))
+    new = tx.unseen("fact_analysis", reports, "analysis_uuid")
+    linked = star.fact_analysis(new, patients, tx.read("dim_lab"))
+    skipped = reports.join(patients, "patient_uuid", "left_anti")
+    tx.write(
+        append={
+            "fact_analysis": star.ready_to_write(tx, "fact_analysis", linked, last_key),
+            SKIPPED_REPORTS: skipped.select(F.col("analysis_uuid").alias("report_id")),
+        }
+    )
 
 
-def _last_keys(tables: Tables) -> dict[str, int]:
-    """Keys have no gaps, so the last one is the row count, which Parquet footers already hold."""
-    names = stack(tables.read(t.name).select(F.lit(t.name).alias("table")) for t in WAREHOUSE)
-    return {table.name: 0 for table in WAREHOUSE} | dict(names.groupBy("table").count().collect())
+def _extend_measurements(tx: Transaction, results: DataFrame, last_key: int) -> None:
+    fact = "fact_biomarker_measurement"
+    tx.create(WAITING_RESULTS, like=results)
+    results = results.unionByName(tx.read(WAITING_RESULTS))
+    wanted = results.select("report_id")
+    analyses = narrowed(tx.read("fact_analysis"), wanted.toDF("analysis_uuid"))
+    linked = star.fact_measurement(results, analyses, tx.read("dim_biomarker"))
+    # Few reports are still to come. Found by id first, they spare the results another shuffle.
+    arrived = tx.read(SKIPPED_REPORTS).union(analyses.select("analysis_uuid"))
+    to_come = tx.stage(wanted.distinct().join(arrived, "report_id", "left_anti"))
+    tx.write(
+        append={fact: star.ready_to_write(tx, fact, linked, last_key)},
+        replace={WAITING_RESULTS: results.join(to_come, "report_id", "left_semi")},
+    )

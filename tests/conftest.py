@@ -12,11 +12,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    scratch = tmp_path_factory.mktemp("session")
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.sql.warehouse.dir": str(scratch / "catalog"),
+        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

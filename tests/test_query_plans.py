@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labmart.definitions import sql_definition
+from labmart.operators import joins
 from labmart.operators.frames import with_defaults
-from labmart.operators.joins import broadcast_if_small
+from labmart.operators.joins import broadcast_if_small, narrowed
 from labmart.queries import QUERIES
 from labmart.schemas import TABLES
 from labmart.sources import trial_store
-from tests.support import settings
+from tests.support import assert_same, rows_of, run_sql, settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -68,14 +70,34 @@ def test_the_dashboards_time_range_reaches_the_scan(spark, awkward, plan_of):
     assert "GreaterThanOrEqual(ts," in pushed and "In(metric," in pushed
 
 
-def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, store, plan_of):
-    results, rules = store.read("biomarker_results"), store.read("red_flag_thresholds")
+def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, store, plan_of, monkeypatch):
+    def plan() -> str:
+        rules = broadcast_if_small(store.read("red_flag_thresholds"))
+        return plan_of(store.read("biomarker_results").join(rules, "biomarker_name"))
+
+    with settings(spark, NOTHING_IS_SMALL):
+        assert "BroadcastHashJoin" in plan()
+        monkeypatch.setattr(joins, "SMALL_BYTES", 100)
+        assert "Broadcast" not in plan()
+
+
+def test_a_large_table_is_narrowed_only_by_few_keys(store, monkeypatch):
+    reports = store.read("analysis_reports")
+    keys = reports.filter("has_red_flags").select("id")
+    monkeypatch.setattr(joins, "SMALL_BYTES", 100)
+    assert rows_of(narrowed(reports, keys)) == rows_of(reports.filter("has_red_flags"))
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 3)
+    assert narrowed(reports, keys) is reports
+
+
+@pytest.mark.parametrize(
+    "name", ["import_operational_rows", "stream_ingest", "stream_red_flag_alerts"]
+)
+def test_lookups_give_the_same_answers_when_no_table_is_small(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(joins, "SMALL_BYTES", 0)
     with settings(spark, NOTHING_IS_SMALL):
-        small, large = (
-            plan_of(results.join(broadcast_if_small(rules, limit), "biomarker_name"))
-            for limit in (1_000_000, 100)
-        )
-    assert "BroadcastHashJoin" in small and "Broadcast" not in large
+        answer = QUERIES[name](spark, awkward).toArrow()
+    assert_same(answer, run_sql(awkward, sql_definition(name)))
 
 
 def test_a_hot_patient_and_a_hot_report_are_split_over_tasks(spark, awkward, plan_of):

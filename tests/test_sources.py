@@ -33,7 +33,7 @@ def test_a_failed_transaction_leaves_neither_a_version_nor_files(spark, empty_st
         tx.append("a", tx.stage(spark.range(2)))
         raise ZeroDivisionError
     assert empty_store.snapshot().version == 0
-    assert list(Path(empty_store.root).rglob("*.parquet")) == []
+    assert list(local_path(empty_store.root).rglob("*.parquet")) == []
 
 
 def test_a_snapshot_is_unmoved_by_later_writes(spark, empty_store):
