@@ -95,21 +95,21 @@ def patient_reach(measured: DataFrame) -> DataFrame:
 
 
 def monthly_optimality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each category's optimal share by month, against the previous month and year."""
+    """Is each category getting better? Its optimal share beside last month's and last year's."""
     return monthly_trend(measurements(open_tables(spark, data_dir)))
 
 
 def band_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview how the bands of ``rule_catalog`` would reclassify the stored history."""
+    """How many values and patients would change status if the catalogue's bands were adopted."""
     tables = open_tables(spark, data_dir)
     return reclassification(measurements(tables), tables.read("rule_catalog"))
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the central 95% range of every biomarker, by sex."""
+    """Where each biomarker's values lie for each sex: the 2.5th, 50th and 97.5th percentile."""
     return value_quantiles(measurements(open_tables(spark, data_dir)))
 
 
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different patients were tested for, and low in, each biomarker."""
+    """About how many people each biomarker reaches, and finds low, per month and in all."""
     return patient_reach(measurements(open_tables(spark, data_dir)))

@@ -65,14 +65,14 @@ def referrals(
 
 
 def match_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each patient the advice that fits the off-band results of their latest analysis."""
+    """The advice to send each patient, going by what was off in their most recent report."""
     tables = open_tables(spark, data_dir)
     advice = active_advice(tables.read("recommendations"), tables.read("biomarker_thresholds"))
     return fitting_advice(analyses(tables), tables.read("biomarker_results"), advice)
 
 
 def referral_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the analyses that need a doctor, each with its most urgent red flag and that rule."""
+    """The reports that a doctor should see, each led by its most pressing finding."""
     read = open_tables(spark, data_dir).read
     return referrals(
         read("biomarker_results"),

@@ -96,8 +96,8 @@ def risk_scores(measured: DataFrame, prior_weight: int = 20) -> DataFrame:
     to take: its share of low values is blended with ``prior_weight`` measurements at the
     population's share, which it therefore keeps for a biomarker that it never measured.
 
-    ``excess_risk`` is the score above the population's, ``leading_biomarker`` adds the most to the
-    score, and ``rolled_up`` is as in ``score_cube``, so 7 is the whole population.
+    ``excess_risk`` is the score above the population's, ``leading_biomarker`` is the measured one
+    that adds the most, and ``rolled_up`` is as in ``score_cube``, so 7 is the whole population.
     """
     counts = {
         "measurements": F.count("*"),
@@ -138,21 +138,21 @@ def risk_scores(measured: DataFrame, prior_weight: int = 20) -> DataFrame:
 
 
 def cohort_deficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break deficiency frequency down by cohort, and compare each with the whole population."""
+    """Which cohorts run low in which biomarker, and how that compares with everyone."""
     return deficiency_by_cohort(measurements(open_tables(spark, data_dir)))
 
 
 def cohort_score_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise scores, biological age and red flags by cohort, with all subtotals."""
+    """Mean score, biological age and red-flag rate at every level of age band, sex and segment."""
     tables = open_tables(spark, data_dir)
     return score_cube(tables.read("analysis_reports"), people(tables))
 
 
 def cohort_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every measured value among those of people of the same age band and sex."""
+    """Each value's percentile among the patient's peers, people of the same decade and sex."""
     return percentile_ranks(measurements(open_tables(spark, data_dir)))
 
 
 def biological_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense deficiency frequencies into one risk score for the population and each cohort."""
+    """One number for how deficient the population is, and the same for each of its cohorts."""
     return risk_scores(measurements(open_tables(spark, data_dir)))

@@ -54,5 +54,5 @@ def frequent_sets(
 
 
 def frequent_deficiency_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the combinations of biomarkers that are often below optimal in the same analysis."""
+    """Which biomarkers tend to be low together, and how much more often than by chance."""
     return frequent_sets(measurements(open_tables(spark, data_dir)))

@@ -117,22 +117,22 @@ def episodes(measured: DataFrame, min_days: int = 2) -> DataFrame:
 
 
 def red_flag_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every red flag, find when the patient was next tested and whether the flag remained."""
+    """Was each red flag followed by a retest, how soon, and had it cleared?"""
     return follow_ups(measurements(open_tables(spark, data_dir)))
 
 
 def patient_latest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each patient's latest value of every biomarker and its change since the test before."""
+    """Where each patient stands now in every biomarker, and which way it last moved."""
     return latest_panel(measurements(open_tables(spark, data_dir)))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often patients move between below, optimal and above from test to test."""
+    """The chance that a biomarker's status is followed by each other status at the next test."""
     return transitions(measurements(open_tables(spark, data_dir)))
 
 
 def deficiency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches in which a patient stayed below the optimal band test after test."""
+    """Deficiencies that persisted over two or more test days in a row, and when they ended."""
     return episodes(measurements(open_tables(spark, data_dir)))
 
 

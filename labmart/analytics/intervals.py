@@ -60,7 +60,7 @@ def trimmed_intervals(values: DataFrame, deviations: int = 3, cells: int = 262_1
 
 
 def trimmed_reference_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each biomarker's reference interval by removing outliers until none is left."""
+    """The range that each biomarker's values span without outliers, to hold against its band."""
     return trimmed_intervals(listed_results(open_tables(spark, data_dir)))
 
 

@@ -99,15 +99,15 @@ def trailing_red_flag_rate(reports: DataFrame, days: int = 30) -> DataFrame:
 
 
 def lab_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare labs each quarter on volume, scores, red flags, extraction confidence and delay."""
+    """A quarterly report card for each lab: its share of the work, its results and its speed."""
     return scorecard(analyses(open_tables(spark, data_dir)))
 
 
 def lab_value_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot labs that read a biomarker systematically high or low."""
+    """How far each lab's median of a biomarker is from everyone's, a sign of poor calibration."""
     return value_bias(measurements(open_tables(spark, data_dir)))
 
 
 def rolling_red_flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each lab's share of red-flagged analyses over 30 days, with the dashboard's colour."""
+    """A 30-day moving share of flagged reports for each lab, coloured as on the dashboard."""
     return trailing_red_flag_rate(open_tables(spark, data_dir).read("analysis_reports"))

@@ -23,8 +23,9 @@ from labmart.plans.daily import run_day
 from labmart.plans.setup import bootstrap, load_tables, seed
 from labmart.queries import QUERIES
 from labmart.rules.editions import merge_catalog
+from labmart.schemas import FEEDS
 from labmart.session import build_session
-from labmart.sources import Store, Transaction, open_tables
+from labmart.sources import Store, Tables, Transaction, open_tables, trial_store
 from labmart.sources.catalog import create_tables
 from labmart.streaming.alerts import live_red_flag_alerts
 from labmart.streaming.metrics import live_ingest_totals, live_metric_values
@@ -86,8 +87,12 @@ def list_queries() -> None:
         print(f"{name:32}{_summary(query)}")
 
 
-def run_query(name: str, data: str, output: str | None = None) -> None:
+def run_query(name: str, data: str, feeds: str | None = None, output: str | None = None) -> None:
     """Run a named query. One that writes does so on a trial store, and leaves the data alone."""
+    if feeds:
+        with trial_store(_session(), data).transaction() as tx:
+            tx.adopt(Tables.in_folder(tx.spark, feeds, FEEDS))
+        data = tx.root
     _deliver(QUERIES[name](_session(), data), output)
 
 

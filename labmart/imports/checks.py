@@ -92,28 +92,28 @@ def missing_parents(lines: DataFrame, stored: Tables) -> DataFrame:
 
 
 def check_import_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find imported values that are malformed, overflow their type or are too long."""
+    """Import cells that will not convert to their column's type: one row per line and column."""
     return type_faults(open_tables(spark, data_dir).read("import_rows"))
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find imported lines that lack a value the store requires."""
+    """Mandatory cells that import lines leave null or leave out: one row per line and column."""
     return missing_values(open_tables(spark, data_dir).read("import_rows"))
 
 
 def check_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find imported values outside the store's ranges and value lists."""
+    """Import cells that a range or a list of codes forbids: one row per line and column."""
     return forbidden_values(open_tables(spark, data_dir).read("import_rows"))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find keys that would occur twice if the import were appended to the store."""
+    """Ids, names and pseudonyms claimed more than once by stored rows and import lines together."""
     tables = open_tables(spark, data_dir)
     return repeated_keys(tables.read("import_rows"), tables)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find links to missing parents in the store and the import taken together."""
+    """Parent ids that nobody has, with how many stored rows and import lines refer to each."""
     tables = open_tables(spark, data_dir)
     return missing_parents(tables.read("import_rows"), tables)
 

@@ -56,7 +56,7 @@ def import_lines(tx: Transaction, lines: DataFrame) -> None:
 
 
 def import_operational_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load ``import_rows`` into the store as one unit, and return each line's outcome."""
+    """What becomes of each import line when the whole import is loaded as one unit."""
     with trial_store(spark, data_dir).transaction() as tx:
         import_lines(tx, tx.read("import_rows"))
     return tx.added(OUTCOMES).select("line_id", "table_name", "outcome")

@@ -86,7 +86,7 @@ def conform_results(tx: Transaction, lines: DataFrame) -> None:
 
 
 def append_reports_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append imported reports to a staging copy of the store; return what each line stored."""
+    """The report that each well-formed import line becomes in a staging copy of the store."""
     with trial_store(spark, data_dir).transaction() as tx:
         append_reports(tx, tx.read("import_rows"))
     return tx.added(APPENDED_REPORTS).drop(
@@ -95,7 +95,7 @@ def append_reports_with_defaults(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def insert_patients_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert imported patients whose pseudonym is free; list all patients and the lines ignored."""
+    """All patients after an import that never overwrites, each new one with its line."""
     with trial_store(spark, data_dir).transaction() as tx:
         candidates = materialize(patient_lines(tx.read("import_rows")), "patient-lines")
         insert_absent_patients(tx, candidates)
@@ -110,7 +110,7 @@ def insert_patients_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_imported_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn imported result lines into typed rows, counting the values that cannot be converted."""
+    """Each imported result line in the store's types, with a count of the cells that failed."""
     store = trial_store(spark, data_dir)
     with store.transaction() as tx:
         conform_results(tx, tx.read("import_rows"))

@@ -108,14 +108,14 @@ def receipts(reports: DataFrame) -> DataFrame:
 
 
 def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest ``submissions`` as one unit, and return a receipt for each accepted one."""
+    """A receipt for each submission that ingestion accepts, read back from the stored reports."""
     with trial_store(spark, data_dir).transaction() as tx:
         ingest(tx, tx.read("submissions"))
     return receipts(tx.added("analysis_reports"))
 
 
 def score_submitted_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify every submitted value by its active band and red-flag bounds, storing nothing."""
+    """The status and red flag of each submitted value under today's rules. Nothing is stored."""
     tables = open_tables(spark, data_dir)
     submissions = tables.read("submissions").select("submission_id", "results").distinct()
     return score_entries(submissions, scoring_rules(tables))

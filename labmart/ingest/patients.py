@@ -26,7 +26,7 @@ def new_patients(submissions: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def register_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the people behind acceptable submissions; list every patient and their count."""
+    """All patients once the senders are registered: who is new, and how much each has sent."""
     with trial_store(spark, data_dir).transaction() as tx:
         screened = screen(tx.read("submissions"), tx.read("analysis_reports"))
         senders = materialize(accepted(screened).drop("results"), "senders")

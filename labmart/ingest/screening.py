@@ -59,7 +59,7 @@ def triage(tx: Transaction, submissions: DataFrame) -> None:
 
 
 def quarantine_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the submissions that the store would refuse; one row for each and each reason."""
+    """What each refused submission's sender has to fix: one row per submission and reason."""
     store = trial_store(spark, data_dir)
     with store.transaction() as tx:
         triage(tx, tx.read("submissions"))

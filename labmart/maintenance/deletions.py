@@ -135,13 +135,13 @@ def retirement_report(before: Tables, after: Tables) -> DataFrame:
 
 
 def erase_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry out the requests to erase patients and reports; list every row removed and why."""
+    """Every row that the erasure requests remove, whether named by one or reached by cascade."""
     store = trial_store(spark, data_dir)
     return erase(store, store.read("change_requests"))
 
 
 def retire_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the requested thresholds with their recommendations, and show the consequences."""
+    """Per threshold: whether the requests delete it, and what that costs in advice and facts."""
     store = trial_store(spark, data_dir)
     with store.transaction() as tx:
         delete_cascading(tx, tx.read("change_requests"), THRESHOLD_CASCADE)

@@ -72,14 +72,17 @@ def fill_lab_status(tx: Transaction) -> None:
 
 
 def rescore_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rescore the stored history under the current rules, and list the results corrected."""
+    """The stored results that today's rules score differently, with the old and the new verdict."""
     with trial_store(spark, data_dir).transaction() as tx:
         rescore(tx)
     return tx.added(CORRECTIONS)
 
 
 def lab_range_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in lab statuses, and show how many values that labs call normal are not optimal."""
+    """Lab verdicts crossed with optimality per biomarker, since normal does not mean optimal.
+
+    The results are rewritten with their ``lab_status`` on the way.
+    """
     with trial_store(spark, data_dir).transaction() as tx:
         fill_lab_status(tx)
     listed = tx.read("biomarker_thresholds").select(F.col("name").alias("biomarker_name"))

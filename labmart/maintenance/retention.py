@@ -26,7 +26,7 @@ def expire(
 
 
 def expire_raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the submissions, expire them as of the latest receipt, and list what is left."""
+    """The landed submissions that are still under a day old at the time of the last one."""
     store = trial_store(spark, data_dir)
     with store.transaction() as tx:
         land(tx, tx.read("submissions"))

@@ -94,12 +94,12 @@ def apply_updates(tx: Transaction, requests: DataFrame, table: Table) -> None:
 
 
 def apply_patient_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the requested updates into the patients; list them with how many each received."""
+    """The patients as the update requests leave them, each with the number of requests applied."""
     return _try_updates(spark, data_dir, PATIENTS)
 
 
 def apply_threshold_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge edits of bands and activity into the thresholds; list them with their edit counts."""
+    """The thresholds as the update requests leave them, each with the number applied."""
     return _try_updates(spark, data_dir, THRESHOLDS).select(
         "id", "name", "optimal_min", "optimal_max", "is_active", "version", "updated_at", "updates"
     )

@@ -92,6 +92,6 @@ def fit_biological_age(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) ->
 
 
 def biological_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to estimate biological age, and predict it for held-out reports, labelled or not."""
+    """An estimated biological age for every held-out report, beside the stored one, if any."""
     with trial_store(spark, data_dir).transaction() as tx:
         return fit_biological_age(tx)

@@ -72,7 +72,7 @@ def cluster_patients(tx: Transaction, clusters: int = 5, seed: int = 7) -> DataF
 
 
 def patient_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn five groups of patients with similar patterns of low and high biomarkers."""
+    """Five segments found in the data: each patient's, and how typical of it they are."""
     with trial_store(spark, data_dir).transaction() as tx:
         return cluster_patients(tx)
 

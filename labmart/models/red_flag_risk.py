@@ -107,7 +107,7 @@ def fit_red_flag_risk(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) -> D
 
 
 def red_flag_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from patients' histories, and give each held-out report its risk of a red flag."""
+    """Each held-out report's chance of a red flag, as it could be told the day before."""
     with trial_store(spark, data_dir).transaction() as tx:
         return fit_red_flag_risk(tx)
 

@@ -52,12 +52,12 @@ def volume_chart(samples: DataFrame) -> DataFrame:
 
 
 def overview_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot the latest totals, the red-flag share with its colour, and the database status."""
+    """The single-value panels of the overview, as of the newest sample, saved as one snapshot."""
     with trial_store(spark, data_dir).transaction() as tx:
         tx.replace(OVERVIEW, current_values(recent(tx.read("metric_samples"))))
     return tx.read(OVERVIEW)
 
 
 def volume_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show stored analyses and results side by side over the dashboard's trailing half hour."""
+    """The growth chart: how many analyses and results each process saw in the last half hour."""
     return volume_chart(recent(open_tables(spark, data_dir).read("metric_samples")))

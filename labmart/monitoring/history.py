@@ -102,22 +102,22 @@ def hourly_increases(samples: DataFrame, *metrics: str) -> DataFrame:
 
 
 def database_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the database's up-or-down probe into a list of outages with their durations."""
+    """When each database was down, and for how long."""
     return outages(open_tables(spark, data_dir).read("metric_samples"))
 
 
 def scrape_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show hour by hour how often each process could be scraped and each database answered."""
+    """Hour by hour, how often each process could be scraped and each database answered."""
     return availability(open_tables(spark, data_dir).read("metric_samples"))
 
 
 def red_flag_band_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when the share of red-flagged analyses was green, orange or red."""
+    """The stretches of time that each process's red-flag gauge spent in one colour."""
     return colour_periods(open_tables(spark, data_dir).read("metric_samples"))
 
 
 def counter_totals_across_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover hourly ingestion and red-flag totals from counters that restart with the process."""
+    """Ingestions and red flags per hour over all processes, none lost to a restart."""
     samples = open_tables(spark, data_dir).read("metric_samples")
     return hourly_increases(samples, "ingestions_total", "red_flags_total")
 

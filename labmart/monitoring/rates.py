@@ -117,18 +117,18 @@ def latency_quantile(samples: DataFrame, quantile: float = LATENCY_QUANTILE) ->
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each counter's rate over a sliding minute, despite restarts and missed scrapes."""
+    """How fast the request, ingestion and red-flag counters grew in the minute before each tick."""
     samples = open_tables(spark, data_dir).read("metric_samples")
     return sliding_rates(samples.filter(F.col("metric").isin(*COUNTERS)), RATE_RANGE)
 
 
 def request_rate_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute requests per second by path from the scraped counters of all API processes."""
+    """The traffic panel: each path's requests per second, summed over all API processes."""
     return rate_by_path(open_tables(spark, data_dir).read("metric_samples"))
 
 
 def latency_p95_by_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the 95th-percentile latency by path from five-minute rates of histogram buckets."""
+    """The latency panel: the time within which 95% of each path's recent requests were answered."""
     return latency_quantile(open_tables(spark, data_dir).read("metric_samples"))
 
 

@@ -111,24 +111,24 @@ def publish_request_panels(tx: Transaction, requests: DataFrame) -> None:
 
 
 def request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count API requests by method, raw path and status."""
+    """How many requests had each method, path and status. Stray paths are kept as they came."""
     return count_requests(open_tables(spark, data_dir).read("http_requests"))
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise request latency per path as a cumulative histogram with count and sum."""
+    """For each raw path, how many requests were answered within each latency bound."""
     return histogram_by_path(open_tables(spark, data_dir).read("http_requests"))
 
 
 def sample_request_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the request log into cumulative counter samples every ten seconds, idle or not."""
+    """The request counters as a scrape every ten seconds would have recorded them."""
     with trial_store(spark, data_dir).transaction() as tx:
         tx.replace(COUNTER_SAMPLES, counter_samples(tx.read("http_requests")))
     return tx.read(COUNTER_SAMPLES)
 
 
 def request_log_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the request log through sampled counters to the request-rate and p95 panels."""
+    """The rate and latency panels per route, worked out from the log where nothing was scraped."""
     with trial_store(spark, data_dir).transaction() as tx:
         publish_request_panels(tx, tx.read("http_requests"))
     return tx.read(PANELS)

@@ -1,7 +1,7 @@
 """How much the store and the warehouse hold, now and over time."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from py4j.protocol import Py4JJavaError
@@ -19,6 +19,7 @@ from labmart.warehouse.sizes import FACT_SIZES
 log = logging.getLogger(__name__)
 
 GAUGE_SAMPLES = "gauge_samples"
+RUNNING_VOLUMES = "running_volumes"
 
 # Each volume and the table whose rows it counts.
 VOLUMES = {
@@ -46,7 +47,9 @@ GAUGES = {
 }
 
 
-def count_volumes(tables: Tables, volumes: Sequence[str], as_refreshed: bool = False) -> DataFrame:
+def count_volumes(
+    tables: Tables, volumes: Collection[str], as_refreshed: bool = False
+) -> DataFrame:
     """One row with the named volumes, counted in a single job.
 
     The facts count as published or, with ``as_refreshed``, as a refresh would leave them now.
@@ -65,14 +68,14 @@ def count_volumes(tables: Tables, volumes: Sequence[str], as_refreshed: bool = F
     return stack(map(tally, volumes)).selectExpr(*sums)
 
 
-def gauge_values(tables: Tables, as_refreshed: bool = False) -> DataFrame:
-    """Each gauge's ``metric`` and ``value``. The red-flag rate of an empty store is 0."""
+def gauge_samples(volumes: DataFrame, ts: datetime) -> DataFrame:
+    """A row of all volumes as one sample per gauge. The red-flag rate of an empty store is 0."""
     share = F.coalesce(F.try_divide("flagged_analyses", "analyses"), F.lit(0))
     return (
-        count_volumes(tables, list(VOLUMES), as_refreshed)
-        .withColumn("flagged_share", share)
+        volumes.withColumn("flagged_share", share)
         .selectExpr(*(f"double({figure}) AS {gauge}" for gauge, figure in GAUGES.items()))
         .unpivot([], None, "metric", "value")
+        .withColumn("ts", F.lit(ts))
     )
 
 
@@ -83,7 +86,7 @@ def record_gauges(tx: Transaction, ts: datetime, as_refreshed: bool = False) ->
     look like lost data. The first scrape has nothing to repeat, and fails.
     """
     try:
-        tx.append(GAUGE_SAMPLES, gauge_values(tx, as_refreshed).withColumn("ts", F.lit(ts)))
+        tx.append(GAUGE_SAMPLES, gauge_samples(count_volumes(tx, VOLUMES, as_refreshed), ts))
     except (PySparkException, Py4JJavaError) as error:
         if not tx.has(GAUGE_SAMPLES):
             raise
@@ -92,6 +95,22 @@ def record_gauges(tx: Transaction, ts: datetime, as_refreshed: bool = False) ->
         tx.append(GAUGE_SAMPLES, previous.select("metric", "value", F.lit(ts).alias("ts")))
 
 
+def advance_gauges(tx: Transaction, ts: datetime) -> None:
+    """Append a sample of every gauge, in a transaction that has done nothing but append.
+
+    If the store's newest version is the one that last did this, only the added rows are counted.
+    If any other job has published since, the whole store is.
+    """
+    if tx.before.progress.get(RUNNING_VOLUMES) == tx.before.version:
+        both = count_volumes(tx.since(tx.before), VOLUMES).union(tx.read(RUNNING_VOLUMES))
+        volumes = both.agg(*(F.sum(volume).alias(volume) for volume in VOLUMES))
+    else:
+        volumes = count_volumes(tx, VOLUMES)
+    tx.claim(RUNNING_VOLUMES, tx.before.version + 1)
+    tx.replace(RUNNING_VOLUMES, volumes)
+    tx.append(GAUGE_SAMPLES, gauge_samples(tx.read(RUNNING_VOLUMES), ts))
+
+
 def ingestion_history(reports: DataFrame) -> DataFrame:
     """The reports and flagged biomarkers stored so far, at every tick by which a report came."""
     counters = ["ingestions", "red_flags"]
@@ -108,7 +127,7 @@ def ingestion_history(reports: DataFrame) -> DataFrame:
 
 
 def platform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the headline row counts of the store, and of the warehouse once refreshed."""
+    """One row that counts patients, analyses, results, and the analyses a refresh would load."""
     headline = ["patients", "analyses", "biomarker_results", "warehouse_facts"]
     return count_volumes(open_tables(spark, data_dir), headline, as_refreshed=True)
 
@@ -116,12 +135,12 @@ def platform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def scrape_store_gauges(
     spark: SparkSession, data_dir: str, ts: datetime = datetime(2026, 3, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Sample both layers' volumes and the red-flag rate as gauges, stamped with the time ``ts``."""
+    """One sample of each of the eleven gauges, stamped ``ts``, with the facts as of a refresh."""
     with trial_store(spark, data_dir).transaction() as tx:
         record_gauges(tx, ts, as_refreshed=True)
     return tx.added(GAUGE_SAMPLES)
 
 
 def ingest_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history of the ingestion and red-flag counters from the stored reports."""
+    """What the ingestion and red-flag counters would have read had they never restarted."""
     return ingestion_history(open_tables(spark, data_dir).read("analysis_reports"))

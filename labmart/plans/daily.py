@@ -55,7 +55,10 @@ def run_day(store: Store, submissions: DataFrame, requests: DataFrame, now: date
 
 
 def daily_store_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a day on ``submissions`` and ``change_requests``, and count all twelve tables."""
+    """One day's feeds taken through every stage: the size of all twelve tables afterwards.
+
+    The cut-off is the time of the last submission.
+    """
     store = trial_store(spark, data_dir)
     submissions = store.read("submissions")
     now = latest_instant(submissions, "received_at")

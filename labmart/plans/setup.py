@@ -66,7 +66,10 @@ def bootstrap(store: Store, catalog: DataFrame, submissions: DataFrame, prefix:
 
 
 def create_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create both layers, load the stored rows, create the layers again, and count every table."""
+    """Both layers as catalog tables, filled with the stored rows: one row and count per table.
+
+    The creation runs before and after the load, as it would on every start of a deployment.
+    """
     store, prefix = trial_store(spark), _trial_prefix()
     create_tables(store, prefix)
     load_tables(store, open_tables(spark, data_dir))
@@ -85,13 +88,16 @@ def create_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seed the stored tables from ``rule_catalog`` and ``submissions``; count the rows added."""
+    """What seeding from the catalogue and the submissions adds to each operational table."""
     store = trial_store(spark, data_dir)
     return seed(store, store.read("rule_catalog"), store.read("submissions"))
 
 
 def bootstrap_platform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a platform from ``rule_catalog`` and ``submissions`` alone; show its deficiencies."""
+    """An empty store taken all the way to a warehouse, from the catalogue and submissions alone.
+
+    Returns one row per measured biomarker, read from the published star.
+    """
     store, feeds = trial_store(spark), open_tables(spark, data_dir)
     bootstrap(store, feeds.read("rule_catalog"), feeds.read("submissions"), _trial_prefix())
     star = store.snapshot()

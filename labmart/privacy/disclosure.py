@@ -24,6 +24,6 @@ def small_cells(reports: DataFrame, patients: DataFrame, k: int) -> DataFrame:
 
 
 def small_cohort_audit(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Find cohort cells so small that their figures could re-identify a patient."""
+    """Pairs of cohort and lab with under ``k`` patients, whose figures should be withheld."""
     tables = open_tables(spark, data_dir)
     return small_cells(tables.read("analysis_reports"), people(tables), k)

@@ -104,7 +104,10 @@ def deidentify(
 def pseudonymize_patients(
     spark: SparkSession, data_dir: str, secret: str | None = None
 ) -> DataFrame:
-    """De-identify the submissions; list each patient reference with its pseudonym and id."""
+    """The pseudonym and id under which each sender's submissions are written out.
+
+    Without ``secret``, it is read from the setting ``spark.labmart.pseudonym.secret``.
+    """
     secret = secret or spark.conf.get(SECRET_SETTING, None)
     if not secret:
         log.warning("%s is not set, so these pseudonyms protect nobody.", SECRET_SETTING)

@@ -26,6 +26,6 @@ def draw(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
 def random_patient_sample(
     spark: SparkSession, data_dir: str, size: int = 25, seed: int = 42
 ) -> DataFrame:
-    """Pick patients uniformly at random; the same seed picks the same patients."""
+    """A fair draw of patients to check by hand. The same seed draws the same patients."""
     patients = open_tables(spark, data_dir).read("patients")
     return draw(patients.select("id", "pseudonym"), "id", size, seed)

@@ -56,12 +56,12 @@ def duplicate_reports(reports: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def audit_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute each report's score and red-flag totals, and list the reports that disagree."""
+    """Reports whose stored totals are not what their results add up to, with the right totals."""
     tables = open_tables(spark, data_dir)
     return stale_totals(tables.read("analysis_reports"), tables.read("biomarker_results"))
 
 
 def find_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find analyses that were stored more than once under different ids."""
+    """Reports that repeat an earlier one under a new id, and so count twice in every statistic."""
     tables = open_tables(spark, data_dir)
     return duplicate_reports(tables.read("analysis_reports"), tables.read("biomarker_results"))

@@ -58,7 +58,7 @@ def suggest_names(results: DataFrame, thresholds: DataFrame, max_edits: int = 2)
 
 
 def audit_result_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find results in another unit than their threshold's, since scoring never compares units."""
+    """Who reports in the wrong unit? Such values are scored as they are, and so may mislead."""
     read = open_tables(spark, data_dir).read
     return unit_mismatches(
         read("biomarker_results"), read("biomarker_thresholds"), read("analysis_reports")
@@ -66,6 +66,6 @@ def audit_result_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_unknown_biomarkers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the catalogue name for each unknown one, so that dropped results can be recovered."""
+    """Likely spellings for the biomarker names that the warehouse drops as unlisted."""
     tables = open_tables(spark, data_dir)
     return suggest_names(tables.read("biomarker_results"), tables.read("biomarker_thresholds"))

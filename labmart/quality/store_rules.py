@@ -17,5 +17,5 @@ def audit_layer(tables: Tables, layer: Sequence[Table]) -> DataFrame:
 
 
 def audit_store_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the operational tables' required values, lengths, ranges, lists, keys and links."""
+    """How well the operational tables keep each of their declared rules: one row per rule."""
     return audit_layer(open_tables(spark, data_dir), OPERATIONAL)

@@ -64,7 +64,7 @@ def merge_catalog(
 
 
 def load_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge ``rule_catalog`` into the rules; list each name's rules and whether they are new."""
+    """Every biomarker's band and red-flag rule after a catalogue edition, and which are new."""
     with trial_store(spark, data_dir).transaction() as tx:
         merge_catalog(tx, tx.read("rule_catalog"))
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from labmart.schemas import FEEDS, OPERATIONAL, TABLES
+from labmart.schemas import FEEDS, OPERATIONAL, TABLES, WAREHOUSE, Table
 from labmart.session import SKEW_SETTINGS, apply_defaults
 
 
@@ -27,10 +28,11 @@ class Tables:
         apply_defaults(self.spark, SKEW_SETTINGS)
 
     @staticmethod
-    def in_folder(spark: SparkSession, folder: str) -> Tables:
-        """The operational tables and feeds of a folder that holds each as ``<name>.parquet``."""
-        names = [table.name for table in (*OPERATIONAL, *FEEDS)]
-        return Tables(spark, {name: [f"{folder}/{name}.parquet"] for name in names})
+    def in_folder(
+        spark: SparkSession, folder: str, tables: Sequence[Table] = OPERATIONAL + FEEDS
+    ) -> Tables:
+        """The tables of a folder that holds each as ``<name>.parquet``."""
+        return Tables(spark, {table.name: [f"{folder}/{table.name}.parquet"] for table in tables})
 
     def has(self, table: str) -> bool:
         """Whether the table was ever written, if only with no rows."""
@@ -39,11 +41,18 @@ class Tables:
     def all_paths(self) -> set[str]:
         return {path for paths in self.paths.values() for path in paths}
 
-    def read(self, table: str, since: Tables | None = None) -> DataFrame:
-        """A table's rows, or only those written after the earlier moment ``since``."""
+    def since(self, earlier: Tables) -> Tables:
+        """These tables with only the rows that were written after an earlier moment."""
+        known = earlier.all_paths()
+        newer = {name: [p for p in paths if p not in known] for name, paths in self.paths.items()}
+        return Tables(self.spark, newer, self.schemas)
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows. Operational and warehouse tables start empty; others must exist."""
+        if not self.has(table) and TABLES.get(table) not in OPERATIONAL + WAREHOUSE:
+            raise LookupError(f"There is no table {table}, only: {', '.join(sorted(self.paths))}.")
         schema = TABLES[table].ddl if table in TABLES else self.schemas[table]
-        known = set(since.paths.get(table, [])) if since else set()
-        paths = [path for path in self.paths.get(table, []) if path not in known]
+        paths = self.paths.get(table)
         if not paths:
             # The limit lets the optimizer see that the table is empty and plan no scan for it.
             return self.spark.createDataFrame([], schema).limit(0)

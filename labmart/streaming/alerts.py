@@ -47,7 +47,7 @@ def live_red_flag_alerts(store: Store, inbox: str) -> DataStreamWriter:
 
 
 def stream_red_flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream results and reports separately, and return one alert per red-flagged result."""
+    """The alerts raised when results and reports are replayed as two separate streams."""
     feeds = ("biomarker_results", "analysis_reports")
     return rehearse(spark, data_dir, live_red_flag_alerts, *feeds).read(ALERTS)
 

@@ -49,10 +49,10 @@ def live_metric_values(store: Store, inbox: str) -> DataStreamWriter:
 
 
 def stream_ingest_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the reports into counters that never reset, and return their final values."""
+    """The final ingestion and red-flag totals after replaying the reports as a stream."""
     return current_totals(rehearse(spark, data_dir, live_ingest_totals, "analysis_reports"))
 
 
 def stream_latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the samples into a table of every series' latest usable value, and return it."""
+    """The newest finite value of every series, after replaying the samples as a stream."""
     return rehearse(spark, data_dir, live_metric_values, "metric_samples").read(LATEST)

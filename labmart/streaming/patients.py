@@ -35,7 +35,7 @@ def live_patient_changes(store: Store, inbox: str) -> DataStreamWriter:
 
 
 def stream_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the change requests onto the patients, and list the survivors with their age band."""
+    """The patients who remain, with their age band, after replaying the changes as a stream."""
     tables = rehearse(spark, data_dir, live_patient_changes, "change_requests")
     bands = tables.read("dim_patient").select(F.col("patient_uuid").alias("id"), "age_band")
     patients = tables.read("patients").join(bands, "id", "left")

@@ -87,17 +87,17 @@ def live_latency(store: Store, inbox: str) -> DataStreamWriter:
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the request log into counters that survive restarts, and return their final values."""
+    """The final request counters after replaying the log as a stream."""
     return rehearse(spark, data_dir, live_request_counts, "http_requests").read(COUNTS)
 
 
 def stream_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the request log into sliding-minute rates, and return the corrected windows."""
+    """Each route's traffic and errors per sliding minute, after replaying the log as a stream."""
     return rehearse(spark, data_dir, live_request_rates, "http_requests").read(RATES)
 
 
 def stream_latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the request log into five-minute latency histograms, and return them."""
+    """Each route's five-minute histograms and their p95, after replaying the log as a stream."""
     return rehearse(spark, data_dir, live_latency, "http_requests").read(HISTOGRAMS)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from labmart.functions.dates import utc_date
 from labmart.functions.numbers import is_true, rounded_percent
 from labmart.ingest.analyses import ingest, require_rules, score_entries
-from labmart.monitoring.volumes import record_gauges
+from labmart.monitoring.volumes import advance_gauges
 from labmart.rules.lookup import scoring_rules
 from labmart.schemas import BELOW_OPTIMAL
 from labmart.sources import Store, Transaction, open_tables
@@ -29,7 +29,7 @@ def live_ingest(store: Store, inbox: str) -> DataStreamWriter:
 
     def ingest_batch(tx: Transaction, submissions: DataFrame) -> None:
         ingest(tx, submissions)
-        record_gauges(tx, datetime.now(UTC))
+        advance_gauges(tx, datetime.now(UTC))
 
     submissions = read_feed(store.spark, inbox, "submissions")
     return commit_batches(store, "ingest", submissions, ingest_batch)
@@ -62,18 +62,19 @@ def live_deficiency_frequency(store: Store, inbox: str) -> DataStreamWriter:
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the submissions into the store, exactly once, and list the reports that were added."""
+    """The reports that the store gains when the submissions are replayed as a stream."""
     before = open_tables(spark, data_dir)
     after = rehearse(spark, data_dir, live_ingest, "submissions")
     pseudonyms = after.read("patients").select(F.col("id").alias("patient_id"), "pseudonym")
     totals = ["total_biomarkers", "optimality_score", "red_flag_count", "has_red_flags"]
     return (
-        after.read("analysis_reports", since=before)
+        after.since(before)
+        .read("analysis_reports")
         .join(pseudonyms, "patient_id", "left")
         .select("id", "pseudonym", "report_date", *totals)
     )
 
 
 def stream_deficiency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the submissions into daily deficiency frequencies, with no warehouse refresh."""
+    """Low values per biomarker and day of receipt, after replaying the submissions as a stream."""
     return rehearse(spark, data_dir, live_deficiency_frequency, "submissions").read(FREQUENCIES)

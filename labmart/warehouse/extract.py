@@ -64,7 +64,10 @@ def control_totals(rows: DataFrame) -> DataFrame:
 
 
 def extract_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the warehouse's inputs from table files or a ``jdbc:`` URL; return control totals."""
+    """Row, null and distinct counts of each staged column, for comparing with the source.
+
+    ``data_dir`` may also be the ``jdbc:`` URL of a database with an ``oltp`` schema.
+    """
     is_database = data_dir.startswith("jdbc:")
     with trial_store(spark).transaction() as tx:
         extract(tx, Database(spark, data_dir) if is_database else open_tables(spark, data_dir))

@@ -78,7 +78,7 @@ def reconcile(tx: Transaction) -> None:
 
 
 def reconcile_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh, then account for every report and result: loaded into a fact, or dropped and why."""
+    """Where a refresh put each month's reports and results: into a fact, or left out and why."""
     store = trial_store(spark, data_dir)
     for job in (refresh, reconcile):
         with store.transaction() as tx:

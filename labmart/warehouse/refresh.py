@@ -72,7 +72,10 @@ def key_summary(tables: Tables) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh twice, which shows that a refresh replaces the star, and summarise its tables."""
+    """The size and key range of each table of a freshly built star.
+
+    The star is built twice, so rows or keys carried over from one refresh to the next would show.
+    """
     store = trial_store(spark, data_dir)
     for _ in range(2):
         with store.transaction() as tx:
@@ -82,27 +85,27 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the date dimension from the dates that reports carry."""
+    """A fresh ``dim_date``: one row of calendar attributes per day on which a test was taken."""
     return _try_rebuild(spark, data_dir, ["dim_date"]).read("dim_date")
 
 
 def build_dim_lab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lab dimension, with keys from 1 without gaps."""
+    """A fresh ``dim_lab``: one numbered row per spelling of a lab's name."""
     return _try_rebuild(spark, data_dir, ["dim_lab"]).read("dim_lab")
 
 
 def build_dim_biomarker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the biomarker dimension from all thresholds, with keys from 1 without gaps."""
+    """A fresh ``dim_biomarker``: one numbered row per threshold, in force or not."""
     return _try_rebuild(spark, data_dir, ["dim_biomarker"]).read("dim_biomarker")
 
 
 def build_dim_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the patient dimension, with ages as decades and keys from 1 without gaps."""
+    """A fresh ``dim_patient``: one numbered row per patient, without the exact age."""
     return _try_rebuild(spark, data_dir, ["dim_patient"]).read("dim_patient")
 
 
 def build_fact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the report-level fact, and read it back with the patient and lab its keys point to."""
+    """A fresh ``fact_analysis``, shown with the patient and lab that its keys lead to."""
     built = _try_rebuild(spark, data_dir, ["dim_date", "dim_patient", "dim_lab", "fact_analysis"])
     fact = built.read("fact_analysis")
     keys, measures = fact.columns[:5], fact.columns[5:]
@@ -110,7 +113,7 @@ def build_fact_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the value-level fact, and read it back with the names that its keys point to."""
+    """A fresh ``fact_biomarker_measurement``, shown with the names that its keys lead to."""
     built = _try_rebuild(spark, data_dir, star.RECIPES)
     fact = built.read("fact_biomarker_measurement")
     names = built.read("dim_biomarker").select("biomarker_key", F.col("name").alias("biomarker"))

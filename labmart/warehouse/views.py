@@ -41,7 +41,10 @@ def register_views(tables: Tables) -> None:
 
 
 def deficiency_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank biomarkers by how often the population measures below the optimal band."""
+    """Which biomarkers are most often too low? The worst comes first, and ties share a position.
+
+    It leaves the star and ``vw_deficiency_frequency`` registered for further SQL.
+    """
     register_views(open_tables(spark, data_dir))
     # The view has one row per biomarker, however many measurements there are.
     position = F.rank().over(Window.orderBy(F.desc("pct_below_optimal")))

@@ -1,10 +1,12 @@
 """The command line, on a store that outlives each command."""
 
+import pytest
+
 from labmart.cli import main
 from labmart.definitions import sql_definition
 from labmart.queries import QUERIES
 from labmart.sources import Store
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, rows_of, run_sql
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -20,6 +22,14 @@ def test_a_platform_is_built_queried_and_maintained(spark, awkward, tmp_path, ca
     expected = run_sql(awkward, sql_definition("bootstrap_platform")).drop_columns("patients")
     assert_same(spark.read.parquet(answer).select(expected.column_names).toArrow(), expected)
 
+    with pytest.raises(LookupError, match="no table submissions"):
+        main(["query", "quarantine_submissions", store])
+    refused = str(tmp_path / "refused")
+    main(["query", "quarantine_submissions", store, "--feeds", awkward, "--output", refused])
+    resent = spark.read.parquet(refused).filter("reason = 'already_stored'")
+    stored = Store(spark, store).read("analysis_reports")
+    assert rows_of(resent, "submission_id") == rows_of(stored, "id")
+
     main(["daily", store, awkward, "2026-03-03T00:00:00Z"])
     main(["run", "reconcile", store])
     main(["scrape", store])

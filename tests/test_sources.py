@@ -43,7 +43,7 @@ def test_a_snapshot_is_unmoved_by_later_writes(spark, empty_store):
     with empty_store.transaction() as tx:
         tx.append("a", spark.range(5, 6))
     assert rows_of(before.read("a")) == [(0,)]
-    assert rows_of(empty_store.snapshot().read("a", since=before)) == [(5,)]
+    assert rows_of(empty_store.snapshot().since(before).read("a")) == [(5,)]
 
 
 def test_overlapping_jobs_coexist_unless_they_write_the_same_table(spark, empty_store):
