@@ -25,7 +25,15 @@ from labmart.queries import QUERIES
 from labmart.rules.editions import merge_catalog
 from labmart.schemas import FEEDS
 from labmart.session import build_session
-from labmart.sources import Store, Tables, Transaction, open_tables, trial_store
+from labmart.sources import (
+    Database,
+    Store,
+    Tables,
+    Transaction,
+    open_source,
+    open_tables,
+    trial_store,
+)
 from labmart.sources.catalog import create_tables
 from labmart.streaming.alerts import live_red_flag_alerts
 from labmart.streaming.metrics import live_ingest_totals, live_metric_values
@@ -69,6 +77,9 @@ ARGUMENTS = {
     "stream": {"choices": STREAMS},
     "data": {"help": "a store, or a folder of <table>.parquet"},
     "store": {"help": "the store's root folder"},
+    "source": {"help": "existing operational tables: a folder, or a database's jdbc: URL"},
+    "url": {"help": "a database's jdbc: URL"},
+    "schema": {"help": "the schema in that database"},
     "feeds": {"help": "a folder with the incoming tables as <table>.parquet"},
     "folder": {"help": "the folder in which files arrive"},
     "table": {"help": "a table of the store"},
@@ -103,11 +114,11 @@ def run_sql(data: str, statement: str, output: str | None = None) -> None:
     _deliver(spark.sql(statement), output)
 
 
-def init_store(store: str, data: str | None = None, prefix: str = "") -> None:
+def init_store(store: str, source: str | None = None, prefix: str = "") -> None:
     """Load existing operational tables if any are given, and show the store in the catalog."""
     opened = _open(store)
-    if data:
-        load_tables(opened, open_tables(opened.spark, data))
+    if source:
+        load_tables(opened, open_source(opened.spark, source))
     create_tables(opened, prefix)
 
 
@@ -193,6 +204,11 @@ def show_table(data: str, table: str, output: str | None = None) -> None:
     _deliver(_feed(data, table), output)
 
 
+def export_table(data: str, table: str, url: str, schema: str = "warehouse") -> None:
+    """Insert a table's rows into the table of that name in a relational database."""
+    Database(_session(), url, schema).append(table, _feed(data, table))
+
+
 def compact(store: str, table: str) -> None:
     """Merge the small appends of a table into few files."""
     with _open(store).transaction() as tx:
@@ -210,6 +226,7 @@ COMMANDS = {
     "query": run_query,
     "sql": run_sql,
     "show": show_table,
+    "export": export_table,
     "init": init_store,
     "bootstrap": bootstrap_store,
     "seed": seed_store,

@@ -1,8 +1,10 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import math
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -36,6 +38,15 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def input_bytes(rows: DataFrame, max_files: int = 64) -> float:
+    """The size of the files that a frame reads, or infinity if they are too many to look at."""
+    # DataFrame.inputFiles would fetch the names one by one, which takes minutes for a large table.
+    paths = rows._jdf.inputFiles()
+    if len(paths) > max_files:
+        return math.inf
+    return sum(size(rows.sparkSession, unquote(path)) for path in paths)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in sorted order."""
     system, location = _locate(spark, pattern)

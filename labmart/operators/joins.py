@@ -1,14 +1,11 @@
 """Broadcasting behind a size check, with an ordinary shuffle join as the way beyond it."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labmart import files
+from labmart.files import input_bytes
 
 SMALL_BYTES = 8 * 1024**2
-SMALL_FILES = 64
 BROADCAST_KEYS = 1_000_000
 
 
@@ -18,7 +15,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Spark estimates a join's size as the product of its inputs, so it would shuffle a huge table
     to meet two joined rule tables. ``lookup`` must not have more rows than its files hold.
     """
-    return F.broadcast(lookup) if lookup.inputFiles() and _reads_little(lookup) else lookup
+    return F.broadcast(lookup) if 0 < input_bytes(lookup) <= SMALL_BYTES else lookup
 
 
 def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -28,12 +25,6 @@ def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
     shuffle the whole table. If the keys are few, they filter the table as it is scanned instead.
     They are counted first, so they should be cheap to read.
     """
-    if _reads_little(stored) or keys.count() > BROADCAST_KEYS:
+    if input_bytes(stored) <= SMALL_BYTES or keys.count() > BROADCAST_KEYS:
         return stored
     return stored.join(F.broadcast(keys), keys.columns, "left_semi").select(stored.columns)
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    paths = rows.inputFiles()
-    sizes = (files.size(rows.sparkSession, unquote(path)) for path in paths)
-    return len(paths) <= SMALL_FILES and sum(sizes) <= SMALL_BYTES

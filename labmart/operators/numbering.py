@@ -13,7 +13,7 @@ from labmart.operators.frames import literal_rows
 from labmart.operators.joins import BROADCAST_KEYS
 
 BUCKETS_PER_PARTITION = 16
-MAX_BUCKETS = 32_768
+MAX_BUCKETS = 8_192
 
 # From one row per bucket to an array that holds, for each bucket, the rows in all earlier ones.
 _OFFSETS = """

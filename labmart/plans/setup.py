@@ -11,7 +11,7 @@ from labmart.operators.frames import stack
 from labmart.rules.editions import merge_catalog
 from labmart.rules.recommendations import add_default_recommendations
 from labmart.schemas import OPERATIONAL, Table
-from labmart.sources import Store, Tables, open_tables, trial_store
+from labmart.sources import Database, Store, Tables, open_tables, trial_store
 from labmart.sources.catalog import LAYERS, create_tables
 from labmart.warehouse.refresh import refresh
 from labmart.warehouse.views import deficiency_view
@@ -19,7 +19,7 @@ from labmart.warehouse.views import deficiency_view
 log = logging.getLogger(__name__)
 
 
-def load_tables(store: Store, source: Tables) -> None:
+def load_tables(store: Store, source: Tables | Database) -> None:
     """Copy the operational tables that the store lacks from ``source``, unchanged and unchecked."""
     with store.transaction() as tx:
         absent = [table.name for table in OPERATIONAL if not tx.has(table.name)]

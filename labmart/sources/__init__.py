@@ -1,7 +1,14 @@
 """Where tables live: Parquet folders, the store, the Spark catalog and relational databases."""
 
 from labmart.sources.database import Database
-from labmart.sources.store import Store, Transaction, WriteConflict, open_tables, trial_store
+from labmart.sources.store import (
+    Store,
+    Transaction,
+    WriteConflict,
+    open_source,
+    open_tables,
+    trial_store,
+)
 from labmart.sources.tables import Tables
 
 __all__ = [
@@ -10,6 +17,7 @@ __all__ = [
     "Tables",
     "Transaction",
     "WriteConflict",
+    "open_source",
     "open_tables",
     "trial_store",
 ]

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from labmart.operators.frames import stack
 from labmart.schemas import REPORTS, TABLES
 from labmart.session import concurrently
-from labmart.sources import Database, Tables, Transaction, open_tables, trial_store
+from labmart.sources import Database, Tables, Transaction, open_source, trial_store
 
 EXTRACTED = {
     "patients": ["id", "pseudonym", "sex", "age", "segment"],
@@ -68,9 +68,8 @@ def extract_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``data_dir`` may also be the ``jdbc:`` URL of a database with an ``oltp`` schema.
     """
-    is_database = data_dir.startswith("jdbc:")
     with trial_store(spark).transaction() as tx:
-        extract(tx, Database(spark, data_dir) if is_database else open_tables(spark, data_dir))
+        extract(tx, open_source(spark, data_dir))
     return stack(
         control_totals(tx.read(f"staging_{table}")).select(F.lit(table).alias("table_name"), "*")
         for table in EXTRACTED

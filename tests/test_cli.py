@@ -5,7 +5,8 @@ import pytest
 from labmart.cli import main
 from labmart.definitions import sql_definition
 from labmart.queries import QUERIES
-from labmart.sources import Store
+from labmart.schemas import OPERATIONAL
+from labmart.sources import Database, Store, open_tables
 from tests.support import assert_same, rows_of, run_sql
 
 
@@ -43,3 +44,19 @@ def test_a_platform_is_built_queried_and_maintained(spark, awkward, tmp_path, ca
     printed = capsys.readouterr().out
     assert f"{facts} analyses" in printed and f"{facts}.0" in printed
     assert "/tables/fact_analysis/" in printed
+
+
+def test_a_store_is_moved_into_a_database_and_out_again(spark, awkward, tmp_path):
+    # Derby runs in memory, inside this process. Its tables are made with an id it can compare.
+    url, store = "jdbc:derby:memory:move;create=true", str(tmp_path / "store")
+    tables = open_tables(spark, awkward)
+    database = Database(spark, url, properties={"createTableColumnTypes": "ID VARCHAR(36)"})
+    for table in OPERATIONAL:
+        no_rows = tables.read(table.name).limit(0)
+        database.append(table.name, no_rows.toDF(*map(str.upper, table.columns)))
+        main(["export", awkward, table.name, url, "--schema", "oltp"])
+
+    main(["init", store, "--source", url, "--prefix", "moved_"])
+    for table in OPERATIONAL:
+        moved = spark.table(f"moved_oltp.{table.name}")
+        assert rows_of(moved, *table.columns) == rows_of(tables.read(table.name))
