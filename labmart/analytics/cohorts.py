@@ -79,7 +79,7 @@ def percentile_ranks(measured: DataFrame) -> DataFrame:
     )
     counts = values.groupBy("cohort", "value").count()
     ranked = running_sums(counts, ["cohort"], "value", magnitude_block(F.col("value")), ["count"])
-    return values.join(ranked, ["cohort", "value"]).select(
+    return values.join(ranked, ["value", "cohort"]).select(
         "result_id",
         "cohort.*",
         "value",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from labmart.functions.dates import utc_date
 from labmart.functions.scoring import band_gap, red_flag_colour
-from labmart.operators.sequences import exact_medians
+from labmart.operators.lineage import materialize
+from labmart.operators.medians import exact_medians, histogram_medians
 from labmart.sources import open_tables
 from labmart.warehouse.population import analyses, measurements
 
@@ -30,7 +31,7 @@ def scorecard(reports: DataFrame) -> DataFrame:
         .count()
     )
     all_labs = F.sum("analyses").over(Window.partitionBy("group.year", "group.quarter"))
-    return figures.join(exact_medians(delays, ["group"]), "group", "left").select(
+    return figures.join(histogram_medians(delays, ["group"]), "group", "left").select(
         "group.*",
         "analyses",
         "patients",
@@ -55,20 +56,16 @@ def value_bias(measured: DataFrame) -> DataFrame:
     def found(measure: str, column: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col(column)))
 
-    # All three medians come from one histogram of the values.
+    # Each value counts towards up to three medians, which are all found together.
     measures = F.array(of("lab", lab, value), of("overall", no_lab, value), of("gap", lab, gap))
-    keys = ["biomarker", "measure", "lab_name"]
-    counts = (
-        measured.filter(value.isNotNull())
-        .groupBy("biomarker", "lab_name", "optimal_min", "optimal_max", "value")
-        .count()
-        .select("biomarker", F.inline(measures), "count")
+    needed = measured.select("biomarker", "lab_name", "value", "optimal_min", "optimal_max")
+    values = (
+        materialize(needed, "lab-values")
+        .select("biomarker", F.inline(measures))
         .filter(value.isNotNull())
-        .groupBy(*keys, "value")
-        .agg(F.sum("count").alias("count"))
     )
     return (
-        exact_medians(counts, keys)
+        exact_medians(values, ["biomarker", "measure", "lab_name"])
         .withColumn("median", F.col("median").cast(MEDIAN))
         .withColumn("overall", found("overall", "median").over(Window.partitionBy("biomarker")))
         .filter(F.col("measure") != "overall")

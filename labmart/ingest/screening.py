@@ -33,9 +33,11 @@ def screen(submissions: DataFrame, reports: DataFrame) -> DataFrame:
         "segment_length": too_long(PATIENTS["segment"], F.col("segment")),
         "lab_name_length": too_long(REPORTS["lab_name"], F.col("lab_name")),
     }
+    # Copies are exact, so any will do. Grouping by the id alone lets the join reuse the shuffle.
+    content = [F.first(column).alias(column) for column in SUBMISSIONS.columns[1:]]
     return (
-        submissions.groupBy(*SUBMISSIONS.columns)
-        .agg(F.count("*").alias("deliveries"))
+        submissions.groupBy("submission_id")
+        .agg(*content, F.count("*").alias("deliveries"))
         .join(stored, "submission_id", "left")
         .withColumn("reasons", reasons(faults))
         .drop("stored")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labmart.maintenance.updates import requests_for
 from labmart.operators.frames import stack
+from labmart.operators.joins import broadcast_if_few
 from labmart.schemas import PATIENTS, RECOMMENDATIONS, REPORTS, RESULTS, THRESHOLDS, Table
 from labmart.sources import Store, Tables, Transaction, trial_store
 from labmart.warehouse.population import measurements
@@ -54,12 +55,12 @@ def delete_cascading(
                 for ids in (gone[link.parent], already_gone)
                 if ids is not None
             )
-            rows = rows.join(parents, F.col(link.name) == F.col("gone_parent"), "left")
+            orphaned = F.col(link.name) == F.col("gone_parent")
+            rows = rows.join(broadcast_if_few(parents), orphaned, "left")
             causes.append(F.when(F.col("gone_parent").isNotNull(), "cascade"))
         rows = rows.withColumn("cause", F.coalesce(*causes))
         survivors[table.name] = rows.filter(F.col("cause").isNull())
         removed = rows.filter(F.col("cause").isNotNull())
-        # Once written, the ids have a true size, and few of them join without a shuffle.
         gone[table.name] = tx.stage(
             removed.select(F.lit(table.name).alias("table_name"), "id", "cause")
         )

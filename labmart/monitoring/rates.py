@@ -40,7 +40,7 @@ def sliding_rates(samples: DataFrame, seconds: int) -> DataFrame:
         F.greatest(first_tick, block * block_ticks),
         F.least(last_tick, (block + 1) * block_ticks - 1),
     )
-    in_order = Window.partitionBy(*SERIES, "block").orderBy("ts")
+    in_order = Window.partitionBy("block", *SERIES).orderBy("ts")
     neighbours = {
         "place": F.row_number().over(in_order),
         "previous_value": F.lag(value).over(in_order),

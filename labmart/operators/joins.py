@@ -18,6 +18,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if 0 < input_bytes(lookup) <= SMALL_BYTES else lookup
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark a frame of keys for broadcast if they are few. They should be cheap to count."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """At least those rows of a large table that match ``keys``, for a batch to be joined with.
 

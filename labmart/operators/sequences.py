@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labmart.functions.numbers import floor_div, is_true, magnitude_block
+from labmart.functions.numbers import floor_div, is_true
 
 
 def running_sums(
@@ -36,7 +36,7 @@ def running_sums(
     )
     # An opening row has no place in the order, so it sorts first and carries its sums in.
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy("_block", *keys)
         .orderBy(F.asc_nulls_first(order))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -50,27 +50,13 @@ def running_sums(
     )
 
 
-def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's ``size`` and ``median``, from its distinct ``value`` rows and their ``count``.
-
-    Unlike Spark's ``median``, this never holds a group's values in memory.
-    """
-    ranked = running_sums(counts, keys, "value", magnitude_block(F.col("value")), ["count"])
-    size, through = F.col("count_in_all"), F.col("count_so_far")
-    before = through - F.col("count")
-    middle = ranked.filter((2 * before <= size) & (2 * through >= size))
-    return middle.groupBy(*keys).agg(
-        F.max(size).alias("size"), ((F.min("value") + F.max("value")) / 2).alias("median")
-    )
-
-
 def runs(rows: DataFrame, keys: Sequence[str], state: str, order: str, block: Column) -> DataFrame:
     """One row per maximal run of consecutive rows in the same state.
 
     A run has its ``first`` and ``last`` place in the order, its ``length``, the ``peak`` of the
     ``value`` column, and in ``following`` the place of the next row, null at the group's end.
     """
-    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+    in_block = Window.partitionBy("_block", *keys).orderBy(order)
     starts_piece = ~F.col(state).eqNullSafe(F.lag(state).over(in_block))
     pieces = (
         rows.withColumn("_block", block)
@@ -135,7 +121,7 @@ def cumulative_grid(
     )
     # A carried total can share its tick with an increment. The frame covers both, and only the
     # second of them has any ticks to fill.
-    ticks = Window.partitionBy(*keys, "_block").orderBy("tick")
+    ticks = Window.partitionBy("_block", *keys).orderBy("tick")
     next_change = F.coalesce(F.lead(tick).over(ticks), (block + 1) * block_ticks)
     until = F.least(next_change - 1, last_tick)
     return (

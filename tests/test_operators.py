@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from labmart.operators.frames import literal_rows, upsert
 from labmart.operators.integrity import check_keys
 from labmart.operators.lineage import materialize
+from labmart.operators.medians import exact_medians, histogram_medians
 from labmart.operators.numbering import number_by_hash, number_by_position
-from labmart.operators.sequences import cumulative_grid, exact_medians, running_sums, runs
+from labmart.operators.sequences import cumulative_grid, running_sums, runs
 from labmart.operators.spelling import within_edits
 from labmart.schemas import DIM_LAB, FACT_ANALYSIS, WAREHOUSE
 from labmart.sources import trial_store
@@ -69,14 +70,17 @@ def test_running_sums_carry_across_blocks(spark, block_size):
     )
 
 
-@pytest.mark.parametrize("seed", range(3))
-def test_medians_are_exact(spark, seed):
-    rows = series(seed, range(1, 3))
-    frame = literal_rows(spark, rows, "key string, value int, count bigint")
-    values = {key: list(Counter(dict(group)).elements()) for key, group in by_group(rows).items()}
-    assert set(rows_of(exact_medians(frame, ["key"]))) == {
-        (key, len(group), median(group)) for key, group in values.items()
-    }
+@pytest.mark.parametrize("spread", [3, 40, 10_000])
+def test_medians_are_exact(spark, spread):
+    random = Random(spread)
+    keys = [*GROUPS * 40, *map(str, range(20))]
+    rows = [(random.choice(keys), 900 + random.randint(-spread, spread)) for _ in range(500)]
+    groups = {key: [value for k, value in rows if k == key] for key, _ in rows}
+    expected = {(key, len(values), median(values)) for key, values in groups.items()}
+    frame = literal_rows(spark, rows, "key string, value int")
+    assert set(rows_of(exact_medians(frame, ["key"]))) == expected
+    counts = frame.groupBy("key", "value").count()
+    assert set(rows_of(histogram_medians(counts, ["key"]))) == expected
 
 
 @pytest.mark.parametrize("block_size", [1, 5, 16, 1_000])
