@@ -108,11 +108,15 @@ def with_keys(name: str, rows: DataFrame, after: int = 0) -> DataFrame:
 
 
 def ready_to_write(tx: Transaction, name: str, rows: DataFrame, after: int = 0) -> DataFrame:
-    """Like ``with_keys``, but a fact is staged, which is cheaper than running its joins twice."""
+    """Like ``with_keys``, but a fact is staged, which is cheaper than running its joins twice.
+
+    Each fact file is sorted by date, so a query for a period skips most of its pages.
+    """
     table = TABLES[name]
     if not table.links:
         return with_keys(name, rows, after)
-    return number_by_position(tx.stage(rows.select(table.columns[1:])), table.key, after)
+    by_date = rows.select(table.columns[1:]).sortWithinPartitions("date_key", "analysis_uuid")
+    return number_by_position(tx.stage(by_date), table.key, after)
 
 
 def read_star(tables: Tables) -> dict[str, DataFrame]:

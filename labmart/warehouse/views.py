@@ -1,9 +1,10 @@
-"""The star and its main view, by name, for Spark SQL."""
+"""Summaries of the star, and making it available to Spark SQL by name."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labmart.functions.numbers import rounded_percent
+from labmart.operators.joins import broadcast_if_small
 from labmart.sources import Tables, open_tables
 from labmart.warehouse.star import read_star
 
@@ -28,10 +29,27 @@ def deficiency_view(fact: DataFrame, biomarkers: DataFrame) -> DataFrame:
             share.alias("pct_below_optimal"),
             "red_flags",
         )
+        # One row per biomarker is too little to be worth sampling for a distributed sort.
+        .repartition(1)
         .orderBy(F.desc("pct_below_optimal"), "biomarker")
     )
 
 
+def daily_view(fact: DataFrame, biomarkers: DataFrame) -> DataFrame:
+    """Per test day and biomarker: the measurements, their analyses, and low and flagged ones."""
+    names = biomarkers.select("biomarker_key", F.col("name").alias("biomarker"))
+    return (
+        fact.join(broadcast_if_small(names), "biomarker_key")
+        .groupBy("date_key", "biomarker")
+        .agg(
+            F.count("*").alias("measurements"),
+            F.count_distinct("analysis_uuid").alias("analyses"),
+            F.sum("is_below_optimal").alias("below_optimal"),
+            F.sum("is_red_flag").alias("red_flags"),
+        )
+    )
+
+
 def register_views(tables: Tables) -> None:
     """Create a temporary view for each table of the star and for ``vw_deficiency_frequency``."""
     star = read_star(tables)

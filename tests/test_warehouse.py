@@ -13,7 +13,7 @@ from labmart.warehouse.extract import SchemaMismatch
 from labmart.warehouse.increments import WAITING_RESULTS, merge_load
 from labmart.warehouse.reconcile import DROPPED, OutOfBalance, reconcile
 from labmart.warehouse.refresh import BrokenStar, key_summary, refresh
-from tests.support import rows_of, run, uid
+from tests.support import local_path, rows_of, run, uid
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +50,12 @@ def test_the_published_star_answers_like_the_one_derived_on_the_fly(spark, awkwa
     assert shares == sorted(shares, reverse=True)
 
 
+def test_fact_files_are_sorted_by_date(refreshed):
+    paths = list(local_path(refreshed).glob("tables/fact_*/*/*.parquet"))
+    dates = [pq.read_table(path)["date_key"].to_pylist() for path in paths]
+    assert len(paths) >= 2 and dates == [sorted(in_file) for in_file in dates]
+
+
 def test_a_star_with_repeated_keys_is_not_published(spark, refreshed):
     store = trial_store(spark, refreshed)
     with store.transaction() as tx:
