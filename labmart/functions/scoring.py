@@ -1,4 +1,4 @@
-"""How a value is judged against its rules, and how a report is totalled."""
+"""How a value is scored against its rules, and how a report is totalled."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

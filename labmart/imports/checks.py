@@ -24,13 +24,18 @@ def type_faults(lines: DataFrame) -> DataFrame:
 
 def missing_values(lines: DataFrame) -> DataFrame:
     """Required values that are an ``explicit_null``, or are ``omitted`` and have no default."""
+    given = F.map_contains_key("fields", F.col("column_name"))
+
+    def demand(field: Field) -> str | None:
+        if not field.required:
+            return None
+        return "a value" if field.default is None else "a value or the default"
 
     def rule(field: Field) -> Column:
-        given = F.map_contains_key("fields", F.col("column_name"))
         omitted = "omitted" if field.default is None else None
         return F.when(~given, omitted).when(F.col("raw_value").isNull(), "explicit_null")
 
-    return _faults(lines, lambda field: field.required and (field.default,), rule).drop("raw_value")
+    return _faults(lines, demand, rule).drop("raw_value")
 
 
 def forbidden_values(lines: DataFrame) -> DataFrame:

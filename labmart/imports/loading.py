@@ -38,9 +38,9 @@ def import_lines(tx: Transaction, lines: DataFrame) -> None:
 
     def load(table: Table) -> DataFrame:
         typed = tx.stage(_check_values(lines, table))
-        judged = tx.stage(_check_links(_check_keys(typed, table, tx), table, tx))
-        tx.append(table.name, judged.filter(F.col("outcome") == "inserted"))
-        return judged.select(verdict)
+        checked = tx.stage(_check_links(_check_keys(typed, table, tx), table, tx))
+        tx.append(table.name, checked.filter(F.col("outcome") == "inserted"))
+        return checked.select(verdict)
 
     loaded = concurrently(tx.spark, lambda chain: stack(map(load, chain)), _CHAINS)
     is_known = F.col("table_name").isin([table.name for table in OPERATIONAL])

@@ -10,7 +10,7 @@ from labmart.ingest.screening import REFUSED, accepted, refused, screen
 from labmart.operators.frames import with_defaults
 from labmart.operators.joins import narrowed
 from labmart.rules.lookup import score_values, scoring_rules
-from labmart.schemas import OPTIMAL, REPORTS, RESULTS
+from labmart.schemas import DELETED, OPTIMAL, REPORTS, RESULTS
 from labmart.sources import Tables, Transaction, open_tables, trial_store
 
 
@@ -63,9 +63,13 @@ def ingest(tx: Transaction, submissions: DataFrame, active_only: bool = True) ->
     """Score a batch and append its patients, reports and results; quarantine what is refused.
 
     A report takes its submission's id and time of receipt. That is how a redelivery is recognised
-    and passed over, while another submission that claims the same id is quarantined.
+    and passed over, while another submission that claims the same id is quarantined. A report that
+    was erased is not brought back by a late copy.
     """
     rules = require_rules(tx, active_only)
+    if tx.has(DELETED):
+        erased = tx.read(DELETED).filter(F.col("table_name") == REPORTS.name)
+        submissions = submissions.join(erased, F.col("submission_id") == erased.id, "left_anti")
     screened = screen(submissions, tx.read("analysis_reports"))
     screened = tx.stage(screened.filter(~F.col("stored_at").eqNullSafe(F.col("received_at"))))
     analyses = accepted(screened)

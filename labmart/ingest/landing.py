@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from labmart.functions.dates import utc_date
 from labmart.schemas import SUBMISSIONS
 from labmart.sources import Store, Tables, Transaction
-from labmart.sources.feeds import BATCH_BYTES, commit_batches
+from labmart.sources.feeds import FILE_FEED_OPTIONS, commit_batches
 
 LANDED = "landed_submissions"
 UNREADABLE_LINES = "unreadable_landing_lines"
@@ -59,7 +59,7 @@ def landing_loader(store: Store, folder: str) -> DataStreamWriter:
     """The job that loads JSON lines under ``folder/landing_date=<day>``, each file exactly once."""
     parsed = parse_lines(
         store.spark.readStream.schema("value string, landing_date date")
-        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .options(**FILE_FEED_OPTIONS)
         .text(folder)
         .withColumn("file", F.col("_metadata.file_path"))
     )

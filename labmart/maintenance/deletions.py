@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from labmart.maintenance.updates import requests_for
 from labmart.operators.frames import stack
 from labmart.operators.joins import broadcast_if_few
-from labmart.schemas import PATIENTS, RECOMMENDATIONS, REPORTS, RESULTS, THRESHOLDS, Table
+from labmart.schemas import DELETED, PATIENTS, RECOMMENDATIONS, REPORTS, RESULTS, THRESHOLDS, Table
 from labmart.sources import Store, Tables, Transaction, trial_store
 from labmart.warehouse.population import measurements
 from labmart.warehouse.refresh import refresh
 
-DELETED = "deleted_rows"
 UNFINISHED = "unfinished_erasures"
 
 # Each table is the parent of the next. Red-flag rules and results refer to a biomarker only by

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT biomarker_name, optimality_status,
            CASE WHEN value IS NULL OR lab_ref_min IS NULL AND lab_ref_max IS NULL THEN NULL
                 WHEN value < lab_ref_min THEN 'LOW'
@@ -8,5 +8,5 @@ WITH judged AS (
 )
 SELECT biomarker_name, lab_status, optimality_status, count(*) AS results,
        count(*) / sum(count(*)) OVER (PARTITION BY biomarker_name) AS share
-FROM judged
+FROM classified
 GROUP BY biomarker_name, lab_status, optimality_status

@@ -369,6 +369,9 @@ METRIC_SAMPLES = Table(
     ),
 )
 
+# The side table that keeps the table name, id and cause of every row ever deleted.
+DELETED = "deleted_rows"
+
 # Within a layer, parents come before their children.
 OPERATIONAL = (THRESHOLDS, RED_FLAGS, RECOMMENDATIONS, PATIENTS, REPORTS, RESULTS)
 WAREHOUSE = (DIM_DATE, DIM_PATIENT, DIM_BIOMARKER, DIM_LAB, FACT_ANALYSIS, FACT_MEASUREMENT)

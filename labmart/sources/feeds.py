@@ -11,8 +11,12 @@ from labmart.schemas import TABLES
 from labmart.session import apply_defaults
 from labmart.sources.store import Store, Transaction
 
-# A backlog is worked off in batches of about this size, which bounds what any one task receives.
-BATCH_BYTES = 8 * 1024**3
+FILE_FEED_OPTIONS = {
+    # A backlog is worked off in batches of about this size, so a failure loses little work.
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # By default Spark silently skips a file that was written a week before the newest one.
+    "maxFileAge": "36500d",
+}
 
 # Every so many batches a job merges its small appends, so that readers open few files.
 BATCHES_PER_COMPACTION = 25
@@ -34,8 +38,7 @@ def read_feed(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that appear anywhere under ``inbox/<table>``."""
     return (
         spark.readStream.schema(TABLES[table].ddl)
-        .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", BATCH_BYTES)
+        .options(recursiveFileLookup=True, **FILE_FEED_OPTIONS)
         .parquet(f"{inbox}/{table}")
     )
 

@@ -44,7 +44,7 @@ def amounts(*numbers) -> list[Column]:
         ((70, 90), (50, 126), None, None, False, None),
     ],
 )
-def test_a_value_is_judged_by_its_band_and_bounds(
+def test_a_value_is_scored_by_its_band_and_bounds(
     evaluate, band, bounds, value, status, flagged, gap
 ):
     assert evaluate(
