@@ -1,11 +1,11 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
-import math
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FILE_SCAN = "LogicalRelation"
+
 
 def _path(spark: SparkSession, path: str):
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -38,13 +38,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def input_bytes(rows: DataFrame, max_files: int = 64) -> float:
-    """The size of the files that a frame reads, or infinity if they are too many to look at."""
-    # DataFrame.inputFiles would fetch the names one by one, which takes minutes for a large table.
-    paths = rows._jdf.inputFiles()
-    if len(paths) > max_files:
-        return math.inf
-    return sum(size(rows.sparkSession, unquote(path)) for path in paths)
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that a frame reads, from the listing that Spark already holds."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaves.apply(index) for index in range(leaves.size()))
+    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == _FILE_SCAN)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
