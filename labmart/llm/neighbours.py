@@ -6,6 +6,7 @@ shards' answers are merged per query. Copies of a vector are one node, so howeve
 they neither crowd a shard nor trap a search.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,29 +22,39 @@ from labmart.operators.lineage import materialize
 
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 8_192
+SEARCH_BEAM = 200
+QUERIES_AT_ONCE = 256
+WIDEST_SCALE = 1e12
 
 _GRAPHS = "length int, shard int, degree int, names binary, vectors binary, neighbours binary"
+_ANSWERS = pa.schema({"query_id": pa.int64(), "node": pa.binary(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``graphs`` has one row per shard, and ``members`` the ``node`` of every indexed ``vec_id``."""
+    """``graphs`` has one row per shard, and ``members`` the ``node`` of every ``vec_id``."""
 
     graphs: DataFrame
     members: DataFrame
 
     @staticmethod
     def read(spark: SparkSession, folder: str) -> "VectorIndex":
-        return VectorIndex(*(spark.read.parquet(f"{folder}/{name}") for name in ("graphs", "members")))
+        read = spark.read.parquet
+        return VectorIndex(read(f"{folder}/graphs"), read(f"{folder}/members"))
 
     def search(
-        self, queries: DataFrame, k: int, beam: int = 160, block_queries: int = BLOCK_QUERIES
+        self,
+        queries: DataFrame,
+        k: int,
+        beam: int | None = SEARCH_BEAM,
+        block_queries: int = BLOCK_QUERIES,
     ) -> DataFrame:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         ``queries`` has ``vec_id`` and ``embedding``, and no query finds its own id. The score is
         the inner product of the original vectors, summed in order in double precision. Ties go to
-        the smaller id. A wider ``beam`` finds more of the true neighbours and takes longer.
+        the smaller id. A wider ``beam`` finds more of the true neighbours and takes longer. Without
+        one, every vector is compared.
 
         Queries that ``build_index`` would leave out have no rows. A query meets only vectors of its
         own length. Rows that share an id, on either side, count once with their best score.
@@ -52,7 +63,8 @@ class VectorIndex:
         # Of the ids that share a vector, only the k + 1 smallest can win a tie.
         place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
         eligible = self.members.withColumn("place", place).filter(F.col("place") <= k + 1)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(nearest_first)
         return (
             join_lookup(found, materialize(eligible.drop("place"), "eligible"), "node")
             .filter(F.col("vec_id") != F.col("query_id"))
@@ -63,12 +75,19 @@ class VectorIndex:
             .filter(F.col("rank") <= k)
         )
 
+    def recall(self, queries: DataFrame, k: int, beam: int = SEARCH_BEAM) -> float | None:
+        """The share of the true ``k`` nearest that ``search`` finds; None if there are none."""
+        exact, found = (self.search(queries, k, width) for width in (None, beam))
+        hits = exact.drop("rank").join(found, ["query_id", "vec_id"], "left")
+        return hits.agg(F.avg(F.col("rank").isNotNull().cast("int"))).first()[0]
+
     def _nearest_nodes(
-        self, queries: DataFrame, count: int, beam: int, block_queries: int
+        self, queries: DataFrame, count: int, beam: int | None, block_queries: int
     ) -> DataFrame:
         def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
             (shard,) = stored.to_pylist()
-            return _answers(shard, block, count, max(beam, 2 * count))
+            found = _answers(shard, block, count, beam and max(beam, 2 * count))
+            return pa.Table.from_batches(found, _ANSWERS)
 
         shards = self.graphs.groupBy("length").agg(F.collect_list("shard").alias("shards"))
         grid = materialize(_parts(queries, block_queries).join(shards, "length"), "grid")
@@ -110,7 +129,7 @@ def build_index(
     def build_shard(nodes: pa.Table) -> pa.Table:
         nodes = nodes.sort_by("node")
         vectors = _matrix(nodes, nodes["length"][0].as_py())
-        graph = Graph.build(_single_precision(vectors, axis=None), degree, beam)
+        graph = Graph.build(_single_precision(vectors), degree, beam)
         arrays = {
             "degree": pa.array([degree], pa.int32()),
             "names": [b"".join(nodes["node"].to_pylist())],
@@ -157,25 +176,28 @@ def _part_of(*keys: str) -> Column:
     return F.pmod(F.xxhash64(*keys), "parts").cast("int")
 
 
-def _answers(shard: dict, block: pa.Table, count: int, beam: int) -> pa.Table:
-    """Each query's ``count`` nearest nodes in a shard, and any that are too close to tell apart."""
+def _answers(
+    shard: dict, block: pa.Table, count: int, beam: int | None
+) -> Iterator[pa.RecordBatch]:
+    """Each query's ``count`` nearest nodes in a shard by exact score, with any that tie."""
     vectors = np.frombuffer(shard["vectors"]).reshape(-1, shard["length"])
-    queries = _matrix(block, shard["length"])
-    asking = nodes = np.zeros(0, np.int64)
-    if len(queries):
-        neighbours = np.frombuffer(shard["neighbours"], np.int32)
-        graph = Graph(_single_precision(vectors, axis=None), neighbours, shard["degree"])
-        found, rough = graph.search(_single_precision(queries, axis=1), beam)
-        last = np.partition(rough, -count)[:, -count, None]
-        slack = np.finfo(np.float32).eps * shard["length"] ** 2
-        asking, place = np.nonzero(rough > last - slack)
-        nodes = found[asking, place]
-    scores = np.zeros(len(nodes))
-    for of_queries, of_nodes in zip(queries.T.copy(), vectors.T.copy()):
-        scores += of_queries[asking] * of_nodes[nodes]
+    neighbours = np.frombuffer(shard["neighbours"], np.int32)
+    graph = Graph(_single_precision(vectors), neighbours, shard["degree"])
     names = pa.Array.from_buffers(pa.binary(16), len(vectors), [None, pa.py_buffer(shard["names"])])
-    named = names.take(nodes).cast(pa.binary())
-    return pa.table({"query_id": block["vec_id"].take(asking), "node": named, "score": scores})
+    components = vectors.T.copy()
+    for some in block.combine_chunks().to_batches(QUERIES_AT_ONCE) if block.num_rows else ():
+        queries = _matrix(pa.table(some), shard["length"])
+        if beam:
+            found, rough = graph.search(_single_precision(queries), beam)
+        else:
+            found, rough = np.arange(len(vectors))[None], np.zeros((len(queries), len(vectors)))
+        scores = np.where(rough > -np.inf, 0.0, -np.inf)
+        for of_queries, of_nodes in zip(queries.T, components):
+            scores += of_queries[:, None] * of_nodes[found]
+        last = np.sort(scores)[:, -min(count, scores.shape[1]), None]
+        asking, place = np.nonzero((scores >= last) & (rough > -np.inf))
+        nodes = names.take(np.broadcast_to(found, scores.shape)[asking, place])
+        yield pa.record_batch([some["vec_id"].take(asking), nodes, scores[asking, place]], _ANSWERS)
 
 
 def _matrix(rows: pa.Table, length: int) -> np.ndarray:
@@ -183,6 +205,11 @@ def _matrix(rows: pa.Table, length: int) -> np.ndarray:
     return components.astype(np.float64).reshape(-1, length)
 
 
-def _single_precision(vectors: np.ndarray, axis: int | None) -> np.ndarray:
-    """Vectors for walking the graph, scaled so that no product overflows and no order changes."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _single_precision(vectors: np.ndarray) -> np.ndarray:
+    """Vectors for walking the graph, in units of a typical one so that products stay in range.
+
+    One that is far longer or shorter than the rest keeps its direction, and is brought nearer.
+    """
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    relative = np.clip(sizes / np.median(sizes), 1 / WIDEST_SCALE, WIDEST_SCALE)
+    return (vectors / sizes * relative).astype(np.float32)

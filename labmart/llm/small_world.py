@@ -62,7 +62,7 @@ class Graph:
     ) -> tuple[np.ndarray, np.ndarray]:
         links, step = self.layers[level], WALKS_AT_ONCE if beam > 1 else INSERTED_AT_ONCE
         walks = [
-            _beam_search(self.vectors, links, queries[at : at + step], entries[at : at + step], beam)
+            _beam_search(self.vectors, links, queries[at:][:step], entries[at:][:step], beam)
             for at in range(0, len(queries), step)
         ]
         nodes, scores = zip(*walks)
