@@ -112,7 +112,8 @@ class ChosenPath:
         tokens = np.full((len(sets), MINHASHES), 2**32 - 1, np.uint32)
         for smallest, shingles in zip(tokens, sets):
             for start in range(0, len(shingles), SHINGLES_AT_ONCE):
-                permuted = multipliers * shingles[start : start + SHINGLES_AT_ONCE].astype(np.uint32)
+                some = shingles[start : start + SHINGLES_AT_ONCE]
+                permuted = multipliers * some.astype(np.uint32)
                 np.minimum(smallest, permuted.min(axis=1), out=smallest)
         return tokens
 

@@ -105,7 +105,8 @@ def drop_contaminated(
     """The rows, unchanged, in which ``find_contamination`` finds no overlap."""
     name = spare_name(documents, "covered")
     overlaps = _overlaps(documents, benchmark, family)
-    marked = attach(documents, identity(), overlaps.select("document", F.col("covered").alias(name)))
+    covered = overlaps.select("document", F.col("covered").alias(name))
+    marked = attach(documents, identity(), covered)
     return marked.filter(F.col(name).isNull()).drop(name)
 
 

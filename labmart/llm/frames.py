@@ -77,16 +77,19 @@ def bounded_sample(rows: DataFrame, limit: int, strata: Sequence[str] = ()) -> D
 
     The choice depends only on the rows. A stratum that fits into its part is taken whole.
     """
-    stratum = F.struct(F.lit(0), *strata)
-    part = limit / F.count("*").over(Window.partitionBy())
-    rates = (
-        rows.groupBy(stratum.alias("stratum"))
-        .agg(F.count("*").alias("occurrences"))
-        .withColumn("rate", part / F.col("occurrences"))
-    )
+    if strata:
+        part = limit / F.count("*").over(Window.partitionBy())
+        rates = (
+            rows.groupBy(F.struct(*strata).alias("stratum"))
+            .agg(F.count("*").alias("occurrences"))
+            .withColumn("rate", part / F.col("occurrences"))
+        )
+        rated = attach(rows, F.struct(*strata), materialize(rates, "rates"))
+    else:
+        rated = rows.withColumn("rate", F.lit(limit / max(rows.count(), 1)))
     draw = uniform_draw(*rows.columns)
-    chosen = attach(rows, stratum, materialize(rates, "rates")).filter(draw < F.col("rate"))
-    return materialize(chosen.orderBy(draw).limit(limit).drop("rate"), "sample")
+    chosen = rated.filter(draw < F.col("rate")).orderBy(draw).limit(limit)
+    return materialize(chosen.drop("rate"), "sample")
 
 
 def merged_spans(intervals: DataFrame, key: str, *smallest: str) -> DataFrame:

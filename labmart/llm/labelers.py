@@ -81,7 +81,8 @@ FINDERS = {
     ),
     "name": Finder(
         "name",
-        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{_TITLE}(?= )|{_CAPITALISED})(?: {_CAPITALISED})++",
+        rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{_TITLE}(?= )|{_CAPITALISED})"
+        rf"(?: (?!{_TITLE} ){_CAPITALISED})++",
         r"\p{Lu}",
         rf"{_TITLE}(?: \S+){{1,3}}",
     ),

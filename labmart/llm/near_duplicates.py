@@ -24,7 +24,6 @@ from labmart.llm.components import connected_components
 from labmart.llm.frames import attach, identity, join_lookup, spare_name
 from labmart.llm.texts import text_udf
 from labmart.operators.frames import stack
-from labmart.operators.joins import broadcast_if_small
 from labmart.operators.lineage import materialize
 
 SHORT_DOCUMENT = 256
@@ -105,14 +104,15 @@ def _keepers(documents: DataFrame, method: ChosenPath) -> DataFrame:
 
 
 def _sketches(documents: DataFrame, method: ChosenPath) -> DataFrame:
-    roots = method.random_numbers(method.trees, purpose=0)
+    trees = method.trees
+    roots = method.random_numbers(trees, purpose=0)
 
     def sketch(texts: pa.Array) -> pa.Array:
         sets = list(method.shingle_sets(texts))
         fields = {
             "n_shingles": [len(shingles) for shingles in sets],
-            "fingerprint": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
-            "nodes": method.descend(sets, np.tile(roots, len(sets)), np.full(len(sets), len(roots))),
+            "fingerprint": [hashlib.blake2b(each, digest_size=16).digest() for each in sets],
+            "nodes": method.descend(sets, np.tile(roots, len(sets)), np.full(len(sets), trees)),
         }
         return pa.record_batch(fields).to_struct_array()
 
@@ -171,7 +171,9 @@ def _later_members(
     entries = known.withColumn("component", F.coalesce("component", "set_id"))
     nodes = (
         entries.groupBy("node", "component")
-        .agg(F.count("*").alias("sets"), F.min("set_id").alias("first"), F.sum("load").alias("load"))
+        .agg(
+            F.count("*").alias("sets"), F.min("set_id").alias("first"), F.sum("load").alias("load")
+        )
         .groupBy("node")
         .agg(
             F.count("*").alias("components"),
@@ -243,7 +245,7 @@ def _links(members: DataFrame, texts: DataFrame, method: ChosenPath) -> DataFram
     return (
         members.select(F.explode(tiles).alias("tile"), "set_id")
         .distinct()
-        .join(broadcast_if_small(texts), "set_id")
+        .join(texts, "set_id")
         .groupBy("tile")
         .applyInArrow(compare, "set_id long, first long")
     )

@@ -25,7 +25,7 @@ def find_personal_data(
     """Add ``spans``, replacing any column of that name: the personal data in each whole ``text``.
 
     A span has a ``kind``, a ``start`` and an ``end`` (code points from 0, end exclusive), whether
-    it is a ``base`` span, and its ``probability``. Spans are ordered by start, then as in ``KINDS``.
+    it is a ``base`` span, and its ``probability``. They are ordered by start, then as in ``KINDS``.
 
     Base spans are the leftmost non-overlapping matches, per kind, of e-mail addresses, IPv4
     addresses with parts up to 255, 14 to 19 digits that pass the Luhn check, and phone numbers with
@@ -52,7 +52,8 @@ def find_personal_data(
     classifier = fit_span_classifier(candidates, len(voters))
     probability = F.when(F.col("certain"), 1.0).otherwise(classifier.probability())
     span = F.struct("kind", "start", "end", F.col("certain").alias("base"), "probability")
-    ranked = F.struct("start", F.array_position(F.lit(list(KINDS)), F.col("kind")), span.alias("span"))
+    kind_order = F.array_position(F.lit(list(KINDS)), F.col("kind"))
+    ranked = F.struct("start", kind_order, span.alias("span"))
     found = (
         candidates.withColumn("probability", probability)
         .filter(F.col("certain") | (F.col("probability") >= min_probability))
@@ -81,7 +82,7 @@ def redacted(text: Column, spans: Column) -> Column:
 
 
 def _candidates(documents: DataFrame) -> DataFrame:
-    """Every finder's matches with their positions, but for uncertain ones that touch a base span."""
+    """All matches with their positions, but for uncertain ones that overlap a base span."""
     in_finder = Window.partitionBy("document", "finder").orderBy("number")
     forwards = Window.partitionBy("document").orderBy("start")
     backwards = Window.partitionBy("document").orderBy(F.desc("start"))

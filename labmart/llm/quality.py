@@ -82,13 +82,14 @@ class QualityModel:
         return documents.withColumn(column, scored("text"))
 
     def votes(self, texts: pa.Array) -> np.ndarray:
-        vectors = self.space.vectors(texts)
+        terms = self.space.weighted_terms(texts)
+        vectors = _unit(terms @ self.space.basis)
         scores = np.full(len(vectors), self.labels.mean() if len(self.labels) else 0.5)
         if len(self.labels):
             step = PRODUCTS_AT_ONCE // len(self.labels) + 1
             for start in range(0, len(vectors), step):
                 self._vote(vectors[start : start + step], scores[start : start + step])
-        return np.where(vectors.any(axis=1), scores.clip(0, 1), 0.0)
+        return np.where(terms.any(axis=1), scores.clip(0, 1), 0.0)
 
     def _vote(self, vectors: np.ndarray, scores: np.ndarray) -> None:
         cosines = vectors @ self.examples.T

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a folder of tables, as a function of a session and that folder."""
+"""Each corpus operator as a function of a session and a folder of tables."""
 
 import os
 

@@ -45,7 +45,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 
 
 def _windows(documents: DataFrame, window: int) -> DataFrame:
-    """One row per window: its ``document``, ``start`` and ``end``, and the hash of its ``lines``."""
+    """Each window's ``document``, ``start`` and ``end``, and the hash of its ``lines``."""
 
     def hashed(line: Column, number: Column) -> Column:
         halves = F.xxhash64(line).alias("low"), F.xxhash64(F.lit(1), line).alias("high")

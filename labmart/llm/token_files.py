@@ -139,7 +139,8 @@ def read_token_files(spark: SparkSession, folder: str, doc_id: int | None = None
     share_package()
     segments = _stored_segments(spark, folder)
     if doc_id is not None:
-        segments = segments.filter(F.lit(doc_id).between(segments.first_doc_id, segments.last_doc_id))
+        may_hold = F.lit(doc_id).between(F.col("first_doc_id"), F.col("last_doc_id"))
+        segments = segments.filter(may_hold)
     parts = broadcast_if_small(spark.read.parquet(f"{folder}/parts"))
     return segments.join(parts, "part").mapInArrow(
         documents_of, "doc_id long, start long, n_tokens long, ids binary"

@@ -30,7 +30,7 @@ TOLERANCE = 0.01
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """A ``reliabilities`` entry per labeler, in the order of the votes, and a weight per feature."""
+    """A reliability per labeler, in the order of the votes, and a weight per feature."""
 
     reliabilities: list[float]
     weights: list[float]
