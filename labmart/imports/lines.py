@@ -1,5 +1,6 @@
 """Reading an import line: its decoded fields, their typed values and their faults."""
 
+import uuid
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -20,12 +21,15 @@ def decode(lines: DataFrame) -> DataFrame:
 
     A map, unlike a struct, tells an omitted column from an explicit null.
     """
-    # Spark ignores whatever follows a JSON value. Reaching "end" proves that nothing does.
-    wrapped = F.concat(F.lit('{"fields":'), "body", F.lit(',"end":true}'))
-    parsed = F.from_json(wrapped, "fields map<string,string>, end boolean", _STRICT_JSON)
+    # Spark ignores whatever follows a JSON value. So the body is put in a list before a marker that
+    # no body can know. If the marker is the second item, the body is the first and nothing more.
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"end":"{marker}"}}]'))
+    parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     # Filters cannot be pushed through a generator, so each body is parsed only once.
-    opened = lines.select("*", F.inline_outer(F.array(parsed)))
-    return opened.withColumn("fields", F.when(F.col("end"), F.col("fields"))).drop("end")
+    opened = lines.select("*", F.explode_outer(F.array(parsed)).alias("fields"))
+    is_one_value = F.try_element_at(F.get("fields", 1), F.lit("end")) == marker
+    return opened.withColumn("fields", F.when(is_one_value, F.get("fields", 0)))
 
 
 def readable(lines: DataFrame, tables: Iterable[Table] = OPERATIONAL) -> DataFrame:
