@@ -41,21 +41,25 @@ def sliding_rates(samples: DataFrame, seconds: int) -> DataFrame:
         F.least(last_tick, (block + 1) * block_ticks - 1),
     )
     in_order = Window.partitionBy("block", *SERIES).orderBy("ts")
+    # Copies of a sample share its place. Only the first can open a range, and the last close one.
     neighbours = {
-        "place": F.row_number().over(in_order),
+        "place": F.dense_rank().over(in_order),
         "previous_value": F.lag(value).over(in_order),
         "previous_until": F.lag(last_tick).over(in_order),
         "next_from": F.lead(first_tick).over(in_order),
     }
     opens = ~is_true(F.col("previous_until") >= tick)
     closes = ~is_true(F.col("next_from") <= tick)
-    restarts = ~opens & (value < F.col("previous_value"))
+    drops = value < F.col("previous_value")
+    restarts = ~opens & drops
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    restarted_until = F.max(F.when(drops, F.col("previous_until"))).over(earlier)
+    again = is_true(F.col("restarted_until") >= tick)
     ranges = (
         samples.filter((value >= 0) & is_finite(value))
-        .groupBy(*SERIES, "ts")
-        .agg(F.max(value).alias("value"))
         .withColumn("block", F.explode(blocks))
         .withColumns(neighbours)
+        .withColumn("restarted_until", restarted_until)
         .withColumn("tick", F.explode(ticks_in_block))
         .filter(opens | closes | restarts)
         .groupBy(*SERIES, "block", "tick")
@@ -65,7 +69,8 @@ def sliding_rates(samples: DataFrame, seconds: int) -> DataFrame:
             F.unix_micros(F.max(ts)).alias("last_at"),
             F.max(F.when(opens, value)).alias("first_value"),
             F.max(F.when(closes, value)).alias("last_value"),
-            F.sum(F.when(restarts, F.col("previous_value")).otherwise(0)).alias("lost"),
+            F.max(F.when(restarts & ~again, F.col("previous_value"))).alias("first_peak"),
+            F.sum(F.when(restarts & again, F.col("previous_value")).otherwise(0)).alias("peaks"),
         )
     )
     return ranges.filter(F.col("gaps") > 0).select(
@@ -98,6 +103,7 @@ def latency_quantile(samples: DataFrame, quantile: float = LATENCY_QUANTILE) ->
     estimate = F.when(is_finite(F.col("bound")), within).otherwise(F.col("low"))
     return (
         sliding_rates(buckets, LATENCY_RANGE)
+        .repartition("path", "ts")
         .groupBy("path", "ts", bound.alias("bound"))
         .agg(F.sum("rate").alias("rate"))
         # Missed scrapes can leave a bucket's rate below that of a smaller bucket.
@@ -138,14 +144,16 @@ def _extrapolated_rate(seconds: int) -> Column:
     An end that is 1.1 average gaps away or more means that the series began or stopped, and gets
     half a gap. Nor is the start stretched past where the counter would have been zero.
     """
-    increase = F.col("last_value") - F.col("first_value") + F.col("lost")
+    first, last = F.col("first_value"), F.col("last_value")
+    # Each stretch between restarts is added by itself, so a huge value cannot swallow a small one.
+    increase = F.coalesce(F.col("first_peak") - first + F.col("peaks") + last, last - first)
     span, gaps = F.col("last_at") - F.col("first_at"), F.col("gaps")
     end = F.col("tick") * TICK * MICROS
 
     def stretch(distance: Column) -> Column:
         return F.when(10 * distance * gaps >= 11 * span, span / gaps / 2).otherwise(distance)
 
-    to_zero = F.try_divide(span * F.col("first_value"), increase)
+    to_zero = F.try_divide(span * first, increase)
     head = F.least(stretch(F.col("first_at") - (end - seconds * MICROS)), to_zero)
     tail = stretch(end - F.col("last_at"))
     return increase * (span + head + tail) / span / seconds

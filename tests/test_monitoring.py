@@ -1,11 +1,12 @@
-"""Rates worked out by hand, and gauges when the store is away."""
+"""Rates and panels worked out by hand, and gauges when the store is away."""
 
 from pathlib import Path
 
 import pytest
 
-from labmart.monitoring.rates import sliding_rates
+from labmart.monitoring.rates import LATENCY_BUCKETS, sliding_rates
 from labmart.monitoring.volumes import GAUGE_SAMPLES, GAUGES, record_gauges
+from labmart.queries import QUERIES
 from tests.support import at, day, rows_of, run, uid
 
 
@@ -19,16 +20,96 @@ from tests.support import at, day, rows_of, run, uid
         ({-1: 1e300, 0: 7, 60: 13, 61: 0}, [0.1]),
         ({10: 4, 50: 4}, [0.0]),
         ({-5: 1, 55: 2}, []),
+        ({0: 1e17, 30: 2, 60: 5}, [5 / 60]),
+        ({-9: 2e17, 0: 1e17, 10: 2, 20: 4, 30: 3, 40: 1, 60: 5}, [12 / 60]),
     ],
-    ids=["steady", "restart", "new series", "short-lived", "range ends", "flat", "one sample"],
+    ids="steady restart new short-lived range-ends flat one-sample huge many-restarts".split(),
 )
 def test_the_rate_of_the_first_minute(tables_of, samples, rates):
     scraped = [dict(metric="m", instance="i", ts=at(s), value=v) for s, v in samples.items()]
-    computed = sliding_rates(tables_of(metric_samples=scraped).read("metric_samples"), 60)
+    computed = sliding_rates(tables_of(metric_samples=scraped * 2).read("metric_samples"), 60)
     found = [rate for ts, rate in rows_of(computed, "ts", "rate") if ts == at(60)]
     assert found == pytest.approx(rates)
 
 
+def samples(metric: str, values: dict[float, float | None], instance: str = "i", **labels):
+    series = dict(metric=metric, instance=instance, **labels)
+    return [dict(series, ts=at(seconds), value=value) for seconds, value in values.items()]
+
+
+def test_the_latency_panel_interpolates_within_the_bucket_that_holds_the_rank(spark, folder_of):
+    histograms = {
+        "/within": {"0.1": 90, "0.5": 100, "+Inf": 100},
+        "/lowest": {"2": 100, "10": 100, "+Inf": 100},
+        "/beyond": {"1": 10, "+Inf": 100},
+        "/sagging": {"1": 90, "2": 50, "3": 100, "+Inf": 100},
+        "/idle": {"1": 0, "+Inf": 0},
+        "/no-total": {"1": 100},
+    }
+    scraped = [
+        sample
+        for path, buckets in histograms.items()
+        for le, count in buckets.items()
+        for sample in samples(LATENCY_BUCKETS, {0: 0, 300: count}, path=path, le=le)
+    ]
+    panel = rows_of(QUERIES["latency_p95_by_path"](spark, folder_of(metric_samples=scraped)))
+    assert {ts for _, ts, _ in panel} == {at(300)}
+    assert {path: seconds for path, _, seconds in panel} == pytest.approx(
+        {"/within": 0.3, "/lowest": 1.9, "/beyond": 1, "/sagging": 2.5, "/idle": None}
+    )
+
+
+def test_the_request_panels_exclude_a_windows_start_and_include_its_end(spark, folder_of):
+    sent = [(0, "/", 0.1), (0, "/", 0.1), (1, "/", None), (2, "/Health", 11.0)]
+    requests = [dict(request_id=n, ts=at(0), path=path, duration_s=took) for n, path, took in sent]
+    panel = rows_of(QUERIES["request_log_dashboard"](spark, folder_of(http_requests=requests)))
+    assert panel == [
+        (route, at(tick), pytest.approx((tick < 60) * count / 60), pytest.approx(p95))
+        for route, count, p95 in (("/", 2, 0.075 + 0.95 * 0.025), ("other", 1, 10))
+        for tick in range(0, 300, 10)
+    ]
+
+
+def test_hourly_totals_survive_restarts(spark, folder_of):
+    restarting = {0: 10, 3_599: 14, 3_600: 3, 3_601: float("nan"), 3_602: 5}
+    scraped = samples("ingestions_total", restarting) * 2
+    scraped += samples("ingestions_total", {0: 7, 3_700: 7}, instance="j")
+    scraped += samples("ingestions_total", {0: 0, 9: 99}, path="/")
+    scraped += samples("red_flags_total", {0: 1})
+    totals = QUERIES["counter_totals_across_restarts"](spark, folder_of(metric_samples=scraped))
+    assert rows_of(totals) == [
+        ("ingestions_total", at(0), 4, 0, 1),
+        ("ingestions_total", at(3_600), 5, 1, 2),
+    ]
+
+
+def test_the_dashboard_covers_exactly_the_last_half_hour(spark, folder_of):
+    folder = folder_of(
+        metric_samples=samples("unrelated", {1_800: None})
+        + samples("oltp_analyses_total", {-0.001: 1, 0: 2, 9: 3, 10: float("nan")})
+        + samples("oltp_biomarker_results_total", {9: 30, 10: 40})
+        + samples("ingestions_total", {-0.001: 5})
+        + samples("redflag_rate", {0: 0.3, 5: None})
+        + samples("redflag_rate", {0: 0.6}, instance="j")
+        + samples("pg_up", {-1: 1, 0: 1, 5: 1, 6: 1, 7: 0, 8: None}) * 2
+    )
+    assert rows_of(QUERIES["overview_dashboard"](spark, folder)) == [
+        ("oltp_analyses_total", "i", at(9), 3, None),
+        ("pg_up", "i", at(7), 0, "DOWN"),
+        ("redflag_rate", "i", at(0), 0.3, "orange"),
+        ("redflag_rate", "j", at(0), 0.6, "red"),
+    ]
+    assert rows_of(QUERIES["volume_over_time"](spark, folder)) == [
+        ("i", at(0), 2, None),
+        ("i", at(9), 3, 30),
+        ("i", at(10), None, 40),
+    ]
+    assert rows_of(QUERIES["scrape_availability"](spark, folder)) == [
+        ("i", "pg_up", at(-3_600), 1, 0, 1, "UP"),
+        ("i", "pg_up", at(0), 4, 1, 0.75, "DOWN"),
+    ]
+
+
 def test_gauges_keep_their_values_while_the_store_cannot_be_read(store_of):
     flags = [True, False, None, False]
     store = store_of(
