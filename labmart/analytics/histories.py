@@ -18,25 +18,32 @@ TEST_DAY = (*SERIES, "report_date")
 
 def follow_ups(measured: DataFrame) -> DataFrame:
     """Each red flag with the patient's next value of that biomarker on a later day, if any."""
-    retest = F.struct(
-        "result_id", "value", "report_date", is_true(F.col("is_red_flag")).alias("flagged")
+    flagged = is_true(F.col("is_red_flag"))
+    result = F.struct(
+        F.col("value").isNull(), "result_id", "value", "report_date", flagged.alias("flagged")
+    )
+    # Every red flag, and each day's first other result. Both uses below share this one shuffle.
+    notable = (
+        measured.groupBy(*TEST_DAY, F.when(flagged, F.col("result_id")))
+        .agg(F.min(result).alias("result"))
+        .select(*TEST_DAY, "result")
     )
     later_days = _by_day(F.desc("report_date")).rowsBetween(Window.unboundedPreceding, -1)
     next_tests = (
-        measured.groupBy(*TEST_DAY)
+        notable.groupBy(*TEST_DAY)
         .agg(
-            F.min(F.when(F.col("value").isNotNull(), retest)).alias("first_value"),
-            F.bool_or("is_red_flag").alias("has_flag"),
+            F.min(F.when(F.col("result.value").isNotNull(), F.col("result"))).alias("first_value"),
+            F.bool_or("result.flagged").alias("has_flag"),
         )
         .withColumn("next", F.last("first_value", ignorenulls=True).over(later_days))
         .filter("has_flag")
         .select(*TEST_DAY, "next")
     )
     return (
-        measured.filter("is_red_flag")
+        notable.filter("result.flagged")
         .join(next_tests, list(TEST_DAY), "left")
         .select(
-            "result_id",
+            "result.result_id",
             *TEST_DAY,
             F.col("next.result_id").alias("next_result_id"),
             F.col("next.value").alias("next_value"),

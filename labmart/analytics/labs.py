@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from labmart.functions.dates import utc_date
 from labmart.functions.scoring import band_gap, red_flag_colour
 from labmart.operators.lineage import materialize
-from labmart.operators.medians import exact_medians, histogram_medians
+from labmart.operators.medians import exact_medians, with_side
 from labmart.sources import open_tables
 from labmart.warehouse.population import analyses, measurements
 
@@ -17,29 +17,48 @@ def scorecard(reports: DataFrame) -> DataFrame:
     """Per lab and quarter: volume, mean scores, red flags and the median days until storage."""
     day = F.col("report_date")
     group = F.struct("lab_name", F.year(day).alias("year"), F.quarter(day).alias("quarter"))
-    reports = reports.withColumn("group", group)
-    figures = reports.groupBy("group").agg(
-        F.count("*").alias("analyses"),
-        F.count_distinct("patient_id").alias("patients"),
-        F.avg(F.col("optimality_score").cast("double")).alias("avg_score"),
-        F.avg(F.col("extraction_confidence").cast("double")).alias("avg_confidence"),
-        (F.count_if("has_red_flags") / F.count("*")).alias("red_flag_rate"),
+    reports = reports.withColumns(
+        {"group": group, "value": F.datediff(utc_date(F.col("created_at")), day)}
     )
-    delays = (
-        reports.filter(F.col("created_at").isNotNull())
-        .groupBy("group", F.datediff(utc_date(F.col("created_at")), day).alias("value"))
-        .count()
+    sums = {
+        "analyses": F.count("*"),
+        "flagged": F.count_if("has_red_flags"),
+        "scores": F.sum(F.col("optimality_score").cast("double")),
+        "scored": F.count("optimality_score"),
+        "confidences": F.sum(F.col("extraction_confidence").cast("double")),
+        "rated": F.count("extraction_confidence"),
+    }
+    # One pass gives a row per patient, to count them, and a row per delay, for all the rest.
+    sets = [("group", "patient_id"), ("group", "value")]
+    per_delay = (
+        reports.groupingSets(sets, "group", "patient_id", "value")
+        .agg(F.grouping("patient_id").alias("of_delay"), *(s.alias(n) for n, s in sums.items()))
+        .groupBy("group", "value")
+        .agg(
+            F.count("patient_id").alias("patients"),
+            *(F.sum(F.col(name) * F.col("of_delay")).alias(name) for name in sums),
+        )
+        .withColumn("count", F.when(F.col("value").isNotNull(), F.col("analyses")).otherwise(0))
+    )
+    middle = F.when(F.col("side") == 0, F.col("value"))
+    figures = (
+        with_side(per_delay, ["group"])
+        .groupBy("group")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("patients", *sums)),
+            ((F.min(middle) + F.max(middle)) / 2).alias("median_delay_days"),
+        )
     )
     all_labs = F.sum("analyses").over(Window.partitionBy("group.year", "group.quarter"))
-    return figures.join(histogram_medians(delays, ["group"]), "group", "left").select(
+    return figures.select(
         "group.*",
         "analyses",
         "patients",
         (F.col("analyses") / all_labs).alias("volume_share"),
-        "avg_score",
-        "avg_confidence",
-        "red_flag_rate",
-        F.col("median").alias("median_delay_days"),
+        F.try_divide("scores", "scored").alias("avg_score"),
+        F.try_divide("confidences", "rated").alias("avg_confidence"),
+        (F.col("flagged") / F.col("analyses")).alias("red_flag_rate"),
+        "median_delay_days",
     )
 
 

@@ -15,7 +15,7 @@ from labmart.operators.lineage import materialize
 
 def histogram_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Medians of groups that have few distinct values, given as ``value`` and ``count``."""
-    middle = _with_side(counts, keys).filter(F.col("side") == 0)
+    middle = with_side(counts, keys).filter(F.col("side") == 0)
     return middle.groupBy(*keys).agg(
         F.max("size").alias("size"), ((F.min("value") + F.max("value")) / 2).alias("median")
     )
@@ -33,7 +33,7 @@ def exact_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     # All blocks on one side of the middle count as that many copies of their least value.
     outline = materialize(
-        _with_side(blocks, keys)
+        with_side(blocks, keys)
         .groupBy(*keys, "side", F.when(F.col("side") == 0, F.col("block")).alias("block"))
         .agg(F.min("value").alias("value"), F.sum("count").alias("count")),
         "median-blocks",
@@ -45,7 +45,7 @@ def exact_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return histogram_medians(inner.groupBy(*keys, "value").count().union(outer), keys)
 
 
-def _with_side(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_side(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the group's ``size``, and ``side``: -1 below the middle, 0 at it and 1 above it."""
     group = Window.partitionBy(*keys)
     size, through = F.sum("count").over(group), F.sum("count").over(group.orderBy("value"))
