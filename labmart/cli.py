@@ -10,20 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labmart.imports.loading import import_lines
 from labmart.ingest.analyses import ingest
-from labmart.ingest.documents import extract_reports, read_uploads
-from labmart.ingest.landing import LANDED, landing_loader
+from labmart.ingest.documents import read_uploads
+from labmart.ingest.landing import landing_loader
 from labmart.maintenance.deletions import erase
 from labmart.maintenance.rescoring import fill_lab_status, rescore
-from labmart.maintenance.retention import expire
+from labmart.maintenance.retention import expire, expire_raw_input
 from labmart.models.biological_age import fit_biological_age
 from labmart.models.profiles import cluster_patients
 from labmart.models.red_flag_risk import fit_red_flag_risk
 from labmart.monitoring.volumes import record_gauges
 from labmart.plans.daily import run_day
-from labmart.plans.setup import bootstrap, load_tables, seed
+from labmart.plans.setup import bootstrap, seed
+from labmart.plans.uploads import process_uploads
+from labmart.quality.store_rules import violations
 from labmart.queries import QUERIES
 from labmart.rules.editions import merge_catalog
-from labmart.schemas import FEEDS
+from labmart.schemas import FEEDS, LANDED
 from labmart.session import build_session
 from labmart.sources import (
     Database,
@@ -34,7 +36,7 @@ from labmart.sources import (
     open_tables,
     trial_store,
 )
-from labmart.sources.catalog import create_tables
+from labmart.sources.loading import load_tables
 from labmart.streaming.alerts import live_red_flag_alerts
 from labmart.streaming.metrics import live_ingest_totals, live_metric_values
 from labmart.streaming.patients import live_patient_changes
@@ -87,7 +89,6 @@ ARGUMENTS = {
     "output": {"help": "write the result to this new Parquet folder instead of showing its start"},
     "prefix": {"help": "put this before the catalog namespaces 'oltp' and 'warehouse'"},
     "now": {"type": datetime.fromisoformat, "help": "the cut-off, like 2026-03-04T02:00:00Z"},
-    "number": {"type": int, "help": "the load's number, greater than that of any earlier load"},
     "every": {"help": "keep running at this interval, like '10 seconds'; else stop when caught up"},
 }
 
@@ -119,7 +120,7 @@ def init_store(store: str, source: str | None = None, prefix: str = "") -> None:
     opened = _open(store)
     if source:
         load_tables(opened, open_source(opened.spark, source))
-    create_tables(opened, prefix)
+    opened.serve(prefix)
 
 
 def bootstrap_store(store: str, feeds: str, prefix: str = "") -> None:
@@ -134,26 +135,27 @@ def seed_store(store: str, feeds: str) -> None:
 
 def load_rules(store: str, feeds: str) -> None:
     """Add the thresholds and red-flag rules of rule_catalog that the store lacks."""
-    with _open(store).transaction() as tx:
-        merge_catalog(tx, _feed(feeds, "rule_catalog"))
+    _open(store).run(lambda tx: merge_catalog(tx, _feed(feeds, "rule_catalog")))
 
 
 def ingest_batch(store: str, feeds: str | None = None) -> None:
     """Ingest the given submissions, or else those in the store's landing table."""
-    with _open(store).transaction() as tx:
-        ingest(tx, _feed(feeds, "submissions") if feeds else tx.read(LANDED))
+    _open(store).run(
+        lambda tx: ingest(tx, _feed(feeds, "submissions") if feeds else tx.read(LANDED))
+    )
 
 
-def ingest_documents(store: str, folder: str) -> None:
-    """Extract and ingest the lab-report PDFs under a folder."""
-    with _open(store).transaction() as tx:
-        ingest(tx, extract_reports(read_uploads(tx.spark, folder), tx.read("biomarker_thresholds")))
+def ingest_documents(store: str, feeds: str | None = None, folder: str | None = None) -> None:
+    """Take report_documents, or the PDFs in <folder>/<pseudonym>/, through to the warehouse."""
+    if bool(feeds) == bool(folder):
+        raise SystemExit("Give either --feeds or --folder.")
+    uploads = _feed(feeds, "report_documents") if feeds else read_uploads(_session(), folder)
+    process_uploads(_open(store), uploads, datetime.now(UTC))
 
 
 def import_rows(store: str, feeds: str) -> None:
     """Load import_rows into the operational tables, and quarantine what their rules refuse."""
-    with _open(store).transaction() as tx:
-        import_lines(tx, _feed(feeds, "import_rows"))
+    _open(store).run(lambda tx: import_lines(tx, _feed(feeds, "import_rows")))
 
 
 def erase_requested(store: str, feeds: str) -> None:
@@ -166,28 +168,30 @@ def run_daily(store: str, feeds: str, now: datetime) -> None:
     run_day(_open(store), _feed(feeds, "submissions"), _feed(feeds, "change_requests"), now)
 
 
-def expire_raw(store: str, now: datetime, table: str = LANDED) -> None:
-    """Drop the rows that are a day old from the landing table, or from a quarantine."""
-    with _open(store).transaction() as tx:
-        expire(tx, now, table)
+def expire_raw(store: str, now: datetime, table: str | None = None) -> None:
+    """Drop the rows that are a day old from all tables of raw input, or from the one given."""
+    _open(store).run(lambda tx: expire(tx, now, table) if table else expire_raw_input(tx, now))
 
 
 def run_job(job: str, store: str) -> None:
     """Refresh or reconcile the warehouse, bring statuses up to date, or fit a model."""
-    with _open(store).transaction() as tx:
-        STORE_JOBS[job](tx)
+    _open(store).run(STORE_JOBS[job])
 
 
-def merge(store: str, feeds: str, number: int) -> None:
+def merge(store: str, feeds: str) -> None:
     """Add a load of new analysis_reports and biomarker_results to the star, without a refresh."""
-    with _open(store).transaction() as tx:
-        merge_load(tx, number, _feed(feeds, "analysis_reports"), _feed(feeds, "biomarker_results"))
+    load = _feed(feeds, "analysis_reports"), _feed(feeds, "biomarker_results")
+    _open(store).run(lambda tx: merge_load(tx, *load))
 
 
 def scrape(store: str) -> None:
     """Append a sample of the store's gauges to its gauge_samples table."""
-    with _open(store).transaction() as tx:
-        record_gauges(tx, datetime.now(UTC))
+    _open(store).run(lambda tx: record_gauges(tx, datetime.now(UTC)))
+
+
+def list_violations(data: str, output: str | None = None) -> None:
+    """Name every row of the operational tables that breaks one of their rules."""
+    _deliver(violations(open_tables(_session(), data)), output)
 
 
 def run_stream(stream: str, store: str, folder: str, every: str | None = None) -> None:
@@ -211,8 +215,7 @@ def export_table(data: str, table: str, url: str, schema: str = "warehouse") ->
 
 def compact(store: str, table: str) -> None:
     """Merge the small appends of a table into few files."""
-    with _open(store).transaction() as tx:
-        tx.compact(table)
+    _open(store).run(lambda tx: tx.compact(table))
 
 
 def list_superseded(store: str) -> None:
@@ -226,6 +229,7 @@ COMMANDS = {
     "query": run_query,
     "sql": run_sql,
     "show": show_table,
+    "violations": list_violations,
     "export": export_table,
     "init": init_store,
     "bootstrap": bootstrap_store,

@@ -1,10 +1,15 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import math
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_FILE_SCAN = "LogicalRelation"
+_NO_SIZE = 2**63 - 1
+
+# A local file system lets a rename overwrite, so the threads of one process take turns.
+_RENAMING = threading.Lock()
 
 
 def _path(spark: SparkSession, path: str):
@@ -38,11 +43,21 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that a frame reads, from the listing that Spark already holds."""
+def input_bytes(rows: DataFrame, unknown: float = math.inf) -> float:
+    """The size of what a frame reads, from the file listings that Spark already holds.
+
+    A source that has no size, such as a database, counts as ``unknown``.
+    """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaves.apply(index) for index in range(leaves.size()))
-    return sum(scan.relation().sizeInBytes() for scan in scans if scan.nodeName() == _FILE_SCAN)
+    sizes = (int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+    return sum(size if size < _NO_SIZE else unknown for size in sizes)
+
+
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders in a folder, in sorted order."""
+    system, location = _locate(spark, path)
+    folders = (entry for entry in system.listStatus(location) if entry.isDirectory())
+    return sorted(folder.getPath().getName() for folder in folders)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -91,8 +106,9 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename without overwriting."""
     system, destination = _locate(spark, target)
-    if not system.exists(destination) and system.rename(_path(spark, source), destination):
-        return
+    with _RENAMING:
+        if not system.exists(destination) and system.rename(_path(spark, source), destination):
+            return
     if system.exists(destination):
         raise FileExistsError(target)
     raise OSError(f"Could not move {source} to {target}.")

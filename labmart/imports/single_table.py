@@ -14,7 +14,6 @@ from labmart.imports.lines import (
     typed_columns,
 )
 from labmart.operators.frames import rows_to_insert, with_defaults
-from labmart.operators.lineage import materialize
 from labmart.schemas import PATIENTS, REPORTS, RESULTS
 from labmart.sources import Transaction, trial_store
 
@@ -97,8 +96,8 @@ def append_reports_with_defaults(spark: SparkSession, data_dir: str) -> DataFram
 def insert_patients_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients after an import that never overwrites, each new one with its line."""
     with trial_store(spark, data_dir).transaction() as tx:
-        candidates = materialize(patient_lines(tx.read("import_rows")), "patient-lines")
-        insert_absent_patients(tx, candidates)
+        candidates = patient_lines(tx.read("import_rows"))
+        insert_absent_patients(tx, tx.stage(candidates))
     offered = candidates.groupBy("pseudonym").agg(F.count("*").alias("lines"))
     ignored = F.coalesce("lines", F.lit(0)) - F.col("line_id").isNotNull().cast("int")
     return (

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from labmart.functions.identifiers import derived_uuid
 from labmart.functions.scoring import report_totals
-from labmart.ingest.patients import new_patients
-from labmart.ingest.screening import REFUSED, accepted, refused, screen
+from labmart.ingest.patients import register_senders
+from labmart.ingest.screening import accepted, refused, screen
 from labmart.operators.frames import with_defaults
-from labmart.operators.joins import narrowed
 from labmart.rules.lookup import score_values, scoring_rules
-from labmart.schemas import DELETED, OPTIMAL, REPORTS, RESULTS
+from labmart.schemas import DELETED, OPTIMAL, REFUSED, REPORTS, RESULTS
+from labmart.session import side_by_side
 from labmart.sources import Tables, Transaction, open_tables, trial_store
 
+OVERSIZED = "oversized_report_totals"
+
 
 class NoThresholds(RuntimeError):
     """There is no threshold to score against, so every analysis would be stored empty."""
@@ -52,6 +54,7 @@ def totalled_reports(reports: DataFrame, results: DataFrame) -> DataFrame:
     """Reports with their totals set from their results.
 
     A count too large for its column is left null, so that one giant report cannot fail a batch.
+    ``note_oversized`` then records it.
     """
     totalled = with_totals(reports, results)
     names = totalled.select("totals.*").columns
@@ -59,19 +62,33 @@ def totalled_reports(reports: DataFrame, results: DataFrame) -> DataFrame:
     return totalled.withColumns(stored).drop("totals")
 
 
+def note_oversized(tx: Transaction, totalled: DataFrame) -> None:
+    """Keep the true counts of the reports just totalled that have more results than fit."""
+    oversized = totalled.filter(F.col("total_biomarkers").isNull()).select("id")
+    if not oversized.isEmpty():
+        ids = oversized.toDF("report_id")
+        counts = with_totals(oversized, tx.lookup(RESULTS.name, ids)).selectExpr(
+            "id AS report_id",
+            "totals.total_biomarkers AS results",
+            "totals.red_flag_count AS flags",
+        )
+        tx.create(OVERSIZED, like=counts)
+        tx.delete_matching(OVERSIZED, ids)
+        tx.append(OVERSIZED, counts)
+
+
 def ingest(tx: Transaction, submissions: DataFrame, active_only: bool = True) -> None:
     """Score a batch and append its patients, reports and results; quarantine what is refused.
 
     A report takes its submission's id and time of receipt. That is how a redelivery is recognised
     and passed over, while another submission that claims the same id is quarantined. A report that
-    was erased is not brought back by a late copy.
+    was erased is not brought back by a late copy. Each stored table is looked up once, and a batch
+    with nothing new writes nothing.
     """
     rules = require_rules(tx, active_only)
-    if tx.has(DELETED):
-        erased = tx.read(DELETED).filter(F.col("table_name") == REPORTS.name)
-        submissions = submissions.join(erased, F.col("submission_id") == erased.id, "left_anti")
-    screened = screen(submissions, tx.read("analysis_reports"))
-    screened = tx.stage(screened.filter(~F.col("stored_at").eqNullSafe(F.col("received_at"))))
+    screened = tx.stage(_not_handled_before(tx, submissions))
+    if screened.isEmpty():
+        return
     analyses = accepted(screened)
 
     scored = score_entries(analyses.select("submission_id", "received_at", "results"), rules)
@@ -81,33 +98,34 @@ def ingest(tx: Transaction, submissions: DataFrame, active_only: bool = True) ->
         row_id=derived_uuid(RESULTS.name, F.col("position"), F.col("report_id")),
         insert_time=F.col("received_at"),
     )
-    tx.write(
-        append={
-            "patients": new_patients(analyses, tx.read("patients")),
-            "biomarker_results": results,
-            REFUSED: tx.unseen(REFUSED, refused(screened), "submission_id"),
-        }
+    senders, *_ = side_by_side(
+        tx.spark,
+        lambda: register_senders(tx, analyses),
+        lambda: tx.append(RESULTS.name, results),
+        lambda: tx.append(REFUSED, refused(screened)),
     )
 
-    patients = tx.read("patients").select(
-        F.col("pseudonym").alias("patient_ref"), F.col("id").alias("patient_id")
-    )
-    patients = narrowed(patients, analyses.select("patient_ref"))
-    reports = analyses.join(patients, "patient_ref", "left").withColumnsRenamed(
+    reports = analyses.join(senders, "patient_ref", "left").withColumnsRenamed(
         {"submission_id": "id", "received_at": "created_at"}
     )
-    tx.append("analysis_reports", totalled_reports(reports, tx.added("biomarker_results")))
+    tx.append(REPORTS.name, totalled_reports(reports, tx.added(RESULTS.name)))
+    note_oversized(tx, tx.added(REPORTS.name))
 
 
-def receipts(reports: DataFrame) -> DataFrame:
+def receipts(tables: Tables) -> DataFrame:
     """What the sender of each stored report is told."""
+    reports = tables.read(REPORTS.name)
+    counts = {"red_flags": ["red_flag_count"], "biomarkers": ["total_biomarkers"]}
+    if tables.has(OVERSIZED):
+        reports = reports.join(tables.read(OVERSIZED), F.col("id") == F.col("report_id"), "left")
+        counts["red_flags"].append("flags")
+        counts["biomarkers"].append("results")
     return reports.select(
         F.col("id").alias("analysis_id"),
         F.col("lab_name").alias("lab"),
         "optimality_score",
         "biological_age",
-        F.col("red_flag_count").cast("int").alias("red_flags"),
-        F.col("total_biomarkers").cast("int").alias("biomarkers"),
+        *(F.coalesce(*sources).cast("int").alias(name) for name, sources in counts.items()),
     )
 
 
@@ -115,7 +133,7 @@ def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A receipt for each submission that ingestion accepts, read back from the stored reports."""
     with trial_store(spark, data_dir).transaction() as tx:
         ingest(tx, tx.read("submissions"))
-    return receipts(tx.added("analysis_reports"))
+    return receipts(tx.since(tx.before))
 
 
 def score_submitted_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +141,14 @@ def score_submitted_results(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     submissions = tables.read("submissions").select("submission_id", "results").distinct()
     return score_entries(submissions, scoring_rules(tables))
+
+
+def _not_handled_before(tx: Transaction, submissions: DataFrame) -> DataFrame:
+    """The screened submissions that were not stored, quarantined or erased before."""
+    ids = submissions.select("submission_id")
+    screened = screen(submissions, tx).filter(~F.col("stored_at").eqNullSafe(F.col("received_at")))
+    if tx.has(DELETED):
+        erased = tx.lookup(DELETED, ids.toDF("id")).filter(F.col("table_name") == REPORTS.name)
+        screened = screened.join(erased, F.col("submission_id") == erased.id, "left_anti")
+    tx.create(REFUSED, like=refused(screened))
+    return screened.join(tx.lookup(REFUSED, ids).select("submission_id"), "submission_id", "anti")

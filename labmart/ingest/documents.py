@@ -1,142 +1,133 @@
 """Turning uploaded lab reports into submissions.
 
-A report has labelled header lines, like ``Laboratory: North Lab``, and a results table whose
-columns are set apart by tabs or several spaces: the biomarker, the value and perhaps the unit.
+The cells on one baseline of a page form a line. A line of two cells can state the lab or the date,
+and one of three or more is an entry: the biomarker, its value, its unit and perhaps a method.
 """
 
 from collections.abc import Callable
-from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from labmart.functions.identifiers import uuid_from_hex
-from labmart.ingest import pdf_text
+from labmart.functions.identifiers import derived_uuid
+from labmart.ingest import pdf_cells
 from labmart.operators.joins import broadcast_if_small
 from labmart.schemas import AMOUNT, SUBMISSIONS
+from labmart.sources import open_tables
 
 # Send the reader along with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(pdf_text)
-
-TextReader = Callable[[bytes], str | None]
-
-# The labels under which labs print each header field, in any case.
-HEADER_LABELS = {
-    "patient_ref": ("patient", "patient id", "patient ref"),
-    "age": ("age",),
-    "sex": ("sex",),
-    "segment": ("segment",),
-    "lab_name": ("lab", "laboratory"),
-    "report_date": ("date", "report date", "collected"),
-}
+cloudpickle.register_pickle_by_value(pdf_cells)
+
+CellReader = Callable[[bytes | None], list[pdf_cells.Cell] | None]
+
+# The labels of the two header lines, and the first heading of the results table.
+LAB_LABEL, DATE_LABEL, TABLE_HEADING = "Laboratory:", "Date:", "Test"
 
 # The date layouts that labs use.
-DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy", "dd MMM yyyy")
+DATE_FORMATS = {
+    "yyyy-MM-dd": r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    "dd/MM/yyyy": r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z",
+}
 
-# A table row: a name, a column gap, a value or a placeholder for one, and perhaps a unit.
-_GAP = r"(?:\t| {2,})"
-RESULT_ROW = rf"^(.+?){_GAP}([<>]?[+-]?[0-9][0-9.,]*|n/a|pending)(?:{_GAP}(.+))?$"
+# A number with a decimal point or comma. Digits past the fifth place cannot change its rounding.
+_NUMBER = r"\A(-?)0*([0-9]{1,9})(?:[.,]([0-9]{1,5})[0-9]*)?\z"
+_CELLS = "array<struct<page:int, x:double, y:double, text:string>>"
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``content`` and ``received_at`` of every PDF under a folder."""
-    return (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter="*.pdf", recursiveFileLookup=True)
-        .load(folder)
-        .select("content", F.col("modificationTime").alias("received_at"))
+    """The PDFs in ``folder/<patient_ref>/`` as ``report_documents``. A file's path gives its id."""
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*.pdf")
+    return files.select(
+        F.xxhash64("path").alias("document_id"),
+        F.col("modificationTime").alias("received_at"),
+        F.element_at(F.split("path", "/"), -2).alias("patient_ref"),
+        "content",
     )
 
 
+def submission_of(document_id: Column) -> Column:
+    """The id of the submission, and so of the report, that a document becomes."""
+    return derived_uuid("report_documents", document_id)
+
+
 def extract_reports(
-    uploads: DataFrame, thresholds: DataFrame, text_of: TextReader = pdf_text.pdf_text
+    uploads: DataFrame, thresholds: DataFrame, cells_of: CellReader = pdf_cells.pdf_cells
 ) -> DataFrame:
-    """One submission, ready for ingestion, per distinct document among ``uploads``.
+    """Each upload's ``document_id``, whether it is ``readable``, and the submission it states.
 
-    Its id is the hash of the content, so a document uploaded twice is one submission.
     ``extraction_confidence`` is the share of these checks that pass: a lab was found, a date was
-    found, a table was found, and for each table row, its value is a number and its name and unit
-    are a threshold's. An unreadable document is kept with confidence 0, for ingestion to refuse.
+    found, and for each entry, its value is a number and its name and unit are a threshold's. A
+    document without a single entry has confidence 0, whatever else it says.
     """
-    known = thresholds.select(
-        F.col("name").alias("biomarker_name"),
-        F.col("unit").alias("expected_unit"),
-        F.lit(True).alias("listed"),
-    )
-    is_row = F.col("biomarker_name").isNotNull()
-    table_row = F.when(is_row, F.struct("pos", "biomarker_name", "value"))
-    recognised = F.col("listed") & F.col("unit").eqNullSafe(F.col("expected_unit"))
+    cells, place = F.col("cells"), F.struct("page", "depth")
+    label, stated, unit = (F.get(cells, index) for index in range(3))
+    is_entry = (F.size(cells) >= 3) & (label != TABLE_HEADING)
+    entry = F.struct(label.alias("biomarker_name"), _printed_number(stated).alias("value"))
+    known = broadcast_if_small(thresholds.select("name", "unit"))
+
+    def header(name: str) -> Column:
+        return F.min_by(stated, F.when((F.size(cells) == 2) & (label == name), place))
+
     documents = (
-        _read_lines(_lines_of(uploads, text_of))
-        .join(broadcast_if_small(known), "biomarker_name", "left")
-        .groupBy("submission_id", "received_at")
+        _lines(uploads, cells_of)
+        .join(known, is_entry & (label == known.name) & unit.eqNullSafe(known.unit), "left")
+        .withColumn("entry", F.when(is_entry, F.struct(place, entry.alias("stated"))))
+        .groupBy("document_id", "received_at", "patient_ref", "readable")
         .agg(
-            *(_first_found(field).alias(field) for field in HEADER_LABELS),
-            F.collect_list(table_row).alias("rows"),
-            (F.count("value") + F.count_if(recognised)).alias("row_checks_passed"),
+            header(LAB_LABEL).alias("lab_name"),
+            _printed_date(header(DATE_LABEL)).alias("report_date"),
+            F.sort_array(F.collect_list("entry"))["stated"].alias("results"),
+            (F.count("entry.stated.value") + F.count("name")).alias("entry_checks_passed"),
         )
-        .withColumn("age", F.col("age").try_cast("smallint"))
-        .withColumn("report_date", _printed_date(F.col("report_date")))
     )
-    rows = F.size("rows")
-    found = [F.col("lab_name").isNotNull(), F.col("report_date").isNotNull(), rows > 0]
-    passed = sum(check.cast("int") for check in found) + F.col("row_checks_passed")
-    return documents.withColumns(
+    entries = F.size("results")
+    found = sum(F.col(name).isNotNull().cast("int") for name in ("lab_name", "report_date"))
+    confidence = (found + F.col("entry_checks_passed")) / (2 + 2 * entries)
+    stated_columns = documents.withColumns(
         {
-            "results": F.transform(F.sort_array("rows"), lambda row: row.dropFields("pos")),
-            "biological_age": F.lit(None).cast("decimal(5,2)"),
-            "extraction_confidence": (passed / (len(found) + 2 * rows)).cast("decimal(4,3)"),
+            "submission_id": submission_of(F.col("document_id")),
+            "extraction_confidence": F.when(entries > 0, confidence).otherwise(0),
+            **dict.fromkeys(("age", "sex", "segment", "biological_age"), F.lit(None)),
         }
-    ).select(SUBMISSIONS.columns)
-
-
-def _lines_of(uploads: DataFrame, text_of: TextReader) -> DataFrame:
-    """Each distinct document's id and first receipt, with every ``line`` and its place ``pos``."""
-    read_text = F.pandas_udf(lambda contents: pd.Series(map(text_of, contents)), "string")
-    lines = F.posexplode_outer(F.split("text", "\n")).alias("pos", "line")
-    return (
-        uploads.filter(F.col("content").isNotNull())
-        .select(
-            uuid_from_hex(F.sha2("content", 256)).alias("submission_id"),
-            "received_at",
-            read_text("content").alias("text"),
-        )
-        .groupBy("submission_id", "text")
-        .agg(F.min("received_at").alias("received_at"))
-        .select("submission_id", "received_at", lines)
     )
+    submission = (F.col(field.name).cast(field.spark_type) for field in SUBMISSIONS.fields)
+    return stated_columns.select("document_id", "readable", *submission)
 
 
-def _read_lines(lines: DataFrame) -> DataFrame:
-    """Give each line the header field or the table row that it states, if any."""
-    line, label = F.col("line"), F.col("label")
+def extract_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab, date, values and extraction confidence of every uploaded report."""
+    tables = open_tables(spark, data_dir)
+    return extract_reports(tables.read("report_documents"), tables.read("biomarker_thresholds"))
 
-    def part(pattern: str, group: int) -> Column:
-        return F.nullif(F.regexp_extract(line, pattern, group), F.lit(""))
 
-    stated = part(r":[ \t](.*)", 1)
-    headers = {field: F.when(label.isin(*names), stated) for field, names in HEADER_LABELS.items()}
-    in_table = ~label.isin(*chain.from_iterable(HEADER_LABELS.values()))
-    row = {
-        "biomarker_name": part(RESULT_ROW, 1),
-        "value": _printed_number(part(RESULT_ROW, 2)),
-        "unit": part(RESULT_ROW, 3),
-    }
-    labelled = lines.withColumn("label", F.lower(F.substring_index(line, ":", 1)))
-    return labelled.withColumns(headers | {name: F.when(in_table, row[name]) for name in row})
+def _lines(uploads: DataFrame, cells_of: CellReader) -> DataFrame:
+    """Each line's ``cells`` from left to right. A document without text has one line of none."""
+    cell_lists = to_arrow_type(DataType.fromDDL(_CELLS))
 
+    @F.arrow_udf(_CELLS)
+    def read(contents: pa.Array) -> pa.Array:
+        return pa.array([cells_of(content.as_py()) for content in contents], cell_lists)
 
-def _first_found(field: str) -> Column:
-    return F.min_by(field, F.when(F.col(field).isNotNull(), F.col("pos")))
+    upload = ["document_id", "received_at", "patient_ref"]
+    cell = F.when(F.col("x").isNotNull(), F.struct("x", F.trim("text").alias("text")))
+    return (
+        uploads.select(*upload, read("content").alias("found"))
+        .select(*upload, F.col("found").isNotNull().alias("readable"), F.inline_outer("found"))
+        .repartition("document_id")
+        # Relative moves add up to baselines that differ in their last bits.
+        .groupBy(*upload, "readable", "page", F.round(-F.col("y"), 2).alias("depth"))
+        .agg(F.sort_array(F.collect_list(cell))["text"].alias("cells"))
+    )
 
 
 def _printed_number(text: Column) -> Column:
-    """A comma is a decimal mark, but ``1,250`` could mean over a thousand and is not guessed."""
-    ambiguous = text.rlike(r"^[+-]?[1-9][0-9]{0,2},[0-9]{3}$")
-    return F.when(~ambiguous, F.replace(text, F.lit(","), F.lit(".")).try_cast(AMOUNT))
+    return F.when(text.rlike(_NUMBER), F.regexp_replace(text, _NUMBER, "$1$2.$3").try_cast(AMOUNT))
 
 
 def _printed_date(text: Column) -> Column:
-    return F.coalesce(*(F.try_to_date(F.trim(text), layout) for layout in DATE_FORMATS))
+    dates = (F.when(text.rlike(form), F.try_to_date(text, f)) for f, form in DATE_FORMATS.items())
+    return F.coalesce(*dates)

@@ -5,33 +5,39 @@ from pyspark.sql import functions as F
 
 from labmart.functions.identifiers import derived_uuid
 from labmart.ingest.screening import accepted, screen
-from labmart.operators.frames import rows_to_insert, stack, with_defaults
-from labmart.operators.lineage import materialize
+from labmart.operators.frames import first_per_key, stack, with_defaults
 from labmart.schemas import PATIENTS
-from labmart.sources import trial_store
+from labmart.sources import Transaction, trial_store
 
 
-def new_patients(submissions: DataFrame, patients: DataFrame) -> DataFrame:
-    """A patient for each ``patient_ref`` not stored yet, as its earliest submission describes them.
+def register_senders(tx: Transaction, submissions: DataFrame) -> DataFrame:
+    """Add a patient for each ``patient_ref`` not stored yet; return every sender's ``patient_id``.
 
-    The id derives from that submission, so a person who is erased and later returns gets a new one.
+    A new patient is as their earliest submission describes them. Their id derives from that
+    submission, so a person who is erased and later returns gets a new one.
     """
     arrival = ["received_at", "submission_id"]
     people = submissions.filter(F.col("patient_ref").isNotNull()).select(
         F.col("patient_ref").alias("pseudonym"), "age", "sex", "segment", *arrival
     )
-    new = rows_to_insert(patients, people, "pseudonym", arrival)
-    row_id = derived_uuid(PATIENTS.name, F.col("submission_id"))
-    return with_defaults(new, PATIENTS, row_id, F.col("received_at"))
+    stored = tx.lookup("patients", people.select("pseudonym")).select("pseudonym", "id")
+    ids = {
+        "is_new": F.col("id").isNull(),
+        "id": F.coalesce("id", derived_uuid(PATIENTS.name, F.col("submission_id"))),
+    }
+    senders = first_per_key(people, ["pseudonym"], arrival).join(stored, "pseudonym", "left")
+    senders = tx.stage(senders.withColumns(ids))
+    new = senders.filter("is_new")
+    tx.append("patients", with_defaults(new, PATIENTS, F.col("id"), F.col("received_at")))
+    return senders.selectExpr("pseudonym AS patient_ref", "id AS patient_id")
 
 
 def register_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patients once the senders are registered: who is new, and how much each has sent."""
     with trial_store(spark, data_dir).transaction() as tx:
-        screened = screen(tx.read("submissions"), tx.read("analysis_reports"))
-        senders = materialize(accepted(screened).drop("results"), "senders")
-        tx.append("patients", new_patients(senders, tx.read("patients")))
-    sent = senders.groupBy(F.col("patient_ref").alias("pseudonym")).agg(
+        submissions = accepted(screen(tx.read("submissions"), tx))
+        register_senders(tx, submissions)
+    sent = submissions.groupBy(F.col("patient_ref").alias("pseudonym")).agg(
         F.count("*").alias("submissions")
     )
     everyone = stack(

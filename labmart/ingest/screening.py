@@ -1,31 +1,16 @@
 """Deciding which submissions the store can take."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmart.functions.constraints import not_allowed, reasons, too_long
-from labmart.operators.joins import narrowed
-from labmart.schemas import PATIENTS, REPORTS, SUBMISSIONS
-from labmart.sources import Transaction, trial_store
+from labmart.schemas import ACCEPTED, PATIENTS, REFUSED, REPORTS, SUBMISSIONS
+from labmart.sources import Tables, Transaction, trial_store
 
-ACCEPTED = "accepted_submissions"
-REFUSED = "refused_submissions"
 
-
-def screen(submissions: DataFrame, reports: DataFrame) -> DataFrame:
-    """Each distinct submission with its ``deliveries`` and every reason to refuse it.
-
-    ``reasons`` is null for an acceptable submission. ``stored_at`` is the time of the stored
-    report that has the submission's id, if there is one.
-    """
-    stored = reports.select(
-        F.col("id").alias("submission_id"),
-        F.col("created_at").alias("stored_at"),
-        F.lit(True).alias("stored"),
-    )
-    stored = narrowed(stored, submissions.select("submission_id"))
-    faults = {
-        "already_stored": F.col("stored").isNotNull(),
+def value_faults() -> dict[str, Column]:
+    """The reasons for which a submission's own values make the store refuse it."""
+    return {
         "missing_report_date": F.col("report_date").isNull(),
         "age_range": not_allowed(PATIENTS["age"], F.col("age")),
         "sex_value": not_allowed(PATIENTS["sex"], F.col("sex")),
@@ -33,6 +18,18 @@ def screen(submissions: DataFrame, reports: DataFrame) -> DataFrame:
         "segment_length": too_long(PATIENTS["segment"], F.col("segment")),
         "lab_name_length": too_long(REPORTS["lab_name"], F.col("lab_name")),
     }
+
+
+def screen(submissions: DataFrame, tables: Tables) -> DataFrame:
+    """Each distinct submission with its ``deliveries`` and every reason to refuse it.
+
+    ``reasons`` is null for an acceptable submission. ``stored_at`` is the time of the stored
+    report that has the submission's id, if there is one.
+    """
+    stored = tables.lookup(REPORTS.name, submissions.selectExpr("submission_id AS id")).selectExpr(
+        "id AS submission_id", "created_at AS stored_at", "true AS stored"
+    )
+    faults = {"already_stored": F.col("stored").isNotNull(), **value_faults()}
     # Copies are exact, so any will do. Grouping by the id alone lets the join reuse the shuffle.
     content = [F.first(column).alias(column) for column in SUBMISSIONS.columns[1:]]
     return (
@@ -56,7 +53,7 @@ def triage(tx: Transaction, submissions: DataFrame) -> None:
     """File each submission, whole and once, as accepted or refused, so senders can correct it."""
     for table in (ACCEPTED, REFUSED):
         submissions = tx.unseen(table, submissions, "submission_id")
-    screened = tx.stage(screen(submissions, tx.read("analysis_reports")))
+    screened = tx.stage(screen(submissions, tx))
     tx.write(append={ACCEPTED: accepted(screened), REFUSED: refused(screened)})
 
 

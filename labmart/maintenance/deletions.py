@@ -1,15 +1,18 @@
 """Deleting rows together with everything that hangs on them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmart.maintenance.updates import requests_for
 from labmart.operators.frames import stack
-from labmart.operators.joins import broadcast_if_few
+from labmart.operators.joins import broadcast_if_few, without
 from labmart.schemas import DELETED, PATIENTS, RECOMMENDATIONS, REPORTS, RESULTS, THRESHOLDS, Table
+from labmart.session import concurrently
 from labmart.sources import Store, Tables, Transaction, trial_store
+from labmart.sources.tables import FILE
 from labmart.warehouse.population import measurements
 from labmart.warehouse.refresh import refresh
 
@@ -37,36 +40,27 @@ def delete_cascading(
     """Remove the rows that delete requests name, and their descendants along ``cascade``.
 
     ``deleted_rows`` keeps each one's table, id and ``cause``, ``requested`` or ``cascade``. The
-    descendants of the ids in ``already_gone`` are removed as well.
+    descendants of the ids in ``already_gone`` are removed as well. Each table's ids are searched
+    once, and only the folders in which that finds something are rewritten.
     """
     gone: dict[str, DataFrame] = {}
-    survivors = {}
     for table in cascade:
-        rows = tx.read(table.name)
-        causes = []
+        wanted = {}
         if table in DELETABLE:
-            named = requests_for(requests, table, "delete").select("row_id").distinct()
-            rows = rows.join(named, F.col("id") == F.col("row_id"), "left")
-            causes.append(F.when(F.col("row_id").isNotNull(), "requested"))
+            wanted["requested"] = requests_for(requests, table, "delete").selectExpr("row_id AS id")
         for link in table.links:
-            parents = stack(
-                ids.select(F.col("id").alias("gone_parent"))
-                for ids in (gone[link.parent], already_gone)
-                if ids is not None
-            )
-            orphaned = F.col(link.name) == F.col("gone_parent")
-            rows = rows.join(broadcast_if_few(parents), orphaned, "left")
-            causes.append(F.when(F.col("gone_parent").isNotNull(), "cascade"))
-        rows = rows.withColumn("cause", F.coalesce(*causes))
-        survivors[table.name] = rows.filter(F.col("cause").isNull())
-        removed = rows.filter(F.col("cause").isNotNull())
-        gone[table.name] = tx.stage(
-            removed.select(F.lit(table.name).alias("table_name"), "id", "cause")
-        )
-    tx.write(
-        append={DELETED: stack(gone.values())},
-        replace={name: rows for name, rows in survivors.items() if not gone[name].isEmpty()},
-    )
+            parents = (ids for ids in (gone[link.parent], already_gone) if ids is not None)
+            wanted["cascade"] = stack(ids.select(F.col("id").alias(link.name)) for ids in parents)
+        gone[table.name] = tx.stage(_doomed(tx, table, wanted))
+
+    def remove(name: str) -> None:
+        tx.rewrite(name, gone[name], lambda rows: without(rows, gone[name].select("id")))
+
+    removed = stack(gone.values()).drop(FILE)
+    tx.create(DELETED, like=removed)
+    if not removed.isEmpty():
+        tx.append(DELETED, removed)
+        concurrently(tx.spark, remove, gone)
 
 
 def erase_rows(tx: Transaction, requests: DataFrame) -> None:
@@ -78,16 +72,20 @@ def erase_rows(tx: Transaction, requests: DataFrame) -> None:
     begun = tx.read(UNFINISHED) if tx.has(UNFINISHED) else patients.limit(0)
     delete_cascading(tx, requests, PATIENT_CASCADE, already_gone=begun)
     ids = tx.added(DELETED).select("id").union(begun.select("id"))
-    pseudonyms = patients.join(ids, "id", "left_semi").union(begun).select("pseudonym")
+    side_tables = tx.schemas.keys() - {DELETED}
+    if not side_tables or ids.isEmpty():
+        return
+    erased = patients.join(broadcast_if_few(ids), "id", "left_semi")
+    pseudonyms = tx.stage(erased.union(begun).select("pseudonym"))
     gone = dict.fromkeys(ID_COLUMNS, ids) | dict.fromkeys(PSEUDONYM_COLUMNS, pseudonyms)
-    cleared = {}
-    for table in tx.schemas.keys() - {DELETED}:
-        rows = tx.read(table)
-        for column in gone.keys() & rows.columns:
-            kept = rows.join(gone[column].toDF(column), column, "left_anti")
-            cleared[table] = rows = kept.select(rows.columns)
-    if cleared and not ids.isEmpty():
-        tx.write(replace=cleared)
+
+    def clear(table: str) -> None:
+        rows = tx.located(table)
+        if keys := [gone[column].toDF(column) for column in rows.columns if column in gone]:
+            hits = (rows.join(broadcast_if_few(each), each.columns, "left_semi") for each in keys)
+            tx.rewrite(table, stack(hits), lambda found: reduce(without, keys, found))
+
+    concurrently(tx.spark, clear, side_tables)
 
 
 def erase(store: Store, requests: DataFrame) -> DataFrame:
@@ -146,3 +144,15 @@ def retire_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.transaction() as tx:
         delete_cascading(tx, tx.read("change_requests"), THRESHOLD_CASCADE)
     return retirement_report(tx.before, store.snapshot())
+
+
+def _doomed(tx: Transaction, table: Table, wanted: dict[str, DataFrame]) -> DataFrame:
+    """The id and file of each row that matches some keys, and the first ``cause`` that it does."""
+    folders = {folder for keys in wanted.values() for folder in tx.folders_for(table.name, keys)}
+    rows = tx.located(table.name, sorted(folders))
+    for cause, keys in wanted.items():
+        marked = broadcast_if_few(keys.withColumn(cause, F.lit(cause)))
+        rows = rows.join(marked, keys.columns, "left")
+    cause = F.coalesce(*wanted)
+    found = F.lit(table.name).alias("table_name"), "id", cause.alias("cause"), FILE
+    return rows.filter(cause.isNotNull()).select(*found)

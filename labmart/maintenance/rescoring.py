@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from labmart.functions.numbers import is_true
 from labmart.functions.scoring import is_red_flag, lab_status, optimality_status
-from labmart.ingest.analyses import totalled_reports
-from labmart.operators.joins import broadcast_if_small
+from labmart.ingest.analyses import note_oversized, totalled_reports
+from labmart.operators.joins import broadcast_if_few, broadcast_if_small, without
 from labmart.rules.lookup import scoring_rules
 from labmart.sources import Transaction, trial_store
 
@@ -49,13 +49,18 @@ def rescore(tx: Transaction) -> None:
     }
     tx.replace("biomarker_results", results.withColumns(corrected))
 
-    reports = tx.read("analysis_reports")
-    affected = corrections.select(F.col("report_id").alias("id")).distinct()
-    retotalled = totalled_reports(
-        reports.join(affected, "id", "left_semi"), tx.read("biomarker_results")
+    affected = corrections.select("report_id")
+    ids = affected.toDF("id")
+    their_results = tx.read("biomarker_results").join(
+        broadcast_if_few(affected), "report_id", "left_semi"
     )
-    unaffected = reports.join(affected, "id", "left_anti")
-    tx.replace("analysis_reports", unaffected.unionByName(retotalled))
+
+    def retotalled(reports: DataFrame) -> DataFrame:
+        stale = reports.join(broadcast_if_few(ids), "id", "left_semi")
+        return without(reports, ids).unionByName(totalled_reports(stale, their_results))
+
+    tx.rewrite_matching("analysis_reports", ids, retotalled)
+    note_oversized(tx, tx.added("analysis_reports").join(ids, "id", "left_semi"))
 
 
 def fill_lab_status(tx: Transaction) -> None:

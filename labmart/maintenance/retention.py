@@ -1,12 +1,14 @@
-"""Data minimisation: raw submissions are kept for one day only."""
+"""Data minimisation: raw submissions and uploads are kept for one day only."""
 
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmart.ingest.landing import LANDED, land
+from labmart.ingest.landing import land
 from labmart.operators.frames import latest_instant
+from labmart.schemas import LANDED, RAW_INPUT
+from labmart.session import concurrently
 from labmart.sources import Transaction, trial_store
 
 RETENTION = timedelta(hours=24)
@@ -17,12 +19,15 @@ def expire(
 ) -> None:
     """Drop the rows of a table whose ``received_at`` is ``retention`` or more before ``now``.
 
-    Only the survivors are written. The old files go with ``Store.purge``.
+    Only folders that hold such a row are rewritten. The old files go with ``Store.purge``.
     """
-    cutoff = now.astimezone(UTC) - retention
-    rows = tx.read(table)
-    if not rows.filter(F.col("received_at") <= cutoff).isEmpty():
-        tx.replace(table, rows.filter(F.col("received_at") > cutoff))
+    is_old = F.col("received_at") <= now.astimezone(UTC) - retention
+    tx.rewrite(table, tx.located(table).filter(is_old), lambda rows: rows.filter(~is_old))
+
+
+def expire_raw_input(tx: Transaction, now: datetime) -> None:
+    """Expire every table of raw input that the store has, the quarantines among them."""
+    concurrently(tx.spark, lambda table: expire(tx, now, table), filter(tx.has, RAW_INPUT))
 
 
 def expire_raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from labmart.functions.constraints import not_allowed, reasons, too_long
 from labmart.functions.numbers import is_true
-from labmart.operators.joins import narrowed
+from labmart.operators.joins import broadcast_if_few
 from labmart.schemas import PATIENTS, THRESHOLDS, Table
+from labmart.session import side_by_side
 from labmart.sources import Transaction, trial_store
+from labmart.sources.tables import FILE
 
 REFUSED = "refused_change_requests"
 
@@ -72,24 +74,32 @@ def updated_columns(table: Table) -> dict[str, Column]:
 
 
 def apply_updates(tx: Transaction, requests: DataFrame, table: Table) -> None:
-    """Apply a table's update requests; quarantine invalid ones and those without a target."""
+    """Apply a table's update requests; quarantine invalid ones and those without a target.
+
+    Only the folders that hold a target are rewritten.
+    """
     requests = requests_for(requests, table, "update")
-    rows = tx.read(table.name)
     effects = requests.groupBy(F.col("row_id").alias("id")).agg(*net_effect(table))
-    targets = narrowed(rows.select("id").toDF("target"), requests.select("row_id").toDF("target"))
+    named = broadcast_if_few(requests.selectExpr("row_id AS id"))
+    targets = tx.stage(tx.located(table.name).join(named, "id", "left_semi").select("id", FILE))
     refused = (
         requests.distinct()
-        .join(targets, F.col("row_id") == F.col("target"), "left")
+        .join(targets, F.col("row_id") == F.col("id"), "left")
         .select(
             *requests.columns,
             invalid_columns(table).alias("invalid_columns"),
-            F.col("target").isNull().alias("unknown_target"),
+            F.col("id").isNull().alias("unknown_target"),
         )
         .filter(F.col("invalid_columns").isNotNull() | F.col("unknown_target"))
     )
-    tx.write(
-        append={REFUSED: tx.unseen(REFUSED, refused, "change_id")},
-        replace={table.name: rows.join(effects, "id", "left").withColumns(updated_columns(table))},
+
+    def updated(rows: DataFrame) -> DataFrame:
+        return rows.join(effects, "id", "left").withColumns(updated_columns(table))
+
+    side_by_side(
+        tx.spark,
+        lambda: tx.append(REFUSED, tx.unseen(REFUSED, refused, "change_id")),
+        lambda: tx.rewrite(table.name, targets, updated),
     )
 
 

@@ -3,18 +3,24 @@
 A ridge regression learns how many years each biomarker's place in its band adds to the true age.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labmart.functions.numbers import is_true
 from labmart.functions.scoring import effective_band
-from labmart.models.common import HOLD_OUT_FROM, PLACES, feature_names, save_model, spread
-from labmart.sources import Tables, Transaction, trial_store
+from labmart.models.common import (
+    HOLD_OUT_FROM,
+    PLACES,
+    feature_index,
+    ordered_cells,
+    save_model,
+    stage_features,
+)
+from labmart.operators.joins import broadcast_if_small
+from labmart.sources import Transaction, trial_store
 from labmart.warehouse.population import listed_results, people
 
 PREDICTIONS = "biological_age_predictions"
@@ -30,30 +36,41 @@ UNKNOWN_AGE_WEIGHT = 0.02
 
 REGULARISATION = 0.05
 
+# The age, whether it is unknown, and the two sexes come before the biomarkers.
+PERSON_FEATURES = 4
 
-def age_features(tables: Tables, biomarkers: Sequence[str]) -> DataFrame:
+
+def age_features(tx: Transaction, biomarkers: DataFrame) -> DataFrame:
     """Every report with its ``features``. A biomarker that it lacks counts as mid-band."""
     low, high = effective_band(F.col("optimal_min"), F.col("optimal_max"))
     width = F.greatest(F.abs(high - low).cast("double"), F.lit(MIN_BAND_WIDTH))
     deviation = (F.col("value").cast("double") - (low + high).cast("double") / 2) / width
     clipped = F.greatest(F.least(deviation, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION))
-    values = listed_results(tables).filter(F.col("value").isNotNull())
-    deviations = spread(values, "report_id", "biomarker", biomarkers, deviations=F.avg(clipped))
-    age, sex = F.col("age"), F.col("sex")
-    base_age = F.coalesce(age, F.lit(ASSUMED_AGE))
-    person = [base_age, age.isNull(), is_true(sex == "M"), is_true(sex == "F")]
-    features = F.concat(
-        F.array(*(feature.cast("double") for feature in person)),
-        F.coalesce("deviations", F.array_repeat(F.lit(0.0), len(biomarkers))),
+    deviations = (
+        listed_results(tx)
+        .filter(F.col("value").isNotNull())
+        .join(broadcast_if_small(biomarkers), F.col("biomarker") == F.col("name"))
+        .groupBy("report_id", "index")
+        .agg(F.avg(clipped).alias("value"))
+        .groupBy("report_id")
+        .agg(ordered_cells())
     )
-    return (
-        tables.read("analysis_reports")
+    age, sex = F.col("age"), F.col("sex")
+    reports = (
+        tx.read("analysis_reports")
         .withColumnRenamed("id", "report_id")
-        .join(people(tables), "patient_id", "left")
+        .join(people(tx), "patient_id", "left")
         .join(deviations, "report_id", "left")
-        .withColumns({"base_age": base_age, "features": features})
-        .select("report_id", "report_date", "biological_age", "age", "base_age", "features")
+        .withColumn("base_age", F.coalesce(age, F.lit(ASSUMED_AGE)))
+        .select("report_id", "report_date", "biological_age", "age", "sex", "base_age", "cells")
     )
+    person = [F.col("base_age"), age.isNull(), is_true(sex == "M"), is_true(sex == "F")]
+    own_cells = [
+        F.struct(F.lit(index).alias("index"), value.cast("double").alias("value"))
+        for index, value in enumerate(person)
+    ]
+    cells = F.concat(F.array(*own_cells), F.coalesce("cells", F.array()))
+    return stage_features(tx, reports, cells, PERSON_FEATURES + biomarkers.count())
 
 
 def fit_biological_age(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) -> DataFrame:
@@ -62,9 +79,8 @@ def fit_biological_age(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) ->
     ``biological_age_fits`` gets the saved model's path, its biomarkers, and its held-out error
     beside that of predicting the true age. With nothing to learn from, that is the prediction.
     """
-    biomarkers = feature_names(tx.read("biomarker_thresholds"), "name")
-    reports = tx.stage(age_features(tx, biomarkers))
-    reports = reports.withColumn("features", array_to_vector("features"))
+    biomarkers = feature_index(tx.read("biomarker_thresholds"), "name", first=PERSON_FEATURES)
+    reports = age_features(tx, biomarkers)
     label, held_out = F.col("biological_age").cast("double"), F.col("report_date") >= hold_out_from
     training = reports.filter(~held_out & label.isNotNull()).select(
         "features",
@@ -81,13 +97,14 @@ def fit_biological_age(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) ->
     predicted = F.round(F.col("base_age") + F.col("prediction"), PLACES)
     errors = scored.dropna(subset=["biological_age", "age"]).agg(
         F.lit(path).cast("string").alias("model_path"),
-        F.lit(biomarkers).cast("array<string>").alias("biomarkers"),
         F.count("*").alias("held_out_reports"),
         F.avg(F.abs(predicted - label)).alias("model_error"),
         F.avg(F.abs(F.col("age") - label)).alias("baseline_error"),
     )
     predictions = scored.select("report_id", "biological_age", predicted.alias("predicted_age"))
-    tx.write(append={FITS: errors}, replace={PREDICTIONS: predictions})
+    names = biomarkers.agg(F.sort_array(F.collect_list("name"))).scalar()
+    fit = errors.withColumn("biomarkers", names)
+    tx.write(append={FITS: fit}, replace={PREDICTIONS: predictions})
     return tx.read(PREDICTIONS)
 
 

@@ -1,45 +1,48 @@
-"""What the models share: feature vectors, the hold-out date and where fitted models are kept."""
+"""What the models share: sparse features, the hold-out date and where fitted models are kept."""
 
 import uuid
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from labmart.sources import Transaction
 
 # Reports from this day on are held out: they are predicted, and never learnt from.
 HOLD_OUT_FROM = date(2025, 10, 1)
 
-# Spark solves a linear model exactly, in one pass, up to 4,096 features.
-MAX_FEATURES = 4_000
-
 # Sums over partitions differ in their last bits from run to run. Rounding hides that.
 PLACES = 6
 
 
-def feature_names(thresholds: DataFrame, column: str) -> list[str]:
-    """The different non-null values of a catalogue column, in order, each to become a feature."""
-    values = thresholds.select(column).dropna().distinct().take(MAX_FEATURES + 1)
-    if len(values) > MAX_FEATURES:
-        raise ValueError(f"The catalogue has more than {MAX_FEATURES} values of {column}.")
-    return sorted(value for (value,) in values)
-
-
-def spread(
-    rows: DataFrame, key: str, by: str, names: Sequence[str], **aggregates: Column
-) -> DataFrame:
-    """Per ``key``, each aggregate as an array with one number per name, 0 where it has no rows."""
-    pivoted = rows.groupBy(key).pivot(by, list(names)).agg(*aggregates.values())
-    # Names are free text, so the pivot's columns are addressed by position.
-    cells = [f"cell_{index}" for index in range(len(names) * len(aggregates))]
-    arrays = [
-        F.array(*cells[offset :: len(aggregates)]).cast("array<double>").alias(name)
-        for offset, name in enumerate(aggregates)
-    ]
-    return pivoted.toDF(key, *cells).fillna(0).select(key, *arrays)
+def feature_index(thresholds: DataFrame, column: str, first: int = 0) -> DataFrame:
+    """Each different non-null value of a catalogue column, in order, with its ``index``."""
+    index = F.row_number().over(Window.orderBy(column)) + (first - 1)
+    return thresholds.select(column).dropna().distinct().withColumn("index", index)
+
+
+def stage_features(tx: Transaction, rows: DataFrame, cells: Column, size: int) -> DataFrame:
+    """Stage ``rows`` with sparse ``features``, from ``cells`` of ``index`` and ``value`` in order.
+
+    SQL has no function that makes a sparse vector. So its fields are written as a struct, and read
+    back as the vector that Spark stores in just that way.
+    """
+    fields = F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        cells["index"].alias("indices"),
+        cells["value"].alias("values"),
+    )
+    as_vectors = StructType([*rows.schema, StructField("features", VectorUDT())])
+    return tx.stage(rows.withColumn("features", fields), read_as=as_vectors)
+
+
+def ordered_cells() -> Column:
+    """The aggregate that gathers a group's ``index`` and ``value`` pairs."""
+    return F.sort_array(F.collect_list(F.struct("index", "value"))).alias("cells")
 
 
 def save_model(tx: Transaction, name: str, model: Model) -> str:

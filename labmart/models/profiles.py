@@ -1,13 +1,12 @@
 """Data-driven segments: patients with similar patterns of low and high biomarkers."""
 
-from collections.abc import Sequence
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labmart.models.common import feature_names, spread
+from labmart.models.common import feature_index, ordered_cells, stage_features
 from labmart.operators.joins import broadcast_if_small
 from labmart.schemas import ABOVE_OPTIMAL, BELOW_OPTIMAL
 from labmart.sources import Transaction, trial_store
@@ -20,30 +19,31 @@ PATIENTS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 8
 
 
-def patient_profiles(measured: DataFrame, categories: Sequence[str]) -> DataFrame:
-    """Each patient's ``profile``: per category, the share of high values minus that of low ones."""
+def patient_profiles(measured: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each patient's ``cells``: per category, the share of high values minus that of low ones."""
     status = F.col("status")
     lean = F.when(status == ABOVE_OPTIMAL, 1).when(status == BELOW_OPTIMAL, -1).otherwise(0)
-    categorised = measured.filter(F.col("category").isNotNull())
-    profiles = spread(
-        categorised, "patient_id", "category", categories, profile=F.avg(lean), counts=F.count(lean)
+    return (
+        measured.join(broadcast_if_small(categories), "category")
+        .groupBy("patient_id", "index")
+        .agg(F.avg(lean).alias("value"), F.count("*").alias("measurements"))
+        .groupBy("patient_id")
+        .agg(F.sum("measurements").alias("measurements"), ordered_cells())
+        .withColumn("cells", F.filter("cells", lambda cell: cell["value"] != 0))
     )
-    measured_in_all = _total(F.col("counts")).cast("bigint")
-    return profiles.select("patient_id", measured_in_all.alias("measurements"), "profile")
 
 
 def assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Add each profile's k-means ``cluster``. Without two different profiles there is only one."""
-    patients, varied = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
+    patients, varied = profiles.agg(F.count("*"), F.min("cells") != F.max("cells")).first()
     if not varied:
         return profiles.withColumn("cluster", F.lit(0))
-    vectors = profiles.withColumn("features", array_to_vector("profile"))
     # The first centres are drawn per partition. A layout that depends only on the patients makes
     # the draw, and so the clusters, the same on any cluster and for any file layout.
     partitions = max(MIN_PARTITIONS, patients // PATIENTS_PER_PARTITION)
-    laid_out = vectors.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
+    laid_out = profiles.repartition(partitions, "patient_id").sortWithinPartitions("patient_id")
     kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, predictionCol="cluster")
-    return kmeans.fit(laid_out).transform(vectors).drop("features")
+    return kmeans.fit(laid_out).transform(profiles)
 
 
 def cluster_patients(tx: Transaction, clusters: int = 5, seed: int = 7) -> DataFrame:
@@ -51,21 +51,21 @@ def cluster_patients(tx: Transaction, clusters: int = 5, seed: int = 7) -> DataF
 
     ``patient_clusters`` gets each cluster's size and mean profile.
     """
-    categories = feature_names(tx.read("biomarker_thresholds"), "category")
-    profiles = tx.stage(patient_profiles(measurements(tx), categories))
+    categories = feature_index(tx.read("biomarker_thresholds"), "category")
+    profiles = patient_profiles(measurements(tx), categories)
+    profiles = stage_features(tx, profiles, F.col("cells"), categories.count())
     assigned = assign_clusters(profiles, clusters, seed)
-    means = [F.avg(F.col("profile")[index]) for index in range(len(categories))]
-    tx.replace(
-        CLUSTERS,
-        assigned.groupBy("cluster").agg(
-            F.count("*").alias("patients"),
-            F.lit(categories).cast("array<string>").alias("categories"),
-            F.array(*means).cast("array<double>").alias("mean_profile"),
-        ),
+    described = assigned.groupBy("cluster").agg(
+        F.count("*").alias("patients"),
+        vector_to_array(Summarizer.mean(F.col("features"))).alias("mean_profile"),
     )
-    squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
+    names = categories.agg(F.sort_array(F.collect_list("category"))).scalar()
+    tx.replace(CLUSTERS, described.withColumn("categories", names))
+    profile = vector_to_array(F.col("features"))
+    squares = F.zip_with(profile, "mean_profile", lambda own, mean: (own - mean) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
     members = assigned.join(broadcast_if_small(tx.read(CLUSTERS)), "cluster").select(
-        "patient_id", "measurements", "cluster", _total(squares).alias("squared_distance")
+        "patient_id", "measurements", "cluster", distance.alias("squared_distance")
     )
     tx.replace(MEMBERS, members)
     return tx.read(MEMBERS)
@@ -75,7 +75,3 @@ def patient_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments found in the data: each patient's, and how typical of it they are."""
     with trial_store(spark, data_dir).transaction() as tx:
         return cluster_patients(tx)
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

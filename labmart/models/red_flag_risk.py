@@ -93,7 +93,7 @@ def fit_red_flag_risk(tx: Transaction, hold_out_from: date = HOLD_OUT_FROM) -> D
         scored = model.transform(reports.filter(held_out)).withColumn("risk", risk)
 
     labelled = scored.dropna(subset="label")
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
     quality = labelled.agg(
         F.lit(path).cast("string").alias("model_path"),
         F.count("*").alias("held_out_reports"),

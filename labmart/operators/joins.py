@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from labmart.files import input_bytes
 
 SMALL_BYTES = 8 * 1024**2
-BROADCAST_KEYS = 1_000_000
+BROADCAST_KEY_BYTES = 64 * 1024**2
+ROW_OVERHEAD_BYTES = 32
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -15,12 +16,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     Spark estimates a join's size as the product of its inputs, so it would shuffle a huge table
     to meet two joined rule tables. ``lookup`` must not have more rows than its files hold.
     """
-    return F.broadcast(lookup) if 0 < input_bytes(lookup) <= SMALL_BYTES else lookup
+    return F.broadcast(lookup) if input_bytes(lookup) <= SMALL_BYTES else lookup
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark a frame of keys for broadcast if they are few. They should be cheap to count."""
-    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+    """The distinct rows of a frame of keys, marked for broadcast if they take little room."""
+    return F.broadcast(keys.distinct()) if _are_few(keys) else keys.distinct()
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that do not match ``keys``, with their columns in order."""
+    return rows.join(broadcast_if_few(keys), keys.columns, "left_anti").select(rows.columns)
 
 
 def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
@@ -28,8 +34,16 @@ def narrowed(stored: DataFrame, keys: DataFrame) -> DataFrame:
 
     Spark cannot broadcast the kept side of an outer or anti join, so looking up a small batch would
     shuffle the whole table. If the keys are few, they filter the table as it is scanned instead.
-    They are counted first, so they should be cheap to read.
     """
-    if input_bytes(stored) <= SMALL_BYTES or keys.count() > BROADCAST_KEYS:
+    if input_bytes(stored) <= SMALL_BYTES or not _are_few(keys):
         return stored
-    return stored.join(F.broadcast(keys), keys.columns, "left_semi").select(stored.columns)
+    wanted = F.broadcast(keys.distinct())
+    return stored.join(wanted, keys.columns, "left_semi").select(stored.columns)
+
+
+def _are_few(keys: DataFrame) -> bool:
+    """Keys from small files are. Others are measured, so they should be cheap to read."""
+    if input_bytes(keys) <= SMALL_BYTES:
+        return True
+    size = F.octet_length(F.concat_ws("", *keys.columns)) + ROW_OVERHEAD_BYTES
+    return (keys.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_KEY_BYTES

@@ -1,21 +1,14 @@
-"""Gapless surrogate keys without a global sort.
+"""Gapless surrogate keys without a global sort. A retried task gives the keys that it first did."""
 
-Both ways number rows from ``after + 1`` in a new bigint column, and give a retried task the same
-keys as its first attempt.
-"""
-
-from itertools import accumulate
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labmart.operators.frames import literal_rows
-from labmart.operators.joins import BROADCAST_KEYS
-
 BUCKETS_PER_PARTITION = 16
 MAX_BUCKETS = 8_192
 
-# From one row per bucket to an array that holds, for each bucket, the rows in all earlier ones.
+# From one row per bucket to an array that holds, for each bucket, the keys of all earlier ones.
 _OFFSETS = """
     aggregate(
         sort_array(collect_list(struct(_bucket, size))),
@@ -25,41 +18,28 @@ _OFFSETS = """
 """
 
 
-def number_by_hash(rows: DataFrame, natural_key: str, name: str, after: int = 0) -> DataFrame:
-    """Number any rows, lazily: if nothing uses the key, the optimizer drops all of this work.
+def number_by_hash(
+    rows: DataFrame, natural_key: Sequence[str], name: str, after: int = 0, size: str = "1"
+) -> DataFrame:
+    """Number rows from ``after + 1``, lazily: if nothing uses the key, the work is dropped.
 
     Rows are hashed by their unique ``natural_key`` into evenly filled buckets and numbered within
     each, starting where the earlier buckets end. This reads ``rows`` twice and shuffles them once.
+    Given a ``size`` column, each row reserves that many numbers and gets the last of them.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = min(partitions * BUCKETS_PER_PARTITION, MAX_BUCKETS)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(natural_key), F.lit(buckets)))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.hash(*natural_key), F.lit(buckets)))
     offsets = (
-        bucketed.selectExpr("_bucket", "1 AS size")
+        bucketed.selectExpr("_bucket", f"{size} AS size")
         .union(spark.range(buckets, numPartitions=1).selectExpr("int(id)", "0"))
         .groupBy("_bucket")
         .agg(F.sum("size").alias("size"))
         .selectExpr(_OFFSETS)
         .scalar()
     )
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(natural_key))
+    so_far = Window.partitionBy("_bucket").orderBy(*natural_key)
+    place = F.sum(F.expr(size)).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     key = offsets[F.col("_bucket")] + F.col(name) + after
     return bucketed.withColumn(name, place).withColumn(name, key).drop("_bucket")
-
-
-def number_by_position(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Number rows just read from one folder of Parquet files by their place in those files.
-
-    No row is shuffled, so rows that lay together and compressed well stay together. One count per
-    file is fetched, which is less than the file listing that Spark holds anyway.
-    """
-    placed = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
-    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=after + 1))
-    first_keys = literal_rows(stored.sparkSession, starts, "_file string, _first bigint")
-    if len(sizes) <= BROADCAST_KEYS:
-        first_keys = F.broadcast(first_keys)
-    return placed.join(first_keys, "_file").select(
-        *stored.columns, (F.col("_first") + F.col("_row")).alias(name)
-    )

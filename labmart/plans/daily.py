@@ -2,14 +2,16 @@
 
 import logging
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labmart.ingest.analyses import ingest
 from labmart.ingest.landing import land
 from labmart.maintenance.deletions import THRESHOLD_CASCADE, delete_cascading, erase_rows
-from labmart.maintenance.retention import expire
+from labmart.maintenance.retention import expire_raw_input
 from labmart.maintenance.updates import UPDATABLE, apply_updates
 from labmart.operators.frames import latest_instant, row_counts
 from labmart.schemas import OPERATIONAL, WAREHOUSE
@@ -18,12 +20,17 @@ from labmart.warehouse.refresh import refresh
 
 log = logging.getLogger(__name__)
 
+APPLIED = "applied_change_requests"
+
 
 def run_day(store: Store, submissions: DataFrame, requests: DataFrame, now: datetime) -> None:
     """Ingest, update, delete, expire and refresh, in that order, as of the cut-off time ``now``.
 
     Each stage is published together with a note that it is done for this ``now``. Run again with
     the same ``now`` after a stop, and the day continues at the first stage that is not.
+
+    A missed day can be run after later ones. Their updates, which ``applied_change_requests``
+    keeps, then still win over its own.
     """
 
     def take_in(tx: Transaction) -> None:
@@ -31,8 +38,12 @@ def run_day(store: Store, submissions: DataFrame, requests: DataFrame, now: date
         ingest(tx, submissions)
 
     def update(tx: Transaction) -> None:
+        updates = requests.filter(F.col("op") == "update").withColumn("cut_off", F.lit(now))
+        tx.create(APPLIED, like=updates)
+        later = tx.read(APPLIED).filter(F.col("cut_off") > now).join(updates, "row_id", "left_semi")
         for table in UPDATABLE:
-            apply_updates(tx, requests, table)
+            apply_updates(tx, updates.unionByName(later).drop("cut_off"), table)
+        tx.append(APPLIED, updates)
 
     def delete(tx: Transaction) -> None:
         erase_rows(tx, requests)
@@ -42,15 +53,18 @@ def run_day(store: Store, submissions: DataFrame, requests: DataFrame, now: date
         "ingest": take_in,
         "update": update,
         "delete": delete,
-        "expire": lambda tx: expire(tx, now),
+        "expire": lambda tx: expire_raw_input(tx, now),
         "refresh": refresh,
     }
-    for name, stage in stages.items():
-        with store.transaction() as tx:
-            if tx.claim(f"daily/{name}", int(now.timestamp())):
-                stage(tx)
-            else:
-                log.info("Stage %s is already done as of %s.", name, now)
+
+    def unless_done(tx: Transaction, number: int, name: str) -> None:
+        if tx.claim(f"daily/{now.astimezone(UTC).isoformat()}", number):
+            stages[name](tx)
+        else:
+            log.info("Stage %s is already done as of %s.", name, now)
+
+    for number, name in enumerate(stages):
+        store.run(partial(unless_done, number=number, name=name))
     store.purge()
 
 

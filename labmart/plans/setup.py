@@ -11,21 +11,15 @@ from labmart.operators.frames import stack
 from labmart.rules.editions import merge_catalog
 from labmart.rules.recommendations import add_default_recommendations
 from labmart.schemas import OPERATIONAL, Table
-from labmart.sources import Database, Store, Tables, open_tables, trial_store
-from labmart.sources.catalog import LAYERS, create_tables
+from labmart.sources import Store, open_tables, trial_store
+from labmart.sources.catalog import LAYERS
+from labmart.sources.loading import load_tables
 from labmart.warehouse.refresh import refresh
 from labmart.warehouse.views import deficiency_view
 
 log = logging.getLogger(__name__)
 
 
-def load_tables(store: Store, source: Tables | Database) -> None:
-    """Copy the operational tables that the store lacks from ``source``, unchanged and unchecked."""
-    with store.transaction() as tx:
-        absent = [table.name for table in OPERATIONAL if not tx.has(table.name)]
-        tx.write(replace={name: source.read(name) for name in absent})
-
-
 def seed(store: Store, catalog: DataFrame, submissions: DataFrame) -> DataFrame:
     """Load rules, default recommendations and analyses as one unit; count what each table gained.
 
@@ -53,7 +47,7 @@ def bootstrap(store: Store, catalog: DataFrame, submissions: DataFrame, prefix:
 
     No stage has a further effect when repeated, so after a stop it is enough to run this again.
     """
-    create_tables(store, prefix)
+    store.serve(prefix)
     with store.transaction() as tx:
         merge_catalog(tx, catalog)
         add_default_recommendations(tx)
@@ -61,7 +55,6 @@ def bootstrap(store: Store, catalog: DataFrame, submissions: DataFrame, prefix:
         ingest(tx, submissions)
     with store.transaction() as tx:
         refresh(tx)
-    create_tables(store, prefix)
     log.info("The store at %s is ready.", store.root)
 
 
@@ -70,10 +63,10 @@ def create_store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The creation runs before and after the load, as it would on every start of a deployment.
     """
-    store, prefix = trial_store(spark), _trial_prefix()
-    create_tables(store, prefix)
+    store, prefix = trial_store(spark), trial_prefix()
+    store.serve(prefix)
     load_tables(store, open_tables(spark, data_dir))
-    create_tables(store, prefix)
+    store.serve(prefix)
 
     def describe(layer: str, table: Table) -> DataFrame:
         rows = spark.table(f"{prefix}{layer}.{table.name}")
@@ -99,7 +92,7 @@ def bootstrap_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per measured biomarker, read from the published star.
     """
     store, feeds = trial_store(spark), open_tables(spark, data_dir)
-    bootstrap(store, feeds.read("rule_catalog"), feeds.read("submissions"), _trial_prefix())
+    bootstrap(store, feeds.read("rule_catalog"), feeds.read("submissions"), trial_prefix())
     star = store.snapshot()
     fact, biomarkers = star.read("fact_biomarker_measurement"), star.read("dim_biomarker")
     patients = (
@@ -111,5 +104,6 @@ def bootstrap_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return deficiency_view(fact, biomarkers).drop("red_flags").join(patients, "biomarker")
 
 
-def _trial_prefix() -> str:
+def trial_prefix() -> str:
+    """A prefix for the catalog namespaces of a trial store, which no other store has."""
     return f"trial_{uuid.uuid4().hex}_"

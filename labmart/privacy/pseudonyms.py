@@ -1,7 +1,6 @@
 """Replacing senders' patient references by pseudonyms that only the secret's holder can link."""
 
 import hmac
-import logging
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 from labmart.functions.identifiers import uuid_from_hex
 from labmart.sources import Transaction, trial_store
 
-log = logging.getLogger(__name__)
-
 DEIDENTIFIED = "deidentified_submissions"
 
 PREFIX = "anon_"
@@ -20,7 +17,6 @@ MAX_DIGITS = 35
 
 # Spark hides settings with "secret" in their name from its logs.
 SECRET_SETTING = "spark.labmart.pseudonym.secret"
-TRIAL_SECRET = "public, for trial runs only"
 
 
 class PseudonymCollision(RuntimeError):
@@ -33,6 +29,8 @@ def keyed_digest(text: Column, secret: str) -> Column:
     This is a pandas UDF on purpose: built from SQL functions, the secret would be a literal in
     the query plan, which Spark copies to its event log.
     """
+    if not secret:
+        raise ValueError(f"Pseudonyms need a secret. Pass one, or set {SECRET_SETTING}.")
     key = secret.encode()
 
     @F.pandas_udf("string")
@@ -106,11 +104,9 @@ def pseudonymize_patients(
 ) -> DataFrame:
     """The pseudonym and id under which each sender's submissions are written out.
 
-    Without ``secret``, it is read from the setting ``spark.labmart.pseudonym.secret``.
+    Without ``secret``, it is read from the setting ``spark.labmart.pseudonym.secret``. With
+    neither, the job refuses to run.
     """
-    secret = secret or spark.conf.get(SECRET_SETTING, None)
-    if not secret:
-        log.warning("%s is not set, so these pseudonyms protect nobody.", SECRET_SETTING)
-        secret = TRIAL_SECRET
+    secret = secret or spark.conf.get(SECRET_SETTING, "")
     with trial_store(spark, data_dir).transaction() as tx:
         return deidentify(tx, tx.read("submissions"), secret)

@@ -1,21 +1,98 @@
-"""Holding stored tables to every declared rule, for rows that were loaded unchecked."""
+"""Holding stored tables to every declared rule, for rows that were loaded unchecked.
+
+The rules are ``required``, ``malformed`` (a UUID), ``too_long``, ``range``, ``list``, ``unique``
+and ``link``. Each applies by itself, null breaks only the first, and a row that breaks one still
+serves as a parent.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labmart.functions.constraints import not_allowed, too_long
+from labmart.functions.text_forms import has_form
 from labmart.operators.frames import stack
-from labmart.operators.integrity import check_keys, check_values
-from labmart.schemas import OPERATIONAL, Table
+from labmart.schemas import OPERATIONAL, TABLES, UUID, Field, Table
 from labmart.sources import Tables, open_tables
 
+_RULE = ["table_name", "column_name", "rule"]
+
+
+def violations(tables: Tables, layer: Sequence[Table] = OPERATIONAL) -> DataFrame:
+    """Per ``row_key``, column and rule that it breaks: how many rows with that key break it.
+
+    Every row that shares a unique value breaks ``unique``, and every orphan breaks ``link``.
+    """
+    offences = stack(
+        found.withColumn("table_name", F.lit(table.name))
+        for table in layer
+        for found in _offences(tables, table)
+    )
+    return offences.groupBy("table_name", "row_key", "column_name", "rule").agg(
+        F.count("*").alias("row_count")
+    )
+
 
 def audit_layer(tables: Tables, layer: Sequence[Table]) -> DataFrame:
     """One row per rule of the layer's tables, with the rows checked and those that break it."""
-    values = [check_values(tables.read(table.name), table) for table in layer]
-    return stack([*values, check_keys(tables, layer)])
+    checked = stack(_checked(tables.read(table.name), table) for table in layer)
+    broken = violations(tables, layer).groupBy(_RULE).agg(F.sum("row_count").alias("violations"))
+    return checked.join(broken, _RULE, "left").fillna(0)
 
 
 def audit_store_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the operational tables keep each of their declared rules: one row per rule."""
     return audit_layer(open_tables(spark, data_dir), OPERATIONAL)
+
+
+def _value_rules(field: Field) -> dict[str, Column]:
+    """The rules that a value can break by itself, each with the condition under which it does."""
+    value, rules = F.col(field.name), {}
+    if field.required:
+        rules["required"] = value.isNull()
+    if field.type == UUID:
+        rules["malformed"] = ~has_form(UUID, value)
+    if field.max_length:
+        rules["too_long"] = too_long(field, value)
+    if field.between or field.one_of:
+        rules["range" if field.between else "list"] = not_allowed(field, value)
+    return rules
+
+
+def _offences(tables: Tables, table: Table) -> list[DataFrame]:
+    """One row per row and rule that it breaks: from one scan for values, and a join per key."""
+    rows, row_key = tables.read(table.name), F.col(table.key).cast("string").alias("row_key")
+    broken = [
+        F.when(condition, F.struct(*_named(field, rule)))
+        for field in table.fields
+        for rule, condition in _value_rules(field).items()
+    ]
+    found = [rows.select(row_key, F.inline(F.array_compact(F.array(*broken))))]
+    for field in table.unique_fields:
+        shared = rows.groupBy(field.name).count().filter(F.col("count") > 1)
+        sharing = rows.join(shared, field.name, "left_semi")
+        found.append(sharing.select(row_key, *_named(field, "unique")))
+    for field in table.links:
+        parents = tables.read(field.parent).select(TABLES[field.parent].key).toDF(field.name)
+        orphans = rows.dropna(subset=field.name).join(parents, field.name, "left_anti")
+        found.append(orphans.select(row_key, *_named(field, "link")))
+    return found
+
+
+def _checked(rows: DataFrame, table: Table) -> DataFrame:
+    counts = [
+        F.struct(
+            *_named(field, rule),
+            F.count("*" if rule == "required" else field.name).alias("checked"),
+        )
+        for field in table.fields
+        for rule in (*_value_rules(field), field.unique and "unique", field.parent and "link")
+        if rule
+    ]
+    counted = rows.agg(F.array(*counts).alias("counts"))
+    return counted.select(F.lit(table.name).alias("table_name"), F.inline_outer("counts"))
+
+
+def _named(field: Field, rule: str) -> tuple[Column, Column]:
+    return F.lit(field.name).alias("column_name"), F.lit(rule).alias("rule")

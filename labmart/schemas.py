@@ -47,15 +47,23 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named list of fields. In the store's tables the first field is the primary key."""
+    """A named list of fields. In the store's tables the first field is the primary key.
+
+    ``bookkeeping`` fields are in the table's files for the jobs that maintain it, and not shown.
+    """
 
     name: str
     comment: str
     fields: tuple[Field, ...]
+    bookkeeping: tuple[Field, ...] = ()
 
     def __getitem__(self, column: str) -> Field:
         return self.fields[self.columns.index(column)]
 
+    @property
+    def as_stored(self) -> "Table":
+        return Table(self.name, self.comment, self.fields + self.bookkeeping)
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -273,6 +281,8 @@ FACT_MEASUREMENT = Table(
         Field("is_optimal", "smallint"),
         Field("is_red_flag", "smallint"),
     ),
+    # Tells the results of one analysis apart, so that none is merged twice.
+    bookkeeping=(Field("result_hash", "bigint"),),
 )
 
 RULE_CATALOG = Table(
@@ -369,12 +379,40 @@ METRIC_SAMPLES = Table(
     ),
 )
 
+REPORT_DOCUMENTS = Table(
+    "report_documents",
+    "Uploaded lab reports, usually PDFs",
+    (
+        Field("document_id", "bigint", required=True),
+        Field("received_at", "timestamp", required=True),
+        Field("patient_ref", "string"),
+        Field("content", "binary"),
+    ),
+)
+
 # The side table that keeps the table name, id and cause of every row ever deleted.
 DELETED = "deleted_rows"
 
+# The side tables that hold raw input, each row with the time at which it was received.
+LANDED = "landed_submissions"
+ACCEPTED = "accepted_submissions"
+REFUSED = "refused_submissions"
+UPLOADS = "landed_documents"
+EXTRACTED = "extracted_submissions"
+REFUSED_DOCUMENTS = "refused_documents"
+RAW_INPUT = (LANDED, ACCEPTED, REFUSED, UPLOADS, EXTRACTED, REFUSED_DOCUMENTS)
+
 # Within a layer, parents come before their children.
 OPERATIONAL = (THRESHOLDS, RED_FLAGS, RECOMMENDATIONS, PATIENTS, REPORTS, RESULTS)
 WAREHOUSE = (DIM_DATE, DIM_PATIENT, DIM_BIOMARKER, DIM_LAB, FACT_ANALYSIS, FACT_MEASUREMENT)
-FEEDS = (RULE_CATALOG, SUBMISSIONS, CHANGE_REQUESTS, IMPORT_ROWS, HTTP_REQUESTS, METRIC_SAMPLES)
+FEEDS = (
+    RULE_CATALOG,
+    SUBMISSIONS,
+    CHANGE_REQUESTS,
+    IMPORT_ROWS,
+    HTTP_REQUESTS,
+    METRIC_SAMPLES,
+    REPORT_DOCUMENTS,
+)
 
 TABLES = {table.name: table for table in (*OPERATIONAL, *WAREHOUSE, *FEEDS)}

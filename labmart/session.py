@@ -16,8 +16,14 @@ Result = TypeVar("Result")
 # by itself, but unless forced it declines whenever a later step would then need its own shuffle.
 SKEW_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
-SESSION_SETTINGS = {
+READ_SETTINGS = {
     **SKEW_SETTINGS,
+    # A few years of monthly folders are listed sooner directly than by a job started for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
+SESSION_SETTINGS = {
+    **READ_SETTINGS,
     # Beyond 2,000 shuffle partitions block sizes are averaged, which would hide hot partitions.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Unlike the default encoding, this one has the statistics that let time filters skip files.
@@ -70,3 +76,8 @@ def concurrently(
     with ThreadPoolExecutor(len(items)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like ``concurrently``, for actions that are not alike."""
+    return concurrently(spark, lambda action: action(), actions)

@@ -1,15 +1,9 @@
 """Where tables live: Parquet folders, the store, the Spark catalog and relational databases."""
 
 from labmart.sources.database import Database
-from labmart.sources.store import (
-    Store,
-    Transaction,
-    WriteConflict,
-    open_source,
-    open_tables,
-    trial_store,
-)
+from labmart.sources.store import Store, WriteConflict, open_source, open_tables, trial_store
 from labmart.sources.tables import Tables
+from labmart.sources.transaction import Transaction
 
 __all__ = [
     "Database",

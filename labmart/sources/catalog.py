@@ -1,12 +1,15 @@
-"""The store's two layers as namespaces and tables in the Spark catalog, for SQL and BI tools."""
+"""The store's two layers as namespaces in the Spark catalog, for SQL and BI tools.
 
-import hashlib
+Each table is offered as a lasting view of its published folders. Unlike a table with a location, a
+view is switched in one statement, and no session caches which files it had.
+"""
 
-from pyspark.sql import SparkSession
+import re
+from collections.abc import Collection
 
 from labmart import files
-from labmart.schemas import OPERATIONAL, UUID, WAREHOUSE, Field, Table
-from labmart.sources.store import Store
+from labmart.schemas import OPERATIONAL, WAREHOUSE, Table
+from labmart.sources.tables import Tables
 
 LAYERS = {"oltp": OPERATIONAL, "warehouse": WAREHOUSE}
 LAYER_COMMENTS = {
@@ -14,77 +17,68 @@ LAYER_COMMENTS = {
     "warehouse": "Dimensions and facts for population analytics",
 }
 
+DEFICIENCY_VIEW = "vw_deficiency_frequency"
+
+# One row per biomarker is too little to be worth sampling for a distributed sort.
+DEFICIENCY_FREQUENCY = """
+    SELECT /*+ REPARTITION(1) */ name AS biomarker, category, measurements, below_optimal,
+        CAST(round(CAST(below_optimal AS decimal(18,0)) * 100 / measurements, 1) AS decimal(4,1))
+            AS pct_below_optimal,
+        red_flags
+    FROM (
+        SELECT biomarker_key, count(*) AS measurements, sum(is_below_optimal) AS below_optimal,
+            sum(is_red_flag) AS red_flags
+        FROM {fact}
+        GROUP BY biomarker_key
+    )
+    JOIN {biomarkers} USING (biomarker_key)
+    ORDER BY pct_below_optimal DESC, biomarker
+"""
 
-def create_tables(store: Store, prefix: str = "") -> None:
-    """Create both namespaces and all twelve tables where absent, showing the published rows.
 
-    The tables are external, with one ``load_id`` partition per published folder, so the catalog
-    never deletes rows. Call this again after a job to let the catalog see that job's writes.
-    ``prefix`` goes before the namespace names, so that several stores can share a catalog.
-    """
-    _copy_single_files(store)
-    spark, snapshot = store.spark, store.snapshot()
-    for layer, tables in LAYERS.items():
+def show_in_catalog(tables: Tables, root: str, prefix: str, names: Collection[str]) -> None:
+    """Point the named tables at their rows in ``tables``, and create whatever is absent."""
+    spark = tables.spark
+    for layer, members in LAYERS.items():
         spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS `{prefix}{layer}`"
             f" COMMENT {_quoted(LAYER_COMMENTS[layer])}"
-            f" LOCATION {_quoted(f'{store.root}/namespaces/{layer}')}"
+            f" LOCATION {_quoted(f'{root}/namespaces/{layer}')}"
+        )
+        for table in (table for table in members if table.name in names):
+            name, query = f"`{prefix}{layer}`.{table.name}", _rows_of(table, tables, root)
+            if spark.catalog.tableExists(name):
+                spark.sql(f"ALTER VIEW {name} AS {query}")
+            else:
+                comment = _quoted(table.comment)
+                spark.sql(f"CREATE VIEW IF NOT EXISTS {name} COMMENT {comment} AS {query}")
+    warehouse = f"`{prefix}warehouse`"
+    if not spark.catalog.tableExists(f"{warehouse}.{DEFICIENCY_VIEW}"):
+        query = DEFICIENCY_FREQUENCY.format(
+            fact=f"{warehouse}.fact_biomarker_measurement", biomarkers=f"{warehouse}.dim_biomarker"
+        )
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {warehouse}.{DEFICIENCY_VIEW}"
+            f" COMMENT 'How often each biomarker is below its optimal band' AS {query}"
         )
-        for table in tables:
-            name = f"`{prefix}{layer}`.{table.name}"
-            spark.sql(_create_statement(name, table, f"{store.root}/tables/{table.name}"))
-            _point_at(spark, name, snapshot.paths.get(table.name, []))
-
-
-def _copy_single_files(store: Store) -> None:
-    """A partition must be a folder, so copy in the tables that were adopted as single files."""
-
-    def has_single_file(table: str) -> bool:
-        adopted = [path for path in tx.paths.get(table, []) if not path.startswith(store.root)]
-        return any(files.is_file(store.spark, path) for path in adopted)
-
-    with store.transaction() as tx:
-        names = [table.name for table in OPERATIONAL if has_single_file(table.name)]
-        tx.write(replace={name: tx.read(name) for name in names})
-
 
-def _create_statement(name: str, table: Table, location: str) -> str:
-    columns = ", ".join(
-        f"`{field.name}` {field.spark_type} COMMENT {_quoted(_rules(field))}"
-        for field in table.fields
-    )
-    return (
-        f"CREATE TABLE IF NOT EXISTS {name} ({columns}, load_id string) USING parquet"
-        f" PARTITIONED BY (load_id) COMMENT {_quoted(table.comment)} LOCATION {_quoted(location)}"
-    )
 
+def _rows_of(table: Table, tables: Tables, root: str) -> str:
+    def select(value: str) -> str:
+        cast = "CAST(" + value + " AS {0.spark_type}) AS `{0.name}`"
+        return f"SELECT {', '.join(map(cast.format, table.fields))}"
 
-def _point_at(spark: SparkSession, name: str, paths: list[str]) -> None:
-    wanted = {hashlib.sha256(path.encode()).hexdigest()[:32]: path for path in paths}
-    shown = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    present = {row.partition.removeprefix("load_id=") for row in shown}
-    stale = [f"PARTITION (load_id = '{load}')" for load in present - wanted.keys()]
-    missing = [
-        f"PARTITION (load_id = '{load}') LOCATION {_quoted(wanted[load])}"
-        for load in wanted.keys() - present
-    ]
-    if stale:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(stale)}")
-    if missing:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(missing)}")
+    home, paths = f"{root}/tables/{table.name}/", tables.paths.get(table.name, [])
+    own = [path.removeprefix(home) for path in paths if path.startswith(home)]
+    patterns = [_escaped(files.qualified(tables.spark, p)) for p in paths if not p.startswith(home)]
+    if own:
+        patterns.append(_escaped(home) + "{" + ",".join(own) + "}")
+    scans = [f"{select('`{0.name}`')} FROM parquet.`{pattern}`" for pattern in patterns]
+    return " UNION ALL ".join(scans) or f"{select('NULL')} WHERE false"
 
 
-def _rules(field: Field) -> str:
-    rules = [
-        field.type == UUID and "UUID",
-        field.required and "never null",
-        field.unique and "unique",
-        field.max_length and f"at most {field.max_length} characters",
-        field.between and "from {} to {}".format(*field.between),
-        field.one_of and f"one of {', '.join(field.one_of)}",
-        field.parent and f"refers to {field.parent}",
-    ]
-    return "; ".join(rule for rule in rules if rule)
+def _escaped(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path).replace("`", "``")
 
 
 def _quoted(text: str) -> str:

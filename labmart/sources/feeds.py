@@ -54,7 +54,7 @@ def commit_batches(
     apply_defaults(store.spark, STATE_SETTINGS)
 
     def commit(batch: DataFrame, number: int) -> None:
-        with store.transaction() as tx:
+        def job(tx: Transaction) -> None:
             if tx.claim(f"streams/{name}", number):
                 write(tx, batch)
             else:
@@ -63,6 +63,8 @@ def commit_batches(
             if (number + 1) % BATCHES_PER_COMPACTION == 0:
                 for table in tx.changed_tables():
                     tx.compact(table)
+
+        store.run(job)
         store.purge(READER_GRACE)
 
     return (

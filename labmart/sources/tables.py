@@ -6,10 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labmart.operators.frames import literal_rows
+from labmart.operators.joins import narrowed
 from labmart.schemas import FEEDS, OPERATIONAL, TABLES, WAREHOUSE, Table
-from labmart.session import SKEW_SETTINGS, apply_defaults
+from labmart.session import READ_SETTINGS, apply_defaults
+from labmart.sources.layout import LAYOUTS, Layout, holding, part_of
+
+# The columns by which ``Tables.located`` says where a row lies.
+FILE, ROW_IN_FILE = "_file", "_row_in_file"
 
 
 @dataclass
@@ -17,15 +24,16 @@ class Tables:
     """A set of tables at one moment: for each name, the Parquet paths that hold its rows.
 
     Tables that ``labmart.schemas`` does not declare, such as quarantines and job outputs, carry
-    their schema in ``schemas``.
+    their schema in ``schemas``, and in ``layouts`` their layout if they have one.
     """
 
     spark: SparkSession
     paths: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, str] = field(default_factory=dict)
+    layouts: dict[str, Sequence] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        apply_defaults(self.spark, SKEW_SETTINGS)
+        apply_defaults(self.spark, READ_SETTINGS)
 
     @staticmethod
     def in_folder(
@@ -41,25 +49,63 @@ class Tables:
     def all_paths(self) -> set[str]:
         return {path for paths in self.paths.values() for path in paths}
 
+    def layout(self, table: str) -> Layout | None:
+        return Layout(*self.layouts[table]) if table in self.layouts else LAYOUTS.get(table)
+
     def since(self, earlier: Tables) -> Tables:
         """These tables with only the rows that were written after an earlier moment."""
         known = earlier.all_paths()
         newer = {name: [p for p in paths if p not in known] for name, paths in self.paths.items()}
-        return Tables(self.spark, newer, self.schemas)
+        return Tables(self.spark, newer, self.schemas, self.layouts)
+
+    def read(
+        self, table: str, folders: Sequence[str] | None = None, bookkeeping: bool = False
+    ) -> DataFrame:
+        """A table's rows, or those in some of its ``folders``.
 
-    def read(self, table: str) -> DataFrame:
-        """A table's rows. Operational and warehouse tables start empty; others must exist."""
+        Operational and warehouse tables start empty; others must exist.
+        """
         if not self.has(table) and TABLES.get(table) not in OPERATIONAL + WAREHOUSE:
             raise LookupError(f"There is no table {table}, only: {', '.join(sorted(self.paths))}.")
-        schema = TABLES[table].ddl if table in TABLES else self.schemas[table]
-        paths = self.paths.get(table)
+        if table in TABLES:
+            schema = (TABLES[table].as_stored if bookkeeping else TABLES[table]).ddl
+        else:
+            schema = self.schemas[table]
+        paths = self.paths.get(table) if folders is None else folders
         if not paths:
-            # The limit lets the optimizer see that the table is empty and plan no scan for it.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def located(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """Like ``read``, with each row's file and its place in that file."""
+        rows = self.read(table, folders)
+        if self.paths.get(table) if folders is None else folders:
+            return with_place(rows)
+        return rows.withColumns({FILE: F.lit(""), ROW_IN_FILE: F.lit(0).cast("long")})
+
+    def folders_for(self, table: str, keys: DataFrame) -> list[str]:
+        """The folders that can hold rows like ``keys``, judged by the column of the table's layout.
+
+        Only part numbers are fetched, of which there are no more than periods or parts by key.
+        """
+        folders, layout = self.paths.get(table, []), self.layout(table)
+        if not (layout and layout.column in keys.columns and any(map(part_of, folders))):
+            return folders
+        return holding(folders, keys.agg(F.collect_set(F.expr(layout.part))).first()[0])
+
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """At least the rows that match ``keys``, from as few folders as the layout allows."""
+        return narrowed(self.read(table, self.folders_for(table, keys)), keys)
+
     def stored_schema(self, table: str) -> StructType:
         """The schema that a table's files have, as opposed to the one that ``read`` imposes."""
         if not self.paths.get(table):
             return self.read(table).schema
         return self.spark.read.parquet(*self.paths[table]).schema
+
+
+def with_place(stored: DataFrame) -> DataFrame:
+    """Add to rows just read from Parquet their file and their place in it."""
+    return stored.selectExpr(
+        "*", f"_metadata.file_path AS {FILE}", f"_metadata.row_index AS {ROW_IN_FILE}"
+    )

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from labmart.operators.joins import broadcast_if_small, narrowed
+from labmart.operators.joins import broadcast_if_few, broadcast_if_small
 from labmart.sources import Store, Transaction
 from labmart.sources.feeds import commit_batches, read_feed
+from labmart.sources.layout import by_key
 from labmart.streaming.replay import rehearse
 
 ALERTS = "red_flag_alerts"
@@ -40,7 +41,7 @@ def live_red_flag_alerts(store: Store, inbox: str) -> DataStreamWriter:
     reports = reports.withColumnRenamed("id", "report_id").select(_REPORT)
     with store.transaction() as tx:
         tx.create(WAITING, like=results)
-        tx.create(ARRIVED, like=reports)
+        tx.create(ARRIVED, like=reports, layout=by_key("report_id"))
         tx.create(ALERTS, like=alerts(results, reports, tx.read("red_flag_thresholds")))
     arrivals = results.unionByName(reports, allowMissingColumns=True)
     return commit_batches(store, ALERTS, arrivals, _raise_alerts)
@@ -54,10 +55,14 @@ def stream_red_flag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _raise_alerts(tx: Transaction, arrivals: DataFrame) -> None:
     arrivals = tx.stage(arrivals)
+    if arrivals.isEmpty():
+        return
     is_result = F.col("result_id").isNotNull()
     new_reports = arrivals.filter(~is_result).select(_REPORT)
     flagged = tx.read(WAITING).unionByName(arrivals.filter(is_result).select(_RESULT))
-    reports = narrowed(tx.read(ARRIVED).unionByName(new_reports), flagged.select("report_id"))
+    wanted = flagged.select("report_id")
+    known = tx.read(ARRIVED, tx.folders_for(ARRIVED, wanted)).unionByName(new_reports)
+    reports = tx.stage(known.join(broadcast_if_few(wanted), "report_id", "left_semi"))
     tx.write(
         append={
             ARRIVED: new_reports,

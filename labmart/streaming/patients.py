@@ -1,16 +1,20 @@
 """Keeping patients and their dimension current from change requests in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from labmart.functions.identifiers import derived_uuid
 from labmart.functions.numbers import is_true
 from labmart.functions.scoring import age_band
 from labmart.maintenance.deletions import UNFINISHED
 from labmart.maintenance.updates import is_set, net_effect, new_value, updated_columns
+from labmart.operators.joins import broadcast_if_few
 from labmart.schemas import PATIENTS
+from labmart.session import side_by_side
 from labmart.sources import Store, Transaction
 from labmart.sources.feeds import commit_batches, read_feed
+from labmart.sources.tables import FILE
 from labmart.streaming.replay import rehearse
 from labmart.warehouse.refresh import rebuild
 
@@ -20,7 +24,8 @@ def live_patient_changes(store: Store, inbox: str) -> DataStreamWriter:
 
     The state holds each patient's net change so far, so a late update neither overrides a newer one
     nor revives an erased patient. Rewriting all results is too much for a micro-batch, so erased
-    patients are noted in ``unfinished_erasures``, and the next erasure job removes the rest.
+    patients are noted in ``unfinished_erasures``, and the next erasure job removes the rest. If
+    the star has facts, an erased patient's key stays until then, in a row that says nothing else.
     """
     with store.transaction() as tx:
         if not tx.has("dim_patient"):
@@ -44,23 +49,38 @@ def stream_patient_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _merge_changes(tx: Transaction, changes: DataFrame) -> None:
     changes = tx.stage(changes)
+    ids, erased = changes.selectExpr("row_id AS id"), is_true(F.col("erased"))
 
-    def survivors(table: str, key: str) -> DataFrame:
-        joined = tx.read(table).join(changes, F.col(key) == F.col("row_id"), "left")
-        return joined.filter(~is_true(F.col("erased")))
+    def changed(rows: DataFrame, key: str) -> DataFrame:
+        return rows.join(changes, F.col(key) == F.col("row_id"), "left")
 
+    def patients(rows: DataFrame) -> DataFrame:
+        return changed(rows, "id").filter(~erased).withColumns(updated_columns(PATIENTS))
+
+    def dimension(rows: DataFrame) -> DataFrame:
+        described = _described(changed(rows, "patient_uuid"), erased)
+        return described if tx.has("fact_analysis") else described.filter(~erased)
+
+    if changes.isEmpty():
+        return
+    targets = tx.located("patients").join(broadcast_if_few(ids), "id", "left_semi")
+    targets = tx.stage(targets.select("id", "pseudonym", FILE))
+    begun = changed(targets, "id").filter(erased).select("id", "pseudonym")
+    side_by_side(
+        tx.spark,
+        lambda: tx.append(UNFINISHED, begun),
+        lambda: tx.rewrite("patients", targets, patients),
+        lambda: tx.rewrite_matching("dim_patient", ids.toDF("patient_uuid"), dimension),
+    )
+
+
+def _described(dimension: DataFrame, erased: Column) -> DataFrame:
     updated = updated_columns(PATIENTS)
-    described = {
-        "age_band": F.when(is_set("age"), age_band(new_value("age"))).otherwise(F.col("age_band")),
-        "sex": updated["sex"],
-        "segment": updated["segment"],
-    }
-    erased = changes.filter("erased").select(F.col("row_id").alias("id"))
-    begun = tx.read("patients").join(erased, "id", "left_semi").select("id", "pseudonym")
-    tx.write(
-        append={UNFINISHED: begun},
-        replace={
-            "patients": survivors("patients", "id").withColumns(updated),
-            "dim_patient": survivors("dim_patient", "patient_uuid").withColumns(described),
-        },
+    band = F.when(is_set("age"), age_band(new_value("age"))).otherwise(F.col("age_band"))
+    kept = {"pseudonym": F.col("pseudonym"), "age_band": band}
+    kept |= {name: updated[name] for name in ("sex", "segment")}
+    nobody = derived_uuid("erased", F.col("patient_key"))
+    return dimension.withColumns(
+        {name: F.when(~erased, value) for name, value in kept.items()}
+        | {"patient_uuid": F.when(erased, nobody).otherwise(F.col("patient_uuid"))}
     )

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from labmart.functions.dates import HOUR
 from labmart.functions.numbers import is_true
 from labmart.functions.requests import LATENCY_BOUNDS, bucket_quantile, is_timed, route
 from labmart.monitoring.samples import LATENCY_QUANTILE, LATENCY_RANGE, RATE_RANGE, TICK
 from labmart.sources import Store
 from labmart.sources.feeds import read_feed
+from labmart.sources.layout import by_time
 from labmart.streaming.replay import rehearse
 from labmart.streaming.tallies import tally_once
 
@@ -16,6 +18,9 @@ COUNTS = "live_request_counts"
 RATES = "live_request_rates"
 HISTOGRAMS = "live_latency_histograms"
 
+_BY_HOUR = by_time("ts", HOUR)
+_BY_WINDOW = by_time("window_start", HOUR)
+
 
 def live_request_counts(store: Store, inbox: str) -> DataStreamWriter:
     """Keep ``live_request_counts``: requests by method, route and status, and their time span."""
@@ -32,7 +37,7 @@ def live_request_counts(store: Store, inbox: str) -> DataStreamWriter:
         )
 
     feed = _requests(store, inbox, "method", "status")
-    return tally_once(store, COUNTS, feed, "request_id", "ts", tally, total)
+    return tally_once(store, COUNTS, feed, "request_id", tally, total, _BY_HOUR)
 
 
 def live_request_rates(store: Store, inbox: str) -> DataStreamWriter:
@@ -54,7 +59,7 @@ def live_request_rates(store: Store, inbox: str) -> DataStreamWriter:
         )
 
     feed = _requests(store, inbox, "status")
-    return tally_once(store, RATES, feed, "request_id", "ts", tally, total)
+    return tally_once(store, RATES, feed, "request_id", tally, total, _BY_HOUR, _BY_WINDOW)
 
 
 def live_latency(store: Store, inbox: str) -> DataStreamWriter:
@@ -83,7 +88,7 @@ def live_latency(store: Store, inbox: str) -> DataStreamWriter:
         return histograms.withColumn("p95_seconds", quantile)
 
     feed = _requests(store, inbox, "duration_s").filter(is_timed(duration))
-    return tally_once(store, HISTOGRAMS, feed, "request_id", "ts", tally, total)
+    return tally_once(store, HISTOGRAMS, feed, "request_id", tally, total, _BY_HOUR, _BY_WINDOW)
 
 
 def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from labmart.functions.dates import utc_date
+from labmart.functions.dates import DAY, utc_date
 from labmart.functions.numbers import is_true, rounded_percent
 from labmart.ingest.analyses import ingest, require_rules, score_entries
 from labmart.monitoring.volumes import advance_gauges
@@ -14,6 +14,7 @@ from labmart.rules.lookup import scoring_rules
 from labmart.schemas import BELOW_OPTIMAL
 from labmart.sources import Store, Transaction, open_tables
 from labmart.sources.feeds import commit_batches, read_feed
+from labmart.sources.layout import by_day, by_time
 from labmart.streaming.replay import rehearse
 from labmart.streaming.tallies import tally_once
 
@@ -29,7 +30,8 @@ def live_ingest(store: Store, inbox: str) -> DataStreamWriter:
 
     def ingest_batch(tx: Transaction, submissions: DataFrame) -> None:
         ingest(tx, submissions)
-        advance_gauges(tx, datetime.now(UTC))
+        if tx.changed_tables():
+            advance_gauges(tx, datetime.now(UTC))
 
     submissions = read_feed(store.spark, inbox, "submissions")
     return commit_batches(store, "ingest", submissions, ingest_batch)
@@ -58,7 +60,8 @@ def live_deficiency_frequency(store: Store, inbox: str) -> DataStreamWriter:
 
     feed = read_feed(store.spark, inbox, "submissions")
     feed = feed.select("submission_id", "received_at", "results")
-    return tally_once(store, FREQUENCIES, feed, "submission_id", "received_at", tally, total)
+    layouts = by_time("received_at", DAY), by_day("received_date")
+    return tally_once(store, FREQUENCIES, feed, "submission_id", tally, total, *layouts)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Spark's streaming ``dropDuplicates`` does not fit here. Without a watermark it keeps every id in its
 state for ever, and it sends all copies of a row to one task. Instead each batch is made distinct on
-the map side, and the ids seen so far are a table. A copy has its original's time, so a batch reads
-only the hours of that table in which it has rows itself.
+the map side, and the ids seen so far are a table. A copy has its original's time, and both the ids
+and the totals are laid out by period, so a batch opens only the periods in which it has rows.
 """
 
 from collections.abc import Callable
@@ -12,34 +12,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from labmart.functions.dates import HOUR, period_at
+from labmart.session import side_by_side
 from labmart.sources import Store, Transaction
 from labmart.sources.feeds import commit_batches
+from labmart.sources.layout import Layout
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def tally_once(
-    store: Store, table: str, stream: DataFrame, key: str, time: str, tally: Step, total: Step
+    store: Store,
+    table: str,
+    stream: DataFrame,
+    key: str,
+    tally: Step,
+    total: Step,
+    rows_by: Layout,
+    totals_by: Layout | None = None,
 ) -> DataStreamWriter:
     """Keep ``table`` equal to ``total(tally(rows))`` for the stream's rows with distinct ``key``.
 
     ``tally`` states what each row adds, in columns of the table, and ``total`` sums such rows up.
-    It is applied to the table's rows together with those of each new batch.
+    ``rows_by`` gives a row's period, and ``totals_by`` that of a total, if totals have one.
     """
     seen_ids = f"{table}_seen_ids"
-    stream = stream.withColumn("hour", period_at(F.col(time), HOUR))
-    ledger_row = [F.col(key).alias("seen_id"), "hour"]
+    ledger_row = [F.col(key).alias("seen_id"), rows_by.column]
     with store.transaction() as tx:
-        tx.create(table, like=total(tally(stream)))
-        tx.create(seen_ids, like=stream.select(ledger_row))
+        tx.create(table, like=total(tally(stream)), layout=totals_by)
+        tx.create(seen_ids, like=stream.select(ledger_row), layout=rows_by)
 
     def add(tx: Transaction, batch: DataFrame) -> None:
-        (hours,) = batch.agg(F.collect_set("hour")).first()
-        seen = tx.read(seen_ids).filter(F.col("hour").isin(hours))
+        seen = tx.read(seen_ids, tx.folders_for(seen_ids, batch)).select("seen_id")
         new = tx.stage(batch.distinct().join(seen, F.col(key) == F.col("seen_id"), "left_anti"))
-        added = tally(new)
-        totals = total(added.unionByName(tx.read(table).select(added.columns)))
-        tx.write(append={seen_ids: new.select(ledger_row)}, replace={table: totals})
+
+        def note_ids() -> None:
+            tx.append(seen_ids, new.select(ledger_row))
+
+        def add_up() -> None:
+            added = tally(new)
+            touched = tx.folders_for(table, added)
+            so_far = tx.read(table, touched).select(added.columns)
+            tx.replace(table, total(added.unionByName(so_far)), touched)
+
+        if not new.isEmpty():
+            side_by_side(tx.spark, note_ids, add_up)
 
     return commit_batches(store, table, stream, add)

@@ -1,6 +1,7 @@
 """The star schema: building, refreshing, querying and reconciling it."""
 
 from labmart.warehouse.extract import extract_operational_tables
+from labmart.warehouse.lookups import lookup_measurements
 from labmart.warehouse.reconcile import reconcile_warehouse
 from labmart.warehouse.refresh import (
     build_dim_biomarker,
@@ -22,6 +23,7 @@ __all__ = [
     "build_fact_measurement",
     "deficiency_frequency",
     "extract_operational_tables",
+    "lookup_measurements",
     "reconcile_warehouse",
     "refresh_warehouse",
 ]

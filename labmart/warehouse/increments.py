@@ -4,31 +4,42 @@ Existing keys never change and no fact file is rewritten. Edits and deletions of
 already in the star need a full refresh.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labmart.operators.frames import stack
 from labmart.operators.joins import narrowed
-from labmart.schemas import WAREHOUSE
+from labmart.schemas import DELETED, FACT_MEASUREMENT, RESULTS, TABLES
 from labmart.session import concurrently
-from labmart.sources import Tables, Transaction
+from labmart.sources import Transaction
+from labmart.sources.tables import with_place
 from labmart.warehouse import star
 
 WAITING_RESULTS = "results_awaiting_report"
 SKIPPED_REPORTS = "reports_without_patient"
 
 
-def merge_load(tx: Transaction, number: int, reports: DataFrame, results: DataFrame) -> None:
-    """Add one load of reports and results, stored since the last load or refresh, to the star.
+def merge_load(tx: Transaction, reports: DataFrame, results: DataFrame) -> None:
+    """Add a load of reports and results to the star.
 
-    Loads are numbered in ascending order, and one that was merged before changes nothing. A result
-    whose report has not come yet waits in ``results_awaiting_report``.
+    Rows are recognised by their ids. So loads may come in any order, overlap, or come again, also
+    after a refresh or an erasure. A result whose report has not come yet waits in
+    ``results_awaiting_report``.
     """
-    if tx.claim("warehouse/increments", number):
-        last_keys = _last_keys(tx)
-        _extend_dimensions(tx, reports, last_keys)
-        _extend_analyses(tx, reports, last_keys["fact_analysis"])
-        _extend_measurements(tx, results, last_keys["fact_biomarker_measurement"])
+    tx.create(WAITING_RESULTS, like=results.select(RESULTS.columns))
+    tx.create(SKIPPED_REPORTS, like=results.select("report_id"))
+    results = results.select(RESULTS.columns).unionByName(tx.read(WAITING_RESULTS))
+    reports, results = concurrently(tx.spark, lambda rows: _staged(tx, rows), [reports, results])
+    mentioned = reports.select("id").union(results.select("report_id")).toDF("analysis_uuid")
+    loaded_before = tx.stage(
+        tx.lookup("fact_analysis", mentioned)
+        .join(mentioned, "analysis_uuid", "left_semi")
+        .select(star.ANALYSIS_LINKS)
+    )
+    _extend_dimensions(tx, reports)
+    analyses = _extend_analyses(tx, reports, loaded_before)
+    _extend_measurements(tx, results, loaded_before, analyses)
 
 
 def forget_waiting_rows(tx: Transaction) -> None:
@@ -38,53 +49,75 @@ def forget_waiting_rows(tx: Transaction) -> None:
         tx.replace(WAITING_RESULTS, tx.read(WAITING_RESULTS).join(seen, "report_id", "left_anti"))
 
 
-def _last_keys(tables: Tables) -> dict[str, int]:
-    """Keys have no gaps, so the last one is the row count, which Parquet footers already hold."""
-    names = stack(tables.read(t.name).select(F.lit(t.name).alias("table")) for t in WAREHOUSE)
-    return {table.name: 0 for table in WAREHOUSE} | dict(names.groupBy("table").count().collect())
+def forget_last_key(tx: Transaction, table: str) -> None:
+    """Once a table is rebuilt, let the next load look up where its keys end."""
+    tx.progress[_last_key_note(table)] = 0
+
+
+def _last_key_note(table: str) -> str:
+    return f"warehouse/last_key/{table}"
+
+
+def _staged(tx: Transaction, rows: DataFrame) -> DataFrame:
+    return tx.stage(tx.unseen(DELETED, rows, "id").distinct())
 
 
-def _extend_dimensions(tx: Transaction, reports: DataFrame, last_keys: dict[str, int]) -> None:
+def _append(tx: Transaction, table: str, numbered: star.Numbering) -> DataFrame:
+    """Append rows whose keys follow the table's last, note the new last key, and return them."""
+    note, key = _last_key_note(table), F.max(TABLES[table].key)
+    last_key = (tx.before.progress | tx.progress).get(note)
+    last_key = last_key or tx.read(table).agg(key).first()[0] or 0
+    known = len(tx.paths.get(table, []))
+    tx.append(table, numbered(last_key))
+    added = tx.read(table, tx.paths[table][known:])
+    tx.progress[note] = added.agg(key).first()[0] or last_key
+    return added
+
+
+def _extend_dimensions(tx: Transaction, reports: DataFrame) -> None:
     offered = {
         "dim_date": star.dim_date(reports),
         "dim_lab": star.dim_lab(reports),
-        "dim_patient": star.dim_patient(tx.read("patients")),
+        "dim_patient": star.dim_patient(tx.unread("patients", "warehouse/increments")),
         "dim_biomarker": star.dim_biomarker(tx.read("biomarker_thresholds")),
     }
 
     def add_absent(name: str) -> None:
-        absent = tx.unseen(name, offered[name], star.NATURAL_KEYS[name])
-        tx.append(name, star.with_keys(name, absent, last_keys[name]))
+        absent = tx.stage(tx.unseen(name, offered[name], star.NATURAL_KEYS[name]))
+        if not (tx.has(name) and absent.isEmpty()):
+            _append(tx, name, partial(star.with_keys, name, absent))
 
     concurrently(tx.spark, add_absent, offered)
 
 
-def _extend_analyses(tx: Transaction, reports: DataFrame, last_key: int) -> None:
+def _extend_analyses(tx: Transaction, reports: DataFrame, loaded_before: DataFrame) -> DataFrame:
     """Load the reports of known patients. Note the others, so that no result waits for them."""
     reports = reports.withColumnsRenamed({"id": "analysis_uuid", "patient_id": "patient_uuid"})
-    patients = narrowed(tx.read("dim_patient"), reports.select("patient_uuid"))
-    new = tx.unseen("fact_analysis", reports, "analysis_uuid")
-    linked = star.fact_analysis(new, patients, tx.read("dim_lab"))
-    skipped = reports.join(patients, "patient_uuid", "left_anti")
-    tx.write(
-        append={
-            "fact_analysis": star.ready_to_write(tx, "fact_analysis", linked, last_key),
-            SKIPPED_REPORTS: skipped.select(F.col("analysis_uuid").alias("report_id")),
-        }
-    )
+    new = reports.join(loaded_before, "analysis_uuid", "left_anti")
+    patients = tx.lookup("dim_patient", reports.select("patient_uuid"))
+    linked = tx.stage(star.fact_analysis(new, patients, tx.read("dim_lab")))
+    added = _append(tx, "fact_analysis", partial(star.with_keys, "fact_analysis", linked))
+    skipped = new.join(linked, "analysis_uuid", "left_anti").select("analysis_uuid")
+    tx.append(SKIPPED_REPORTS, tx.unseen(SKIPPED_REPORTS, skipped.toDF("report_id"), "report_id"))
+    return loaded_before.union(added.select(star.ANALYSIS_LINKS))
+
+
+def _extend_measurements(
+    tx: Transaction, results: DataFrame, loaded_before: DataFrame, analyses: DataFrame
+) -> None:
+    # Only a result of an earlier load's report can be merged already, and only in its month.
+    fact = FACT_MEASUREMENT.name
+    merged = narrowed(
+        tx.read(fact, tx.folders_for(fact, loaded_before), bookkeeping=True),
+        loaded_before.select("analysis_uuid"),
+    ).selectExpr("analysis_uuid AS report_id", "result_hash")
+    new = with_place(results).withColumn("result_hash", star.result_hash())
+    new = new.join(merged, merged.columns, "left_anti")
+    biomarkers = tx.read("dim_biomarker")
+    _append(tx, fact, partial(star.numbered_measurements, new, analyses, biomarkers))
 
-
-def _extend_measurements(tx: Transaction, results: DataFrame, last_key: int) -> None:
-    fact = "fact_biomarker_measurement"
-    tx.create(WAITING_RESULTS, like=results)
-    results = results.unionByName(tx.read(WAITING_RESULTS))
-    wanted = results.select("report_id")
-    analyses = narrowed(tx.read("fact_analysis"), wanted.toDF("analysis_uuid"))
-    linked = star.fact_measurement(results, analyses, tx.read("dim_biomarker"))
     # Few reports are still to come. Found by id first, they spare the results another shuffle.
-    arrived = tx.read(SKIPPED_REPORTS).union(analyses.select("analysis_uuid"))
-    to_come = tx.stage(wanted.distinct().join(arrived, "report_id", "left_anti"))
-    tx.write(
-        append={fact: star.ready_to_write(tx, fact, linked, last_key)},
-        replace={WAITING_RESULTS: results.join(to_come, "report_id", "left_semi")},
-    )
+    arrived = analyses.selectExpr("analysis_uuid AS report_id")
+    to_come = tx.stage(results.select("report_id").distinct().join(arrived, "report_id", "anti"))
+    to_come = tx.unseen(SKIPPED_REPORTS, to_come, "report_id")
+    tx.replace(WAITING_RESULTS, results.join(to_come, "report_id", "left_semi"))

@@ -13,7 +13,7 @@ from labmart.schemas import TABLES, WAREHOUSE, Table
 from labmart.session import concurrently
 from labmart.sources import Tables, Transaction, trial_store
 from labmart.warehouse import star
-from labmart.warehouse.increments import forget_waiting_rows
+from labmart.warehouse.increments import forget_last_key, forget_waiting_rows
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,8 @@ def rebuild(tx: Transaction, names: Collection[str]) -> None:
     """Replace the named tables of the star. Keys restart, so name the facts that use them too."""
 
     def replace(name: str) -> None:
-        tx.replace(name, star.ready_to_write(tx, name, star.rows_of(tx, name)))
+        tx.replace(name, star.built(tx, name))
+        forget_last_key(tx, name)
 
     for wave in WAVES:
         concurrently(tx.spark, replace, [name for name in wave if name in names])

@@ -1,6 +1,8 @@
 """What the four dimensions and two facts hold, and how their rows get surrogate keys."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labmart.functions.dates import calendar_attributes, date_key
@@ -8,9 +10,19 @@ from labmart.functions.numbers import is_true
 from labmart.functions.scoring import age_band, band_gap
 from labmart.operators.frames import conformed
 from labmart.operators.joins import broadcast_if_small
-from labmart.operators.numbering import number_by_hash, number_by_position
+from labmart.operators.numbering import number_by_hash
 from labmart.schemas import ABOVE_OPTIMAL, AMOUNT, BELOW_OPTIMAL, OPTIMAL, TABLES
-from labmart.sources import Tables, Transaction
+from labmart.sources import Tables
+from labmart.sources.tables import FILE, ROW_IN_FILE
+
+# What a measurement takes from its analysis.
+ANALYSIS_LINKS = ["analysis_uuid", "date_key", "patient_key", "lab_key"]
+
+# A report's results are numbered in pieces of at most 2 ** PIECE_BITS, so none crowds a task.
+PIECE_BITS = 16
+
+# From the last key in use to rows with the keys that follow it.
+Numbering = Callable[[int], DataFrame]
 
 
 def dim_date(reports: DataFrame) -> DataFrame:
@@ -52,21 +64,29 @@ def fact_measurement(results: DataFrame, analyses: DataFrame, biomarkers: DataFr
     The flags come from the status stored at ingestion and the gap from the band of today, so they
     can disagree once a band is edited. A gap too large for its column is null.
     """
-    gap = band_gap(F.col("value"), F.col("optimal_min"), F.col("optimal_max"))
-    status = F.col("optimality_status")
-    measures = {
-        "optimality_gap": F.coalesce(gap, F.lit(0)).try_cast(AMOUNT),
-        "is_below_optimal": _flag(status == BELOW_OPTIMAL),
-        "is_above_optimal": _flag(status == ABOVE_OPTIMAL),
-        "is_optimal": _flag(status == OPTIMAL),
-        "is_red_flag": _flag(F.col("is_red_flag")),
-    }
-    return (
-        results.withColumnsRenamed({"report_id": "analysis_uuid", "biomarker_name": "name"})
-        .join(broadcast_if_small(biomarkers.drop("unit")), "name")
-        .withColumns(measures)
-        .join(analyses, "analysis_uuid")
-    )
+    return _measures(results, biomarkers).join(analyses, "analysis_uuid")
+
+
+def numbered_measurements(
+    results: DataFrame, analyses: DataFrame, biomarkers: DataFrame, after: int = 0
+) -> DataFrame:
+    """``fact_measurement`` with keys, from ``located`` results, which are joined only once.
+
+    The results of a report that lie close together in one file are counted, and reserve that many
+    keys. They are then numbered among themselves, on the shuffle of the join.
+    """
+    piece = F.xxhash64(FILE, F.shiftright(ROW_IN_FILE, PIECE_BITS))
+    results = results.withColumns({"piece": piece, "result_hash": result_hash()})
+    measured, in_piece = _measures(results, biomarkers), ["analysis_uuid", "piece"]
+    pieces = measured.groupBy(in_piece).count().join(analyses.select(ANALYSIS_LINKS), in_piece[0])
+    reserved = number_by_hash(pieces, in_piece, "last_key", after, size="count")
+    place = F.row_number().over(Window.partitionBy(in_piece).orderBy("result_hash"))
+    key = F.col("last_key") - F.col("count") + place
+    return measured.join(reserved, in_piece).withColumn("measurement_key", key)
+
+
+def result_hash() -> Column:
+    return F.xxhash64("id")
 
 
 # How the rows of each table are made, and from which tables.
@@ -93,35 +113,29 @@ NATURAL_KEYS = {
 }
 
 
-def rows_of(tables: Tables, name: str) -> DataFrame:
-    """The rows of one table of the star, still without keys, from its inputs in ``tables``."""
-    recipe, inputs = RECIPES[name]
-    return recipe(*map(tables.read, inputs))
+def built(tables: Tables, name: str) -> DataFrame:
+    """One table of the star, ready to be written, from its inputs in ``tables``."""
+    recipe, (source, *others) = RECIPES[name]
+    if recipe is fact_measurement:
+        return numbered_measurements(tables.located(source), *map(tables.read, others))
+    return with_keys(name, recipe(*map(tables.read, [source, *others])))
 
 
 def with_keys(name: str, rows: DataFrame, after: int = 0) -> DataFrame:
     """Finish a table's rows by giving them the keys that follow ``after``. Nothing runs yet."""
     table = TABLES[name]
     if NATURAL_KEYS[name] != table.key:
-        rows = number_by_hash(rows, NATURAL_KEYS[name], table.key, after)
+        rows = number_by_hash(rows, [NATURAL_KEYS[name]], table.key, after)
     return conformed(rows, table)
 
 
-def ready_to_write(tx: Transaction, name: str, rows: DataFrame, after: int = 0) -> DataFrame:
-    """Like ``with_keys``, but a fact is staged, which is cheaper than running its joins twice.
-
-    Each fact file is sorted by date, so a query for a period skips most of its pages.
-    """
-    table = TABLES[name]
-    if not table.links:
-        return with_keys(name, rows, after)
-    by_date = rows.select(table.columns[1:]).sortWithinPartitions("date_key", "analysis_uuid")
-    return number_by_position(tx.stage(by_date), table.key, after)
+def is_published(tables: Tables) -> bool:
+    return all(map(tables.has, RECIPES))
 
 
 def read_star(tables: Tables) -> dict[str, DataFrame]:
     """The published star by table name or, if there is none, one derived on the fly."""
-    if all(map(tables.has, RECIPES)):
+    if is_published(tables):
         return {name: tables.read(name) for name in RECIPES}
     star: dict[str, DataFrame] = {}
     for name, (recipe, inputs) in RECIPES.items():
@@ -130,5 +144,22 @@ def read_star(tables: Tables) -> dict[str, DataFrame]:
     return star
 
 
+def _measures(results: DataFrame, biomarkers: DataFrame) -> DataFrame:
+    gap = band_gap(F.col("value"), F.col("optimal_min"), F.col("optimal_max"))
+    status = F.col("optimality_status")
+    measures = {
+        "optimality_gap": F.coalesce(gap, F.lit(0)).try_cast(AMOUNT),
+        "is_below_optimal": _flag(status == BELOW_OPTIMAL),
+        "is_above_optimal": _flag(status == ABOVE_OPTIMAL),
+        "is_optimal": _flag(status == OPTIMAL),
+        "is_red_flag": _flag(F.col("is_red_flag")),
+    }
+    return (
+        results.withColumnsRenamed({"report_id": "analysis_uuid", "biomarker_name": "name"})
+        .join(broadcast_if_small(biomarkers.drop("unit")), "name")
+        .withColumns(measures)
+    )
+
+
 def _flag(condition: Column) -> Column:
     return is_true(condition).cast("smallint")

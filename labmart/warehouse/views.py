@@ -3,36 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labmart.functions.numbers import rounded_percent
 from labmart.operators.joins import broadcast_if_small
 from labmart.sources import Tables, open_tables
-from labmart.warehouse.star import read_star
-
-DEFICIENCY_VIEW = "vw_deficiency_frequency"
+from labmart.sources.catalog import DEFICIENCY_FREQUENCY, DEFICIENCY_VIEW
+from labmart.warehouse.star import dim_biomarker, fact_measurement, is_published, read_star
 
 
 def deficiency_view(fact: DataFrame, biomarkers: DataFrame) -> DataFrame:
     """How often each measured biomarker was stored as below its band, the most deficient first."""
-    per_key = fact.groupBy("biomarker_key").agg(
-        F.count("*").alias("measurements"),
-        F.sum("is_below_optimal").alias("below_optimal"),
-        F.sum("is_red_flag").alias("red_flags"),
-    )
-    share = rounded_percent(F.col("below_optimal"), F.col("measurements"))
-    return (
-        per_key.join(biomarkers, "biomarker_key")
-        .select(
-            F.col("name").alias("biomarker"),
-            "category",
-            "measurements",
-            "below_optimal",
-            share.alias("pct_below_optimal"),
-            "red_flags",
-        )
-        # One row per biomarker is too little to be worth sampling for a distributed sort.
-        .repartition(1)
-        .orderBy(F.desc("pct_below_optimal"), "biomarker")
-    )
+    return fact.sparkSession.sql(DEFICIENCY_FREQUENCY, fact=fact, biomarkers=biomarkers)
 
 
 def daily_view(fact: DataFrame, biomarkers: DataFrame) -> DataFrame:
@@ -53,8 +32,13 @@ def daily_view(fact: DataFrame, biomarkers: DataFrame) -> DataFrame:
 def register_views(tables: Tables) -> None:
     """Create a temporary view for each table of the star and for ``vw_deficiency_frequency``."""
     star = read_star(tables)
-    view = deficiency_view(star["fact_biomarker_measurement"], star["dim_biomarker"])
-    for name, rows in (*star.items(), (DEFICIENCY_VIEW, view)):
+    fact, biomarkers = star["fact_biomarker_measurement"], star["dim_biomarker"]
+    if not is_published(tables):
+        # Where no keys are stored, the view needs none: the name serves as well.
+        named = dim_biomarker(tables.read("biomarker_thresholds"))
+        biomarkers = named.withColumn("biomarker_key", F.col("name"))
+        fact = fact_measurement(tables.read("biomarker_results"), star["fact_analysis"], biomarkers)
+    for name, rows in (*star.items(), (DEFICIENCY_VIEW, deficiency_view(fact, biomarkers))):
         rows.createOrReplaceTempView(name)
 
 

@@ -13,13 +13,23 @@ from tests.support import write_tables
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("session")
+    java_options = [
+        f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "-Djdk.lang.Process.launchMechanism=VFORK",
+        "-XX:ReservedCodeCacheSize=512m",
+    ]
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        # Every local file costs a started process, so no checksums or success markers are written.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
+        # Made up for the tests.
+        "spark.labmart.pseudonym.secret": "not a real secret",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "Pacific/Chatham",
     }

@@ -16,6 +16,8 @@ WITHOUT_SQL = {
     "approx_value_quantiles",
     "audit_store_rules",
     "biological_age_model",
+    "extract_report_documents",
+    "ingest_uploaded_documents",
     "patient_profile_clusters",
     "red_flag_risk_model",
 }

@@ -19,7 +19,7 @@ from labmart.models.common import HOLD_OUT_FROM
 from labmart.models.profiles import CLUSTERS, cluster_patients
 from labmart.sources import trial_store
 from tests.awkward import awkward_tables
-from tests.support import assert_same, data_folder, rows_of, run, run_sql, settings
+from tests.support import assert_same, data_folder, rows_of, run, run_sql, settings, uid
 
 
 def test_biological_age_beats_the_true_age_on_held_out_reports(spark):
@@ -65,7 +65,7 @@ def test_red_flag_risk_ranks_held_out_reports_and_is_calibrated(spark):
     assert scored.risk.mean() == pytest.approx(scored.has_red_flags.mean(), abs=0.02)
 
     fit = store.read(red_flag_risk.FITS).first()
-    assert fit.area_under_roc == pytest.approx(area, abs=0.005)
+    assert fit.area_under_roc == pytest.approx(area, abs=1e-9)
     assert LogisticRegressionModel.load(fit.model_path).numClasses == 2
 
 
@@ -131,6 +131,15 @@ def test_clusters_do_not_depend_on_row_order_or_partitioning(spark, awkward, fol
         assert rows_of(clusters, "patient_id", "cluster") == expected
 
 
+@pytest.mark.parametrize("model", [biological_age_model, patient_profile_clusters])
+def test_thousands_of_unmeasured_names_change_nothing(spark, awkward, folder_of, model):
+    tables = awkward_tables()
+    names = ({"id": uid(10**6 + n), "name": f"n{n}", "category": f"c{n}"} for n in range(4_200))
+    tables["biomarker_thresholds"] += names
+    usual, wide = (rows_of(model(spark, folder)) for folder in (awkward, folder_of(**tables)))
+    assert [row[-1] for row in wide] == pytest.approx([row[-1] for row in usual], abs=0.5)
+
+
 @pytest.mark.parametrize(
     "model", [biological_age_model, red_flag_risk_model, patient_profile_clusters]
 )

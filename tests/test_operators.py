@@ -13,7 +13,7 @@ from labmart.operators.frames import literal_rows, upsert
 from labmart.operators.integrity import check_keys
 from labmart.operators.lineage import materialize
 from labmart.operators.medians import exact_medians, histogram_medians
-from labmart.operators.numbering import number_by_hash, number_by_position
+from labmart.operators.numbering import number_by_hash
 from labmart.operators.sequences import cumulative_grid, running_sums, runs
 from labmart.operators.spelling import within_edits
 from labmart.schemas import DIM_LAB, FACT_ANALYSIS, WAREHOUSE
@@ -38,24 +38,21 @@ def series(seed: int, values: range) -> list[tuple]:
 
 def test_hashed_keys_have_no_gaps_and_ignore_the_partitioning(spark):
     rows = spark.range(5_000)
-    numbered = rows_of(number_by_hash(rows, "id", "key", after=7))
+    numbered = rows_of(number_by_hash(rows, ["id"], "key", after=7))
     assert sorted(key for _, key in numbered) == list(range(8, 5_008))
-    assert rows_of(number_by_hash(rows.repartition(11), "id", "key", after=7)) == numbered
+    assert rows_of(number_by_hash(rows.repartition(11), ["id"], "key", after=7)) == numbered
 
 
-def test_positional_keys_have_no_gaps_across_files_and_row_groups(spark, tmp_path):
-    folder = str(tmp_path / "rows")
-    spark.range(30_000, numPartitions=3).write.option("parquet.block.size", 8_192).parquet(folder)
-    split = spark.newSession()
-    split.conf.set("spark.sql.files.maxPartitionBytes", 16_384)
-    numbered = number_by_position(split.read.parquet(folder), "key", after=2)
-    assert rows_of(numbered, "key") == [(key,) for key in range(3, 30_003)]
+def test_rows_can_reserve_runs_of_keys(spark):
+    rows = spark.range(500).withColumn("wanted", F.col("id") % 7 + 1)
+    reserved = rows_of(number_by_hash(rows, ["id"], "last", after=2, size="wanted"))
+    keys = [last - step for _, wanted, last in reserved for step in range(wanted)]
+    assert sorted(keys) == list(range(3, len(keys) + 3))
 
 
 def test_nothing_is_numbered_without_failing(spark):
     nothing = materialize(spark.range(0), "test")
-    assert number_by_hash(nothing, "id", "key").collect() == []
-    assert number_by_position(nothing, "key").collect() == []
+    assert number_by_hash(nothing, ["id"], "key").collect() == []
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 1_000])

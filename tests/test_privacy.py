@@ -34,6 +34,11 @@ def test_pseudonyms_depend_on_the_secret_and_on_nothing_else(spark, awkward):
         assert len({row[column] for row in given + other}) == 2 * len(given)
 
 
+def test_nothing_is_pseudonymized_without_a_secret(spark, awkward):
+    with settings(spark, {SECRET_SETTING: ""}), pytest.raises(ValueError, match="need a secret"):
+        pseudonymize_patients(spark, awkward)
+
+
 def test_neither_the_secret_nor_a_patient_ref_is_written_anywhere(store, capsys):
     people = run(store, deidentify, "submissions", secret=SECRET)
     written = store.read(DEIDENTIFIED)

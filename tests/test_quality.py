@@ -1,6 +1,8 @@
 """Audits of stored tables, on planted faults."""
 
 from labmart.quality import audit_store_rules, find_duplicate_reports
+from labmart.quality.store_rules import violations
+from labmart.sources import open_tables
 from tests.support import at, data_folder, day, rows_of, uid
 
 
@@ -17,14 +19,25 @@ def test_each_kind_of_broken_rule_is_counted(spark, folder_of):
         ],
     )
     assert rows_of(audit_store_rules(spark, folder).filter("violations > 0")) == [
-        ("analysis_reports", "patient_id", "link", 3, 1),
+        ("analysis_reports", "patient_id", "link", 3, 2),
         ("patients", "age", "range", 2, 1),
-        ("patients", "id", "uuid", 3, 1),
+        ("patients", "id", "malformed", 3, 1),
         ("patients", "pseudonym", "required", 3, 1),
-        ("patients", "pseudonym", "unique", 2, 1),
-        ("patients", "segment", "length", 1, 1),
+        ("patients", "pseudonym", "unique", 2, 2),
+        ("patients", "segment", "too_long", 1, 1),
         ("patients", "sex", "list", 1, 1),
     ]
+    assert rows_of(violations(open_tables(spark, folder)), "row_key", "rule") == [
+        (uid(1), "list"),
+        (uid(1), "range"),
+        (uid(1), "unique"),
+        (uid(3), "required"),
+        (uid(11), "link"),
+        (uid(12), "link"),
+        ("1", "malformed"),
+        ("1", "too_long"),
+        ("1", "unique"),
+    ]
 
 
 def test_a_sound_store_passes_every_rule(spark):

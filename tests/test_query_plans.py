@@ -61,6 +61,18 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, awkward, plan
 def test_the_main_view_reads_and_numbers_only_what_it_needs(spark, awkward, plan_of):
     plan = plan_of(QUERIES["deficiency_frequency"](spark, awkward))
     assert not re.search(r"\b(value|lab_name|measurement_key|analysis_key|patient_key)#", plan)
+    assert "_bucket" not in plan and plan.count("FileScan") == 5
+
+
+@pytest.mark.parametrize(("name", "scans"), [("red_flag_follow_up", 4), ("lab_scorecard", 2)])
+def test_no_table_is_joined_twice(spark, awkward, plan_of, name, scans):
+    answer = QUERIES[name](spark, awkward)
+    answer.collect()
+    assert plan_of(answer).count("FileScan") == scans
+
+
+def test_the_latency_panel_shuffles_twice(spark, awkward, plan_of):
+    assert plan_of(QUERIES["latency_p95_by_path"](spark, awkward)).count("Exchange") == 2
 
 
 def test_the_dashboards_time_range_reaches_the_scan(spark, awkward, plan_of):
@@ -86,7 +98,7 @@ def test_a_large_table_is_narrowed_only_by_few_keys(store, monkeypatch):
     keys = reports.filter("has_red_flags").select("id")
     monkeypatch.setattr(joins, "SMALL_BYTES", 100)
     assert rows_of(narrowed(reports, keys)) == rows_of(reports.filter("has_red_flags"))
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 3)
+    monkeypatch.setattr(joins, "BROADCAST_KEY_BYTES", 100)
     assert narrowed(reports, keys) is reports
 
 

@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 
 from labmart.session import scratch_folder
 from labmart.sources import Database, Store, WriteConflict, open_tables, trial_store
-from labmart.sources.catalog import LAYERS, create_tables
+from labmart.sources.catalog import LAYERS
+from labmart.sources.layout import by_day
 from labmart.warehouse.extract import EXTRACTED, extract
 from tests.support import data_folder, local_path, rows_of
 
@@ -46,15 +47,35 @@ def test_a_snapshot_is_unmoved_by_later_writes(spark, empty_store):
     assert rows_of(empty_store.snapshot().since(before).read("a")) == [(5,)]
 
 
-def test_overlapping_jobs_coexist_unless_they_write_the_same_table(spark, empty_store):
+def test_overlapping_jobs_coexist_unless_one_relied_on_what_another_changed(spark, empty_store):
     with empty_store.transaction() as slow, empty_store.transaction() as quick:
         slow.append("a", spark.range(1))
-        quick.append("b", spark.range(2))
-    with pytest.raises(WriteConflict), empty_store.transaction() as slow:
-        slow.replace("a", spark.range(9))
-        with empty_store.transaction() as quick:
-            quick.append("a", spark.range(3))
-    assert (empty_store.read("a").count(), empty_store.read("b").count()) == (4, 2)
+        quick.write(append={"a": spark.range(2), "b": spark.range(2)})
+    relying = (lambda tx: tx.replace("a", spark.range(9)), lambda tx: tx.append("a", tx.read("a")))
+    for write in relying:
+        with pytest.raises(WriteConflict), empty_store.transaction() as slow:
+            write(slow)
+            with empty_store.transaction() as quick:
+                quick.append("a", spark.range(3))
+    assert (empty_store.read("a").count(), empty_store.read("b").count()) == (9, 2)
+    assert empty_store.superseded() == []
+
+
+def test_of_two_jobs_that_insert_the_same_keys_the_later_runs_again(spark, empty_store):
+    def inserting(*keys: int):
+        return lambda tx: tx.append("a", tx.unseen("a", spark.range(*keys), "id"))
+
+    empty_store.run_together([inserting(0, 3), inserting(2, 5)])
+    assert rows_of(empty_store.read("a")) == [(key,) for key in range(5)]
+
+
+def test_one_step_is_not_done_by_two_jobs(spark, empty_store):
+    def step(tx) -> None:
+        if tx.claim("job", 0):
+            tx.append("a", spark.range(1))
+
+    empty_store.run_together([step, step])
+    assert empty_store.read("a").count() == 1
 
 
 def test_a_step_counts_as_done_only_once_it_is_published(empty_store):
@@ -103,6 +124,30 @@ def test_compacting_merges_small_appends_and_leaves_large_ones(spark, empty_stor
     assert empty_store.read("a").count() == 100_006
 
 
+def test_compacting_merges_within_periods_and_leaves_the_others(spark, empty_store):
+    def days(*numbers: int):
+        return spark.range(*numbers).selectExpr("date_from_unix_date(int(id)) AS day")
+
+    with empty_store.transaction() as tx:
+        tx.create("a", like=days(0), layout=by_day("day"))
+        tx.append("a", days(-1, 2))
+        tx.append("a", days(1, 3))
+        before = set(tx.paths["a"])
+        tx.compact("a")
+    assert (len(tx.paths["a"]), len(before.intersection(tx.paths["a"]))) == (4, 3)
+    stored = empty_store.snapshot()
+    assert stored.read("a", stored.folders_for("a", days(1, 2))).count() == 2
+
+
+def test_deleting_rewrites_only_the_folders_that_hold_a_match(spark, empty_store):
+    for start in (0, 10):
+        empty_store.run(lambda tx, start=start: tx.append("a", spark.range(start, start + 2)))
+    untouched = empty_store.snapshot().paths["a"][0]
+    empty_store.run(lambda tx: tx.delete_matching("a", spark.range(11, 99)))
+    assert rows_of(empty_store.read("a")) == [(0,), (1,), (10,)]
+    assert untouched in empty_store.snapshot().paths["a"]
+
+
 def test_a_mistyped_location_is_an_error_rather_than_an_empty_table(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         open_tables(spark, str(tmp_path / "nowhere")).read("patients")
@@ -116,20 +161,26 @@ def test_scratch_space_on_a_cluster_must_be_the_shared_folder():
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "work")
 
 
-def test_the_catalog_has_typed_commented_tables_that_follow_the_store(spark, awkward, store):
-    create_tables(store, "followed_")
+def test_the_catalog_has_typed_commented_tables_that_follow_the_store(spark, awkward, tmp_path):
+    store, reader = Store(spark, str(tmp_path / "it's a store")), spark.newSession()
+    store.run(lambda tx: tx.adopt(open_tables(spark, awkward)))
+    store.serve("followed_")
+    assert reader.table("followed_oltp.patients").count() == 16
+
+    next_run = Store(spark, store.root)
+    for kept, count in (("pseudonym IN ('anon_3', 'anon_4')", 2), ("pseudonym = 'anon_3'", 1)):
+        with next_run.transaction() as tx:
+            tx.replace("patients", tx.read("patients").filter(kept), min_parts=4)
+        assert reader.table("followed_oltp.patients").count() == count
+    next_run.purge()
+    assert rows_of(reader.table("followed_oltp.patients")) == rows_of(store.read("patients"))
+    assert open_tables(spark, awkward).read("patients").count() == 16
+
     for layer, tables in LAYERS.items():
         for table in tables:
             name = f"followed_{layer}.{table.name}"
-            assert spark.catalog.getTable(name).description == table.comment
-            assert spark.table(name).dtypes[:-1] == [(f.name, f.spark_type) for f in table.fields]
-    assert spark.table("followed_oltp.patients").count() == 16
-
-    with store.transaction() as tx:
-        tx.replace("patients", tx.read("patients").filter("pseudonym = 'anon_3'"))
-    create_tables(store, "followed_")
-    assert rows_of(spark.table("followed_oltp.patients"), "pseudonym") == [("anon_3",)]
-    assert open_tables(spark, awkward).read("patients").count() == 16
+            assert reader.catalog.getTable(name).description == table.comment
+            assert reader.table(name).dtypes == [(f.name, f.spark_type) for f in table.fields]
 
 
 @pytest.mark.parametrize("partitions", [1, 5])

@@ -1,5 +1,7 @@
 """Refreshes, increments and the checks that guard the warehouse."""
 
+from datetime import date
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,12 +9,15 @@ from pyspark.sql import functions as F
 
 from labmart.operators.integrity import check_keys
 from labmart.schemas import WAREHOUSE
-from labmart.sources import Tables, trial_store
-from labmart.warehouse import deficiency_frequency, extract_operational_tables
+from labmart.sources import Store, Tables, Transaction, open_tables, trial_store
+from labmart.sources.loading import load_tables
+from labmart.warehouse import deficiency_frequency, extract_operational_tables, star
 from labmart.warehouse.extract import SchemaMismatch
 from labmart.warehouse.increments import WAITING_RESULTS, merge_load
+from labmart.warehouse.lookups import measured_between, measured_in_reports
+from labmart.warehouse.population import measurements
 from labmart.warehouse.reconcile import DROPPED, OutOfBalance, reconcile
-from labmart.warehouse.refresh import BrokenStar, key_summary, refresh
+from labmart.warehouse.refresh import BrokenStar, key_summary, rebuild, refresh
 from tests.support import local_path, rows_of, run, uid
 
 
@@ -27,13 +32,13 @@ def refreshed(spark, awkward) -> str:
 
 def without_keys(tables: Tables) -> dict[str, list[tuple]]:
     """The star with every surrogate key replaced by the row that it points to."""
-    star = {}
+    found = {}
     for table in WAREHOUSE:
         rows = tables.read(table.name)
         for link in table.links:
             rows = rows.join(tables.read(link.parent), link.name, "left")
-        star[table.name] = rows_of(rows, *(c for c in rows.columns if not c.endswith("_key")))
-    return star
+        found[table.name] = rows_of(rows, *(c for c in rows.columns if not c.endswith("_key")))
+    return found
 
 
 def test_the_published_star_answers_like_the_one_derived_on_the_fly(spark, awkward, refreshed):
@@ -51,11 +56,55 @@ def test_the_published_star_answers_like_the_one_derived_on_the_fly(spark, awkwa
 
 
 def test_fact_files_are_sorted_by_date(refreshed):
-    paths = list(local_path(refreshed).glob("tables/fact_*/*/*.parquet"))
+    paths = list(local_path(refreshed).glob("tables/fact_*/*/part=*/*.parquet"))
     dates = [pq.read_table(path)["date_key"].to_pylist() for path in paths]
     assert len(paths) >= 2 and dates == [sorted(in_file) for in_file in dates]
 
 
+def test_a_query_for_one_month_opens_only_that_months_facts(spark, refreshed):
+    tables = open_tables(spark, refreshed)
+    last = measurements(tables).agg(F.max("report_date")).first()[0]
+    first = date(last.year, last.month, 1)
+    found = measured_between(tables, first, last)
+    months = {path.split("/")[-2] for path in found.inputFiles() if "/fact_" in path}
+    assert months == {f"part={last:%Y%m}"} and len(tables.paths["fact_biomarker_measurement"]) > 1
+    assert found.count() == measurements(tables).filter(F.col("report_date") >= first).count()
+
+
+def test_a_lookup_of_one_report_opens_one_part_of_the_results(spark, awkward):
+    store = trial_store(spark)
+    load_tables(store, open_tables(spark, awkward))
+    tables = store.snapshot()
+    wanted = measurements(tables).agg(F.min("report_id").alias("report_id"))
+    found = measured_in_reports(tables, wanted)
+    assert sum("/biomarker_results/" in path for path in found.inputFiles()) == 1
+    assert found.count() == measurements(tables).join(wanted, "report_id").count() > 0
+
+
+def test_keys_stay_dense_when_reports_are_numbered_in_pieces(store, monkeypatch):
+    monkeypatch.setattr(star, "PIECE_BITS", 3)
+    size = run(store, refresh)["fact_biomarker_measurement"]
+    keys = rows_of(store.read("fact_biomarker_measurement"), "measurement_key")
+    assert keys == [(key,) for key in range(1, size + 1)]
+
+
+def test_a_killed_refresh_leaves_folders_that_no_reader_sees(spark, refreshed):
+    store = trial_store(spark, refreshed)
+    before = without_keys(store.snapshot())
+    # A transaction that is neither published nor cleaned up, as when its process dies.
+    killed = Transaction(store.root, store.snapshot())
+    killed.replace("patients", killed.read("patients").limit(1))
+    rebuild(killed, ["dim_patient", "fact_analysis"])
+
+    restarted = Store(spark, store.root)
+    assert restarted.snapshot() == killed.before
+    run(restarted, refresh)
+    restarted.purge()
+    assert without_keys(restarted.snapshot()) == before
+    left = sorted(local_path(folder).parent.name for folder in restarted.superseded())
+    assert left == ["dim_patient", "fact_analysis", "patients"]
+
+
 def test_a_star_with_repeated_keys_is_not_published(spark, refreshed):
     store = trial_store(spark, refreshed)
     with store.transaction() as tx:
@@ -70,10 +119,10 @@ def test_a_star_with_repeated_keys_is_not_published(spark, refreshed):
 def test_increments_in_any_order_add_up_to_a_full_refresh(spark, store, refreshed):
     reports, results = store.read("analysis_reports"), store.read("biomarker_results")
     labs_so_far = set()
-    for number in (0, 1, 1, 2, 0):
-        in_load = F.pmod(F.hash("id"), F.lit(3)) == number
+    for numbers in ([2], [0], [0, 1]):
+        in_load = F.pmod(F.hash("id"), F.lit(3)).isin(numbers)
         with store.transaction() as tx:
-            merge_load(tx, number, reports.filter(in_load), results.filter(in_load))
+            merge_load(tx, reports.filter(in_load), results.filter(in_load))
         labs = set(rows_of(store.read("dim_lab")))
         assert labs >= labs_so_far
         labs_so_far = labs
@@ -86,6 +135,17 @@ def test_increments_in_any_order_add_up_to_a_full_refresh(spark, store, refreshe
     assert set(rows_of(merged.read(WAITING_RESULTS), "report_id")) == {(uid(9_999),)}
 
 
+def test_a_load_sent_again_after_a_refresh_adds_only_what_is_new(spark, store, refreshed):
+    reports, results = store.read("analysis_reports"), store.read("biomarker_results")
+    with store.transaction() as tx:
+        tx.replace("biomarker_results", results.filter(F.hash("id") % 4 != 0))
+        refresh(tx)
+    run(store, merge_load, reports=reports, results=results.union(results))
+    merged = store.snapshot()
+    assert without_keys(merged) == without_keys(open_tables(spark, refreshed))
+    assert key_summary(merged).filter("max_key <> row_count").count() == 1
+
+
 def test_reconciling_lists_the_dropped_rows_and_notices_a_stale_star(spark, refreshed):
     store = trial_store(spark, refreshed)
     run(store, reconcile)
