@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,6 +93,12 @@ def bounded_sample(rows: DataFrame, limit: int, strata: Sequence[str] = ()) -> D
     return materialize(chosen.drop("rate"), "sample")
 
 
+def summed_by_place(entries: DataFrame, size: int) -> np.ndarray:
+    """An array of a fixed ``size`` that holds at each ``place`` the sum of its ``value``."""
+    table = entries.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    return np.bincount(table["place"].to_numpy(), table["value"].to_numpy(), size).astype(float)
+
+
 def merged_spans(intervals: DataFrame, key: str, *smallest: str) -> DataFrame:
     """Per ``key``, its intervals from ``start`` to before ``end`` merged into ordered ``spans``.
 

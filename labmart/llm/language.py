@@ -2,8 +2,9 @@
 
 Every hashed subword has an embedding. A text is the mean of its subwords' embeddings, and a linear
 layer with a softmax turns that into a probability per language. Both are trained by stochastic
-gradient descent on a bounded sample. Part of the sample is held back to calibrate the
-probabilities, and to choose when a prediction is rejected. Predicting is one scan with no shuffle.
+gradient descent on a bounded sample of whole texts, in tasks whose parameters are then averaged
+(Zinkevich et al., 2010). Part of the sample is held back to calibrate the probabilities, and to
+choose when a prediction is rejected. Predicting is one scan with no shuffle.
 """
 
 from dataclasses import dataclass, replace
@@ -12,17 +13,20 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labmart.llm.frames import bounded_sample, spare_name
-from labmart.llm.subwords import BUCKETS, LONGEST, NO_SUBWORD, Subwords
-from labmart.llm.texts import text_udf
+from labmart.llm.frames import bounded_sample, spare_name, summed_by_place
+from labmart.llm.subwords import BUCKETS, NO_SUBWORD, Subwords
+from labmart.llm.texts import share_package, text_udf
+from labmart.operators.lineage import materialize
 
 UNDETERMINED = "und"
-EXCERPTS, EXCERPT_CHARACTERS = 8, 16
-VIEW_CHARACTERS = (4, 8, 16, 32, 64, 128)
-CALIBRATION_SHARE = 0.15
+VIEW_CHARACTERS = (4, 8, 16, 32, 64, 256)
+HELD_BACK_EVERY = 6
+CALIBRATION_VIEWS = 3
+TASK_BYTES = 4 * 1024**2
 BATCH = 16
 MIN_STEPS = 1_500
 
@@ -95,9 +99,9 @@ class LanguageModel:
 
 def fit_language_model(
     documents: DataFrame,
-    max_examples: int = 16_000,
+    max_examples: int = 8_000,
     dimensions: int = 16,
-    epochs: int = 4,
+    epochs: int = 1,
     learning_rate: float = 0.3,
     precision: float = 0.99,
     seed: int = 0,
@@ -105,96 +109,99 @@ def fit_language_model(
     """Learn the values of ``lang`` from ``text``.
 
     At most ``max_examples`` distinct texts are used, chosen by a hash in equal parts per language.
-    Each lends 128 characters, in excerpts spread evenly from its start to its end. Rejection is set
-    so that ``precision`` of the held-back predictions that it lets through are right. Rows with a
-    null language or without a letter teach nothing, and the table may be empty.
+    Rejection is set so that ``precision`` of the held-back predictions that it lets through are
+    right. Rows with a null language or without a letter teach nothing, and the table may be empty.
     """
-    languages, labels, examples = _examples(documents, max_examples)
-    rng = np.random.default_rng(seed)
+    examples = _examples(documents, max_examples)
+    text_bytes = dict(examples.groupBy("lang").agg(F.sum(F.octet_length("text"))).collect())
+    languages = sorted(text_bytes) or [UNDETERMINED]
+    output = np.random.default_rng(seed).normal(0, dimensions**-0.5, (dimensions, len(languages)))
+
+    def train(part: pa.Table) -> pa.Table:
+        part = part.sort_by([("text_hash", "ascending"), ("lang", "ascending")])
+        subwords, labels = Subwords(part["text"]), _numbers(part["lang"], languages)
+        learnt = _descend(subwords, labels, output, epochs, learning_rate, seed)
+        parameters = np.concatenate([each.ravel() for each in (subwords.present(), *learnt)])
+        places = np.flatnonzero(parameters)
+        return pa.table({"place": places, "value": parameters[places]})
+
+    share_package()
+    tasks = sum(text_bytes.values()) // TASK_BYTES + 1
+    training = examples.filter(~F.col("held_back")).withColumn("task", F.pmod("text_hash", tasks))
+    trained = training.groupBy("task").applyInArrow(train, "place long, value float")
+    sums = summed_by_place(trained, BUCKETS * (1 + dimensions) + output.size)
+    means = (sums / max(training.select("task").distinct().count(), 1)).astype(np.float32)
+    seen, embeddings, weights = np.split(means, [BUCKETS, len(means) - output.size])
     model = LanguageModel(
-        languages or [UNDETERMINED],
-        np.zeros((BUCKETS, dimensions), np.float32),
-        rng.normal(0, dimensions**-0.5, (dimensions, len(languages) or 1)).astype(np.float32),
-        np.zeros(BUCKETS, bool),
+        languages, embeddings.reshape(BUCKETS, dimensions), weights.reshape(output.shape), seen > 0
     )
-    if not languages:
-        return model
-    # Examples are sorted by language. The first of each always trains.
-    place = np.arange(len(labels)) - np.searchsorted(labels, labels)
-    held_back = np.floor((place + 1) * CALIBRATION_SHARE) > np.floor(place * CALIBRATION_SHARE)
-    _descend(model, examples[~held_back], labels[~held_back], epochs, learning_rate, rng)
-    if not held_back.any():
-        return model
-    return _calibrated(model, examples[held_back], labels[held_back], precision)
-
-
-def _examples(documents: DataFrame, limit: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The languages, each example's number among them, and its buckets position by position."""
+    return _calibrated(model, examples.filter("held_back"), precision)
 
-    def excerpts(texts: pa.Array) -> pa.Array:
-        subwords = Subwords(texts)
-        first, sizes = subwords.offsets[:-1, None, None], np.diff(subwords.offsets)[:, None, None]
-        within = sizes * np.arange(EXCERPTS)[:, None] // EXCERPTS + np.arange(EXCERPT_CHARACTERS)
-        buckets = np.moveaxis(subwords.at(first + within % np.maximum(sizes, 1)), 0, -1)
-        return pa.array([row.tobytes() for row in buckets], mask=~subwords.has_letter)
 
-    labelled = documents.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
+def _examples(documents: DataFrame, limit: int) -> DataFrame:
+    """A written sample of whole texts, of which every so many per language are ``held_back``."""
+    labelled = documents.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", F.xxhash64("text").alias("text_hash"), "text"
     )
-    chosen = bounded_sample(labelled.drop("text").distinct(), limit, strata=["lang"])
-    table = (
-        labelled.join(F.broadcast(chosen), ["lang", "text_hash"])
-        .select("lang", "text_hash", text_udf(excerpts, "binary")("text").alias("buckets"))
-        .distinct()
-        .toArrow()
-        .drop_null()
-        .sort_by([("lang", "ascending"), ("text_hash", "ascending")])
-    )
-    languages, labels = np.unique(table["lang"].to_numpy(), return_inverse=True)
-    buckets = np.frombuffer(b"".join(table["buckets"].to_pylist()), np.uint32)
-    return languages.tolist(), labels, buckets.reshape(-1, EXCERPTS * EXCERPT_CHARACTERS * LONGEST)
+    keys = materialize(labelled.drop("text").distinct(), "labelled-texts")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("text_hash"))
+    chosen = bounded_sample(keys, limit, strata=["lang"])
+    chosen = chosen.withColumn("held_back", place % HELD_BACK_EVERY == 0)
+    examples = labelled.join(F.broadcast(chosen), keys.columns).distinct()
+    return materialize(examples, "language-examples")
 
 
 def _descend(
-    model: LanguageModel,
-    examples: np.ndarray,
+    subwords: Subwords,
     labels: np.ndarray,
+    output: np.ndarray,
     epochs: int,
     learning_rate: float,
-    rng: np.random.Generator,
-) -> None:
-    """Train in place on the cross-entropy. Steps see views of all lengths, as texts are."""
-    steps = max(epochs * len(labels) // BATCH, MIN_STEPS)
-    flat, dimensions = model.embeddings.reshape(-1), np.arange(model.embeddings.shape[1])
+    seed: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The embeddings and the output layer after descending the cross-entropy.
+
+    Each step looks at a few texts, through a view of random length at a random place, so that short
+    texts are learnt as well as long ones. An epoch's views add up to all the texts' characters.
+    """
+    rng, output = np.random.default_rng(seed), output.astype(np.float32)
+    embeddings, dimensions = np.zeros((BUCKETS, len(output)), np.float32), np.arange(len(output))
+    steps = max(int(epochs * subwords.offsets[-1] / BATCH / np.mean(VIEW_CHARACTERS)), MIN_STEPS)
     for step in range(steps):
-        rows, width = rng.integers(len(labels), size=BATCH), LONGEST * rng.choice(VIEW_CHARACTERS)
-        start = rng.integers(examples.shape[1] - width + 1)
-        buckets = examples[rows, start : start + width]
+        rows = rng.integers(len(labels), size=BATCH)
+        buckets = subwords.views(rows, rng.random(BATCH), rng.choice(VIEW_CHARACTERS))
         real = buckets != NO_SUBWORD
         count = np.maximum(real.sum(axis=1, keepdims=True), 1).astype(np.float32)
-        means = model.embeddings[buckets].sum(axis=1) / count
-        error = _softmax(means @ model.output)
+        means = np.ones(buckets.shape[1], np.float32) @ embeddings.take(buckets, axis=0) / count
+        error = _softmax(means @ output)
         error[np.arange(BATCH), labels[rows]] -= 1
         error *= learning_rate * (1 - step / steps)
         cells = buckets[real][:, None] * len(dimensions) + dimensions
-        shares = np.repeat(error @ model.output.T / count, real.sum(axis=1), axis=0)
-        np.subtract.at(flat, cells.ravel(), shares.ravel())
-        model.output[:] -= means.T @ error / BATCH
-    model.seen[examples[examples != NO_SUBWORD]] = True
-
-
-def _calibrated(
-    model: LanguageModel, examples: np.ndarray, labels: np.ndarray, precision: float
-) -> LanguageModel:
-    """Fit the scaling by likelihood, and then the rejection, on views of unseen examples."""
-    sums = np.array(
-        [
-            model.table[example[: LONGEST * characters]].sum(axis=0, dtype=np.float64)
-            for characters in VIEW_CHARACTERS
-            for example in examples
-        ]
-    )
-    truth = np.tile(labels, len(VIEW_CHARACTERS))
+        shares = np.repeat(error @ output.T / count, real.sum(axis=1), axis=0)
+        np.subtract.at(embeddings.reshape(-1), cells.ravel(), shares.ravel())
+        output -= means.T @ error / BATCH
+    return embeddings, output
+
+
+def _calibrated(model: LanguageModel, held_back: DataFrame, precision: float) -> LanguageModel:
+    """Fit the scaling by likelihood, then the rejection, on unseen texts and on views of them."""
+    table = held_back.sparkSession.sparkContext.broadcast(model.table)
+    # Views are spread over each text, so that one foreign quotation cannot spoil them all.
+    sizes = VIEW_CHARACTERS * CALIBRATION_VIEWS
+    spread = list(zip(np.linspace(0, 1, len(sizes), endpoint=False), sizes))
+
+    def whole_and_viewed(texts: pa.Array) -> pa.Array:
+        subwords, rows = Subwords(texts), np.arange(len(texts))
+        views = (table.value[subwords.views(rows, how_far, size)] for how_far, size in spread)
+        sums = [subwords.sums(table.value), *(view.sum(axis=1) for view in views)]
+        return pa.array(list(np.hstack(sums)))
+
+    summed = text_udf(whole_and_viewed, "array<double>")("text").alias("sums")
+    found = held_back.select("text_hash", "lang", summed).toArrow().sort_by("text_hash")
+    if not found.num_rows:
+        return model
+    truth = _numbers(found["lang"], model.languages).repeat(1 + len(sizes))
+    sums = found["sums"].combine_chunks().flatten().to_numpy().reshape(len(truth), -1)
 
     def log_likelihood(candidate: LanguageModel) -> float:
         probabilities, _ = candidate.judge(sums)
@@ -214,6 +221,10 @@ def _calibrated(
     return replace(model, min_score=max(min_score, 0.5), min_familiarity=min_familiarity)
 
 
+def _numbers(names: pa.ChunkedArray, languages: list[str]) -> np.ndarray:
+    return pc.index_in(names, pa.array(languages)).to_numpy()
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

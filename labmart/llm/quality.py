@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labmart.llm.frames import bounded_sample
+from labmart.llm.frames import bounded_sample, summed_by_place
 from labmart.llm.texts import (
     WHITE_SPACE,
     Words,
@@ -38,11 +38,12 @@ PRODUCTS_AT_ONCE = 2**20
 TIE = 1e-9
 
 _AS_WRITTEN = byte_table(WHITE_SPACE, fold_case=False)
-# The classes of bytes in a word's shape. Class 0 is all that is not ASCII.
+# The classes of bytes in a word's shape, from 1. Other ASCII comes last, and the rest is class 0.
 _CLASSES = string.ascii_lowercase, string.ascii_uppercase, string.digits, ".", ",;:", "!?"
-_CLASS_OF = np.where(np.arange(256) < 128, len(_CLASSES) + 1, 0)
-for _number, _members in enumerate(_CLASSES, 1):
-    _CLASS_OF[list(_members.encode())] = _number
+_CLASS_OF = np.select(
+    [np.isin(range(256), list(members.encode())) for members in _CLASSES] + [np.arange(256) < 128],
+    range(1, len(_CLASSES) + 2),
+)
 
 
 @dataclass(frozen=True)
@@ -181,8 +182,7 @@ def _summed(rows: DataFrame, part: Callable[[pa.Array], np.ndarray], size: int)
 
     share_package()
     totals = rows.select("text").mapInArrow(task_total, "place long, value double")
-    table = totals.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
-    return np.bincount(table["place"].to_numpy(), table["value"].to_numpy(), size).astype(float)
+    return summed_by_place(totals, size)
 
 
 def _documents_with_term(texts: pa.Array) -> np.ndarray:

@@ -24,7 +24,7 @@ class Subwords:
     subwords: the n-grams that contain a letter or mark, and a space only at their ends.
     """
 
-    def __init__(self, texts: pa.Array) -> None:
+    def __init__(self, texts: pa.Array | pa.ChunkedArray) -> None:
         strings = [f" {text or ''}" for text in texts.to_pylist()]
         points = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
         starts = offsets_of(np.array([len(text) for text in strings]))[:-1]
@@ -36,9 +36,20 @@ class Subwords:
         self.offsets = offsets_of(np.add.reduceat(kept, starts, dtype=np.int64))
         self._points = np.concatenate([points[:-1][kept], np.full(LONGEST, SPACE, np.uint32)])
 
-    def at(self, positions: np.ndarray) -> np.ndarray:
-        """The buckets of the subwords that start at each position, one row per length."""
-        return _buckets([self._points[positions + step] for step in range(LONGEST)])
+    def views(self, texts: np.ndarray, how_far: np.ndarray | float, size: int) -> np.ndarray:
+        """Per text, the buckets at ``size`` positions from a share of its length on, in a loop."""
+        first, lengths = self.offsets[texts], self.offsets[texts + 1] - self.offsets[texts]
+        within = (how_far * lengths).astype(np.int64)[:, None] + np.arange(size)
+        positions = first[:, None] + within % np.maximum(lengths, 1)[:, None]
+        return np.hstack(_buckets([self._points[positions + step] for step in range(LONGEST)]))
+
+    def present(self) -> np.ndarray:
+        """For each bucket, whether a subword of any text falls into it."""
+        found = np.zeros(BUCKETS, bool)
+        for _, buckets in self._stretches():
+            found[buckets] = True
+        found[NO_SUBWORD] = False
+        return found
 
     def sums(self, table: np.ndarray) -> np.ndarray:
         """For each text, the sum of the table's rows for all of its subwords."""
