@@ -14,6 +14,9 @@ from labmart.llm.mixing import repeat_copies
 from labmart.llm.near_duplicates import drop_near_duplicates
 from labmart.operators.lineage import materialize
 
+# The new folder for the token files. Without it they go to scratch space.
+TOKEN_FOLDER_SETTING = "spark.labmart.corpus.output"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that their nearest labelled neighbours vote down."""
@@ -40,7 +43,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the token files, and give each row's place and checksum as read back from them."""
-    return queries.exported_tokens(docs)
+    return queries.exported_tokens(docs, spark.conf.get(TOKEN_FOLDER_SETTING, None))
 
 
 STAGES = [
