@@ -109,9 +109,11 @@ class Transaction(Tables):
         found = hits.select(F.regexp_replace(FILE, "/[^/]*$", "")).distinct().collect()
         places = {files.qualified(self.spark, unquote(place)) for (place,) in found}
         folders = self.paths.get(table, [])
-        # A place that is none of the store's own folders belongs to a table that was adopted.
-        adopted = bool(places.difference(folders))
-        touched = [f for f in folders if f in places or adopted and not f.startswith(self.root)]
+        touched = [folder for folder in folders if folder in places]
+        if len(touched) < len(places):
+            # An adopted table may be a single file, or be named by another form of its path.
+            adopted = [folder for folder in folders if not folder.startswith(f"{self.root}/")]
+            touched = list(dict.fromkeys(touched + (adopted or folders)))
         if touched:
             self.replace(table, change(self.read(table, touched, bookkeeping=True)), touched)
 

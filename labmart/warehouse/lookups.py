@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from labmart.functions.dates import date_key
 from labmart.operators.frames import stack
 from labmart.operators.joins import broadcast_if_few, broadcast_if_small
-from labmart.operators.lineage import materialize
 from labmart.schemas import FACT_MEASUREMENT
 from labmart.sources import Tables, open_tables, trial_store
 from labmart.sources.loading import load_tables
@@ -81,7 +80,6 @@ def lookup_measurements(
 
 def _measured(tables: Tables, reports: DataFrame) -> DataFrame:
     found = reports.selectExpr("id AS report_id", "patient_id", "report_date", "lab_name")
-    found = materialize(found, "reports-found")
     patients = tables.lookup("patients", found.selectExpr("patient_id AS id"))
     listed = tables.read("biomarker_thresholds").selectExpr("name AS biomarker")
     return (
