@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from labmart.llm.frames import bounded_sample, spare_name, summed_by_place
 from labmart.llm.subwords import BUCKETS, NO_SUBWORD, Subwords
-from labmart.llm.texts import share_package, text_udf
+from labmart.llm.texts import SCORE_PLACES, share_package, text_udf
 from labmart.operators.lineage import materialize
 
 UNDETERMINED = "und"
@@ -67,9 +67,9 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         subwords = Subwords(texts)
-        probabilities, familiarity = self.judge(subwords.sums(self.table))
+        probabilities, familiarity = self.assess(subwords.sums(self.table))
         known = subwords.has_letter & self.seen.any()
-        score = np.where(known, probabilities.max(axis=1), 0.0)
+        score = np.where(known, probabilities.max(axis=1).round(SCORE_PLACES), 0.0)
         names = np.array(self.languages, object)[probabilities.argmax(axis=1)]
         fields = {
             "lang_pred": pa.array(np.where(known, names, UNDETERMINED), pa.string()),
@@ -88,7 +88,7 @@ class LanguageModel:
         vectors = self.embeddings @ self.output if narrows else self.embeddings
         return np.column_stack([np.arange(BUCKETS) != NO_SUBWORD, self.seen, vectors])
 
-    def judge(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def assess(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From texts' sums of ``table`` to their calibrated probabilities and their familiarity."""
         count = np.maximum(sums[:, :1], 1)
         means = sums[:, 2:] / count
@@ -204,14 +204,14 @@ def _calibrated(model: LanguageModel, held_back: DataFrame, precision: float) ->
     sums = found["sums"].combine_chunks().flatten().to_numpy().reshape(len(truth), -1)
 
     def log_likelihood(candidate: LanguageModel) -> float:
-        probabilities, _ = candidate.judge(sums)
+        probabilities, _ = candidate.assess(sums)
         return np.log(probabilities[np.arange(len(truth)), truth] + 1e-12).sum()
 
     grid = product(np.geomspace(0.25, 16, 13), np.geomspace(1, 1_024, 11))
     scaled = (replace(model, sharpness=sharpness, half_trust=half) for sharpness, half in grid)
     model = max(scaled, key=log_likelihood)
 
-    probabilities, familiarity = model.judge(sums)
+    probabilities, familiarity = model.assess(sums)
     surest_first = np.argsort(-probabilities.max(axis=1))
     right = (probabilities.argmax(axis=1) == truth)[surest_first]
     precise = surest_first[right.cumsum() >= precision * np.arange(1, len(right) + 1)]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from labmart.llm.frames import bounded_sample, summed_by_place
 from labmart.llm.texts import (
+    SCORE_PLACES,
     WHITE_SPACE,
     Words,
     byte_table,
@@ -31,7 +32,6 @@ from labmart.operators.lineage import materialize
 
 WORD_TERMS, SHAPE_TERMS, LENGTH_TERMS = 2_048, 1_024, 32
 TERMS = WORD_TERMS + SHAPE_TERMS + LENGTH_TERMS
-LENGTH_WEIGHT = 2.0
 SUBSPACE_ITERATIONS = 3
 EXAMPLES_PER_TASK = 2_048
 PRODUCTS_AT_ONCE = 2**20
@@ -90,7 +90,7 @@ class QualityModel:
             step = PRODUCTS_AT_ONCE // len(self.labels) + 1
             for start in range(0, len(vectors), step):
                 self._vote(vectors[start : start + step], scores[start : start + step])
-        return np.where(terms.any(axis=1), scores.clip(0, 1), 0.0)
+        return np.where(terms.any(axis=1), scores.round(SCORE_PLACES), 0.0)
 
     def _vote(self, vectors: np.ndarray, scores: np.ndarray) -> None:
         cosines = vectors @ self.examples.T
@@ -122,7 +122,6 @@ def fit_quality_model(
     containing = _summed(texts, _documents_with_term, TERMS)
     n_documents = containing[-LENGTH_TERMS:].sum()
     rarity = 1 + np.log((1 + n_documents) / (1 + containing))
-    rarity[-LENGTH_TERMS:] *= LENGTH_WEIGHT
 
     usable = (
         labels.filter(F.col("label").between(0, 1))

@@ -17,6 +17,9 @@ SLICE_ROWS = 1_024
 SPACE = ord(" ")
 WHITE_SPACE = string.whitespace.encode()
 
+# Sums differ in their last bits with a text's place in its batch. Rounding scores hides that.
+SCORE_PLACES = 9
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
