@@ -20,7 +20,9 @@ from labmart.operators.lineage import materialize
 from labmart.operators.sequences import running_sums
 
 WORD = r"[^\x20\x09-\x0D]+"
-RANK_BLOCKS = 65_536
+
+# The rank of a document whose inclusion is certain. No draw gives one as low.
+CERTAIN = -1_000.0
 
 
 def word_count(text: Column | str) -> Column:
@@ -150,16 +152,18 @@ def _with_level(rows: DataFrame, keys: Sequence[str], tie: str) -> DataFrame:
 
 def _with_cuts(quotas: DataFrame, draws: DataFrame, size_power: float) -> DataFrame:
     """Each source's ``quota``, with the rank up to which its sample is nearest to the remainder."""
+    rank = _rank(F.col("draw"), _inclusion(F.col("scale"), size_power))
+    # Ranks spread like a logistic variable whatever the inclusions are. At this width, a source of
+    # n documents has a few times sqrt(n) blocks, and as many documents in the fullest.
+    block = F.floor(rank * F.sqrt("documents") / 8)
     ranked = (
-        join_lookup(draws, quotas, "stratum")
+        join_lookup(draws, quotas.withColumn("documents", F.col("occurrences")), "stratum")
         .filter((F.col("size") > 0) & (F.col("remainder") > 0))
-        .withColumn("rank", _rank(F.col("draw"), _inclusion(F.col("scale"), size_power)))
-        .groupBy("stratum", "remainder", "rank")
+        .groupBy("stratum", "remainder", block.alias("block"), rank.alias("rank"))
         .agg(F.sum("size").alias("size"))
     )
-    block = F.floor(F.col("rank") * RANK_BLOCKS)
     cuts = (
-        running_sums(ranked, ["stratum"], "rank", block, ["size"])
+        running_sums(ranked, ["stratum"], "rank", F.col("block"), ["size"])
         .filter(F.col("size_so_far") - F.col("size") / 2 <= F.col("remainder"))
         .groupBy("stratum")
         .agg(F.max("rank").alias("cut"))
@@ -175,9 +179,6 @@ def _inclusion(scale: Column, size_power: float) -> Column:
 
 
 def _rank(draw: Column, inclusion: Column) -> Column:
-    """The ratio q of the draw's odds to the inclusion odds, as q / (1 + q).
-
-    That keeps the order and stays finite: a certain document ranks 0, and an excluded one 1.
-    """
-    against = draw * (1 - inclusion)
-    return against / (against + (1 - draw) * inclusion)
+    """The logarithm of the draw's odds over the inclusion odds; null if inclusion is impossible."""
+    ratio = F.log(draw / (1 - draw)) - F.log(inclusion / (1 - inclusion))
+    return F.when(inclusion < 1, ratio).otherwise(CERTAIN)
