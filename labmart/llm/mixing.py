@@ -3,8 +3,8 @@
 A source's target is met in two parts. Every document first gets the whole copies that the target
 makes certain. The remainder is a sample with unequal inclusion probabilities: documents are ranked
 by the odds of a random draw divided by the odds of their inclusion, and taken from the front until
-the sample has its fixed size. That size is counted in the unit of the target, usually words; with
-a size of 1 per document it is the classical sample of exactly n documents.
+the sample has its fixed size. That size is either the remainder itself, in words, or the number of
+documents that the inclusion probabilities add up to.
 
 The plan is one row per source, from which each document can tell its own copies. So no text is
 shuffled, and the ranking of a source is summed in blocks, never in one task.
@@ -49,6 +49,7 @@ def mix_sources(
     max_copies: int = 4,
     size: Column | None = None,
     size_power: float = 0.5,
+    fixed_count: bool = False,
     seed: int = 0,
 ) -> DataFrame:
     """Decide how often the mix takes each document.
@@ -60,7 +61,8 @@ def mix_sources(
 
     Every row comes back with ``size``, ``source_size``, ``target``, ``inclusion``, ``copies`` and
     ``taken`` (size times copies), which replace columns of those names. What a source gives misses
-    its target by at most half the size of the document at the cut.
+    its target by at most half the size of the document at the cut. With ``fixed_count`` the number
+    of documents is exact instead, and the target is met only on average.
 
     Null is a source like any other. A null or empty text has size 0 and no copies. Rows with the
     same ``doc_id`` (null or not) and size share a draw, so they are taken or left together. An
@@ -73,7 +75,7 @@ def mix_sources(
     stratum, draw = F.struct("source"), uniform_draw(F.lit(seed), "doc_id", "size")
     draws = materialize(sized.select(stratum.alias("stratum"), "size", draw.alias("draw")), "draws")
     quotas = _quotas(draws, weight, share, max_copies, size_power)
-    plan = _with_cuts(quotas, draws, size_power)
+    plan = _with_cuts(quotas, draws, size_power, fixed_count)
 
     name = spare_name(sized, "quota")
     quota = F.col(name)
@@ -150,9 +152,13 @@ def _with_level(rows: DataFrame, keys: Sequence[str], tie: str) -> DataFrame:
     return rows.withColumn("level", bound).withColumn("level", F.max("level").over(group))
 
 
-def _with_cuts(quotas: DataFrame, draws: DataFrame, size_power: float) -> DataFrame:
-    """Each source's ``quota``, with the rank up to which its sample is nearest to the remainder."""
-    rank = _rank(F.col("draw"), _inclusion(F.col("scale"), size_power))
+def _with_cuts(
+    quotas: DataFrame, draws: DataFrame, size_power: float, fixed_count: bool
+) -> DataFrame:
+    """Each source's ``quota``, with the rank up to which its sample is nearest to its size."""
+    inclusion = _inclusion(F.col("scale"), size_power)
+    rank = _rank(F.col("draw"), inclusion)
+    amount = F.lit(1) if fixed_count else F.col("size")
     # Ranks spread like a logistic variable whatever the inclusions are. At this width, a source of
     # n documents has a few times sqrt(n) blocks, and as many documents in the fullest.
     block = F.floor(rank * F.sqrt("documents") / 8)
@@ -160,11 +166,12 @@ def _with_cuts(quotas: DataFrame, draws: DataFrame, size_power: float) -> DataFr
         join_lookup(draws, quotas.withColumn("documents", F.col("occurrences")), "stratum")
         .filter((F.col("size") > 0) & (F.col("remainder") > 0))
         .groupBy("stratum", "remainder", block.alias("block"), rank.alias("rank"))
-        .agg(F.sum("size").alias("size"))
+        .agg(F.sum(amount).alias("amount"), F.sum(inclusion).alias("inclusion"))
     )
+    wanted = F.round("inclusion_in_all") if fixed_count else F.col("remainder")
     cuts = (
-        running_sums(ranked, ["stratum"], "rank", F.col("block"), ["size"])
-        .filter(F.col("size_so_far") - F.col("size") / 2 <= F.col("remainder"))
+        running_sums(ranked, ["stratum"], "rank", F.col("block"), ["amount", "inclusion"])
+        .filter(F.col("amount_so_far") - F.col("amount") / 2 <= wanted)
         .groupBy("stratum")
         .agg(F.max("rank").alias("cut"))
     )

@@ -41,10 +41,11 @@ def test_documents_are_taken_with_their_unequal_inclusion_probabilities(spark):
     documents = spark.range(30_000).selectExpr("id AS doc_id", "'web' AS source")
     size = F.lit([1, 4, 400])[(F.col("doc_id") % 3).cast("int")]
     share = (0.2 * 1 + 0.4 * 4 + 400) / 405
-    mixed = mix_sources(documents, F.lit(1.0), share, size=size)
+    mixed = mix_sources(documents, F.lit(1.0), share, size=size, fixed_count=True)
     by_size = rows_of(mixed.groupBy("size").agg(F.avg("inclusion"), F.avg("copies")))
     assert [row[1] for row in by_size] == pytest.approx([0.2, 0.4, 1])
     assert [row[2] for row in by_size] == pytest.approx([0.2, 0.4, 1], abs=0.015)
+    assert repeat_copies(mixed).count() == 2_000 + 4_000 + 10_000
 
 
 def test_a_sample_of_documents_has_its_exact_size_on_any_layout(spark, nothing_is_small):
