@@ -1,6 +1,7 @@
 """Texts to token ids with the tokenizers library, which is asked about each word only once."""
 
 import json
+import string
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -13,17 +14,21 @@ from tokenizers import Tokenizer
 from labmart.llm.texts import SPACE, offsets_of, ranges, slices, utf8
 
 REMEMBERED_PIECES = 500_000
+LINE_FEED = ord("\n")
+MARKS = ".,;:!?"
 
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+# The bytes with which a white-space character can begin in UTF-8, and those with which it can end.
+_MAY_OPEN_SPACE = np.isin(range(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+_MAY_CLOSE_SPACE = np.isin(range(256), [*range(SPACE + 1), *range(0x80, 0xC0)])
+_IS_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
 
 
 class TextEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer starts afresh at a space that opens a word. So texts are cut into pieces
-    there, and only pieces that have not been met yet go to the library. Any other kind of
-    tokenizer gets the texts whole. Truncation and padding are turned off.
+    A byte-level tokenizer starts afresh at every word. So texts are cut into pieces there, and only
+    pieces that have not been met yet go to the library. Any other kind of tokenizer gets the texts
+    whole. Truncation and padding are turned off.
     """
 
     def __init__(self, path: str) -> None:
@@ -46,9 +51,7 @@ class TextEncoder:
             encoded = self._ask(pc.fill_null(texts, "").to_pylist(), pieces=False)
             return _joined(encoded), offsets_of(np.array([len(ids) for ids in encoded]))
         data, offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces[~_MAY_OPEN_SPACE[data[spaces + 1]]]] = True
+        is_cut = _restarts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.LargeStringArray.from_buffers(
@@ -90,8 +93,24 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def _restarts(data: np.ndarray) -> np.ndarray:
+    """Before which bytes a byte-level tokenizer is sure to start afresh, whatever is around them.
+
+    They are a space that opens a word, a mark after a letter, and both sides of a lone line feed.
+    """
+    restarts = np.zeros(len(data) + 1, bool)
+    at = 1 + np.flatnonzero(data[1:-1] <= max(MARKS.encode()))
+    before, own, after = data[at - 1], data[at], data[at + 1]
+    opens_word = (own == SPACE) & ~_MAY_OPEN_SPACE[after]
+    ends_word = np.isin(own, list(MARKS.encode())) & _IS_LETTER[before]
+    lone = (own == LINE_FEED) & ~_MAY_CLOSE_SPACE[before] & ~_MAY_OPEN_SPACE[after]
+    restarts[at[opens_word | ends_word | lone]] = True
+    restarts[at[lone] + 1] = True
+    return restarts
+
+
 def _restarts_at_words(definition: dict) -> bool:
-    """Whether a space that opens a word always opens a token, and tokens spell out every byte."""
+    """Whether ``_restarts`` holds for a tokenizer, and its tokens spell out every byte."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     altering = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     return (
@@ -104,7 +123,7 @@ def _restarts_at_words(definition: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
             token["content"].isascii()
-            and " " not in token["content"]
+            and set(token["content"]).isdisjoint(f" \n{MARKS}")
             and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )

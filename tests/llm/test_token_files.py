@@ -21,7 +21,7 @@ from tests.llm.corpus import corpus, prose, sample_column, with_clashing_columns
 from tests.support import data_folder, rows_of
 from tests.support import settings as spark_settings
 
-FRAGMENTS = [*" \n\t\xa0 　\x85\x1f\x00aé1.€😀", "  ", "'s", " word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\xa0 　\x85\x1f\x00aé1.€😀", "  ", "'s", ",\n", " word", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -59,7 +59,7 @@ def test_remembering_pieces_changes_no_id(monkeypatch, name):
     path = tokenizer_file(name)
     encoder, tokenizer = TextEncoder(path), Tokenizer.from_file(path)
 
-    @settings(deadline=None, database=None, max_examples=300)
+    @settings(deadline=None, database=None, max_examples=500)
     @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
     def check(texts):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
