@@ -14,6 +14,7 @@ from labmart.functions.text_forms import typed_value
 from labmart.schemas import OPERATIONAL, Field, Table
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKER = uuid.uuid4().hex
 
 
 def decode(lines: DataFrame) -> DataFrame:
@@ -23,12 +24,11 @@ def decode(lines: DataFrame) -> DataFrame:
     """
     # Spark ignores whatever follows a JSON value. So the body is put in a list before a marker that
     # no body can know. If the marker is the second item, the body is the first and nothing more.
-    marker = uuid.uuid4().hex
-    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"end":"{marker}"}}]'))
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"end":"{_MARKER}"}}]'))
     parsed = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
     # Filters cannot be pushed through a generator, so each body is parsed only once.
     opened = lines.select("*", F.explode_outer(F.array(parsed)).alias("fields"))
-    is_one_value = F.try_element_at(F.get("fields", 1), F.lit("end")) == marker
+    is_one_value = F.try_element_at(F.get("fields", 1), F.lit("end")) == _MARKER
     return opened.withColumn("fields", F.when(is_one_value, F.get("fields", 0)))
 
 

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 
 from labmart.functions.constraints import not_allowed, reasons, too_long
 from labmart.functions.numbers import is_true
-from labmart.operators.joins import broadcast_if_few
 from labmart.schemas import PATIENTS, THRESHOLDS, Table
 from labmart.session import side_by_side
 from labmart.sources import Transaction, trial_store
-from labmart.sources.tables import FILE
 
 REFUSED = "refused_change_requests"
 
@@ -80,8 +78,8 @@ def apply_updates(tx: Transaction, requests: DataFrame, table: Table) -> None:
     """
     requests = requests_for(requests, table, "update")
     effects = requests.groupBy(F.col("row_id").alias("id")).agg(*net_effect(table))
-    named = broadcast_if_few(requests.selectExpr("row_id AS id"))
-    targets = tx.stage(tx.located(table.name).join(named, "id", "left_semi").select("id", FILE))
+    named = requests.selectExpr("row_id AS id")
+    targets = tx.lookup(table.name, named).select("id")
     refused = (
         requests.distinct()
         .join(targets, F.col("row_id") == F.col("id"), "left")
@@ -99,7 +97,7 @@ def apply_updates(tx: Transaction, requests: DataFrame, table: Table) -> None:
     side_by_side(
         tx.spark,
         lambda: tx.append(REFUSED, tx.unseen(REFUSED, refused, "change_id")),
-        lambda: tx.rewrite(table.name, targets, updated),
+        lambda: tx.rewrite_matching(table.name, named, updated),
     )
 
 

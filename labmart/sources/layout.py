@@ -35,7 +35,12 @@ class Layout(NamedTuple):
         part = F.expr(self.part)
         if self.hashed:
             part = F.concat(part % key_parts, F.lit(f"of{key_parts}"))
-        gathered = rows.withColumn(PART, part).hint("rebalance", PART)
+        parted = rows.withColumn(PART, part)
+        if input_bytes(rows) <= PART_BYTES:
+            # Rebalancing would leave all of these small files for one task to open in turn.
+            gathered = parted.repartition(rows.sparkSession.sparkContext.defaultParallelism, PART)
+        else:
+            gathered = parted.hint("rebalance", PART)
         return gathered.sortWithinPartitions(PART, self.column)
 
 

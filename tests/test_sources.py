@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from labmart.session import scratch_folder
 from labmart.sources import Database, Store, WriteConflict, open_tables, trial_store
 from labmart.sources.catalog import LAYERS
-from labmart.sources.layout import by_day
+from labmart.sources.layout import by_day, by_key
 from labmart.warehouse.extract import EXTRACTED, extract
 from tests.support import data_folder, local_path, rows_of
 
@@ -139,6 +139,18 @@ def test_compacting_merges_within_periods_and_leaves_the_others(spark, empty_sto
     assert stored.read("a", stored.folders_for("a", days(1, 2))).count() == 2
 
 
+def test_compacting_cuts_a_large_append_into_parts_by_key(spark, empty_store, monkeypatch):
+    monkeypatch.setattr("labmart.sources.layout.PART_BYTES", 12_000)
+    with empty_store.transaction() as tx:
+        tx.create("a", like=spark.range(0), layout=by_key("id"))
+        tx.append("a", spark.range(10_000, numPartitions=1))
+        tx.compact("a", small_bytes=12_000)
+    stored = empty_store.snapshot()
+    (folder,) = stored.folders_for("a", spark.range(77, 78))
+    assert len(stored.paths["a"]) == 4 and stored.read("a").count() == 10_000
+    assert (77,) in rows_of(stored.read("a", [folder]))
+
+
 def test_deleting_rewrites_only_the_folders_that_hold_a_match(spark, empty_store):
     for start in (0, 10):
         empty_store.run(lambda tx, start=start: tx.append("a", spark.range(start, start + 2)))
