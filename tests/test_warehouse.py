@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from labmart.operators.frames import literal_rows
 from labmart.operators.integrity import check_keys
 from labmart.schemas import WAREHOUSE
 from labmart.sources import Store, Tables, Transaction, open_tables, trial_store
@@ -75,7 +76,7 @@ def test_a_lookup_of_one_report_opens_one_part_of_the_results(spark, awkward):
     store = trial_store(spark)
     load_tables(store, open_tables(spark, awkward))
     tables = store.snapshot()
-    wanted = measurements(tables).agg(F.min("report_id").alias("report_id"))
+    wanted = literal_rows(spark, rows_of(measurements(tables), "report_id")[:1], "report_id string")
     found = measured_in_reports(tables, wanted)
     assert sum("/biomarker_results/" in path for path in found.inputFiles()) == 1
     assert found.count() == measurements(tables).join(wanted, "report_id").count() > 0
