@@ -5,7 +5,8 @@ that break every contiguous run of the same weight. Seeds of the benchmark and o
 joined, and the words around each hit are compared position by position.
 
 Nearly all of a corpus's seeds match nothing. A bit set of the benchmark's seeds, of bounded size,
-stops them in the task that made them, so the join sees little more than the true hits.
+stops them in the task that made them, so the join sees little more than the true hits. A passage
+that much of the corpus quotes is joined salted.
 """
 
 import string
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labmart.llm.frames import attach, identity, merged_spans, spare_name
+from labmart.llm.frames import attach, identity, join_matches, merged_spans, spare_name
 from labmart.llm.texts import (
     WHITE_SPACE,
     Words,
@@ -30,7 +31,6 @@ from labmart.llm.texts import (
     share_package,
     slices,
 )
-from labmart.operators.joins import broadcast_if_small
 from labmart.operators.lineage import materialize
 
 FILTER_BITS_PER_SEED = 128
@@ -122,7 +122,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily) ->
     )
     owned = documents.select(identity().alias("owner"), "text")
     training_seeds = _seeds(owned, family, _seed_filter(test_seeds))
-    hits = training_seeds.join(broadcast_if_small(test_seeds), "seed")
+    hits = join_matches(training_seeds, test_seeds, "seed")
     overlaps = merged_spans(_verified(hits, family), "document", "item_id")
     return materialize(overlaps, "overlaps")
 

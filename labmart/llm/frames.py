@@ -44,21 +44,40 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if "occurrences" not in lookup.columns or input_bytes(lookup) <= SMALL_BYTES:
         return rows.join(broadcast_if_small(lookup.drop("occurrences")), key, how)
+    return _salted_join(rows, lookup.drop("occurrences"), lookup, key, how)
+
+
+def join_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` to all rows of a written table that have their ``key``, however hot it is.
+
+    A small table is broadcast. Otherwise ``rows`` are written and counted, and hot keys salted.
+    """
+    if input_bytes(table) <= SMALL_BYTES:
+        return rows.join(F.broadcast(table), key)
+    rows = materialize(rows, "to-match")
+    counts = rows.groupBy(key).agg(F.count("*").alias("occurrences"))
+    return _salted_join(rows, table, counts, key, "inner")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, counts: DataFrame, key: str, how: str
+) -> DataFrame:
+    """A whole join, with salt on the ``HOT_KEYS`` keys that have the most ``occurrences``."""
     salt = spare_name(rows, "salt")
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.least(F.ceil(F.col("occurrences") / ROWS_PER_SALT), F.lit(partitions))
     hot = F.broadcast(
-        lookup.filter(F.col("occurrences") > ROWS_PER_SALT)
+        counts.filter(F.col("occurrences") > ROWS_PER_SALT)
         .orderBy(F.desc("occurrences"), key)
         .limit(HOT_KEYS)
         .select(key, salts.alias(salt))
     )
     spread = F.coalesce(salt, F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn(salt, F.spark_partition_id() % spread)
-    copied = lookup.join(hot, key, "left").withColumn(
+    copied = table.join(hot, key, "left").withColumn(
         salt, F.explode(F.sequence(F.lit(0), spread - 1))
     )
-    return dealt.join(copied.drop("occurrences"), [key, salt], how).drop(salt)
+    return dealt.join(copied, [key, salt], how).drop(salt)
 
 
 def attach(rows: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from labmart.llm.components import connected_components
-from labmart.llm.frames import bounded_sample, join_lookup, merged_spans
+from labmart.llm.frames import bounded_sample, join_lookup, join_matches, merged_spans
 from labmart.llm.texts import WHITE_SPACE, Words, byte_table, slices
 from labmart.operators.frames import literal_rows
 from labmart.operators.lineage import materialize
@@ -30,6 +30,17 @@ def test_a_hot_key_is_joined_in_several_tasks(spark, nothing_is_small):
     assert len({task for key, _, task in found if key == 0}) > 1
 
 
+def test_a_hot_key_meets_all_its_matches_in_several_tasks(spark, nothing_is_small):
+    rows = spark.range(900, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    matches = literal_rows(spark, [(0, "a"), (0, "b"), (1, "c"), (3, "d")], "key long, name string")
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_matches(rows, materialize(matches, "test"), "key")
+        found = rows_of(joined.select("id", "name", F.spark_partition_id().alias("task")))
+    expected = [(1, "c"), *((number, name) for number in range(0, 900, 3) for name in "ab")]
+    assert [row[:2] for row in found] == sorted(expected)
+    assert len({task for _, name, task in found if name == "a"}) > 1
+
+
 def test_a_sample_is_bounded_and_takes_a_rare_stratum_whole(spark):
     rows = spark.range(5_000).selectExpr("id", "if(id < 20, NULL, id % 2) AS kind")
     chosen = rows_of(bounded_sample(rows, 300, ["kind"]))
