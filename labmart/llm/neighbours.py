@@ -22,6 +22,8 @@ from labmart.operators.lineage import materialize
 
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 8_192
+PART_BYTES = 64 * 1024**2
+COMPONENT_BYTES = 8
 SEARCH_BEAM = 200
 QUERIES_AT_ONCE = 256
 WIDEST_SCALE = 1e12
@@ -85,18 +87,20 @@ class VectorIndex:
         self, queries: DataFrame, count: int, beam: int | None, block_queries: int
     ) -> DataFrame:
         def search_shard(stored: pa.Table, block: pa.Table) -> pa.Table:
+            if not stored.num_rows:
+                return _ANSWERS.empty_table()
             (shard,) = stored.to_pylist()
             found = _answers(shard, block, count, beam and max(beam, 2 * count))
             return pa.Table.from_batches(found, _ANSWERS)
 
-        shards = self.graphs.groupBy("length").agg(F.collect_list("shard").alias("shards"))
+        shards = self.graphs.groupBy("length").agg(F.max("shard").alias("last_shard"))
         grid = materialize(_parts(queries, block_queries).join(shards, "length"), "grid")
         graphs = join_lookup(self.graphs, grid.select("length", "parts"), "length").withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         )
         blocks = join_lookup(queries, grid, "length").select(
             "length",
-            F.explode("shards").alias("shard"),
+            F.explode(F.sequence(F.lit(0), "last_shard")).alias("shard"),
             _part_of("vec_id", "embedding").alias("block"),
             "vec_id",
             "embedding",
@@ -116,9 +120,12 @@ def build_index(
     degree: int = 16,
     beam: int = 64,
     shard_vectors: int = SHARD_VECTORS,
+    shard_bytes: int = PART_BYTES,
 ) -> VectorIndex:
     """Index every usable row of ``embeddings`` (``vec_id``, ``embedding``) in a new ``folder``.
 
+    A shard holds about ``shard_vectors`` vectors, or fewer if they would exceed ``shard_bytes``.
+
     A row takes no part if its id is null, or its vector is null, empty, zero, or has a null or
     non-finite component. Repeated rows count once. Vectors of different lengths get different
     graphs. Other columns are ignored, and an empty table gives an index that finds nothing.
@@ -141,7 +148,7 @@ def build_index(
     share_package()
     named = _usable(embeddings).withColumn("node", _fingerprint("embedding"))
     named.select("node", "vec_id").distinct().write.parquet(f"{folder}/members")
-    sizes = materialize(_parts(named, shard_vectors), "shard-counts")
+    sizes = materialize(_parts(named, shard_vectors, shard_bytes), "shard-counts")
     graphs = (
         join_lookup(named.drop("vec_id").distinct(), sizes, "length")
         .withColumn("shard", _part_of("node"))
@@ -166,10 +173,11 @@ def _fingerprint(vector: str) -> Column:
     return F.unhex(F.concat(*halves))
 
 
-def _parts(vectors: DataFrame, size: int) -> DataFrame:
-    """Into how many ``parts`` of about ``size`` the vectors of each length have to be hashed."""
+def _parts(vectors: DataFrame, max_vectors: int, max_bytes: int = PART_BYTES) -> DataFrame:
+    """Into how many ``parts`` the vectors of each length are hashed to stay about within bounds."""
+    fitting = F.least(F.lit(max_vectors), F.ceil(max_bytes / COMPONENT_BYTES / F.col("length")))
     counts = vectors.groupBy("length").agg(F.count("*").alias("occurrences"))
-    return counts.withColumn("parts", F.ceil(F.col("occurrences") / size).cast("int"))
+    return counts.withColumn("parts", F.ceil(F.col("occurrences") / fitting).cast("int"))
 
 
 def _part_of(*keys: str) -> Column:

@@ -87,3 +87,14 @@ def test_with_few_vectors_all_are_found(spark, tmp_path, size):
     table = embeddings(spark, [(n, [n - 2.0, 1.0]) for n in range(size)])
     found = build_index(table, str(tmp_path / "index")).search(table, k=20)
     assert found.count() == size * (size - 1)
+
+
+def test_long_vectors_get_smaller_shards_and_an_empty_shard_does_no_harm(spark, tmp_path):
+    rows = [(n, [n + 1.0] * (2 if n < 12 else 100)) for n in range(24)]
+    embeddings = literal_rows(spark, rows, "vec_id long, embedding array<double>")
+    index = build_index(embeddings, str(tmp_path / "index"), shard_bytes=800)
+    shards = rows_of(index.graphs, "length", "shard")
+    of_long = [shard for length, shard in shards if length == 100]
+    assert len(shards) - len(of_long) == 1 and 4 < len(of_long) <= max(of_long)
+    nearest = dict(rows_of(index.search(embeddings, 1), "query_id", "vec_id"))
+    assert nearest == {n: 11 if n < 12 else 23 for n in range(24)} | {11: 10, 23: 22}
