@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labmart.llm.frames import attach, identity, join_matches, merged_spans, spare_name
+from labmart.llm.findings import with_findings
+from labmart.llm.frames import identity, join_matches, merged_spans, spare_name
 from labmart.llm.texts import (
     WHITE_SPACE,
     Words,
@@ -90,7 +91,7 @@ def find_contamination(
     """
     overlaps = _overlaps(documents, benchmark, family)
     overlaps = overlaps.toDF("document", "overlap_spans", "overlap_words", "item_id")
-    return attach(documents, identity(), overlaps).withColumns(
+    return with_findings(documents, overlaps).withColumns(
         {
             "contaminated": F.col("overlap_spans").isNotNull(),
             "overlap_words": F.coalesce("overlap_words", F.lit(0)),
@@ -106,8 +107,7 @@ def drop_contaminated(
     name = spare_name(documents, "covered")
     overlaps = _overlaps(documents, benchmark, family)
     covered = overlaps.select("document", F.col("covered").alias(name))
-    marked = attach(documents, identity(), covered)
-    return marked.filter(F.col(name).isNull()).drop(name)
+    return with_findings(documents, covered).filter(F.col(name).isNull()).drop(name)
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:

@@ -35,6 +35,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a written table's files are small enough for it to be broadcast."""
+    return input_bytes(table) <= SMALL_BYTES
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a written table with one row per ``key``, however hot a key is.
 
@@ -42,7 +47,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     ``rows`` have each key, names the hot keys: their rows are dealt over many tasks, and their one
     row of the table is copied to each. Without that column, adaptive execution splits them.
     """
-    if "occurrences" not in lookup.columns or input_bytes(lookup) <= SMALL_BYTES:
+    if "occurrences" not in lookup.columns or is_small(lookup):
         return rows.join(broadcast_if_small(lookup.drop("occurrences")), key, how)
     return _salted_join(rows, lookup.drop("occurrences"), lookup, key, how)
 
@@ -52,7 +57,7 @@ def join_matches(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
     A small table is broadcast. Otherwise ``rows`` are written and counted, and hot keys salted.
     """
-    if input_bytes(table) <= SMALL_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), key)
     rows = materialize(rows, "to-match")
     counts = rows.groupBy(key).agg(F.count("*").alias("occurrences"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from labmart.llm.chosen_path import ChosenPath
 from labmart.llm.components import connected_components
+from labmart.llm.findings import with_findings
 from labmart.llm.frames import attach, identity, join_lookup, spare_name
 from labmart.llm.texts import text_udf
 from labmart.operators.frames import stack
@@ -60,7 +61,7 @@ def drop_near_duplicates(documents: DataFrame, method: ChosenPath = ChosenPath()
         .filter(~F.col(name) | (F.col("count") > 1))
         .withColumnRenamed("count", "occurrences")
     )
-    marked = attach(documents, identity(), materialize(surplus, "surplus"))
+    marked = with_findings(documents, materialize(surplus, "surplus"))
     repeated = marked.filter(F.col(name)).drop(name)
     once = (
         repeated.select(identity().alias("document"), F.struct("*").alias("row"))
@@ -201,9 +202,8 @@ def _blocks(load: Column, method: ChosenPath) -> Column:
 def _texts_of(members: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
     """One text for each set that shares a node."""
     wanted = sets.join(members.select("set_id").distinct(), "set_id").select("document", "set_id")
-    found = attach(
-        documents.select("doc_id", "text"), identity(), materialize(wanted, "wanted"), "inner"
-    )
+    texts = documents.select("doc_id", "text")
+    found = with_findings(texts, materialize(wanted, "wanted"), "inner")
     return materialize(found.select("set_id", "text").distinct(), "texts")
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labmart.functions.numbers import is_true
-from labmart.llm.frames import attach, identity
+from labmart.llm.findings import with_findings
+from labmart.llm.frames import identity
 from labmart.llm.labelers import FINDERS, KINDS, Gazetteer, is_valid, labelers, words_of
 from labmart.llm.weak_supervision import fit_span_classifier, hashed_features
 from labmart.operators.lineage import materialize
@@ -60,7 +61,7 @@ def find_personal_data(
         .groupBy("document")
         .agg(F.sort_array(F.collect_list(ranked))["span"].alias("spans"))
     )
-    marked = attach(documents, identity(), materialize(found, "personal-spans"))
+    marked = with_findings(documents, materialize(found, "personal-spans"))
     return marked.withColumn("spans", F.coalesce("spans", F.array()))
 
 

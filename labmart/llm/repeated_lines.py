@@ -9,7 +9,8 @@ them, and a window that a third of the corpus shares is counted on the map side
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labmart.llm.frames import attach, identity, join_lookup, merged_spans, spare_name
+from labmart.llm.findings import with_findings
+from labmart.llm.frames import identity, join_lookup, merged_spans, spare_name
 from labmart.operators.lineage import materialize
 
 WHITE_SPACE = " \t\v\f\r"
@@ -41,7 +42,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     )
     later = join_lookup(windows, repeated, "lines").filter(place != F.col("first"))
     removals = merged_spans(later, "document").toDF("document", "removed_spans", "removed_lines")
-    return _cut(attach(documents, identity(), materialize(removals, "removals")))
+    return _cut(with_findings(documents, materialize(removals, "removals")))
 
 
 def _windows(documents: DataFrame, window: int) -> DataFrame:

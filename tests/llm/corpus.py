@@ -17,8 +17,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = (
-    "address attached_by chain copy covered document draw lines occurrences prediction quota row"
-    " salt stays_once stratum a.b"
+    "address attached_by cell chain copy covered document draw flags lines occurrences prediction"
+    " quota row salt stays_once stratum a.b"
 ).split()
 
 
