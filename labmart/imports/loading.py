@@ -12,6 +12,7 @@ from labmart.schemas import (
     PATIENTS,
     RECOMMENDATIONS,
     RED_FLAGS,
+    REFUSED_IMPORTS,
     REPORTS,
     RESULTS,
     THRESHOLDS,
@@ -21,7 +22,6 @@ from labmart.session import concurrently
 from labmart.sources import Tables, Transaction, trial_store
 
 OUTCOMES = "import_outcomes"
-REFUSED = "refused_import_rows"
 
 # Each chain is loaded parents first. The chains do not depend on each other.
 _CHAINS = ((PATIENTS, REPORTS, RESULTS), (THRESHOLDS, RECOMMENDATIONS), (RED_FLAGS,))
@@ -50,7 +50,7 @@ def import_lines(tx: Transaction, lines: DataFrame) -> None:
     tx.write(
         append={
             OUTCOMES: outcomes.drop("body"),
-            REFUSED: outcomes.filter(F.col("outcome") != "inserted"),
+            REFUSED_IMPORTS: outcomes.filter(F.col("outcome") != "inserted"),
         }
     )
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from labmart.functions.dates import utc_date
-from labmart.schemas import LANDED, SUBMISSIONS
+from labmart.schemas import LANDED, SUBMISSIONS, UNREADABLE_LINES
 from labmart.sources import Store, Tables, Transaction
 from labmart.sources.feeds import FILE_FEED_OPTIONS, commit_batches
 
-UNREADABLE_LINES = "unreadable_landing_lines"
 LOADED_FILES = "loaded_landing_files"
 
 

@@ -1,13 +1,14 @@
-"""Data minimisation: raw submissions and uploads are kept for one day only."""
+"""Data minimisation: raw submissions, uploads and refused lines are kept for one day only."""
 
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labmart.functions.dates import DAY
 from labmart.ingest.landing import land
 from labmart.operators.frames import latest_instant
-from labmart.schemas import LANDED, RAW_INPUT
+from labmart.schemas import LANDED, RAW_INPUT, UNREADABLE_LINES
 from labmart.session import concurrently
 from labmart.sources import Transaction, trial_store
 
@@ -17,11 +18,12 @@ RETENTION = timedelta(hours=24)
 def expire(
     tx: Transaction, now: datetime, table: str = LANDED, retention: timedelta = RETENTION
 ) -> None:
-    """Drop the rows of a table whose ``received_at`` is ``retention`` or more before ``now``.
+    """Drop the rows of a table received ``retention`` or more before ``now``, or at no known time.
 
     Only folders that hold such a row are rewritten. The old files go with ``Store.purge``.
     """
-    is_old = F.col("received_at") <= now.astimezone(UTC) - retention
+    received = _received_at(table)
+    is_old = (received <= now.astimezone(UTC) - retention) | received.isNull()
     tx.rewrite(table, tx.located(table).filter(is_old), lambda rows: rows.filter(~is_old))
 
 
@@ -44,3 +46,10 @@ def expire_raw_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("submission_id", "received_at", "patient_ref", entries)
         .agg(F.count("*").alias("copies"))
     )
+
+
+def _received_at(table: str) -> Column:
+    """An unreadable line has only the day of its folder, and counts as received when that ends."""
+    if table == UNREADABLE_LINES:
+        return F.timestamp_seconds((F.unix_date("landing_date").cast("long") + 1) * DAY)
+    return F.col("received_at")

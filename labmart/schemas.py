@@ -400,7 +400,18 @@ REFUSED = "refused_submissions"
 UPLOADS = "landed_documents"
 EXTRACTED = "extracted_submissions"
 REFUSED_DOCUMENTS = "refused_documents"
-RAW_INPUT = (LANDED, ACCEPTED, REFUSED, UPLOADS, EXTRACTED, REFUSED_DOCUMENTS)
+UNREADABLE_LINES = "unreadable_landing_lines"
+REFUSED_IMPORTS = "refused_import_rows"
+RAW_INPUT = (
+    LANDED,
+    ACCEPTED,
+    REFUSED,
+    UPLOADS,
+    EXTRACTED,
+    REFUSED_DOCUMENTS,
+    UNREADABLE_LINES,
+    REFUSED_IMPORTS,
+)
 
 # Within a layer, parents come before their children.
 OPERATIONAL = (THRESHOLDS, RED_FLAGS, RECOMMENDATIONS, PATIENTS, REPORTS, RESULTS)
