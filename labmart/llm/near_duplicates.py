@@ -54,22 +54,24 @@ def near_duplicates(documents: DataFrame, method: ChosenPath = ChosenPath()) ->
 def drop_near_duplicates(documents: DataFrame, method: ChosenPath = ChosenPath()) -> DataFrame:
     """Exactly one row, unchanged, of each component that ``near_duplicates`` finds."""
     name = spare_name(documents, "stays_once")
-    surplus = (
+    surplus = materialize(
         _keepers(documents, method)
         .groupBy("document", (F.col("document") == F.col("keeper")).alias(name))
         .count()
         .filter(~F.col(name) | (F.col("count") > 1))
-        .withColumnRenamed("count", "occurrences")
+        .withColumnRenamed("count", "occurrences"),
+        "surplus",
     )
-    marked = with_findings(documents, materialize(surplus, "surplus"))
-    repeated = marked.filter(F.col(name)).drop(name)
+    # Repeated keepers are far fewer than duplicates. A table of their own is mostly broadcast.
+    repeats = materialize(surplus.filter(F.col(name)), "repeats")
+    repeated = with_findings(documents, repeats, "inner").drop(name)
     once = (
         repeated.select(identity().alias("document"), F.struct("*").alias("row"))
         .groupBy("document")
         .agg(F.min_by("row", F.to_json("row")).alias("row"))
         .select("row.*")
     )
-    return marked.filter(F.col(name).isNull()).drop(name).union(once)
+    return with_findings(documents, surplus).filter(F.col(name).isNull()).drop(name).union(once)
 
 
 def _keepers(documents: DataFrame, method: ChosenPath) -> DataFrame:
