@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from labmart.llm import findings
 from labmart.llm.findings import sifted, with_findings
 from labmart.llm.frames import identity
+from labmart.llm.personal_data import find_personal_data
 from labmart.operators.lineage import materialize
 from tests.llm.corpus import corpus, keeps_clashing_columns, with_clashing_columns
 from tests.support import rows_of
@@ -33,3 +34,12 @@ def test_large_findings_reach_exactly_their_documents(spark, monkeypatch, nothin
     assert keeps_clashing_columns(everyone)
     assert rows_of(everyone) == rows_of(expected)
     assert rows_of(with_findings(documents, notes, "inner")) == rows_of(expected.filter("note = 7"))
+
+
+def test_many_personal_spans_are_joined_back_without_python(spark, nothing_is_small):
+    # The address is made up for the test.
+    rows = [*[(None, "write to ana@example.org")] * 2, (1, None), (2, "nothing here")]
+    found = find_personal_data(corpus(spark, rows))
+    assert rows_of(found, "doc_id", "spans.start") == [(1, []), (2, []), *[(None, [9])] * 2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Union" in plan and "Python" not in plan and "Arrow" not in plan
