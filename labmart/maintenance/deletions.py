@@ -27,7 +27,8 @@ THRESHOLD_CASCADE = (THRESHOLDS, RECOMMENDATIONS)
 DELETABLE = (PATIENTS, REPORTS, THRESHOLDS)
 
 # The columns by which landing tables, quarantines and job outputs point to a stored row or person.
-ID_COLUMNS = ("id", "patient_id", "report_id", "submission_id", "row_id")
+ID_COLUMNS = ("id", "row_id")
+PARENT_COLUMNS = ("patient_id", "report_id", "submission_id")
 PSEUDONYM_COLUMNS = ("pseudonym", "patient_ref")
 
 
@@ -44,8 +45,9 @@ def delete_cascading(
     once, and only the folders in which that finds something are rewritten.
     """
     gone: dict[str, DataFrame] = {}
+    sought: dict[str, dict[str, DataFrame]] = {}
     for table in cascade:
-        wanted = {}
+        wanted = sought[table.name] = {}
         if table in DELETABLE:
             wanted["requested"] = requests_for(requests, table, "delete").selectExpr("row_id AS id")
         for link in table.links:
@@ -54,7 +56,8 @@ def delete_cascading(
         gone[table.name] = tx.stage(_doomed(tx, table, wanted))
 
     def remove(name: str) -> None:
-        tx.rewrite(name, gone[name], lambda rows: without(rows, gone[name].select("id")))
+        # Children go by their parents' ids, which are far fewer than their own.
+        tx.rewrite(name, gone[name], lambda rows: reduce(without, sought[name].values(), rows))
 
     removed = stack(gone.values()).drop(FILE)
     tx.create(DELETED, like=removed)
@@ -77,7 +80,12 @@ def erase_rows(tx: Transaction, requests: DataFrame) -> None:
         return
     erased = patients.join(broadcast_if_few(ids), "id", "left_semi")
     pseudonyms = tx.stage(erased.union(begun).select("pseudonym"))
-    gone = dict.fromkeys(ID_COLUMNS, ids) | dict.fromkeys(PSEUDONYM_COLUMNS, pseudonyms)
+    parents = tx.added(DELETED).filter(F.col("table_name") != RESULTS.name)
+    gone = {
+        **dict.fromkeys(ID_COLUMNS, ids),
+        **dict.fromkeys(PARENT_COLUMNS, parents.select("id").union(begun.select("id"))),
+        **dict.fromkeys(PSEUDONYM_COLUMNS, pseudonyms),
+    }
 
     def clear(table: str) -> None:
         rows = tx.located(table)
