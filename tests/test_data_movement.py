@@ -13,6 +13,7 @@ from pyspark.sql import DataFrameWriter
 
 from labmart.maintenance.deletions import erase_rows
 from labmart.operators import joins
+from labmart.warehouse.refresh import refresh
 from tests.support import day, local_path, rows_of, run, settings, uid
 
 STORED = {
@@ -81,3 +82,16 @@ def test_parts_by_key_are_sorted_and_tightly_compressed(store_of):
     keys = [file.read()["report_id"].to_pylist() for file in files]
     assert len(files) == 4 and keys == [sorted(in_file) for in_file in keys]
     assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_refresh_does_not_shuffle_its_facts_more_than_it_must(store_of, writes):
+    store = store_of(**STORED)
+    run(store, refresh)
+    fact = "fact_biomarker_measurement"
+    assert not any("(part#" in shuffle for shuffle in writes.shuffles(fact))
+    assert not any("patient_uuid" in shuffle for shuffle in writes.shuffles("fact_analysis"))
+    assert rows_of(store.read(fact), "measurement_key") == [(key,) for key in range(1, 801)]
+    for path in local_path(store.root).glob(f"tables/{fact}/*/*/*.parquet"):
+        dates = pq.read_table(path)["date_key"].to_pylist()
+        assert dates == sorted(dates)
+        assert {f"part={date // 100}" for date in dates} == {path.parent.name}
