@@ -16,6 +16,10 @@ def load_tables(store: Store, source: Tables | Database, min_parts: int = MIN_PA
     """
     with store.transaction() as tx:
         absent = [table.name for table in OPERATIONAL if not tx.has(table.name)]
-        concurrently(
-            tx.spark, lambda name: tx.replace(name, source.read(name), min_parts=min_parts), absent
-        )
+        # Files can be read twice. A database may change meanwhile.
+        spread = isinstance(source, Tables)
+
+        def load(name: str) -> None:
+            tx.replace(name, source.read(name), min_parts=min_parts, spread=spread)
+
+        concurrently(tx.spark, load, absent)

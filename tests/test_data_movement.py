@@ -13,6 +13,8 @@ from pyspark.sql import DataFrameWriter
 
 from labmart.maintenance.deletions import erase_rows
 from labmart.operators import joins
+from labmart.sources import trial_store
+from labmart.sources.loading import load_tables
 from labmart.warehouse.refresh import refresh
 from tests.support import day, local_path, rows_of, run, settings, uid
 
@@ -95,3 +97,14 @@ def test_a_refresh_does_not_shuffle_its_facts_more_than_it_must(store_of, writes
         dates = pq.read_table(path)["date_key"].to_pylist()
         assert dates == sorted(dates)
         assert {f"part={date // 100}" for date in dates} == {path.parent.name}
+
+
+def test_a_load_gathers_no_whole_part_in_one_task(spark, tables_of, writes):
+    store, given = trial_store(spark), tables_of(**STORED)
+    load_tables(store, given)
+    assert writes.shuffles("biomarker_results") == []
+    stored = store.snapshot()
+    assert rows_of(stored.read("biomarker_results")) == rows_of(given.read("biomarker_results"))
+    report = spark.sql("SELECT :id AS report_id", {"id": uid(107)})
+    (folder,) = stored.folders_for("biomarker_results", report)
+    assert stored.read("biomarker_results", [folder]).join(report, "report_id").count() == 20
