@@ -15,6 +15,7 @@ from labmart.maintenance.deletions import erase_rows
 from labmart.operators import joins
 from labmart.sources import trial_store
 from labmart.sources.loading import load_tables
+from labmart.warehouse.increments import merge_load
 from labmart.warehouse.refresh import refresh
 from tests.support import day, local_path, rows_of, run, settings, uid
 
@@ -108,3 +109,15 @@ def test_a_load_gathers_no_whole_part_in_one_task(spark, tables_of, writes):
     report = spark.sql("SELECT :id AS report_id", {"id": uid(107)})
     (folder,) = stored.folders_for("biomarker_results", report)
     assert stored.read("biomarker_results", [folder]).join(report, "report_id").count() == 20
+
+
+@pytest.mark.parametrize("copies", [0, 3])
+@pytest.mark.parametrize("small_bytes", [0, joins.SMALL_BYTES])
+def test_a_merge_compares_whole_rows_only_if_ids_repeat(store_of, writes, copies, small_bytes):
+    store = store_of(**STORED)
+    reports, results = store.read("analysis_reports"), store.read("biomarker_results")
+    results = results.union(results.filter(f"value < {copies}"))
+    with patch("labmart.warehouse.increments.SMALL_BYTES", small_bytes):
+        run(store, merge_load, reports=reports, results=results)
+    assert any("lab_status" in shuffle for shuffle in writes.shuffles("staging")) == bool(copies)
+    assert rows_of(store.read("fact_biomarker_measurement"), "value") == [(n,) for n in range(800)]
