@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from labmart.maintenance.deletions import erase_rows
 from labmart.operators import joins
 from labmart.sources import trial_store
+from labmart.sources.layout import BY_MONTH
 from labmart.sources.loading import load_tables
 from labmart.warehouse.increments import merge_load
 from labmart.warehouse.refresh import refresh
@@ -121,3 +122,14 @@ def test_a_merge_compares_whole_rows_only_if_ids_repeat(store_of, writes, copies
         run(store, merge_load, reports=reports, results=results)
     assert any("lab_status" in shuffle for shuffle in writes.shuffles("staging")) == bool(copies)
     assert rows_of(store.read("fact_biomarker_measurement"), "value") == [(n,) for n in range(800)]
+
+
+def test_a_busy_month_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("labmart.sources.layout.input_bytes", lambda rows: 200 * 1024**2)
+    rows = spark.range(20_000, numPartitions=8).selectExpr("20250101 AS date_key", "id")
+    small_tasks = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    with settings(spark, small_tasks), trial_store(spark).transaction() as tx:
+        tx.create("facts", like=rows, layout=BY_MONTH)
+        tx.append("facts", rows)
+    assert len(tx.paths["facts"]) == 1 and len(tx.read("facts").inputFiles()) > 1
+    assert tx.read("facts").count() == 20_000
