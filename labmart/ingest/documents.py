@@ -4,7 +4,7 @@ The cells on one baseline of a page form a line. A line of two cells can state t
 and one of three or more is an entry: the biomarker, its value, its unit and perhaps a method.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -37,6 +37,9 @@ DATE_FORMATS = {
 _NUMBER = r"\A(-?)0*([0-9]{1,9})(?:[.,]([0-9]{1,5})[0-9]*)?\z"
 _CELLS = "array<struct<page:int, x:double, y:double, text:string>>"
 
+# As Python objects, cells take many times the room of their files, so few documents are held.
+DOCUMENTS_AT_ONCE = 128
+
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The PDFs in ``folder/<patient_ref>/`` as ``report_documents``. A file's path gives its id."""
@@ -107,15 +110,20 @@ def extract_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def _lines(uploads: DataFrame, cells_of: CellReader) -> DataFrame:
     """Each line's ``cells`` from left to right. A document without text has one line of none."""
     cell_lists = to_arrow_type(DataType.fromDDL(_CELLS))
+    upload = ["document_id", "received_at", "patient_ref"]
 
-    @F.arrow_udf(_CELLS)
-    def read(contents: pa.Array) -> pa.Array:
-        return pa.array([cells_of(content.as_py()) for content in contents], cell_lists)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                few = batch.slice(start, DOCUMENTS_AT_ONCE)
+                found = pa.array([cells_of(file.as_py()) for file in few["content"]], cell_lists)
+                yield few.select(upload).append_column("found", found)
 
-    upload = ["document_id", "received_at", "patient_ref"]
+    with_cells = uploads.select(*upload, F.lit(None).cast(_CELLS).alias("found")).schema
     cell = F.when(F.col("x").isNotNull(), F.struct("x", F.trim("text").alias("text")))
     return (
-        uploads.select(*upload, read("content").alias("found"))
+        uploads.select(*upload, "content")
+        .mapInArrow(read, with_cells)
         .select(*upload, F.col("found").isNotNull().alias("readable"), F.inline_outer("found"))
         .repartition("document_id")
         # Relative moves add up to baselines that differ in their last bits.

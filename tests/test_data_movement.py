@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from labmart.ingest.documents import extract_reports
 from labmart.maintenance.deletions import erase_rows
 from labmart.operators import joins
 from labmart.sources import trial_store
@@ -133,3 +134,22 @@ def test_a_busy_month_is_written_by_several_tasks(spark, monkeypatch):
         tx.append("facts", rows)
     assert len(tx.paths["facts"]) == 1 and len(tx.read("facts").inputFiles()) > 1
     assert tx.read("facts").count() == 20_000
+
+
+def test_extraction_holds_the_cells_of_few_documents_at_once(tables_of):
+    class Cells(list):
+        held = 0
+
+        def __del__(self) -> None:
+            type(self).held -= 1
+
+    def stating_how_many_are_held(content: bytes) -> Cells:
+        Cells.held += 1
+        return Cells([(0, 0.0, 0.0, "Laboratory:"), (0, 1.0, 0.0, str(Cells.held))])
+
+    uploads = [dict(document_id=n) for n in range(1_000)]
+    tables = tables_of(report_documents=uploads)
+    inputs = map(tables.read, ["report_documents", "biomarker_thresholds"])
+    found = rows_of(extract_reports(*inputs, stating_how_many_are_held), "document_id", "lab_name")
+    assert [document for document, _ in found] == list(range(1_000))
+    assert max(int(count) for _, count in found) < 200
